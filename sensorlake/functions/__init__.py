@@ -1 +1,4 @@
-"""Column expressions shared by the operators. All of them are built from Spark's own functions."""
+"""Column expressions shared by the operators. All of them are built from Spark's own functions.
+
+Every step of building a column is a call into the JVM, so the functions that build large ones are cached.
+"""

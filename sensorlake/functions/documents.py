@@ -1,20 +1,24 @@
-"""Strict decoding of the web service's JSON answers with declared schemas."""
+"""Strict decoding of the web service's JSON answers with declared schemas.
+
+`status` and `body` name the columns that hold an answer's HTTP status and text.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from sensorlake.functions.evaluation import with_value
 from sensorlake.schemas import ENTRY_DOCUMENT, FEED_DOCUMENT, FLAG, INFO_DOCUMENT, TEXT, record
 
 HTTP_OK = 200
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
 _OPENS_WITH_A_KEY = r'\A\s*\{\s*"'
-_HAS_BARE_FRACTION = r'"\s*+:\s*+-?\d++[.eE]'
+_HAS_BARE_FRACTION = r":\s*-?\d+[.eE][-+\deE]*\s*[,}]"
 # Everything up to the next unquoted number that has a point or an exponent, then that number.
 _NEXT_BARE_FRACTION = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
@@ -22,7 +26,8 @@ _NEXT_BARE_FRACTION = (
 )
 
 
-def parse_info(status: Column, body: Column) -> Column:
+@cache
+def parse_info(status: str, body: str) -> Column:
     """A channel's metadata document, or null unless the answer is good.
 
     An answer is good if its status is 200 and its body is one well-formed, non-empty JSON object.
@@ -30,12 +35,14 @@ def parse_info(status: Column, body: Column) -> Column:
     return _parse_object(_answer_text(status, body), INFO_DOCUMENT)
 
 
-def parse_entry(status: Column, body: Column) -> Column:
+@cache
+def parse_entry(status: str, body: str) -> Column:
     """A single entry, or null unless the answer is good. An id that is no JSON integer becomes null."""
     return F.when(is_good(status, body), F.from_json(_answer_text(status, body), ENTRY_DOCUMENT, _STRICT))
 
 
-def parse_feed(status: Column, body: Column) -> Column:
+@cache
+def parse_feed(status: str, body: str) -> Column:
     """A feed document, or null unless the answer is good.
 
     Nearly all feeds fit the schema and are parsed once. The others are parsed again entry by entry, so that an
@@ -49,26 +56,27 @@ def parse_feed(status: Column, body: Column) -> Column:
 
     text = _answer_text(status, body)
     outline = _parse_object(text, record(feeds=TEXT))
-    return F.coalesce(_parse_object(text, FEED_DOCUMENT), _with_value(outline, entry_by_entry))
+    return F.coalesce(_parse_object(text, FEED_DOCUMENT), with_value(outline, entry_by_entry))
 
 
-def is_good(status: Column, body: Column) -> Column:
+@cache
+def is_good(status: str, body: str) -> Column:
     """Whether an answer has status 200 and one well-formed, non-empty JSON object as its body."""
     return _parse_object(_object_text(status, body), record(id=TEXT)).isNotNull()
 
 
-def call_error(status: Column, good: Column) -> Column:
+def call_error(status: str, good: Column) -> Column:
     """Why a call failed, or null if its answer is good."""
-    return F.when(status.isNull(), "no_response").when(status != HTTP_OK, "http_error").when(~good, "bad_body")
+    return F.when(F.isnull(status), "no_response").when(F.col(status) != HTTP_OK, "http_error").when(~good, "bad_body")
 
 
-def _object_text(status: Column, body: Column) -> Column:
-    return F.when((status == HTTP_OK) & body.rlike(_OPENS_WITH_A_KEY), body)
+def _object_text(status: str, body: str) -> Column:
+    return F.when((F.col(status) == HTTP_OK) & F.col(body).rlike(_OPENS_WITH_A_KEY), F.col(body))
 
 
-def _answer_text(status: Column, body: Column) -> Column:
+def _answer_text(status: str, body: str) -> Column:
     """The body with bare fractions quoted: Spark would read them through a double and change their digits."""
-    quoted = F.when(body.rlike(_HAS_BARE_FRACTION), F.regexp_replace(body, _NEXT_BARE_FRACTION, '$1"$2"'))
+    quoted = F.when(F.col(body).rlike(_HAS_BARE_FRACTION), F.regexp_replace(body, _NEXT_BARE_FRACTION, '$1"$2"'))
     return F.when(_object_text(status, body).isNotNull(), F.coalesce(quoted, body))
 
 
@@ -84,9 +92,4 @@ def _parse_object(text: Column, schema: StructType) -> Column:
         whole = found["unreadable"].isNull() & found["closed"] & (F.size(found["values"]) == 1)
         return F.when(whole, F.get(found["values"], 0))
 
-    return _with_value(parsed, only_value)
-
-
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, evaluating `value` once however often it is used."""
-    return F.get(F.transform(F.array(value), use), 0)
+    return with_value(parsed, only_value)

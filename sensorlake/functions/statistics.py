@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,7 +63,8 @@ def statistic_names(fields: Sequence[str], statistics: Sequence[str] = REPORTED_
     return [f"{field}_{statistic}" for field in fields for statistic in statistics]
 
 
-def summarize(fields: Sequence[str]) -> list[Column]:
+@cache
+def summarize(*fields: str) -> tuple[Column, ...]:
     """Aggregates that summarize readings: six statistics per field, and `reading_count`."""
     summary = {}
     for field in fields:
@@ -75,10 +77,11 @@ def summarize(fields: Sequence[str]) -> list[Column]:
             f"{field}_sum": F.sum(field).cast(MEASURE_SUM),
         }
     summary["reading_count"] = F.count("*")
-    return [column.alias(name) for name, column in summary.items()]
+    return tuple(column.alias(name) for name, column in summary.items())
 
 
-def combine_summaries(fields: Sequence[str]) -> list[Column]:
+@cache
+def combine_summaries(*fields: str) -> tuple[Column, ...]:
     """Aggregates over rows made by `summarize` that give what it would give for all their readings together."""
     summary = {}
     for field in fields:
@@ -95,7 +98,7 @@ def combine_summaries(fields: Sequence[str]) -> list[Column]:
             f"{field}_sum": total,
         }
     summary["reading_count"] = F.sum("reading_count")
-    return [column.alias(name) for name, column in summary.items()]
+    return tuple(column.alias(name) for name, column in summary.items())
 
 
 def _squared_distances(field: str, average: Column) -> Column:

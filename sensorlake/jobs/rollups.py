@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.fields import any_of
 from sensorlake.functions.times import at
-from sensorlake.jobs.requests import accept_calls
+from sensorlake.jobs.requests import record_refusals
 from sensorlake.operators import rollups
+from sensorlake.operators.entries import accepted
 from sensorlake.operators.rollups import SCHEDULED_TYPES, Buckets
 from sensorlake.operators.skew import Lookup
 from sensorlake.session import checkpointed
@@ -50,10 +51,17 @@ def refresh_rollups(store: Store, as_of: datetime, channels: DataFrame | None =
     recompute_rollups(store, [Buckets.recent(name, as_of) for name in SCHEDULED_TYPES], as_of, channels)
 
 
-def backfill_rollups(store: Store, calls: DataFrame, as_of: datetime) -> None:
-    """Serve requests that each name a channel, a bucket width and a range. Buckets begin at the requested start."""
-    served = accept_calls(store, "rollups", rollups.judge_rollup_calls(calls, store.channels.read()))
-    ranges = checkpointed(rollups.requested_ranges(served))
+def backfill_rollups(store: Store, calls: DataFrame, as_of: datetime) -> DataFrame:
+    """Serve requests that each name a channel, a bucket width and a range, and return the refused ones.
+
+    A request's buckets begin at its own start, which need not be on the hour.
+    """
+    judged = rollups.judge_rollup_calls(calls, store.channels.read())
+    _recompute_ranges(store, checkpointed(rollups.requested_ranges(accepted(judged))), as_of)
+    return record_refusals(store, "rollups", judged)
+
+
+def _recompute_ranges(store: Store, ranges: DataFrame, as_of: datetime) -> None:
     since, until = ranges.agg(F.min("start"), F.least(F.max("stop"), at(datetime.max))).first()
     if since is None:
         return

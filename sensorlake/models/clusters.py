@@ -52,15 +52,16 @@ def daily_profile_clusters(
 
 def _assign_clusters(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
     """Add each profile's `cluster` in the best of several k-means fits, which run side by side."""
-    count = profiles.count()
-    if min(count, clusters) < 2:
+    rounded = F.transform("profile", lambda score: F.round(score, _PROFILE_DECIMALS))
+    # K-means fails if it is asked for more clusters than there are different points.
+    clusters = profiles.select(rounded).distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
-    features = array_to_vector(F.transform("profile", lambda score: F.round(score, _PROFILE_DECIMALS)))
     # Seeded sampling repeats only on a fixed layout of the rows.
     points = checkpointed(
-        profiles.repartition(1 + count // slice_rows(profiles.sparkSession), "channel_id")
+        profiles.repartition(1 + profiles.count() // slice_rows(profiles.sparkSession), "channel_id")
         .sortWithinPartitions("channel_id")
-        .withColumn("features", features)
+        .withColumn("features", array_to_vector(rounded))
     )
 
     def fit(seed: int) -> KMeansModel:

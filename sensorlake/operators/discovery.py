@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.documents import parse_entry, parse_info
+from sensorlake.functions.evaluation import computed_once
 from sensorlake.functions.parsing import parse_time
 from sensorlake.functions.times import HOUR, at, elapsed
-from sensorlake.operators.entries import computed_once, first_per_key
+from sensorlake.operators.entries import first_per_key
 from sensorlake.schemas import FIELDS
 
 STATES = ("active", "inactive", "not_accessible")
@@ -22,7 +23,7 @@ def _last_probes(probes: DataFrame) -> DataFrame:
 
 
 def _with_last_entry(probes: DataFrame) -> DataFrame:
-    entry = computed_once(parse_entry(F.col("last_status"), F.col("last_body")))
+    entry = computed_once(parse_entry("last_status", "last_body"))
     return probes.withColumn("entry", entry).drop("last_body")
 
 
@@ -46,8 +47,8 @@ def channel_activity(probes: DataFrame, as_of: datetime, active_hours: int = 168
     )
     return (
         _with_last_entry(_last_probes(probes))
-        .withColumn("info", computed_once(parse_info(F.col("info_status"), F.col("info_body"))))
-        .withColumn("last_update", F.when(info.isNotNull(), parse_time(F.col("entry.created_at"))))
+        .withColumn("info", computed_once(parse_info("info_status", "info_body")))
+        .withColumn("last_update", computed_once(F.when(info.isNotNull(), parse_time(F.col("entry.created_at")))))
         .select(
             "channel_id",
             state.alias("state"),

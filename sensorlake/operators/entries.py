@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.documents import call_error, parse_feed
+from sensorlake.functions.evaluation import computed_once, with_value
 from sensorlake.functions.fields import any_of
 from sensorlake.functions.parsing import is_unstorable, parse_number, parse_time
 from sensorlake.operators.skew import join_lookup
-from sensorlake.schemas import ENTRY_COLUMNS, ENTRY_NUMBERS, MAX_STATUS_LENGTH, READING_KEY
+from sensorlake.schemas import ENTRY_COLUMNS, ENTRY_NUMBERS, FIELDS, MAX_STATUS_LENGTH, MEASURE, READING_KEY
 
 # The order in which copies of an entry reached us. The first copy is the one that is stored.
 ARRIVAL_ORDER = ("polled_at", "poll_id", "position")
 
 
-def computed_once(value: Column) -> Column:
-    """`value` as a generator of one row, so that later filters can't copy a costly expression into themselves."""
-    return F.explode(F.array(value))
-
-
 def distinct_polls(polls: DataFrame) -> DataFrame:
     """Each poll once. Rows with the same `poll_id` are copies that were delivered twice."""
     return polls.dropDuplicates(["poll_id"])
@@ -27,10 +25,10 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
 
 def with_feed(polls: DataFrame) -> DataFrame:
     """Replace `feed_body` by its array of raw `entries` and a `feed_error`, which is null for a good answer."""
-    status = F.col("feed_status")
+    error = call_error("feed_status", F.col("_feed").isNotNull())
     return (
-        polls.withColumn("_feed", computed_once(parse_feed(status, F.col("feed_body"))))
-        .withColumns({"entries": F.col("_feed.feeds"), "feed_error": call_error(status, F.col("_feed").isNotNull())})
+        polls.withColumn("_feed", computed_once(parse_feed("feed_status", "feed_body")))
+        .withColumns({"entries": F.col("_feed.feeds"), "feed_error": error})
         .drop("feed_body", "_feed")
     )
 
@@ -52,27 +50,45 @@ def type_entries(feeds: DataFrame, channels: DataFrame | None = None) -> DataFra
         feeds = feeds.select("*", known)
     else:
         feeds = join_lookup(feeds, channels.select("channel_id", known), how="left", spread_by="poll_id")
-    raw = F.col("raw")
-    typed = F.struct(
-        parse_time(raw["created_at"]).alias("created_at"),
-        *(parse_number(raw[name], kind).alias(name) for name, kind in ENTRY_NUMBERS.items()),
-    )
-    reason = (
-        F.when(raw["entry_id"].isNull(), "missing_id")
-        .when(raw["created_at"].isNull(), "missing_time")
-        .when(F.col("created_at").isNull(), "bad_time")
-        .when(any_of(is_unstorable(raw[name], F.col(name)) for name in ENTRY_NUMBERS), "bad_number")
-        .when(F.length(raw["status"]) > MAX_STATUS_LENGTH, "status_too_long")
-        .when(F.col("_known").isNull(), "unknown_channel")
-    )
+    reason = F.coalesce("reject_reason", F.when(F.col("_known").isNull(), "unknown_channel"))
     return (
         feeds.select("poll_id", "channel_id", "polled_at", "_known", F.posexplode("entries").alias("position", "raw"))
-        .withColumn("_typed", computed_once(typed))
-        .select(*ARRIVAL_ORDER, "channel_id", "raw.entry_id", "_typed.*", "raw.status", "raw", "_known")
-        .withColumn("reject_reason", reason)
-        .withColumn("raw", F.when(F.col("reject_reason").isNotNull(), raw))
-        .drop("_known")
+        .withColumn("_entry", _judged_entry())
+        .select("*", "raw.entry_id", "_entry.*", "raw.status")
+        .withColumns({"reject_reason": reason, "raw": F.when(reason.isNotNull(), F.col("raw"))})
+        .drop("_known", "_entry")
+    )
+
+
+@cache
+def _judged_entry() -> Column:
+    """A struct of the typed time and numbers of the entry `raw`, and the first `reject_reason` that applies to it."""
+    raw = F.col("raw")
+    texts = F.array(*(f"raw.{name}" for name in FIELDS))
+    place = {name: kind for name, kind in ENTRY_NUMBERS.items() if name not in FIELDS}
+
+    def judge(typed: Column) -> Column:
+        fields = typed["fields"]
+        bad_field = F.array_contains(F.zip_with(texts, fields, is_unstorable), True)
+        reason = (
+            F.when(raw["entry_id"].isNull(), "missing_id")
+            .when(raw["created_at"].isNull(), "missing_time")
+            .when(typed["created_at"].isNull(), "bad_time")
+            .when(any_of([bad_field, *(is_unstorable(raw[name], typed[name]) for name in place)]), "bad_number")
+            .when(F.length(raw["status"]) > MAX_STATUS_LENGTH, "status_too_long")
+        )
+        return F.struct(
+            *(fields[index].alias(name) for index, name in enumerate(FIELDS)),
+            *(typed[name].alias(name) for name in ("created_at", *place)),
+            reason.alias("reject_reason"),
+        )
+
+    parsed = F.struct(
+        parse_time(raw["created_at"]).alias("created_at"),
+        F.transform(texts, lambda text: parse_number(text, MEASURE)).alias("fields"),
+        *(parse_number(raw[name], kind).alias(name) for name, kind in place.items()),
     )
+    return computed_once(with_value(parsed, judge))
 
 
 def polled_entries(polls: DataFrame, channels: DataFrame | None = None) -> DataFrame:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.documents import call_error, parse_info
+from sensorlake.functions.evaluation import computed_once, with_value
 from sensorlake.functions.fields import any_of
 from sensorlake.functions.parsing import parse_number
 from sensorlake.functions.times import at
-from sensorlake.operators.entries import accepted, computed_once, distinct_polls, first_per_key
+from sensorlake.operators.entries import accepted, distinct_polls, first_per_key
 from sensorlake.operators.series import Series
 from sensorlake.schemas import (
     CHANNEL_ATTRIBUTES,
@@ -32,7 +34,19 @@ def with_info(polls: DataFrame) -> DataFrame:
 
     `info_error` tells why the call itself failed, and is null for a good answer.
     """
-    status, info = F.col("info_status"), F.col("_info")
+    parsed = polls.withColumn("_info", computed_once(parse_info("info_status", "info_body")))
+    return (
+        parsed.withColumn("_judged", _judged_info())
+        .select("*", "_judged.reject_reason", "_judged.attributes.*")
+        .withColumn("info_error", call_error("info_status", F.col("_info").isNotNull()))
+        .drop("info_body", "_info", "_judged")
+    )
+
+
+@cache
+def _judged_info() -> Column:
+    """A struct of the first `reject_reason` that applies to the document `_info`, or else its typed `attributes`."""
+    info = F.col("_info")
     position = {
         "latitude": parse_number(info["latitude"], LATITUDE),
         "longitude": parse_number(info["longitude"], LONGITUDE),
@@ -44,19 +58,18 @@ def with_info(polls: DataFrame) -> DataFrame:
         .when(any_of(too_long), "text_too_long")
         .when(any_of(info[name].isNotNull() & number.isNull() for name, number in position.items()), "bad_coordinate")
     )
-    attributes = {
-        "channel_name": info["name"],
-        "description": info["description"],
-        **position,
-        **{label: info[key] for label, key in zip(LABELS, FIELDS)},
-    }
-    return (
-        polls.withColumn("_info", computed_once(parse_info(status, F.col("info_body"))))
-        .withColumns({"reject_reason": reason, "info_error": call_error(status, info.isNotNull())})
-        .withColumns({name: F.when(F.col("reject_reason").isNull(), value) for name, value in attributes.items()})
-        .drop("info_body", "_info")
+    attributes = F.struct(
+        info["name"].alias("channel_name"),
+        info["description"].alias("description"),
+        *(number.alias(name) for name, number in position.items()),
+        *(info[key].alias(label) for key, label in zip(FIELDS, LABELS)),
     )
 
+    def verdict(found: Column) -> Column:
+        return F.struct(found.alias("reject_reason"), F.when(found.isNull(), attributes).alias("attributes"))
+
+    return computed_once(with_value(reason, verdict))
+
 
 def polled_info(polls: DataFrame) -> DataFrame:
     """The decoded and judged metadata of all distinct polls."""

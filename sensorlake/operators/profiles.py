@@ -67,7 +67,7 @@ def daily_stats(readings: DataFrame, since: datetime, field: int = 1) -> DataFra
     return (
         readings.where(within("created_at", since))
         .groupBy("channel_id", day_of("created_at").alias("reading_date"))
-        .agg(*summarize(fields))
+        .agg(*summarize(*fields))
         .select("channel_id", "reading_date", *statistic_names(fields))
         .orderBy("channel_id", F.desc("reading_date"))
     )
@@ -116,8 +116,8 @@ def measures_by_label(channels: DataFrame, readings: DataFrame) -> DataFrame:
     )
     return (
         field_values(readings)
-        .groupBy("channel_id", "field_number", day_of("created_at").alias("reading_date"))
-        .agg(*summarize(["value"]))
+        .groupBy("channel_id", "field_number", "reading_date")
+        .agg(*summarize("value"))
         .join(labels.where(F.col("label").isNotNull()), ["channel_id", "field_number"], "left")
         .groupBy(F.coalesce("label", F.lit(UNLABELLED)).alias("label"), "reading_date")
         .agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -92,6 +92,7 @@ class Buckets:
         return (F.col("aggregation_type") == self.aggregation_type) & on_grid
 
 
+@cache
 def _width() -> Column:
     return F.coalesce(*(F.when(F.col("aggregation_type") == name, F.lit(width)) for name, width in WIDTHS.items()))
 
@@ -115,7 +116,7 @@ def _aggregate_buckets(rows: DataFrame, time: str, buckets: Sequence[Buckets], *
 
 def rollup(readings: DataFrame, buckets: Sequence[Buckets]) -> DataFrame:
     """One summary of fields 1-4 per channel and non-empty bucket."""
-    return _aggregate_buckets(readings, "created_at", buckets, *summarize(MAIN_FIELDS))
+    return _aggregate_buckets(readings, "created_at", buckets, *summarize(*MAIN_FIELDS))
 
 
 def is_late() -> Column:
@@ -127,13 +128,13 @@ def rollup_on_arrival(readings: DataFrame) -> DataFrame:
     """The rollups that continuous loading gives: late readings are left out, and a bucket's last load stamps it."""
     buckets = [Buckets(name) for name in SCHEDULED_TYPES]
     refreshed_at = F.max("imported_at").alias("refreshed_at")
-    return _aggregate_buckets(readings.where(~is_late()), "created_at", buckets, *summarize(MAIN_FIELDS), refreshed_at)
+    return _aggregate_buckets(readings.where(~is_late()), "created_at", buckets, *summarize(*MAIN_FIELDS), refreshed_at)
 
 
 def add_rollups(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Combine rollups of different readings, bucket by bucket, without going back to the readings."""
     refreshed_at = F.max("refreshed_at").alias("refreshed_at")
-    return stored.unionByName(arrived).groupBy(*BUCKET_COLUMNS).agg(*combine_summaries(MAIN_FIELDS), refreshed_at)
+    return stored.unionByName(arrived).groupBy(*BUCKET_COLUMNS).agg(*combine_summaries(*MAIN_FIELDS), refreshed_at)
 
 
 def cascade(rollups: DataFrame, types: Sequence[str] = ("DAILY", "WEEKLY")) -> DataFrame:
@@ -144,7 +145,7 @@ def cascade(rollups: DataFrame, types: Sequence[str] = ("DAILY", "WEEKLY")) -> D
         .withColumnRenamed("period_start", "hour_start")
         .drop("aggregation_type")
     )
-    aggregates = (F.count("*").alias("hours_with_data"), *combine_summaries(MAIN_FIELDS))
+    aggregates = (F.count("*").alias("hours_with_data"), *combine_summaries(*MAIN_FIELDS))
     return _aggregate_buckets(hours, "hour_start", [Buckets(name) for name in types], *aggregates)
 
 
@@ -210,7 +211,7 @@ def rollup_ranges(readings: DataFrame, ranges: DataFrame) -> DataFrame:
         join_lookup(readings.where(within("created_at", since)), spans)
         .where(_in_range("created_at"))
         .groupBy("channel_id", floor_time("created_at", cell_width or HOUR).alias("cell_start"))
-        .agg(*summarize(MAIN_FIELDS))
+        .agg(*summarize(*MAIN_FIELDS))
     )
     return (
         salted_join(cells, ranges, ["channel_id"], "inner", spread_by="cell_start")
@@ -218,7 +219,7 @@ def rollup_ranges(readings: DataFrame, ranges: DataFrame) -> DataFrame:
         .withColumn("period_start", floor_time("cell_start", _width(), "start"))
         .withColumn("period_end", F.col("period_start") + _width())
         .groupBy(*BUCKET_COLUMNS)
-        .agg(*combine_summaries(MAIN_FIELDS))
+        .agg(*combine_summaries(*MAIN_FIELDS))
     )
 
 

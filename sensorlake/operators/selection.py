@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.fields import field_name, stack_fields
-from sensorlake.functions.times import in_last_days
+from sensorlake.functions.times import day_of, in_last_days
 from sensorlake.schemas import FIELD_NUMBERS
 
 DEFAULT_POLL_MINUTES = 15
@@ -32,8 +32,9 @@ def field_series(readings: DataFrame, field: int) -> DataFrame:
 
 
 def field_values(readings: DataFrame, fields: Iterable[int] = FIELD_NUMBERS) -> DataFrame:
-    """One row per reading and non-null field, with its `field_number` and `value`."""
-    values = readings.select("channel_id", "entry_id", "created_at", stack_fields(fields))
+    """One row per reading and non-null field, with its `reading_date`, `field_number` and `value`."""
+    dated = readings.withColumn("reading_date", day_of("created_at"))
+    values = dated.select("channel_id", "entry_id", "created_at", "reading_date", stack_fields(fields))
     return values.where(F.col("value").isNotNull())
 
 

@@ -28,7 +28,7 @@ def daily_value_sketches(readings: DataFrame) -> DataFrame:
     """Per channel, field and day, the number of values and a sketch of the distinct ones."""
     return (
         field_values(readings)
-        .groupBy("channel_id", "field_number", day_of("created_at").alias("reading_date"))
+        .groupBy("channel_id", "field_number", "reading_date")
         .agg(F.count("*").alias("value_count"), F.hll_sketch_agg(_in_units("value"), HLL_PRECISION).alias("sketch"))
     )
 

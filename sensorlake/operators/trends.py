@@ -29,7 +29,7 @@ def trend_analysis(
     average, change = F.col("daily_avg"), F.col("day_over_day_change")
     return (
         field_values(recent(readings, lookback_days, as_of), fields)
-        .groupBy(*keys, day_of("created_at").alias("reading_date"))
+        .groupBy(*keys, "reading_date")
         .agg(
             rounded_mean("value").alias("daily_avg"),
             F.min("value").alias("daily_min"),

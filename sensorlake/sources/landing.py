@@ -5,11 +5,12 @@ A body is kept as a string inside its line, so an error page or a body that was
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sensorlake.functions.documents import call_error, is_good
+from sensorlake.functions.evaluation import computed_once
 from sensorlake.functions.fields import any_of
 from sensorlake.schemas import POLLS, TEXT
 
@@ -41,15 +42,16 @@ def intact_polls(lines: DataFrame) -> DataFrame:
 
 def unreadable_feeds(lines: DataFrame) -> DataFrame:
     """The landed lines that are damaged or hold no good feed, each once, with the `error` and the text at fault."""
-    status, body = F.col("feed_status"), F.col("feed_body")
-    error = F.when(_is_damaged(), "damaged_line").otherwise(call_error(status, is_good(status, body)))
+    feed_error = call_error("feed_status", is_good("feed_status", "feed_body"))
+    error = computed_once(F.when(_is_damaged(), "damaged_line").otherwise(feed_error))
+    text = F.coalesce("damaged_line", "feed_body")
     return (
-        lines.select("poll_id", "channel_id", "polled_at", error.alias("error"), F.coalesce("damaged_line", body).alias("text"))
+        lines.select("poll_id", "channel_id", "polled_at", error.alias("error"), text.alias("text"))
         .where(F.col("error").isNotNull())
         .withColumn("fingerprint", F.sha2(F.to_json(F.struct("poll_id", "channel_id", "text")), 256))
         .dropDuplicates(["fingerprint"])
     )
 
 
-def _is_damaged() -> F.Column:
+def _is_damaged() -> Column:
     return any_of([F.col("damaged_line").isNotNull(), *(F.col(name).isNull() for name in _REQUIRED)])

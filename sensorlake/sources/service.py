@@ -74,7 +74,7 @@ def call_service(calls: DataFrame, transport: Transport, options: ServiceOptions
 
 def with_errors(answers: DataFrame) -> DataFrame:
     """Add why each call failed as `error`, and keep only the bodies of good answers."""
-    judged = answers.withColumn("error", call_error(F.col("status"), is_good(F.col("status"), F.col("body"))))
+    judged = answers.withColumn("error", call_error("status", is_good("status", "body")))
     return judged.withColumn("body", F.when(F.col("error").isNull(), F.col("body")))
 
 

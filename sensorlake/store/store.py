@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sensorlake import schemas
+from sensorlake.store.folder import Folder
 from sensorlake.store.table import Table
 
 
@@ -43,3 +44,8 @@ class Store:
     def all_readings(self) -> DataFrame:
         """Live and archived readings together, so that an archived key is not taken for a new one."""
         return self.readings.read().union(self.archive.read())
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced partitions and of failed writes. They may go once no running job uses the store."""
+        tables = (self.table(name, StructType()) for name in Folder(self.spark, self.root).names())
+        return [folder for table in tables if table.exists() for folder in table.unused_folders()]

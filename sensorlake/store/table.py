@@ -94,11 +94,14 @@ class Table:
         return self._paths(version, list(version.partitions))
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced partitions and of failed writes. They may go once no running job uses the table."""
-        written = []
-        for write in Folder(self.spark, f"{self.path}/data").names():
-            written += self._written(f"data/{write}").values()
-        return sorted({f"{self.path}/{folder}" for folder in written} - set(self.folders()))
+        """The written folders that hold none of the table's current rows."""
+        used, unused = set(self.folders()), []
+        for name in Folder(self.spark, f"{self.path}/data").names():
+            write = f"{self.path}/data/{name}"
+            parts = {f"{write}/{part}" for part in Folder(self.spark, write).names()}
+            if write not in used:
+                unused += parts - used if parts & used else [write]
+        return sorted(unused)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows, and return them as they were stored. Columns that they lack are null."""
@@ -131,8 +134,14 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, replacing stored rows with the same key. Rows with equal keys must have equal times."""
-        with cached(rows):
-            self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+
+        def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stored.select(*keys, F.struct("*").alias("stored")).join(
+                new.to(self.schema).select(*keys, F.struct("*").alias("new")), list(keys), "full"
+            )
+            return both.select(F.coalesce("new", "stored").alias("row")).select("row.*")
+
+        self.merge(rows, prefer_new)
 
     @contextmanager
     def _touched(self, version: _Version, rows: DataFrame) -> Iterator[list[str]]:
