@@ -28,6 +28,11 @@ def stack_fields(numbers: Iterable[int]) -> Column:
     return F.stack(F.lit(len(names)), *cells).alias("field_number", "value")
 
 
+def field_by_number(number: Column, among: Iterable[int] = FIELD_NUMBERS) -> Column:
+    """The value of the field whose `number` differs from row to row. Only the fields `among` are read."""
+    return F.coalesce(*(F.when(number == candidate, F.col(field_name(candidate))) for candidate in among))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether some condition is true. Null conditions count as false."""
     return F.coalesce(reduce(or_, conditions), F.lit(False))

@@ -13,7 +13,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorlake.schemas import MEASURE, MEASURE_SUM
+from sensorlake.schemas import DEVIATION, MEASURE, MEASURE_SUM
 
 REPORTED_STATISTICS = ("avg", "min", "max", "stddev")
 
@@ -55,7 +55,7 @@ def deviation(measure: Column | str) -> Column:
 
 def rounded_deviation(measure: Column | str) -> Column:
     """The sample standard deviation with six decimals. It can be one digit longer than a measure."""
-    return deviation(measure).cast("decimal(19,6)")
+    return deviation(measure).cast(DEVIATION)
 
 
 def statistic_names(fields: Sequence[str], statistics: Sequence[str] = REPORTED_STATISTICS) -> list[str]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 from functools import reduce
@@ -10,24 +10,39 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.fields import field_by_number
 from sensorlake.functions.statistics import deviation, mean, rounded_deviation, rounded_mean, varies
 from sensorlake.operators.selection import field_series, field_values, recent
 from sensorlake.operators.series import Series
 from sensorlake.operators.skew import Lookup, join_lookup
-from sensorlake.schemas import FIELD_NUMBERS
+from sensorlake.schemas import FIELD_NUMBERS, MEASURE
 from sensorlake.session import cached, checkpointed
 
 # Beyond this correlation two fields say the same thing, and their covariance matrix can't be inverted reliably.
 MAX_CORRELATION = 0.999
 
+_BASELINE = ("field_average", "field_stddev", "normal")
+_LARGEST_MEASURE = Decimal(10**MEASURE.precision - 1).scaleb(-MEASURE.scale)
 
-def is_outlier(
-    value: str, threshold: float, average: str = "field_average", stddev: str = "field_stddev"
-) -> Column:
-    """Whether `value` is strictly more than `threshold` deviations from the average, compared as exact decimals."""
+
+def normal_range(average: str, stddev: str, threshold: float) -> Column:
+    """A struct of the `low` and `high` measures that are at most `threshold` deviations from the average.
+
+    Both are exact and have a measure's type, so testing a value takes two comparisons. Without a deviation, the
+    range holds every measure.
+    """
     if not threshold >= 0:
         raise ValueError(f"threshold must not be negative, not {threshold!r}")
-    return F.abs(F.col(value) - F.col(average)) > F.lit(Decimal(str(threshold))) * F.col(stddev)
+    reach = F.floor(F.lit(Decimal(str(threshold))) * F.col(stddev), MEASURE.scale)
+    return F.struct(
+        F.greatest(F.col(average) - reach, F.lit(-_LARGEST_MEASURE)).cast(MEASURE).alias("low"),
+        F.least(F.col(average) + reach, F.lit(_LARGEST_MEASURE)).cast(MEASURE).alias("high"),
+    )
+
+
+def is_outlier(value: str = "value", normal: str = "normal") -> Column:
+    """Whether a value lies outside a `normal_range`."""
+    return ~F.col(value).between(F.col(f"{normal}.low"), F.col(f"{normal}.high"))
 
 
 def z_score() -> Column:
@@ -36,24 +51,25 @@ def z_score() -> Column:
     return F.try_divide(distance.cast("double"), F.col("field_stddev").cast("double"))
 
 
-def baselines(values: DataFrame, keys: Iterable[str] = ("channel_id",), *more: Column) -> DataFrame:
-    """Per key, the mean and deviation of `value` with six decimals, its range, and any `more` aggregates."""
-    return values.groupBy(*keys).agg(
+def baselines(values: DataFrame, threshold: float, keys: Sequence[str] = ("channel_id",), *more: Column) -> DataFrame:
+    """Per key, the mean and deviation of `value` with six decimals, its `normal` range and any `more` aggregates.
+
+    `has_outliers` tells whether one of these values is itself outside the range.
+    """
+    levels = values.groupBy(*keys).agg(
         rounded_mean("value").alias("field_average"),
         rounded_deviation("value").alias("field_stddev"),
         F.min("value").alias("lowest"),
         F.max("value").alias("highest"),
         *more,
     )
+    ranges = levels.withColumn("normal", normal_range("field_average", "field_stddev", threshold))
+    return ranges.withColumn("has_outliers", is_outlier("lowest") | is_outlier("highest"))
 
 
-def _has_outliers(threshold: float) -> Column:
-    return is_outlier("lowest", threshold) | is_outlier("highest", threshold)
-
-
-def report_outliers(scored: DataFrame, keys: Iterable[str], threshold: float) -> DataFrame:
+def report_outliers(scored: DataFrame, keys: Sequence[str] = ("channel_id",)) -> DataFrame:
     """The outliers among values that are joined to their baselines."""
-    return scored.where(is_outlier("value", threshold)).select(
+    return scored.where(is_outlier()).select(
         *keys,
         "entry_id",
         "created_at",
@@ -67,18 +83,30 @@ def report_outliers(scored: DataFrame, keys: Iterable[str], threshold: float) ->
 def detect_anomalies(
     readings: DataFrame,
     as_of: datetime,
-    fields: Iterable[int] = FIELD_NUMBERS,
+    fields: Sequence[int] = FIELD_NUMBERS,
     threshold: float = 3.0,
     lookback_days: int = 30,
 ) -> DataFrame:
     """Values more than `threshold` deviations from the mean of their channel and field, newest first.
 
-    The baseline is every value of the lookback, the outliers included.
+    The baseline is every value of the lookback, the outliers included. A reading is joined once, to the baselines of
+    those of its channel's fields that have outliers at all.
     """
     keys = ("channel_id", "field_number")
-    values = field_values(recent(readings, lookback_days, as_of), fields)
-    scored = join_lookup(values, baselines(values, keys).where(_has_outliers(threshold)), keys)
-    return report_outliers(scored, keys, threshold).orderBy(*keys, F.desc("created_at"), "entry_id")
+    window = recent(readings, lookback_days, as_of)
+    suspect = (
+        baselines(field_values(window, fields), threshold, keys)
+        .where("has_outliers")
+        .groupBy("channel_id")
+        .agg(F.collect_list(F.struct("field_number", *_BASELINE)).alias("suspect_fields"))
+    )
+    scored = (
+        join_lookup(window, suspect)
+        .select("*", F.inline("suspect_fields"))
+        .withColumn("value", field_by_number(F.col("field_number"), fields))
+    )
+    # Sorting samples its input first, which would read and join the readings a second time.
+    return checkpointed(report_outliers(scored, keys)).orderBy(*keys, F.desc("created_at"), "entry_id")
 
 
 def anomaly_episodes(
@@ -86,16 +114,16 @@ def anomaly_episodes(
 ) -> DataFrame:
     """Incidents: maximal runs of consecutive anomalous values, with their length and peak score."""
     values = field_series(recent(readings, lookback_days, as_of), field)
-    scored = join_lookup(values, baselines(values).where((F.col("field_stddev") > 0) & _has_outliers(threshold)))
-    marked = scored.select(
+    suspect = baselines(values, threshold).where("has_outliers AND field_stddev > 0").select("channel_id", *_BASELINE)
+    marked = join_lookup(values, suspect).select(
         "channel_id",
         "created_at",
         "entry_id",
-        F.when(is_outlier("value", threshold), True).alias("anomalous"),
-        z_score().alias("z_score"),
+        F.when(is_outlier(), True).alias("anomalous"),
+        F.when(is_outlier(), z_score()).alias("z_score"),
     )
-    runs = Series.of(marked, ["channel_id"], ["created_at", "entry_id"]).runs("anomalous", peak_z_score=F.col("z_score"))
-    return runs.select(
+    series = Series.of(marked, ["channel_id"], ["created_at", "entry_id"])
+    return series.runs("anomalous", peak_z_score=F.col("z_score")).select(
         "channel_id",
         "first_entry_id",
         F.col("first_created_at").alias("started_at"),
@@ -122,22 +150,17 @@ def clipped_baseline(
     if threshold < 1:
         raise ValueError("a threshold under 1 could remove all of a channel's values")
     exact = (F.count("*").alias("kept"), mean("value").alias("mean"), deviation("value").alias("stddev"))
-    reach = F.lit(Decimal(str(threshold))) * F.col("field_stddev")
-    bounds = (
-        F.greatest("lowest", F.col("field_average") - reach).alias("lowest"),
-        F.least("highest", F.col("field_average") + reach).alias("highest"),
-    )
+    bounds = (F.greatest("lowest", "normal.low").alias("low"), F.least("highest", "normal.high").alias("high"))
     passes = []
     with cached(field_series(recent(readings, lookback_days, as_of), field).drop("created_at")) as values:
         remaining = values
         for done in range(max_passes + 1):
-            profile = checkpointed(baselines(remaining, ["channel_id"], *exact))
+            profile = checkpointed(baselines(remaining, threshold, ["channel_id"], *exact))
             passes.append(profile.withColumn("done", F.lit(done)))
-            clipping = profile.where((F.col("field_stddev") > 0) & _has_outliers(threshold))
-            ranges = Lookup(clipping.select("channel_id", *bounds))
+            ranges = Lookup(profile.where("has_outliers AND field_stddev > 0").select("channel_id", *bounds))
             if ranges.size == 0:
                 break
-            remaining = ranges.join(values).where("value BETWEEN lowest AND highest")
+            remaining = ranges.join(values).where("value BETWEEN low AND high")
     return (
         reduce(DataFrame.union, passes)
         .groupBy("channel_id")

@@ -20,13 +20,18 @@ MINUTES_PER_DAY = 1440
 CALLS_PER_POLL = 2
 
 
+def _with_gaps(readings: DataFrame) -> DataFrame:
+    """Each reading's key and time, with its channel's `previous_created_at` and the `gap_seconds` since then."""
+    times = readings.select("channel_id", "entry_id", "created_at")
+    steps = Series.of(times, ["channel_id"], ["created_at", "entry_id"]).with_previous().rows
+    return steps.drop("previous_entry_id").withColumn("gap_seconds", elapsed("previous_created_at", "created_at"))
+
+
 def reading_gaps(readings: DataFrame) -> DataFrame:
     """Every reading with the seconds since its channel's previous one, and the channel's mean gap."""
-    times = readings.select("channel_id", "entry_id", "created_at")
     mean_gap = F.try_divide(elapsed(F.min("created_at"), F.max("created_at")), F.count("*") - 1)
-    steps = Series.of(times, ["channel_id"], ["created_at", "entry_id"]).with_previous().rows
-    gaps = steps.select(*times.columns, elapsed("previous_created_at", "created_at").alias("gap_seconds"))
-    return join_lookup(gaps, times.groupBy("channel_id").agg(mean_gap.alias("mean_gap_seconds")))
+    means = readings.groupBy("channel_id").agg(mean_gap.alias("mean_gap_seconds"))
+    return join_lookup(_with_gaps(readings).drop("previous_created_at"), means)
 
 
 def lost_entries(readings: DataFrame) -> DataFrame:
@@ -48,12 +53,6 @@ def lost_entries(readings: DataFrame) -> DataFrame:
     )
 
 
-def _update_times(readings: DataFrame) -> DataFrame:
-    """Each channel's distinct times, with the one before as `previous_created_at`."""
-    times = readings.select("channel_id", "created_at").distinct()
-    return Series.of(times, ["channel_id"], ["created_at"]).with_previous().rows
-
-
 def channel_availability(channels: DataFrame, readings: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
     """The share of the last `days`' hours in which each active channel delivered a value, and its longest silence."""
     span = days * DAY
@@ -62,7 +61,7 @@ def channel_availability(channels: DataFrame, readings: DataFrame, as_of: dateti
     hour, hour_before = steps_between(start, "created_at", HOUR), steps_between(start, "previous_created_at", HOUR)
     silence = elapsed(F.coalesce("previous_created_at", at(start)), "created_at")
     coverage = (
-        _update_times(delivered)
+        _with_gaps(delivered)
         .groupBy("channel_id")
         .agg(
             F.count_if(~hour.eqNullSafe(hour_before)).alias("hours_with_data"),
@@ -85,9 +84,10 @@ def polling_tier_advice(roster: DataFrame, readings: DataFrame, as_of: datetime,
     distinct ones than the square root of twice that span, however many readings it has.
     """
     medians = (
-        _update_times(recent(readings, days, as_of))
+        _with_gaps(recent(readings, days, as_of))
+        .where(F.col("gap_seconds") > 0)
         .groupBy("channel_id")
-        .agg(F.median(elapsed("previous_created_at", "created_at")).alias("median_gap_seconds"))
+        .agg(F.median("gap_seconds").alias("median_gap_seconds"))
     )
     tiers = (F.when(F.col("median_gap_seconds") <= seconds, minutes) for seconds, minutes in POLLING_TIERS)
     return (

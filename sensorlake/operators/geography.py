@@ -6,14 +6,15 @@ import math
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.fields import field_by_number
 from sensorlake.functions.statistics import mean
 from sensorlake.functions.times import day_of
 from sensorlake.operators.skew import Lookup, join_lookup
-from sensorlake.schemas import FIELDS, LABELS
+from sensorlake.schemas import LABELS
 from sensorlake.session import checkpointed
 
 EARTH_RADIUS_METRES = 6_371_000
@@ -50,7 +51,7 @@ def regional_comparison(channels: DataFrame, readings: DataFrame) -> DataFrame:
     return (
         join_lookup(readings, thermometers)
         .groupBy("cell_lat", "cell_lon", day_of("created_at").alias("reading_date"), "channel_id")
-        .agg(mean(F.get(F.array(*FIELDS), F.col("slot") - 1)).alias("temperature"))
+        .agg(mean(field_by_number(F.col("slot"))).alias("temperature"))
         .where(F.col("temperature").isNotNull())
         .groupBy("cell_lat", "cell_lon", "reading_date")
         .agg(
@@ -178,14 +179,14 @@ def _connected_cells(links: DataFrame) -> DataFrame:
     groups, and are resolved in the next wider tiles. So the number of passes doesn't depend on a chain's length.
     """
 
-    def least_connected(tile: pd.DataFrame) -> pd.DataFrame:
-        cells, ends = np.unique(tile[["first", "second"]].to_numpy(), return_inverse=True)
+    def least_connected(tile: pa.Table) -> pa.Table:
+        cells, ends = np.unique(np.column_stack([tile["first"], tile["second"]]), return_inverse=True)
         ends, leader = ends.reshape(-1, 2), np.arange(len(cells))
         while (leader[ends[:, 0]] != leader[ends[:, 1]]).any():
             np.minimum.at(leader, leader[ends].max(axis=1), leader[ends].min(axis=1))
             while (leader[leader] != leader).any():
                 leader = leader[leader]
-        return pd.DataFrame({"cell": cells, "group": cells[leader]})
+        return pa.table({"cell": cells, "group": cells[leader]})
 
     def regroup(rows: DataFrame, column: str, found: DataFrame) -> DataFrame:
         joined = rows.join(found.toDF(column, "_wider"), column, "left")
@@ -195,7 +196,7 @@ def _connected_cells(links: DataFrame) -> DataFrame:
     for bits in _TILE_BITS:
         tile, other_tile = (_pack([F.shiftright(index, bits) for index in _unpack(end)]) for end in ("first", "second"))
         inside = links.where(tile == other_tile).withColumn("tile", tile)
-        found = checkpointed(inside.groupBy("tile").applyInPandas(least_connected, "cell long, group long"))
+        found = checkpointed(inside.groupBy("tile").applyInArrow(least_connected, "cell long, group long"))
         groups = regroup(groups, "group", found)
         crossing = links.where(tile != other_tile)
         if crossing.isEmpty():

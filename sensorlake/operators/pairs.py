@@ -15,7 +15,7 @@ from sensorlake.functions.statistics import exact_mean, rounded_mean, varies
 from sensorlake.functions.times import DAY, HOUR, MINUTE, day_of, period_number, within
 from sensorlake.operators.anomalies import MAX_CORRELATION
 from sensorlake.operators.selection import field_series, recent
-from sensorlake.operators.skew import join_lookup
+from sensorlake.operators.skew import Lookup, join_lookup, narrow_to
 
 TOLERANCE = 5 * MINUTE
 # Temperatures in °F under which the weather counts as freezing and as cold.
@@ -60,7 +60,8 @@ def time_band_join(
     )
     traffic = _traffic_readings(pairs, readings.where(within("created_at", since - tolerance)))
     return (
-        join_lookup(weather, pairs, ["weather_channel_id"], spread_by="weather_entry_id")
+        Lookup(pairs, ["weather_channel_id"])
+        .join(weather, spread_by="weather_entry_id")
         .withColumn("bin", F.explode(band_bins(F.col("weather_time"), tolerance)))
         .join(traffic.withColumn("bin", time_bin(F.col("time"), tolerance)), ["traffic_channel_id", "bin"])
         .where(F.abs(F.col("time") - F.col("weather_time")) <= F.lit(tolerance))
@@ -79,14 +80,12 @@ def time_band_join(
 
 
 def _traffic_readings(pairs: DataFrame, readings: DataFrame) -> DataFrame:
-    traffic = readings.select(
+    return narrow_to(readings, pairs.select("traffic_channel_id")).select(
         F.col("channel_id").alias("traffic_channel_id"),
         F.col("entry_id").alias("traffic_entry_id"),
         F.col("created_at").alias("time"),
         F.col("field1").alias("traffic_density"),
     )
-    paired = pairs.select("traffic_channel_id").distinct()
-    return join_lookup(traffic, paired, ["traffic_channel_id"], "left_semi", spread_by="traffic_entry_id")
 
 
 def weather_traffic_impact(pairs: DataFrame, readings: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
@@ -147,12 +146,27 @@ def _band_edges(pairs: DataFrame, readings: DataFrame, tolerance: timedelta) ->
     )
 
 
-def _hourly_means(readings: DataFrame, side: str, **fields: str) -> DataFrame:
-    """Per channel, named `side`, and clock `hour` that has all of `fields`, their means under the given names."""
+def _paired_hours(pairs: DataFrame, readings: DataFrame, lags: Sequence[int], **weather: str) -> DataFrame:
+    """Per two paired channels, lag and hour, the means of the `weather` fields and the `density` that much later."""
+
+    def hourly_means(side: str, fields: dict[str, str]) -> DataFrame:
+        return (
+            narrow_to(readings, pairs.select(side))
+            .groupBy(F.col("channel_id").alias(side), period_number("created_at", HOUR).alias("hour"))
+            .agg(
+                *(exact_mean(field).alias(name) for name, field in fields.items()),
+                F.array_min(F.array(*map(F.count, fields.values()))).alias("fewest_values"),
+            )
+            .where(F.col("fewest_values") > 0)
+            .drop("fewest_values")
+        )
+
     return (
-        readings.groupBy(F.col("channel_id").alias(side), period_number("created_at", HOUR).alias("hour"))
-        .agg(*(exact_mean(field).alias(name) for name, field in fields.items()))
-        .dropna()
+        hourly_means("weather_channel_id", weather)
+        .join(pairs.select(*_SIDES).distinct(), "weather_channel_id")
+        .withColumn("lag_hours", F.explode(F.lit(list(lags))))
+        .withColumn("hour", F.col("hour") + F.col("lag_hours"))
+        .join(hourly_means("traffic_channel_id", {"density": "field1"}), ["traffic_channel_id", "hour"])
     )
 
 
@@ -160,15 +174,10 @@ def weather_traffic_correlation(
     pairs: DataFrame, readings: DataFrame, lags: Sequence[int] = (0, 1, 2, 3), min_hours: int = 3
 ) -> DataFrame:
     """Per pair and lag, Pearson's correlation of hourly temperature with the traffic density `lag_hours` later."""
-    lag = F.explode(F.lit(list(lags)))
     spread = F.stddev_pop("temperature") * F.stddev_pop("density")
     defined = (F.count("*") >= min_hours) & varies("temperature") & varies("density")
     correlations = (
-        _hourly_means(readings, "weather_channel_id", temperature="field1")
-        .join(pairs.select(*_SIDES).distinct(), "weather_channel_id")
-        .withColumn("lag_hours", lag)
-        .withColumn("hour", F.col("hour") + F.col("lag_hours"))
-        .join(_hourly_means(readings, "traffic_channel_id", density="field1"), ["traffic_channel_id", "hour"])
+        _paired_hours(pairs, readings, lags, temperature="field1")
         .groupBy(*_SIDES, "lag_hours")
         .agg(
             F.count("*").alias("paired_hours"),
@@ -176,7 +185,7 @@ def weather_traffic_correlation(
         )
     )
     return (
-        pairs.withColumn("lag_hours", lag)
+        pairs.withColumn("lag_hours", F.explode(F.lit(list(lags))))
         .join(correlations, [*_SIDES, "lag_hours"], "left")
         .fillna(0, ["paired_hours"])
         .select("pair_id", "lag_hours", "paired_hours", "correlation")
@@ -211,11 +220,11 @@ def traffic_weather_model(pairs: DataFrame, readings: DataFrame, min_hours: int
         "rmse": F.stddev_pop(remainder),
     }
     models = (
-        _hourly_means(readings, "weather_channel_id", temperature="field1", humidity="field2")
-        .join(pairs.select(*_SIDES).distinct(), "weather_channel_id")
-        .join(_hourly_means(readings, "traffic_channel_id", density="field1"), ["traffic_channel_id", "hour"])
-        .withColumns(
-            {"temperature_coef": coefficient(temperature, humidity), "humidity_coef": coefficient(humidity, temperature)}
+        _paired_hours(pairs, readings, [0], temperature="field1", humidity="field2")
+        .select(
+            "*",
+            coefficient(temperature, humidity).alias("temperature_coef"),
+            coefficient(humidity, temperature).alias("humidity_coef"),
         )
         .groupBy(*_SIDES)
         .agg(F.count("*").alias("training_hours"), *(F.when(defined, value).alias(name) for name, value in fit.items()))
@@ -227,11 +236,12 @@ def rush_hours(pairs: DataFrame, readings: DataFrame, as_of: datetime, days: int
     """Each traffic channel's `top` hours of the day by mean density, on weekdays and on weekends."""
     day_type = F.when(F.weekday(day_of("created_at")) >= 5, "weekend").otherwise("weekday")
     busiest_first = Window.partitionBy("channel_id", "day_type").orderBy(F.desc("avg_density"), "hour_of_day")
+    traffic_channels = pairs.select(F.col("traffic_channel_id").alias("channel_id"))
     return (
-        field_series(recent(readings, days, as_of), 1)
+        narrow_to(field_series(recent(readings, days, as_of), 1), traffic_channels)
         .groupBy("channel_id", day_type.alias("day_type"), F.hour("created_at").alias("hour_of_day"))
         .agg(rounded_mean("value").alias("avg_density"), F.count("value").alias("observations"))
-        .join(pairs.select(F.col("traffic_channel_id").alias("channel_id")).distinct(), "channel_id")
+        .join(traffic_channels.distinct(), "channel_id")
         .withColumn("place", F.row_number().over(busiest_first))
         .where(F.col("place") <= top)
         .select("channel_id", "day_type", "place", "hour_of_day", "avg_density", "observations")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from sensorlake.functions.evaluation import computed_once
 from sensorlake.session import checkpointed, slice_rows
 
 MAX_CUTS = 2**14 - 1
@@ -42,8 +43,8 @@ class Series:
         in_order = F.sort_array(F.collect_set("place"))
         text, cut_count = drawn.agg(F.to_json(in_order, _LOSSLESS), F.size(in_order)).first()
         cuts = F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType), _LOSSLESS)
-        number = _cuts_before(F.struct(*keys, *order), cuts, cut_count)
-        return cls(rows.withColumn("_slice", number), tuple(keys), tuple(order), cuts, cut_count)
+        sliced = _with_slice(rows, F.struct(*keys, *order), cuts, cut_count)
+        return cls(sliced, tuple(keys), tuple(order), cuts, cut_count)
 
     @property
     def rows(self) -> DataFrame:
@@ -190,11 +191,11 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _cuts_before(place: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted `cuts` come before `place`, by binary search."""
-    strides = [2**power for power in reversed(range(max(cut_count.bit_length(), 1)))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) < place, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _with_slice(rows: DataFrame, place: Column, cuts: Column, cut_count: int) -> DataFrame:
+    """Add `_slice`: how many of the sorted `cuts` come before a row's `place`, found by binary search."""
+    passed = F.col("_slice")
+    rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
+    for power in reversed(range(max(cut_count.bit_length(), 1))):
+        beyond = F.get(cuts, passed + (2**power - 1)) < F.col("_place")
+        rows = rows.withColumn("_slice", passed + F.when(beyond, 2**power).otherwise(0))
+    return rows.withColumn("_slice", computed_once(passed)).drop("_place")

@@ -47,6 +47,16 @@ def join_lookup(
     return Lookup(checkpointed(lookup), keys).join(rows, how, spread_by)
 
 
+def narrow_to(rows: DataFrame, channel_ids: DataFrame) -> DataFrame:
+    """Drop early the rows that a later join to the single column `channel_ids` would drop, if that needs no shuffle.
+
+    With too many ids to broadcast, all rows stay.
+    """
+    if channel_ids.count() > broadcast_rows(rows.sparkSession):
+        return rows
+    return rows.join(F.broadcast(channel_ids.toDF("channel_id")), "channel_id", "left_semi")
+
+
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
     """A shuffle join in which each hot key of `rows` is spread over as many tasks as its size calls for.
 

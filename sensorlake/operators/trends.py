@@ -21,7 +21,8 @@ def trend_analysis(
 ) -> DataFrame:
     """Daily statistics per channel and field, with the change from the day before, a moving average and a label.
 
-    Days without values are skipped, not filled: the change and the average run over the days that have some.
+    Days without values are skipped, not filled: the change and the average run over the days that have some. Rows
+    come newest first within a series; the window and that order share one shuffle.
     """
     keys = ("channel_id", "field_number")
     by_date = Window.partitionBy(*keys).orderBy("reading_date")
@@ -36,13 +37,14 @@ def trend_analysis(
             F.max("value").alias("daily_max"),
             F.count("value").alias("reading_count"),
         )
+        .repartitionByRange(*keys)
         .select(
             "*",
             (average - F.lag(average).over(by_date)).alias("day_over_day_change"),
             (F.sum(average).over(last_rows).cast("double") / F.count("*").over(last_rows)).alias("seven_day_ma"),
         )
         .withColumn("trend", F.when(change > 0, "Increasing").when(change < 0, "Decreasing").otherwise("Stable"))
-        .orderBy(*keys, F.desc("reading_date"))
+        .sortWithinPartitions(*keys, F.desc("reading_date"))
     )
 
 

@@ -27,6 +27,7 @@ FLAG = T.BooleanType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 MEASURE = T.DecimalType(18, 6)
+DEVIATION = T.DecimalType(19, 6)
 MEASURE_SUM = T.DecimalType(38, 6)
 LATITUDE = T.DecimalType(10, 8)
 LONGITUDE = T.DecimalType(11, 8)

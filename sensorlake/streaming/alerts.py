@@ -7,17 +7,22 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType
 
 from sensorlake.functions.times import DAY, at, within
 from sensorlake.operators.anomalies import baselines, report_outliers
 from sensorlake.operators.selection import field_series
 from sensorlake.operators.skew import Lookup
-from sensorlake.schemas import DOUBLE, LONG, MEASURE, TIME, record
+from sensorlake.schemas import DEVIATION, DOUBLE, LONG, MEASURE, TIME, record
 from sensorlake.store import Batch, Store, Table
 from sensorlake.streaming.batches import for_each_batch
 
-_BASELINES = record(channel_id=LONG, field_average=MEASURE, field_stddev=DecimalType(19, 6), valid_from=TIME)
+_BASELINES = record(
+    channel_id=LONG,
+    field_average=MEASURE,
+    field_stddev=DEVIATION,
+    normal=record(low=MEASURE, high=MEASURE),
+    valid_from=TIME,
+)
 _ALERTS = record(
     channel_id=LONG,
     entry_id=LONG,
@@ -39,21 +44,24 @@ def alerts_table(store: Store, field: int = 1) -> Table:
     return store.table(f"field{field}_alerts", _ALERTS, "created_at")
 
 
-def store_baselines(readings: DataFrame, store: Store, until: datetime, field: int = 1, days: int = 30) -> None:
-    """Learn each channel's mean and deviation from the `days` before `until`. Channels without spread get none."""
+def store_baselines(
+    readings: DataFrame, store: Store, until: datetime, field: int = 1, days: int = 30, threshold: float = 3.0
+) -> None:
+    """Learn each channel's normal range, `threshold` deviations around its mean, from the `days` before `until`.
+
+    Channels whose values didn't vary get no baseline, and so no alerts.
+    """
     values = field_series(readings.where(within("created_at", until - days * DAY, until)), field)
-    learned = baselines(values).where(F.col("field_stddev") > 0).withColumn("valid_from", at(until))
+    learned = baselines(values, threshold).where(F.col("field_stddev") > 0).withColumn("valid_from", at(until))
     baselines_table(store, field).update(lambda _outdated: learned)
 
 
-def raise_alerts(
-    readings: DataFrame, store: Store, every: timedelta | None = None, field: int = 1, threshold: float = 3.0
-) -> StreamingQuery:
-    """Append an alert for each reading created after its channel's baseline and over `threshold` deviations from it."""
+def raise_alerts(readings: DataFrame, store: Store, every: timedelta | None = None, field: int = 1) -> StreamingQuery:
+    """Append an alert for each reading that was created after its channel's baseline and is outside its range."""
     stored = Lookup(baselines_table(store, field).read())
 
     def score(values: DataFrame, batch: Batch) -> None:
         scored = stored.join(values).where(F.col("created_at") >= F.col("valid_from"))
-        alerts_table(store, field).append(report_outliers(scored, ["channel_id"], threshold), batch)
+        alerts_table(store, field).append(report_outliers(scored), batch)
 
     return for_each_batch(field_series(readings, field), score, store.progress_folder(f"field{field}_alerts"), every)
