@@ -93,7 +93,7 @@ def _probe(spark: SparkSession, args: Arguments) -> None:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load landed polls: the scheduled run with a roster, or without one a run that also scores the day."""
     store = _store(spark, args)
-    polls = ingest.receive_polls(store, landing.read_landed(spark, args.landing))
+    polls = ingest.unfinished(store, ingest.receive_polls(store, landing.read_landed(spark, args.landing)))
     if args.roster:
         roster = of_channels(_read(spark, args.roster, "roster"), args.channels)
         outcomes = ingest.run_roster(store, roster, polls, args.as_of)

@@ -1,7 +1,7 @@
 """Aggregates over measures.
 
-Means come from exact decimal sums, so they don't depend on how rows are partitioned. Deviations use Spark's
-running moments, which stay accurate for counters in the billions and cannot overflow on 12-digit error codes.
+Deviations use Spark's running moments, which stay accurate for counters in the billions and, unlike sums of
+squares, cannot overflow on 12-digit error codes.
 """
 
 from __future__ import annotations
@@ -13,18 +13,27 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorlake.schemas import DEVIATION, MEASURE, MEASURE_SUM
+from sensorlake.schemas import DEVIATION, MEASURE
 
 REPORTED_STATISTICS = ("avg", "min", "max", "stddev")
+STEPS_PER_UNIT = 10**MEASURE.scale
 
 
-def mean(measure: Column | str) -> Column:
-    """The mean of the non-null values as a double, null without values."""
-    return F.try_divide(F.sum(measure).cast("double"), F.count(measure))
+def _steady_mean(totals: Column, count: Column) -> Column:
+    """Totals are added as whole numbers of a measure's smallest step, which doubles hold exactly up to 2^53."""
+    return F.try_divide(F.sum(F.rint(totals * STEPS_PER_UNIT)), count) / STEPS_PER_UNIT
 
 
-def exact_mean(measure: Column | str) -> Column:
-    """Like `mean`, but divided as decimals: groups of equal values get equal means whatever their sizes."""
+def mean(measure: str) -> Column:
+    """The mean of the non-null values as a double, null without values.
+
+    While the values add up to less than nine billion, the order of adding leaves no trace in it.
+    """
+    return _steady_mean(F.col(measure).cast("double"), F.count(measure))
+
+
+def exact_mean(measure: str) -> Column:
+    """A slower `mean` from decimal sums. Groups of equal values get equal means, whatever their sizes."""
     return F.try_divide(F.sum(measure), F.count(measure)).cast("double")
 
 
@@ -38,22 +47,22 @@ def rounded_ratio(numerator: Column, denominator: Column, decimals: int) -> Colu
     return units * F.lit(Decimal(1).scaleb(-decimals))
 
 
-def rounded_mean(measure: Column | str) -> Column:
+def rounded_mean(measure: str) -> Column:
     """The mean with the six decimals of a stored measure."""
     return rounded_ratio(F.sum(measure), F.count(measure), MEASURE.scale).cast(MEASURE)
 
 
-def varies(measure: Column | str) -> Column:
+def varies(measure: str) -> Column:
     """Whether a group has two different values. Unlike a variance, this has no rounding noise."""
     return F.min(measure) < F.max(measure)
 
 
-def deviation(measure: Column | str) -> Column:
+def deviation(measure: str) -> Column:
     """The sample standard deviation: null below two values, exactly 0 for equal ones."""
     return F.when(varies(measure), F.stddev_samp(measure)).when(F.count(measure) > 1, 0.0)
 
 
-def rounded_deviation(measure: Column | str) -> Column:
+def rounded_deviation(measure: str) -> Column:
     """The sample standard deviation with six decimals. It can be one digit longer than a measure."""
     return deviation(measure).cast(DEVIATION)
 
@@ -65,7 +74,7 @@ def statistic_names(fields: Sequence[str], statistics: Sequence[str] = REPORTED_
 
 @cache
 def summarize(*fields: str) -> tuple[Column, ...]:
-    """Aggregates that summarize readings: six statistics per field, and `reading_count`."""
+    """Aggregates that summarize readings: five statistics per field, and `reading_count`."""
     summary = {}
     for field in fields:
         summary |= {
@@ -74,7 +83,6 @@ def summarize(*fields: str) -> tuple[Column, ...]:
             f"{field}_max": F.max(field),
             f"{field}_stddev": deviation(field),
             f"{field}_count": F.count(field),
-            f"{field}_sum": F.sum(field).cast(MEASURE_SUM),
         }
     summary["reading_count"] = F.count("*")
     return tuple(column.alias(name) for name, column in summary.items())
@@ -85,9 +93,9 @@ def combine_summaries(*fields: str) -> tuple[Column, ...]:
     """Aggregates over rows made by `summarize` that give what it would give for all their readings together."""
     summary = {}
     for field in fields:
-        count, total = F.sum(f"{field}_count"), F.sum(f"{field}_sum")
+        count = F.sum(f"{field}_count")
         lowest, highest = F.min(f"{field}_min"), F.max(f"{field}_max")
-        average = F.try_divide(total.cast("double"), count)
+        average = _steady_mean(F.col(f"{field}_avg") * F.col(f"{field}_count"), count)
         variance = F.try_divide(_squared_distances(field, average), count - 1)
         summary |= {
             f"{field}_avg": average,
@@ -95,7 +103,6 @@ def combine_summaries(*fields: str) -> tuple[Column, ...]:
             f"{field}_max": highest,
             f"{field}_stddev": F.when(lowest < highest, F.sqrt(variance)).when(count > 1, 0.0),
             f"{field}_count": count,
-            f"{field}_sum": total,
         }
     summary["reading_count"] = F.sum("reading_count")
     return tuple(column.alias(name) for name, column in summary.items())
@@ -104,10 +111,11 @@ def combine_summaries(*fields: str) -> tuple[Column, ...]:
 def _squared_distances(field: str, average: Column) -> Column:
     """The sum of squared distances from the overall `average`: within the parts, plus between them.
 
-    Over k parts with counts n, sums s and means m, the second term is k * (cov(s, m) - average * cov(n, m)).
-    That takes one pass and, unlike sums of squares, doesn't cancel when values are large and close together.
+    Over k parts with counts n and means m, the second term is k * (cov(n * m, m) - average * cov(n, m)). That takes
+    one pass and, unlike sums of squares, doesn't cancel when values are large and close together.
     """
-    count, total, part_mean = F.col(f"{field}_count"), F.col(f"{field}_sum"), F.col(f"{field}_avg")
+    count, part_mean = F.col(f"{field}_count"), F.col(f"{field}_avg")
+    total = count * part_mean
     inside = F.coalesce(F.sum(F.col(f"{field}_stddev") ** 2 * (count - 1)), F.lit(0.0))
     between = F.count(part_mean) * (F.covar_pop(total, part_mean) - average * F.covar_pop(count, part_mean))
     return inside + F.greatest(between, F.lit(0.0))

@@ -32,22 +32,22 @@ def hourly_forecast(
     """
     start = floor_moment(start, HOUR)
     hour, trained = F.col("hour_start"), F.col("trained")
-    hours = (
-        field_series(readings.where(within("created_at", start - training_days * DAY, start + horizon_hours * HOUR)), field)
+    span = within("created_at", start - training_days * DAY, start + horizon_hours * HOUR)
+    horizon = F.sequence(at(start), at(start + (horizon_hours - 1) * HOUR), F.lit(HOUR))
+    # The hours with values, together with every hour of the horizon.
+    unknown = F.map_from_arrays(horizon, F.array_repeat(F.lit(None), horizon_hours))
+    all_hours = F.map_zip_with("known", unknown, lambda _hour, known, _nothing: known)
+    timeline = (
+        field_series(readings.where(span), field)
         .groupBy("channel_id", floor_time("created_at", HOUR).alias("hour_start"))
         .agg(mean("value").alias("actual"))
-    )
-    horizon = F.transform(F.sequence(F.lit(0), F.lit(horizon_hours - 1)), lambda step: at(start) + F.lit(HOUR) * step)
-    timeline = (
-        hours.groupBy("channel_id")
+        .groupBy("channel_id")
         .agg(
             F.map_from_entries(F.collect_list(F.struct(hour, "actual"))).alias("known"),
             F.count_if(hour < at(start)).alias("training_hours"),
         )
         .where(F.col("training_hours") >= min_training_hours)
-        .withColumn("unknown", F.map_from_arrays(horizon, F.array_repeat(F.lit(None).cast("double"), horizon_hours)))
-        .select("channel_id", "training_hours", F.explode(F.map_zip_with("known", "unknown", lambda _, known, __: known)))
-        .withColumnsRenamed({"key": "hour_start", "value": "actual"})
+        .select("channel_id", "training_hours", F.explode(all_hours).alias("hour_start", "actual"))
         .withColumn("trained", F.when(hour < at(start), F.col("actual")))
     )
     channel = Window.partitionBy("channel_id")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.fields import field_by_number
-from sensorlake.functions.statistics import deviation, mean, rounded_deviation, rounded_mean, varies
+from sensorlake.functions.statistics import deviation, exact_mean, rounded_deviation, rounded_mean, varies
 from sensorlake.operators.selection import field_series, field_values, recent
 from sensorlake.operators.series import Series
 from sensorlake.operators.skew import Lookup, join_lookup
@@ -149,7 +149,7 @@ def clipped_baseline(
     """
     if threshold < 1:
         raise ValueError("a threshold under 1 could remove all of a channel's values")
-    exact = (F.count("*").alias("kept"), mean("value").alias("mean"), deviation("value").alias("stddev"))
+    exact = (F.count("*").alias("kept"), exact_mean("value").alias("mean"), deviation("value").alias("stddev"))
     bounds = (F.greatest("lowest", "normal.low").alias("low"), F.least("highest", "normal.high").alias("high"))
     passes = []
     with cached(field_series(recent(readings, lookback_days, as_of), field).drop("created_at")) as values:
@@ -185,8 +185,8 @@ def multivariate_anomalies(
         points.groupBy("channel_id")
         .agg(
             ((F.count("*") >= min_readings) & varies("field1") & varies("field2")).alias("usable"),
-            mean("field1").alias("mean1"),
-            mean("field2").alias("mean2"),
+            exact_mean("field1").alias("mean1"),
+            exact_mean("field2").alias("mean2"),
             F.stddev_samp("field1").alias("stddev1"),
             F.stddev_samp("field2").alias("stddev2"),
             F.try_divide(F.covar_samp("field1", "field2"), spread).alias("correlation"),

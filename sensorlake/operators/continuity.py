@@ -9,18 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import DAY, HOUR, at, elapsed, steps_between, within
-from sensorlake.operators.selection import active_channels, enabled_channels, field_values, recent
+from sensorlake.operators.selection import active_channels, field_values
 from sensorlake.operators.series import Series
 from sensorlake.operators.skew import join_lookup
 from sensorlake.schemas import FIELD_NUMBERS, FIELDS
 
-# The longest median gap between updates, in seconds, for which each polling interval, in minutes, is advised.
-POLLING_TIERS = ((60, 5), (900, 15), (3600, 60))
-MINUTES_PER_DAY = 1440
-CALLS_PER_POLL = 2
 
-
-def _with_gaps(readings: DataFrame) -> DataFrame:
+def with_gaps(readings: DataFrame) -> DataFrame:
     """Each reading's key and time, with its channel's `previous_created_at` and the `gap_seconds` since then."""
     times = readings.select("channel_id", "entry_id", "created_at")
     steps = Series.of(times, ["channel_id"], ["created_at", "entry_id"]).with_previous().rows
@@ -31,7 +26,7 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
     """Every reading with the seconds since its channel's previous one, and the channel's mean gap."""
     mean_gap = F.try_divide(elapsed(F.min("created_at"), F.max("created_at")), F.count("*") - 1)
     means = readings.groupBy("channel_id").agg(mean_gap.alias("mean_gap_seconds"))
-    return join_lookup(_with_gaps(readings).drop("previous_created_at"), means)
+    return join_lookup(with_gaps(readings).drop("previous_created_at"), means)
 
 
 def lost_entries(readings: DataFrame) -> DataFrame:
@@ -61,7 +56,7 @@ def channel_availability(channels: DataFrame, readings: DataFrame, as_of: dateti
     hour, hour_before = steps_between(start, "created_at", HOUR), steps_between(start, "previous_created_at", HOUR)
     silence = elapsed(F.coalesce("previous_created_at", at(start)), "created_at")
     coverage = (
-        _with_gaps(delivered)
+        with_gaps(delivered)
         .groupBy("channel_id")
         .agg(
             F.count_if(~hour.eqNullSafe(hour_before)).alias("hours_with_data"),
@@ -77,28 +72,6 @@ def channel_availability(channels: DataFrame, readings: DataFrame, as_of: dateti
     )
 
 
-def polling_tier_advice(roster: DataFrame, readings: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
-    """A polling interval for each enabled channel, from the exact median gap between its updates.
-
-    The median keeps one counter per distinct gap. As a channel's gaps add up to its time span, it has no more
-    distinct ones than the square root of twice that span, however many readings it has.
-    """
-    medians = (
-        _with_gaps(recent(readings, days, as_of))
-        .where(F.col("gap_seconds") > 0)
-        .groupBy("channel_id")
-        .agg(F.median("gap_seconds").alias("median_gap_seconds"))
-    )
-    tiers = (F.when(F.col("median_gap_seconds") <= seconds, minutes) for seconds, minutes in POLLING_TIERS)
-    return (
-        enabled_channels(roster)
-        .withColumnRenamed("poll_minutes", "current_minutes")
-        .join(medians, "channel_id", "left")
-        .withColumn("advised_minutes", F.coalesce(*tiers, F.lit(MINUTES_PER_DAY)))
-        .withColumn("calls_per_day", (CALLS_PER_POLL * MINUTES_PER_DAY / F.col("advised_minutes")).cast("int"))
-    )
-
-
 def stuck_sensors(readings: DataFrame, fields: Iterable[int] = FIELD_NUMBERS, min_repeats: int = 12) -> DataFrame:
     """Stretches in which a field gave the same value at least `min_repeats` times in a row. Nulls are skipped."""
     series = Series.of(field_values(readings, fields), ["channel_id", "field_number"], ["created_at", "entry_id"])

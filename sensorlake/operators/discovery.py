@@ -72,7 +72,8 @@ def top_active_channels(activity: DataFrame, limit: int = 10) -> DataFrame:
     return (
         top.agg(ranked.alias("ranked"))
         .select(F.posexplode("ranked"))
-        .select((F.col("pos") + 1).alias("place"), "col.channel_id", "col.channel_name", "col.last_update", "col.age_hours")
+        .select((F.col("pos") + 1).alias("place"), "col.*")
+        .select("place", "channel_id", "channel_name", "last_update", "age_hours")
     )
 
 

@@ -118,13 +118,18 @@ def last_entries(entries: DataFrame) -> DataFrame:
     return newest.select(*ENTRY_COLUMNS)
 
 
-def unseen_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first valid copy of each entry whose key isn't among the `stored` readings.
+def stored_nearby(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `stored` readings whose id lies within the range of their channel's `entries`.
 
-    A key has no time part and may come back with another time, so all history has to be checked. Feeds hold a
-    narrow range of ids, though: stored keys outside their channel's range are dropped before the shuffle.
+    A key has no time part and may come back with another time, so all history has to be searched for it. Feeds hold
+    a narrow range of ids, though, which keeps nearly all of that history out of the shuffle.
     """
+    ranges = entries.groupBy("channel_id").agg(F.min("entry_id").alias("lowest"), F.max("entry_id").alias("highest"))
+    return join_lookup(stored, ranges).where("entry_id BETWEEN lowest AND highest").select(*stored.columns)
+
+
+def unseen_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first valid copy of each entry whose key isn't among the `stored` readings."""
     valid = accepted(entries)
-    ranges = valid.groupBy("channel_id").agg(F.min("entry_id").alias("lowest"), F.max("entry_id").alias("highest"))
-    nearby = join_lookup(stored.select(*READING_KEY), ranges).where("entry_id BETWEEN lowest AND highest")
-    return first_per_key(valid, READING_KEY, *ARRIVAL_ORDER).join(nearby, list(READING_KEY), "left_anti")
+    known = stored_nearby(valid, stored.select(*READING_KEY))
+    return first_per_key(valid, READING_KEY, *ARRIVAL_ORDER).join(known, list(READING_KEY), "left_anti")

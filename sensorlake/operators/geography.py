@@ -1,37 +1,19 @@
-"""Channels by where they stand: regional averages, and sites of neighbouring devices."""
+"""Conditions by region."""
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.fields import field_by_number
 from sensorlake.functions.statistics import mean
 from sensorlake.functions.times import day_of
-from sensorlake.operators.skew import Lookup, join_lookup
+from sensorlake.operators.skew import join_lookup
 from sensorlake.schemas import LABELS
-from sensorlake.session import checkpointed
-
-EARTH_RADIUS_METRES = 6_371_000
-
-_AXES = ("x", "y", "z")
-# A cell's three grid coordinates are packed into one long.
-_AXIS_BITS = 20
-MIN_SITE_RADIUS_METRES = 25
-# Boxes with at most this many positions are compared position by position.
-_SMALL_BOX = 32
-_SMALLEST_BOX_METRES = 1e-4
-# Linked cells are grouped inside tiles 2^8 cells wide, then inside ever wider ones.
-_TILE_BITS = range(8, _AXIS_BITS + 1, 4)
 
 
-def _has_position() -> Column:
-    """Devices that were never given a position report 0/0."""
+def has_position() -> Column:
+    """Whether a channel has both coordinates. Devices that were never given a position report 0/0."""
     return F.abs("latitude") + F.abs("longitude") > 0
 
 
@@ -39,7 +21,7 @@ def regional_comparison(channels: DataFrame, readings: DataFrame) -> DataFrame:
     """Daily temperature per one-degree map cell, in which every active channel weighs the same."""
     slot = F.array_position(F.array(*(F.lower(F.trim(label)) for label in LABELS)), "temperature")
     thermometers = (
-        channels.where(F.col("is_active") & _has_position())
+        channels.where(F.col("is_active") & has_position())
         .select(
             "channel_id",
             slot.cast("int").alias("slot"),
@@ -50,8 +32,9 @@ def regional_comparison(channels: DataFrame, readings: DataFrame) -> DataFrame:
     )
     return (
         join_lookup(readings, thermometers)
+        .withColumn("temperature", field_by_number(F.col("slot")))
         .groupBy("cell_lat", "cell_lon", day_of("created_at").alias("reading_date"), "channel_id")
-        .agg(mean(field_by_number(F.col("slot"))).alias("temperature"))
+        .agg(mean("temperature").alias("temperature"))
         .where(F.col("temperature").isNotNull())
         .groupBy("cell_lat", "cell_lon", "reading_date")
         .agg(
@@ -61,145 +44,3 @@ def regional_comparison(channels: DataFrame, readings: DataFrame) -> DataFrame:
             F.max("temperature").alias("highest"),
         )
     )
-
-
-def channel_sites(channels: DataFrame, radius_metres: float = 500) -> DataFrame:
-    """Group channels that are linked by chains of neighbours at most `radius_metres` apart.
-
-    Positions go into a grid of cubes in space, which has no trouble at the poles or at longitude 180. A cube is so
-    small that all its channels are neighbours, so the graph is one of cubes and a crowded spot is a single vertex.
-    A site is named by its least channel id. Channels without a usable position have no site.
-    """
-    if radius_metres < MIN_SITE_RADIUS_METRES:
-        raise ValueError(f"the radius must be at least {MIN_SITE_RADIUS_METRES} metres")
-    reach = 2 * EARTH_RADIUS_METRES * math.sin(min(radius_metres / EARTH_RADIUS_METRES, math.pi) / 2)
-    side = 0.999 * reach / math.sqrt(len(_AXES))
-    located = _in_space(channels).withColumn("cell", _pack([F.floor(F.col(axis) / side) for axis in _AXES]))
-    positions = checkpointed(located.groupBy("cell", *_AXES).agg(F.min("channel_id").alias("position_id")))
-    groups = _connected_cells(_linked_cells(positions, side, reach))
-    members = checkpointed(
-        join_lookup(located.select("channel_id", "cell"), groups, ["cell"], "left", spread_by="channel_id").select(
-            "channel_id", F.coalesce("group", "cell").alias("group")
-        )
-    )
-    sites = members.groupBy("group").agg(F.min("channel_id").alias("site_id"), F.count("*").alias("site_size"))
-    placed = join_lookup(members, sites, ["group"], spread_by="channel_id").drop("group")
-    return channels.select("channel_id").join(placed, "channel_id", "left")
-
-
-def _in_space(channels: DataFrame) -> DataFrame:
-    """Located channels with Cartesian coordinates in metres, shifted so that none is negative."""
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    direction = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
-    return channels.where(_has_position() & (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)).select(
-        "channel_id", *(((1 + part) * EARTH_RADIUS_METRES).alias(axis) for axis, part in zip(_AXES, direction))
-    )
-
-
-def _pack(indexes: list[Column]) -> Column:
-    return reduce(lambda packed, index: packed * 2**_AXIS_BITS + index, indexes)
-
-
-def _unpack(cell: str) -> list[Column]:
-    return [F.shiftright(cell, place * _AXIS_BITS).bitwiseAND(2**_AXIS_BITS - 1) for place in range(len(_AXES))]
-
-
-def _boxes(positions: DataFrame, *keys: str) -> DataFrame:
-    """Per `box`, a struct `extent` with its number of positions, their bounds and one of them."""
-    extent = F.struct(
-        "cell",
-        "box",
-        F.count("*").alias("size"),
-        *(F.min_by(axis, "position_id").alias(axis) for axis in _AXES),
-        *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
-        *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
-    )
-    return positions.groupBy("cell", "box", *keys).agg(extent.alias("extent"))
-
-
-def _box(side: float, alone: Column) -> Column:
-    """A position's cube of the given side, or a box of its own."""
-    corner = (F.floor(F.col(axis) / side).alias(axis) for axis in _AXES)
-    return F.struct(*corner, F.when(alone, F.col("position_id")).alias("position_id"))
-
-
-def _nearby_cells(cells: DataFrame) -> DataFrame:
-    """Candidate pairs `a`, `b` of cells. Neighbours are at most two cells apart, so they meet in blocks of four."""
-    blocks = [f"block_{axis}" for axis in _AXES]
-    homes = cells.select(F.col("extent").alias("a"), *(F.floor(index / 4) for index in _unpack("cell"))).toDF("a", *blocks)
-    visitors = cells
-    for block, index in zip(blocks, _unpack("cell")):
-        visitors = visitors.withColumn(block, F.explode(F.array(F.floor((index - 2) / 4), F.floor((index + 2) / 4))))
-    return homes.join(visitors.select(F.col("extent").alias("b"), *blocks), blocks).where("a.cell < b.cell")
-
-
-def _linked_cells(positions: DataFrame, side: float, reach: float) -> DataFrame:
-    """The pairs of cells, `first` and `second`, that have two positions at most `reach` apart.
-
-    Most pairs are settled by one position from each cell or by the cells' bounds. The others are split into smaller
-    boxes and judged again, so two crowded cells are never compared position by position.
-    """
-    a, b = F.col("a"), F.col("b")
-    distance = sum((a[axis] - b[axis]) ** 2 for axis in _AXES)
-    clearance = sum(
-        F.greatest(a[f"min_{axis}"] - b[f"max_{axis}"], b[f"min_{axis}"] - a[f"max_{axis}"], F.lit(0.0)) ** 2
-        for axis in _AXES
-    )
-    verdict = (a["cell"].alias("first"), b["cell"].alias("second"), a, b, (distance <= reach**2).alias("linked"))
-
-    positions = positions.withColumn("box", _box(side, F.lit(False)))
-    candidates = _nearby_cells(_boxes(positions))
-    links = []
-    while True:
-        judged = checkpointed(candidates.where(clearance <= reach**2).select(*verdict))
-        links.append(judged.where("linked").select("first", "second").distinct())
-        unsettled = judged.join(links[-1], ["first", "second"], "left_anti")
-        to_split = Lookup(unsettled.select(F.inline(F.array(a, b))).select("box", "size").distinct(), ["box"])
-        if to_split.size == 0:
-            return reduce(DataFrame.union, links)
-        side /= 4
-        alone = (F.col("size") <= _SMALL_BOX) | F.lit(side < _SMALLEST_BOX_METRES)
-        positions = checkpointed(
-            to_split.join(positions, spread_by="position_id")
-            .withColumns({"parent": F.col("box"), "box": _box(side, alone)})
-            .drop("size")
-        )
-        parts = _boxes(positions, "parent").select("parent", "extent")
-        candidates = (
-            unsettled.select(a["box"].alias("parent_a"), b["box"].alias("parent_b"))
-            .join(parts.toDF("parent_a", "a"), "parent_a")
-            .join(parts.toDF("parent_b", "b"), "parent_b")
-        )
-
-
-def _connected_cells(links: DataFrame) -> DataFrame:
-    """Each linked `cell` with the least cell of its connected `group`.
-
-    Links are resolved tile by tile, and a tile's size bounds its links. Those that cross a border then join whole
-    groups, and are resolved in the next wider tiles. So the number of passes doesn't depend on a chain's length.
-    """
-
-    def least_connected(tile: pa.Table) -> pa.Table:
-        cells, ends = np.unique(np.column_stack([tile["first"], tile["second"]]), return_inverse=True)
-        ends, leader = ends.reshape(-1, 2), np.arange(len(cells))
-        while (leader[ends[:, 0]] != leader[ends[:, 1]]).any():
-            np.minimum.at(leader, leader[ends].max(axis=1), leader[ends].min(axis=1))
-            while (leader[leader] != leader).any():
-                leader = leader[leader]
-        return pa.table({"cell": cells, "group": cells[leader]})
-
-    def regroup(rows: DataFrame, column: str, found: DataFrame) -> DataFrame:
-        joined = rows.join(found.toDF(column, "_wider"), column, "left")
-        return joined.withColumn(column, F.coalesce("_wider", column)).drop("_wider")
-
-    groups = links.select(F.explode(F.array("first", "second")).alias("cell")).distinct().withColumn("group", F.col("cell"))
-    for bits in _TILE_BITS:
-        tile, other_tile = (_pack([F.shiftright(index, bits) for index in _unpack(end)]) for end in ("first", "second"))
-        inside = links.where(tile == other_tile).withColumn("tile", tile)
-        found = checkpointed(inside.groupBy("tile").applyInArrow(least_connected, "cell long, group long"))
-        groups = regroup(groups, "group", found)
-        crossing = links.where(tile != other_tile)
-        if crossing.isEmpty():
-            break
-        links = checkpointed(regroup(regroup(crossing, "first", found), "second", found).distinct())
-    return groups

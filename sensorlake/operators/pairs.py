@@ -212,7 +212,7 @@ def traffic_weather_model(pairs: DataFrame, readings: DataFrame, min_hours: int
         return F.when(shared**2 <= MAX_CORRELATION**2 * spread, F.try_divide(explained, spread - shared**2))
 
     remainder = density - F.col("temperature_coef") * temperature - F.col("humidity_coef") * humidity
-    defined = (F.count("*") >= min_hours) & varies(temperature) & varies(humidity)
+    defined = (F.count("*") >= min_hours) & varies("temperature") & varies("humidity")
     fit = {
         "intercept": F.avg(remainder),
         "temperature_coef": F.max("temperature_coef"),

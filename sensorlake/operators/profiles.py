@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.fields import field_name
-from sensorlake.functions.statistics import deviation, mean, statistic_names, summarize
+from sensorlake.functions.statistics import combine_summaries, deviation, mean, statistic_names, summarize
 from sensorlake.functions.times import day_of, within
 from sensorlake.operators.selection import field_series, field_values, of_channels, recent
 from sensorlake.schemas import LABELS, READING_COLUMNS
@@ -99,7 +99,7 @@ def weekday_hour_profile(readings: DataFrame, as_of: datetime, field: int = 1, d
     return (
         field_series(recent(readings, days, as_of), field)
         .groupBy("channel_id", weekday, F.hour("created_at").alias("hour_of_day"))
-        .agg(mean("value").alias("avg_value"), F.max("value").alias("peak_value"), F.count("value").alias("observations"))
+        .agg(mean("value").alias("avg_value"), F.max("value").alias("peak_value"), F.count("*").alias("observations"))
         .orderBy("channel_id", "day_of_week", "hour_of_day")
     )
 
@@ -120,11 +120,7 @@ def measures_by_label(channels: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(*summarize("value"))
         .join(labels.where(F.col("label").isNotNull()), ["channel_id", "field_number"], "left")
         .groupBy(F.coalesce("label", F.lit(UNLABELLED)).alias("label"), "reading_date")
-        .agg(
-            F.count_distinct("channel_id").alias("channel_count"),
-            F.sum("value_count").alias("value_count"),
-            (F.sum("value_sum").cast("double") / F.sum("value_count")).alias("avg_value"),
-            F.min("value_min").alias("min_value"),
-            F.max("value_max").alias("max_value"),
-        )
+        .agg(F.count_distinct("channel_id").alias("channel_count"), *combine_summaries("value"))
+        .withColumnsRenamed({"value_avg": "avg_value", "value_min": "min_value", "value_max": "max_value"})
+        .select("label", "reading_date", "channel_count", "value_count", "avg_value", "min_value", "max_value")
     )

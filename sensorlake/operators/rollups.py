@@ -28,7 +28,7 @@ from sensorlake.functions.times import (
     within,
 )
 from sensorlake.operators.series import merge_intervals
-from sensorlake.operators.skew import join_lookup, salted_join
+from sensorlake.operators.skew import Lookup, narrow_to
 from sensorlake.schemas import MAIN_FIELDS, ROLLUP_KEY
 
 WIDTHS = {"HOURLY": HOUR, "DAILY": DAY, "WEEKLY": WEEK}
@@ -206,15 +206,14 @@ def rollup_ranges(readings: DataFrame, ranges: DataFrame) -> DataFrame:
     """
     fitting = (F.when(floor_time("start", width) == F.col("start"), F.lit(width)) for width in _CELL_WIDTHS)
     cell_width, since = ranges.agg(F.min(F.coalesce(*fitting)), F.min("start")).first()
-    spans = ranges.groupBy("channel_id").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
     cells = (
-        join_lookup(readings.where(within("created_at", since)), spans)
-        .where(_in_range("created_at"))
+        narrow_to(readings.where(within("created_at", since)), ranges.select("channel_id"))
         .groupBy("channel_id", floor_time("created_at", cell_width or HOUR).alias("cell_start"))
         .agg(*summarize(*MAIN_FIELDS))
     )
     return (
-        salted_join(cells, ranges, ["channel_id"], "inner", spread_by="cell_start")
+        Lookup(ranges)
+        .join(cells, spread_by="cell_start")
         .where(_in_range("cell_start"))
         .withColumn("period_start", floor_time("cell_start", _width(), "start"))
         .withColumn("period_end", F.col("period_start") + _width())
@@ -243,12 +242,13 @@ def late_rollup_audit(readings: DataFrame) -> DataFrame:
     """The channel days whose rollups miss late readings, with the mean of field 1 as rolled up and as it truly is."""
     return (
         readings.withColumn("late", is_late())
+        .withColumn("rolled_up", F.when(~F.col("late"), F.col("field1")))
         .groupBy("channel_id", day_of("created_at").alias("reading_date"))
         .agg(
             F.count("*").alias("total_readings"),
             F.count_if("late").alias("late_readings"),
             F.max(elapsed("created_at", "imported_at", HOUR)).alias("max_delay_hours"),
-            mean(F.when(~F.col("late"), F.col("field1"))).alias("rolled_avg"),
+            mean("rolled_up").alias("rolled_avg"),
             mean("field1").alias("true_avg"),
         )
         .where(F.col("late_readings") > 0)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.statistics import STEPS_PER_UNIT
 from sensorlake.functions.times import day_of
 from sensorlake.operators.selection import field_values
 from sensorlake.schemas import MEASURE
@@ -16,12 +17,10 @@ HLL_PRECISION = 14
 # A KLL sketch of this size is within 0.07% in rank 99 times out of 100.
 KLL_SIZE = 4096
 
-_UNITS = 10**MEASURE.scale
 
-
-def _in_units(value: str) -> Column:
+def _in_steps(value: str) -> Column:
     """A measure as a whole number of its smallest steps. A double would merge neighbouring 18-digit values."""
-    return (F.col(value) * _UNITS).cast("long")
+    return (F.col(value) * STEPS_PER_UNIT).cast("long")
 
 
 def daily_value_sketches(readings: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def daily_value_sketches(readings: DataFrame) -> DataFrame:
     return (
         field_values(readings)
         .groupBy("channel_id", "field_number", "reading_date")
-        .agg(F.count("*").alias("value_count"), F.hll_sketch_agg(_in_units("value"), HLL_PRECISION).alias("sketch"))
+        .agg(F.count("*").alias("value_count"), F.hll_sketch_agg(_in_steps("value"), HLL_PRECISION).alias("sketch"))
     )
 
 
@@ -46,13 +45,13 @@ def field_percentiles(readings: DataFrame, percents: Sequence[int] = (5, 50, 95,
     """Per channel and field, approximate percentiles. Each is a value that the field really took."""
     quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percents]))
     measures = (
-        (F.col("quantiles")[index].cast("decimal(18,0)") / _UNITS).cast(MEASURE).alias(f"p{percent:02d}")
+        (F.col("quantiles")[index].cast("decimal(18,0)") / STEPS_PER_UNIT).cast(MEASURE).alias(f"p{percent:02d}")
         for index, percent in enumerate(percents)
     )
     return (
         field_values(readings)
         .groupBy("channel_id", "field_number")
-        .agg(F.count("*").alias("value_count"), F.kll_sketch_agg_bigint(_in_units("value"), KLL_SIZE).alias("sketch"))
+        .agg(F.count("*").alias("value_count"), F.kll_sketch_agg_bigint(_in_steps("value"), KLL_SIZE).alias("sketch"))
         .withColumn("quantiles", quantiles)
         .select("channel_id", "field_number", "value_count", *measures)
     )

@@ -48,7 +48,9 @@ def multivariate_anomalies(spark: SparkSession, data_dir: str, as_of: datetime =
     return anomalies.multivariate_anomalies(read_table(spark, data_dir, "readings"), as_of, **options)
 
 
-def readings_between(spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 11, 1), **options) -> DataFrame:
+def readings_between(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 11, 1), **options
+) -> DataFrame:
     """Raw readings from a start time on, newest first."""
     return profiles.readings_between(read_table(spark, data_dir, "readings"), since, **options)
 

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import continuity, discovery, fleet, geography, sketches
+from sensorlake.operators import continuity, discovery, fleet, sites, sketches
 from sensorlake.plans.common import SNAPSHOT_TIME
 from sensorlake.sources.tables import read_table, read_tables
 
@@ -50,7 +50,7 @@ def approx_reporting_channels(spark: SparkSession, data_dir: str, **options) ->
 
 def channel_sites(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Channels grouped into sites of neighbours at most 500 metres apart."""
-    return geography.channel_sites(read_table(spark, data_dir, "channels"), **options)
+    return sites.channel_sites(read_table(spark, data_dir, "channels"), **options)
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

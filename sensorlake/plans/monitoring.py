@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import continuity, discovery, fleet, run_reports
+from sensorlake.operators import audits, discovery, entries, fleet, polling, run_reports
 from sensorlake.plans.common import SNAPSHOT_TIME
 from sensorlake.sources.tables import read_table, read_tables
 
@@ -50,10 +50,38 @@ def alert_rules(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_T
 def polling_tier_advice(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, **options) -> DataFrame:
     """A polling interval for each roster channel, from how often it really updates."""
     roster, readings = read_tables(spark, data_dir, "roster", "readings")
-    return continuity.polling_tier_advice(roster, readings, as_of, **options)
+    return polling.polling_tier_advice(roster, readings, as_of, **options)
+
+
+def polling_capacity(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, **options) -> DataFrame:
+    """What each polling interval takes of the request budget, and whether its feeds are long enough."""
+    roster, readings = read_tables(spark, data_dir, "roster", "readings")
+    return polling.polling_capacity(roster, readings, as_of, **options)
 
 
 def changed_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels whose last entry differs from the last one stored."""
     probes, readings = read_tables(spark, data_dir, "probes", "readings")
     return discovery.changed_channels(probes, readings)
+
+
+def roster_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the roster disagrees with itself or with the stored channels."""
+    roster, channels = read_tables(spark, data_dir, "roster", "channels")
+    return audits.roster_audit(roster, channels)
+
+
+def conflicting_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polled values that loading would discard because their key is stored with other ones."""
+    polls, readings = read_tables(spark, data_dir, "polls", "readings")
+    return audits.conflicting_entries(entries.polled_entries(polls), readings)
+
+
+def resent_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples that are stored more than once, under different entry ids."""
+    return audits.resent_samples(read_table(spark, data_dir, "readings"))
+
+
+def clock_faults(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Channels whose clock was reset or runs ahead."""
+    return audits.clock_faults(read_table(spark, data_dir, "readings"), **options)

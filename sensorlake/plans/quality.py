@@ -40,7 +40,9 @@ def quality_history(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSH
     return quality.quality_history(checks, as_of, days)
 
 
-def quality_degradation_alerts(spark: SparkSession, data_dir: str, min_score: int = 70, min_streak: int = 3) -> DataFrame:
+def quality_degradation_alerts(
+    spark: SparkSession, data_dir: str, min_score: int = 70, min_streak: int = 3
+) -> DataFrame:
     """The requested checks that find a channel under the minimum score for the third time in a row, or more."""
     return quality.degradation_alerts(_requested_checks(spark, data_dir), min_score, min_streak)
 

@@ -70,7 +70,9 @@ def daily_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_rollup_report(stored, read_table(spark, data_dir, "channels"))
 
 
-def weekly_rollup_report(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, months: int = 1) -> DataFrame:
+def weekly_rollup_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, months: int = 1
+) -> DataFrame:
     """The weekly rollups of the last month, with channel names."""
     stored = stored_rollups(spark, data_dir, Buckets("WEEKLY", floor_moment(add_months(as_of, -months), WEEK)))
     return reports.weekly_rollup_report(stored, read_table(spark, data_dir, "channels"), as_of, months)

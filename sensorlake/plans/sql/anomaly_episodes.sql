@@ -4,8 +4,7 @@ WITH measured AS (
     WHERE field1 IS NOT NULL AND created_at >= TIMESTAMP '2025-02-26 18:00:00'
 ), baselines AS (
     SELECT channel_id,
-        (sign(sum(value)) * ((2 * abs(sum(value) * 1000000)::HUGEINT + count(value)) // (2 * count(value))))::DECIMAL(28, 0)
-            * 0.000001 AS mean,
+        ${rounded_mean} AS mean,
         stddev_samp(value)::DECIMAL(24, 6) AS deviation
     FROM measured
     GROUP BY ALL

@@ -1,7 +1,6 @@
 WITH probed AS (
     SELECT channel_id,
-        CASE WHEN json_type(entry, 'entry_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(entry ->> 'entry_id' AS BIGINT) END
-            AS probed_entry_id
+        ${integer_entry_id} AS probed_entry_id
     FROM (SELECT *, CASE WHEN last_status = 200 AND json_valid(last_body) THEN last_body::JSON END AS entry FROM probes)
     WHERE probed_entry_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY probed_at DESC, probe_id DESC) = 1

@@ -9,16 +9,9 @@ WITH answers AS (
         coalesce(info ->> 'name', 'Unknown') AS channel_name,
         left(coalesce(info ->> 'description', ''), 50) AS description,
         len([slot FOR slot IN range(1, 9) IF (info ->> ('field' || slot)) <> ''])::INT AS field_count,
-        CASE WHEN json_type(entry, 'entry_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(entry ->> 'entry_id' AS BIGINT) END
-            AS last_entry_id,
-        CASE WHEN regexp_full_match(text,
-                '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?')
-            THEN TRY_CAST(regexp_extract(text, '^[^T]+T[0-9:.]+') AS TIMESTAMP) - to_minutes(
-                CASE WHEN text[-6] IN ('+', '-')
-                    THEN (text[-6] || '1')::INT * (60 * text[-5:-4]::INT + text[-2:]::INT)
-                    ELSE 0 END)
-        END AS last_update
-    FROM (SELECT *, entry ->> 'created_at' AS text FROM answers)
+        ${integer_entry_id} AS last_entry_id,
+        ${utc_time} AS last_update
+    FROM (SELECT *, entry ->> 'created_at' AS time_text FROM answers)
     WHERE len(json_keys(info)) > 0
 )
 SELECT channel_id,

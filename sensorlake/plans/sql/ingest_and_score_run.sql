@@ -23,8 +23,7 @@ WITH added AS ${new_entries}, loaded AS (
     LEFT JOIN loaded ON loaded.channel_id = grown.channel_id AND created_at::DATE = DATE '2025-03-12'
     GROUP BY ALL
 ), scored AS (
-    SELECT *, (coalesce((200 * (100 * total_readings - 30 * missing_readings - 40 * out_of_range_readings) + total_readings)
-        // nullif(2 * total_readings, 0), 0)::BIGINT * 0.01)::DECIMAL(5, 2) AS quality_score
+    SELECT *, ${quality_score} AS quality_score
     FROM today
 )
 SELECT channel_id, synced, coalesce(inserted, 0) AS inserted, hourly_buckets, daily_buckets,

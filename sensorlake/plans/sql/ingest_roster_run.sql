@@ -2,9 +2,10 @@ WITH outcomes AS (
     SELECT poll_id, run_at, channel_id,
         CASE
             WHEN channel_id NOT IN (SELECT channel_id FROM roster WHERE enabled) THEN 'disabled'
-            WHEN poll_id IN (SELECT poll_id FROM ${read_channel_info} WHERE reject_reason IS NOT NULL) THEN 'info_failed'
-            WHEN NOT CASE WHEN feed_status = 200 AND json_valid(feed_body) THEN len(json_keys(feed_body)) > 0 ELSE false END
-                THEN 'feed_failed'
+            WHEN poll_id IN (SELECT poll_id FROM ${read_channel_info} WHERE reject_reason IS NOT NULL)
+                THEN 'info_failed'
+            WHEN (feed_status = 200 AND json_valid(feed_body)) IS NOT true THEN 'feed_failed'
+            WHEN len(json_keys(feed_body)) = 0 THEN 'feed_failed'
             WHEN poll_id NOT IN (SELECT poll_id FROM ${read_feed}) THEN 'empty'
             ELSE 'loaded'
         END AS outcome

@@ -4,7 +4,8 @@ SELECT coalesce(nullif(lower(trim(labels[field_number], ' ')), ''), '(unlabelled
 FROM ${field_values} measured
 LEFT JOIN (
     SELECT channel_id,
-        [field1_name, field2_name, field3_name, field4_name, field5_name, field6_name, field7_name, field8_name] AS labels
+        [field1_name, field2_name, field3_name, field4_name, field5_name, field6_name, field7_name, field8_name]
+            AS labels
     FROM channels
 ) USING (channel_id)
 GROUP BY ALL

@@ -13,6 +13,5 @@ WITH checks AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (out_of_range_readings),
-    (coalesce((200 * (100 * total_readings - 30 * missing_readings - 40 * out_of_range_readings) + total_readings)
-        // nullif(2 * total_readings, 0), 0)::BIGINT * 0.01)::DECIMAL(5, 2) AS quality_score
+    ${quality_score} AS quality_score
 FROM counts

@@ -6,8 +6,7 @@ WITH feeds AS (
     SELECT poll_id, channel_id, unnest(range(len(entries))) AS position, unnest(entries) AS entry FROM feeds
 )
 SELECT poll_id, position::INT AS position, channel_id,
-    CASE WHEN json_type(entry, 'entry_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(entry ->> 'entry_id' AS BIGINT) END
-        AS entry_id,
+    ${integer_entry_id} AS entry_id,
     entry ->> 'created_at' AS created_at,
     entry ->> 'field1' AS field1,
     entry ->> 'field2' AS field2,

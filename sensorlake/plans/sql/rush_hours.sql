@@ -1,8 +1,7 @@
 WITH hours AS (
     SELECT channel_id, CASE WHEN isodow(created_at) >= 6 THEN 'weekend' ELSE 'weekday' END AS day_type,
         hour(created_at)::INT AS hour_of_day,
-        ((sign(sum(value)) * ((2 * abs(sum(value) * 1000000)::HUGEINT + count(value)) // (2 * count(value))))::DECIMAL(28, 0)
-            * 0.000001)::DECIMAL(18, 6) AS avg_density,
+        ${rounded_mean}::DECIMAL(18, 6) AS avg_density,
         count(*) AS observations
     FROM (SELECT channel_id, created_at, field1 AS value FROM readings WHERE field1 IS NOT NULL)
     WHERE created_at >= TIMESTAMP '2025-02-10 18:00:00'

@@ -1,6 +1,5 @@
 SELECT *,
-    (coalesce((200 * (100 * total_readings - 30 * missing_readings - 40 * out_of_range_readings) + total_readings)
-        // nullif(2 * total_readings, 0), 0)::BIGINT * 0.01)::DECIMAL(5, 2) AS quality_score
+    ${quality_score} AS quality_score
 FROM (
     SELECT channel_id, created_at::DATE AS check_date,
         count(created_at) AS total_readings,

@@ -1,6 +1,5 @@
 SELECT channel_id, field_number,
-    (sign(sum(value)) * ((2 * abs(sum(value) * 1000000)::HUGEINT + count(value)) // (2 * count(value))))::DECIMAL(28, 0)
-            * 0.000001 AS field_average,
+    ${rounded_mean} AS field_average,
     stddev_samp(value)::DECIMAL(24, 6) AS field_stddev
 FROM ${field_values}
 WHERE created_at >= TIMESTAMP '2025-02-10 18:00:00'

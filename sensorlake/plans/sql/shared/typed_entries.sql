@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT *, [field1, field2, field3, field4, field5, field6, field7, field8, latitude, longitude, elevation] AS texts
+    SELECT *, created_at AS time_text,
+        [field1, field2, field3, field4, field5, field6, field7, field8, latitude, longitude, elevation] AS texts
     FROM ${read_feed}
 ), numbers AS (
     SELECT *, [
@@ -9,14 +10,8 @@ WITH texts AS (
     ] AS numbers
     FROM texts
 ), typed AS (
-    SELECT poll_id, position, channel_id, entry_id, created_at AS time_text, texts, numbers,
-        CASE WHEN regexp_full_match(created_at,
-                '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?')
-            THEN TRY_CAST(regexp_extract(created_at, '^[^T]+T[0-9:.]+') AS TIMESTAMP) - to_minutes(
-                CASE WHEN created_at[-6] IN ('+', '-')
-                    THEN (created_at[-6] || '1')::INT * (60 * created_at[-5:-4]::INT + created_at[-2:]::INT)
-                    ELSE 0 END)
-        END AS created_at,
+    SELECT poll_id, position, channel_id, entry_id, time_text, texts, numbers,
+        ${utc_time} AS created_at,
         TRY_CAST(numbers[1] AS DECIMAL(18, 6)) AS field1,
         TRY_CAST(numbers[2] AS DECIMAL(18, 6)) AS field2,
         TRY_CAST(numbers[3] AS DECIMAL(18, 6)) AS field3,
@@ -38,8 +33,9 @@ SELECT * EXCLUDE (time_text, texts, numbers),
         WHEN created_at IS NULL THEN 'bad_time'
         WHEN list_count(numbers) > list_count(
                 [field1, field2, field3, field4, field5, field6, field7, field8, latitude, longitude, elevation])
-            OR list_bool_or([regexp_full_match(text, '(?i)[ \t-\r]*[+-]?(nan|inf|infinity)[ \t-\r]*') FOR text IN texts])
-            THEN 'bad_number'
+            OR list_bool_or([
+                regexp_full_match(text, '(?i)[ \t-\r]*[+-]?(nan|inf|infinity)[ \t-\r]*') FOR text IN texts
+            ]) THEN 'bad_number'
         WHEN length(status) > 50 THEN 'status_too_long'
     END AS reject_reason
 FROM typed

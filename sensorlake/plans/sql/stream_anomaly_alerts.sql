@@ -1,7 +1,6 @@
 WITH baselines AS (
     SELECT channel_id,
-        (sign(sum(value)) * ((2 * abs(sum(value) * 1000000)::HUGEINT + count(value)) // (2 * count(value))))::DECIMAL(28, 0)
-            * 0.000001 AS mean,
+        ${rounded_mean} AS mean,
         stddev_samp(value)::DECIMAL(24, 6) AS deviation
     FROM (SELECT channel_id, created_at, field1 AS value FROM readings WHERE field1 IS NOT NULL)
     WHERE created_at >= TIMESTAMP '2025-02-03 18:00:00' AND created_at < TIMESTAMP '2025-03-05 18:00:00'

@@ -1,7 +1,6 @@
 WITH days AS (
     SELECT channel_id, field_number, created_at::DATE AS reading_date,
-        ((sign(sum(value)) * ((2 * abs(sum(value) * 1000000)::HUGEINT + count(value)) // (2 * count(value))))::DECIMAL(28, 0)
-            * 0.000001)::DECIMAL(18, 6) AS daily_avg,
+        ${rounded_mean}::DECIMAL(18, 6) AS daily_avg,
         min(value) AS daily_min, max(value) AS daily_max, count(*) AS reading_count
     FROM ${field_values}
     WHERE created_at >= TIMESTAMP '2025-02-10 18:00:00'

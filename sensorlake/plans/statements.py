@@ -1,6 +1,6 @@
 """The named queries' results stated in DuckDB's SQL, for their default arguments. Tests compare the two.
 
-A statement reads the tables under their own names. `${name}` stands for the statement in `name.sql`, as a subquery.
+A statement reads the tables under their own names. `${name}` stands for the query or expression in `name.sql`.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ def statement_names(folder: Path = SQL_FOLDER) -> list[str]:
 
 
 def statement(name: str, folder: Path = SQL_FOLDER) -> str:
-    """One statement, with the subqueries it names filled in."""
+    """One statement, with the parts it names filled in."""
     candidates = (place / f"{name}.sql" for place in (folder, SQL_FOLDER, SQL_FOLDER / "shared"))
     template = Template(next(path for path in candidates if path.exists()).read_text())
     return template.safe_substitute({part: f"({statement(part)})" for part in template.get_identifiers()})

@@ -22,6 +22,10 @@ def _time_span() -> list[Column]:
     return [F.min("created_at").alias("first_reading"), F.max("created_at").alias("last_reading")]
 
 
+def _contents() -> list[Column]:
+    return [F.count("*").alias("reading_count"), *_time_span(), F.sum("field1").alias("field1_sum")]
+
+
 def create_store(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Set a store up from the folder, twice to prove it harmless, and count the rows of each table and view by name."""
     store = working_store(spark, data_dir)
@@ -30,7 +34,7 @@ def create_store(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_
         maintenance.import_history(store, *read_tables(spark, data_dir, "channels", "readings"))
         kinds = maintenance.register_names(store, as_of)
     counts = (
-        spark.table(name).agg(F.lit(name).alias("object_name"), F.lit(kind).alias("object_type"), F.count("*").alias("row_count"))
+        spark.table(name).agg(F.lit(name), F.lit(kind), F.count("*")).toDF("object_name", "object_type", "row_count")
         for name, kind in kinds.items()
     )
     return reduce(DataFrame.union, counts)
@@ -45,7 +49,7 @@ def archive_readings(spark: SparkSession, data_dir: str, as_of: datetime = SNAPS
         .withColumn("store", F.lit("archive"))
         .union(store.readings.read().withColumn("store", F.lit("live")))
         .groupBy("store", "channel_id")
-        .agg(F.count("*").alias("reading_count"), *_time_span(), F.sum("field1").alias("field1_sum"))
+        .agg(*_contents())
     )
 
 
@@ -71,13 +75,9 @@ def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = No
     """
     database = Database(spark, url or spark.conf.get(DATABASE_URL, None) or _embedded_database(spark))
     database.publish(*read_tables(spark, data_dir, "channels", "readings"))
-    published = database.read(READING_TABLE).groupBy("channel_id")
-    return (
-        database.read(CHANNEL_TABLE)
-        .select("channel_id", "channel_name")
-        .join(published.agg(F.count("*").alias("reading_count"), *_time_span(), F.sum("field1").alias("field1_sum")), "channel_id", "full")
-        .fillna(0, ["reading_count"])
-    )
+    names = database.read(CHANNEL_TABLE).select("channel_id", "channel_name")
+    contents = database.read(READING_TABLE).groupBy("channel_id").agg(*_contents())
+    return names.join(contents, "channel_id", "full").fillna(0, ["reading_count"])
 
 
 def _embedded_database(spark: SparkSession) -> str:

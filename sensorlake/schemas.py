@@ -28,7 +28,6 @@ DATE = T.DateType()
 TIME = T.TimestampNTZType()
 MEASURE = T.DecimalType(18, 6)
 DEVIATION = T.DecimalType(19, 6)
-MEASURE_SUM = T.DecimalType(38, 6)
 LATITUDE = T.DecimalType(10, 8)
 LONGITUDE = T.DecimalType(11, 8)
 ELEVATION = T.DecimalType(10, 2)
@@ -103,8 +102,8 @@ READINGS = record(
 
 ROLLUP_KEY = ("channel_id", "aggregation_type", "period_start")
 ROLLUP_ORDER = ("aggregation_type", "channel_id", "period_start")
-# Count and sum are stored beside the reported statistics so that buckets can be combined exactly.
-FIELD_SUMMARY = {"avg": DOUBLE, "min": MEASURE, "max": MEASURE, "stddev": DOUBLE, "count": LONG, "sum": MEASURE_SUM}
+# A field's own count is stored beside the reported statistics so that buckets can be combined.
+FIELD_SUMMARY = {"avg": DOUBLE, "min": MEASURE, "max": MEASURE, "stddev": DOUBLE, "count": LONG}
 ROLLUPS = record(
     channel_id=LONG,
     aggregation_type=TEXT,

@@ -30,7 +30,7 @@ _IDS_PER_RUN = 2**31
 
 @dataclass(frozen=True)
 class ServiceOptions:
-    """How the service may be called. `requests_per_second` is the budget of all `workers` together; None is no limit."""
+    """How to call the service. `requests_per_second` is the budget of all `workers` together; None is no limit."""
 
     workers: int = 8
     requests_per_second: float | None = 1.0
@@ -96,8 +96,8 @@ def poll_channels(
     channels: DataFrame, transport: Transport, run_at: datetime, options: ServiceOptions = ServiceOptions()
 ) -> DataFrame:
     """Fetch the metadata and the feed of each channel, as rows of `polls`."""
-    answers = _ask_each(channels, ("info", "feed"), transport, run_at, options)
-    return answers.withColumnsRenamed({"id": "poll_id", "called_at": "polled_at"}).withColumn("run_at", at(run_at)).to(POLLS)
+    answers = _ask_each(channels, ("info", "feed"), transport, run_at, options).withColumn("run_at", at(run_at))
+    return answers.withColumnsRenamed({"id": "poll_id", "called_at": "polled_at"}).to(POLLS)
 
 
 def probe_channels(

@@ -56,10 +56,8 @@ class HttpTransport:
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         """Add each call's address. Access keys are added only when it is sent, so they are in no row or plan."""
-        paths = (
-            F.when(F.col("endpoint") == name, F.format_string(path.format(results=self.results, field=self.field), "channel_id"))
-            for name, path in PATHS.items()
-        )
+        patterns = {name: path.format(results=self.results, field=self.field) for name, path in PATHS.items()}
+        paths = (F.when(F.col("endpoint") == name, F.format_string(patterns[name], "channel_id")) for name in PATHS)
         return calls.withColumn("request", F.concat(F.lit(self.base_url.rstrip("/")), F.coalesce(*paths)))
 
     def sender(self) -> Sender:
@@ -119,4 +117,5 @@ def recorded_calls(polls: DataFrame, probes: DataFrame) -> DataFrame:
             F.stack(F.lit(len(endpoints)), *cells).alias("endpoint", "status", "body"),
         )
 
-    return calls(polls, "poll", "polled_at", ["info", "feed"]).union(calls(probes, "probe", "probed_at", ["info", "last"]))
+    polled = calls(polls, "poll", "polled_at", ["info", "feed"])
+    return polled.union(calls(probes, "probe", "probed_at", ["info", "last"]))

@@ -33,9 +33,11 @@ class Store:
         self.unreadable = self.table("unreadable", schemas.UNREADABLE)
         self.refused_calls = self.table("refused_calls", schemas.REFUSED_CALLS)
 
-    def table(self, name: str, schema: StructType, time_column: str | None = None, sort_by: Sequence[str] = ()) -> Table:
-        """A table of this store. It comes into being with its first write."""
-        return Table(self.spark, f"{self.root}/{name}", schema, time_column, sort_by, self.period)
+    def table(
+        self, name: str, schema: StructType, time_column: str | None = None, sort_by: Sequence[str] = ()
+    ) -> Table:
+        """A table of this store, by default sorted by its first column. It comes into being with its first write."""
+        return Table(self.spark, f"{self.root}/{name}", schema, time_column, sort_by or schema.names[:1], self.period)
 
     def progress_folder(self, stream: str) -> str:
         """Where a streaming job saves how far it has come."""

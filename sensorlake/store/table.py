@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from typing import NamedTuple
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.functions.times import MICROSECOND, day_of, utc, within
-from sensorlake.session import cached
 from sensorlake.store.folder import Folder
 
 # A partition is named by the start that its ISO dates share, such as 2025-02. The undated one may hold any date.
@@ -63,7 +61,7 @@ class Table:
     path: str
     schema: StructType
     time_column: str | None = None
-    sort_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ("channel_id",)
     period: str = "month"
 
     def __post_init__(self) -> None:
@@ -106,14 +104,22 @@ class Table:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows, and return them as they were stored. Columns that they lack are null."""
         version = self._current()
-        written = [] if version.has(batch) else self._commit(version, rows, None, batch)
+        written = [] if version.has(batch) else self._commit(version, rows, batch=batch)
         return read_parquet(self.spark, written, self.schema)
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key isn't stored. Equal keys must have equal times: only the rows' own time span is read."""
+        if not self.folders():
+            return rows
+        stored = self.read()
+        if self.time_column:
+            first, last = rows.agg(F.min(self.time_column), F.max(self.time_column)).first()
+            stored = self.read(first, last + MICROSECOND) if first else stored.limit(0)
+        return rows.join(stored, list(keys), "left_anti")
+
     def insert_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key isn't stored yet. Rows with equal keys must have equal times."""
-        version = self._current()
-        with self._touched(version, rows) as partitions:
-            self._commit(version, rows.join(self._read(version, partitions), list(keys), "left_anti"), None, None)
+        """Add the `unseen` rows."""
+        self.append(self.unseen(rows, keys))
 
     def update(
         self, change: Callable[[DataFrame], DataFrame], since: datetime | None = None, until: datetime | None = None
@@ -121,7 +127,7 @@ class Table:
         """Replace the partitions that overlap a time range by `change` of their rows, including those outside it."""
         version = self._current()
         partitions = version.between(since, until)
-        self._commit(version, change(self._read(version, partitions)), partitions, None)
+        self._commit(version, change(self._read(version, partitions)), partitions)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
@@ -129,8 +135,8 @@ class Table:
         """Replace the partitions that `rows` fall into by `combine(stored, rows)`."""
         version = self._current()
         if not version.has(batch):
-            with self._touched(version, rows) as partitions:
-                self._commit(version, combine(self._read(version, partitions), rows), partitions, batch)
+            partitions = self._touched(version, rows)
+            self._commit(version, combine(self._read(version, partitions), rows), partitions, batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, replacing stored rows with the same key. Rows with equal keys must have equal times."""
@@ -143,15 +149,12 @@ class Table:
 
         self.merge(rows, prefer_new)
 
-    @contextmanager
-    def _touched(self, version: _Version, rows: DataFrame) -> Iterator[list[str]]:
-        """The stored partitions that `rows` fall into. Only their distinct dates are collected."""
+    def _touched(self, version: _Version, rows: DataFrame) -> list[str]:
+        """The stored partitions that `rows` fall into. Only their distinct dates are computed for this."""
         if set(version.partitions) <= {_UNDATED}:
-            yield list(version.partitions)
-            return
-        with cached(rows):
-            days = [day.isoformat() for (day,) in rows.select(day_of(self.time_column)).distinct().collect()]
-            yield [name for name in version.partitions if any(day.startswith(name) for day in days)]
+            return list(version.partitions)
+        days = [day.isoformat() for (day,) in rows.select(day_of(self.time_column)).distinct().collect()]
+        return [name for name in version.partitions if any(day.startswith(name) for day in days)]
 
     def _paths(self, version: _Version, partitions: Sequence[str]) -> list[str]:
         own = [f"{self.path}/{folder}" for name in sorted(partitions) for folder in version.partitions[name]]
@@ -160,7 +163,9 @@ class Table:
     def _read(self, version: _Version, partitions: Sequence[str]) -> DataFrame:
         return read_parquet(self.spark, self._paths(version, partitions), self.schema)
 
-    def _commit(self, version: _Version, rows: DataFrame, replaced: Sequence[str] | None, batch: Batch | None) -> list[str]:
+    def _commit(
+        self, version: _Version, rows: DataFrame, replaced: Sequence[str] | None = None, batch: Batch | None = None
+    ) -> list[str]:
         """Write `rows`, in place of the `replaced` partitions and the attached files, or else in addition to all."""
         partitions = {name: folders for name, folders in version.partitions.items() if name not in (replaced or ())}
         written = self._write(rows)
@@ -172,14 +177,17 @@ class Table:
         return [f"{self.path}/{folder}" for folder in written.values()]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write sorted files of even size: rebalancing splits a large partition and gathers small ones."""
+        """Write files of even size in which each day's rows lie together, so that a time range skips most of a month.
+
+        Rebalancing splits a large day over many tasks and gathers small ones.
+        """
         folder = f"data/{uuid.uuid4().hex}"
-        rows, layout = rows.to(self.schema), []
+        rows, layout, spread = rows.to(self.schema), [], []
         if self.time_column:
-            day = day_of(self.time_column)
-            rows, layout = rows.withColumn(self.period, day if self.period == "day" else F.trunc(day, "month")), [self.period]
-        ordered = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, *(self.sort_by or self.schema.names[:1]))
-        ordered.write.partitionBy(*layout).parquet(f"{self.path}/{folder}")
+            day, layout, spread = day_of(self.time_column), [self.period], ["_day"]
+            rows = rows.withColumns({"_day": day, self.period: day if self.period == "day" else F.trunc(day, "month")})
+        ordered = rows.hint("rebalance", *spread).sortWithinPartitions(*layout, *spread, *self.sort_by)
+        ordered.drop(*spread).write.partitionBy(*layout).parquet(f"{self.path}/{folder}")
         return self._written(folder)
 
     def _written(self, folder: str) -> dict[str, str]:

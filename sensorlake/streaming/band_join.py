@@ -74,4 +74,5 @@ def join_pairs(
         & (F.col("traffic_event") <= F.col("weather_event") + reach)
     )
     matches = weather.join(traffic, in_band).select(*_MATCHES.names)
-    return scheduled_writer(matches, store.progress_folder("live_matches"), every).start(f"{store.root}/live_matches", "parquet")
+    writer = scheduled_writer(matches, store.progress_folder("live_matches"), every)
+    return writer.format("parquet").start(f"{store.root}/live_matches")

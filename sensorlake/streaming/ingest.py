@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.functions.times import now
 from sensorlake.jobs import ingest
 from sensorlake.jobs.rollups import refresh_rollups
-from sensorlake.session import cached
+from sensorlake.session import checkpointed
 from sensorlake.store import Batch, Store
 from sensorlake.streaming.batches import for_each_batch
 
@@ -34,10 +34,10 @@ def ingest_polls(
 
     def load(batch_lines: DataFrame, _batch: Batch) -> None:
         as_of = clock()
-        with cached(batch_lines):
-            outcomes = ingest.load_roster(store, roster, ingest.receive_polls(store, batch_lines), as_of, F.col("polled_at"))
-            if with_rollups:
-                refresh_rollups(store, as_of, outcomes.where(F.col("outcome") == "loaded"))
-            ingest.log_outcomes(store, outcomes, clock())
+        polls = ingest.unfinished(store, ingest.receive_polls(store, checkpointed(batch_lines)))
+        outcomes = ingest.load_roster(store, roster, polls, as_of, imported_at=F.col("polled_at"))
+        if with_rollups:
+            refresh_rollups(store, as_of, outcomes.where(F.col("outcome") == "loaded"))
+        ingest.log_outcomes(store, outcomes, clock())
 
     return for_each_batch(lines, load, store.progress_folder("ingest"), every)

@@ -33,7 +33,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Columns and rows are the same in any row order; doubles agree to seven digits and all else exactly."""
     result, expected = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (result, expected))
-    assert [(field.name, field.type) for field in result.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
     assert result.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(result.schema, key=lambda field: field.type == pa.float64())]
     result, expected = result.sort_by(order), expected.sort_by(order)

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from sensorlake.operators import continuity, fleet
+from sensorlake.operators import continuity, fleet, polling
 from tests.builders import NOW, ago, ordered, reading, series, values
 
 
@@ -105,7 +105,7 @@ def test_advice_follows_the_median_gap_between_distinct_times(make, any_limits):
     seconds = {1: [0, 0, 0, 60], 2: [0, 10, 1800], 3: [0, 3601], 4: [0]}
     rows = (reading(ago(seconds=age), channel_id=key) for key, ages in seconds.items() for age in ages)
     roster = make.roster(*seconds, {"channel_id": 1, "poll_minutes": 5}, {"channel_id": 5, "enabled": False})
-    assert ordered(continuity.polling_tier_advice(roster, make.readings(*rows), NOW)) == [
+    assert ordered(polling.polling_tier_advice(roster, make.readings(*rows), NOW)) == [
         (1, 5, 60, 5, 576),
         (2, 15, 900, 15, 192),
         (3, 15, 3601, 1440, 2),
@@ -113,6 +113,15 @@ def test_advice_follows_the_median_gap_between_distinct_times(make, any_limits):
     ]
 
 
+def test_a_channel_overflows_when_one_interval_holds_more_than_a_feed(make, any_limits):
+    readings = make.readings(*series([1] * 21), *series([1] * 14, 2), reading(NOW), reading(ago(days=8)))
+    roster = make.roster(1, 2, {"channel_id": 3, "poll_minutes": 1440})
+    assert ordered(polling.polling_capacity(roster, readings, NOW, results=14)) == [
+        (15, 2, 384, 384 / 86400, 5, 15, 1),
+        (1440, 1, 2, 2 / 86400, 0, 0, 0),
+    ]
+
+
 def test_nulls_do_not_break_a_stuck_run_but_other_values_do(make, any_limits):
     readings = make.readings(*series([7] * 6 + [None] + ["7.0"] * 6 + [8] + [7] * 11))
     assert values(continuity.stuck_sensors(readings), "first_entry_id", "stuck_value", "reading_count") == [(1, 7, 12)]

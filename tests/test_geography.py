@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from sensorlake.operators import geography
+from sensorlake.operators import geography, sites
 from sensorlake.sources.tables import read_table
 from tests.builders import NOW, ordered, reading, values
 
-DEGREE_METRES = np.radians(1) * geography.EARTH_RADIUS_METRES
+DEGREE_METRES = np.radians(1) * sites.EARTH_RADIUS_METRES
 
 
 def brute_force_sites(positions):
@@ -18,7 +18,7 @@ def brute_force_sites(positions):
     latitude, longitude = np.radians(np.array([row[1:] for row in located], float)).T[:, :, None]
     haversine = np.sin((latitude - latitude.T) / 2) ** 2
     haversine += np.cos(latitude) * np.cos(latitude.T) * np.sin((longitude - longitude.T) / 2) ** 2
-    near = 2 * geography.EARTH_RADIUS_METRES * np.arcsin(np.sqrt(haversine.clip(0, 1))) <= 500
+    near = 2 * sites.EARTH_RADIUS_METRES * np.arcsin(np.sqrt(haversine.clip(0, 1))) <= 500
     found = {}
     for index, (channel_id, *_) in enumerate(located):
         if channel_id not in found:
@@ -31,7 +31,7 @@ def brute_force_sites(positions):
 
 def assert_sites_match(channels):
     expected = brute_force_sites(values(channels, "channel_id", "latitude", "longitude"))
-    assert ordered(geography.channel_sites(channels)) == expected
+    assert ordered(sites.channel_sites(channels)) == expected
     return {row[2] for row in expected}
 
 
@@ -68,7 +68,7 @@ def test_crowds_that_barely_touch_or_barely_miss(make, any_limits):
 
 def test_a_radius_finer_than_the_grid_is_refused(make):
     with pytest.raises(ValueError, match="radius"):
-        geography.channel_sites(make.channels(), radius_metres=1)
+        sites.channel_sites(make.channels(), radius_metres=1)
 
 
 def test_channels_weigh_the_same_in_their_map_cell(make, any_limits):

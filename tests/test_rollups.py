@@ -2,7 +2,7 @@
 
 import random
 from datetime import timedelta
-from statistics import stdev
+from statistics import fmean, stdev
 
 import pytest
 
@@ -96,10 +96,10 @@ def test_overlapping_backfills_equal_bucket_by_bucket_counting(store, make, crow
     store.channels.append(make.channels(1, 2))
     store.readings.append(make.readings(*rows))
     backfill_rollups(store, make.table("rollup_calls", *calls, called_at=NOW), NOW)
-    assert ordered(store.rollups.read(), *ROLLUP_KEY, "field1_sum", "field1_stddev") == [
-        (*key, sum(measures), pytest.approx(stdev(measures)) if len(measures) > 1 else None)
-        for key, measures in sorted(expected.items())
-        if measures
+    assert ordered(store.rollups.read(), *ROLLUP_KEY, "reading_count", "field1_avg", "field1_stddev") == [
+        (*key, len(own), pytest.approx(fmean(own)), pytest.approx(stdev(own)) if len(own) > 1 else None)
+        for key, own in sorted(expected.items())
+        if own
     ]
 
 
