@@ -221,4 +221,4 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
     """Parquet files with a declared schema. Without paths, an empty relation that the optimizer can remove."""
     if paths:
         return spark.read.schema(schema).parquet(*paths)
-    return spark.range(0).select().to(schema).limit(0)
+    return spark.range(0).select().to(schema.toNullable()).limit(0)

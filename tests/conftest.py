@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sensorlake.session import BROADCAST_ROWS, SLICE_ROWS
+from sensorlake.session import BROADCAST_ROWS, SLICE_ROWS, changed_settings
 from sensorlake.store import Store
-from tests.builders import Builder, local_session, settings
+from tests.builders import Builder, local_session
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +38,7 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 @pytest.fixture
 def crowded(spark: SparkSession) -> Iterator[None]:
     """Limits so low that a handful of rows takes the paths meant for hot channels and large lookups."""
-    with settings(spark, {SLICE_ROWS: "4", BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {SLICE_ROWS: "4", BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

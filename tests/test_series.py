@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.series import Series, merge_intervals, numbered
 from sensorlake.operators.skew import join_lookup
-from sensorlake.session import SLICE_ROWS
-from tests.builders import NOW, ordered, settings
+from sensorlake.session import SLICE_ROWS, changed_settings
+from tests.builders import NOW, ordered
 from tests.comparing import assert_same_rows
 
 
@@ -28,7 +28,7 @@ def rows():
 @pytest.fixture(params=[1, 5, 10**9])
 def series(request, spark, make, rows):
     frame = make.frame("channel long, time timestamp_ntz, id long, value int", random.Random(1).sample(rows, len(rows)))
-    with settings(spark, {SLICE_ROWS: str(request.param)}):
+    with changed_settings(spark, {SLICE_ROWS: str(request.param)}):
         return Series.of(frame, ["channel"], ["time", "id"])
 
 
@@ -65,7 +65,7 @@ def test_runs_are_joined_across_cuts(series, rows, min_length):
 
 def test_a_channel_whose_clock_stands_still_is_cut_too(spark):
     stuck = spark.range(20_000).select(F.lit(1).alias("channel"), F.lit(0).alias("time"), "id")
-    with settings(spark, {SLICE_ROWS: "200"}):
+    with changed_settings(spark, {SLICE_ROWS: "200"}):
         sizes = Series.of(stuck, ["channel"], ["time", "id"]).sliced.groupBy("_slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 3000
 
@@ -94,7 +94,7 @@ def test_lookups_join_like_a_plain_join(make, rows, any_limits, how):
 
 def test_a_lookup_too_large_to_broadcast_spreads_the_hot_channel(spark, make, crowded):
     facts = spark.range(4000).select(F.lit(1).cast("long").alias("channel_id"), F.col("id").alias("entry_id"))
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = join_lookup(facts.checkpoint(), make.frame("channel_id long, level int", [(1, 5)]))
         largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest < 1000
