@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import MINUTE, at
-from sensorlake.operators.entries import accepted, stored_nearby
+from sensorlake.operators.entries import accepted
 from sensorlake.operators.selection import DEFAULT_POLL_MINUTES
 from sensorlake.schemas import ENTRY_NUMBERS, READING_KEY
 
@@ -20,8 +20,7 @@ def conflicting_entries(entries: DataFrame, readings: DataFrame) -> DataFrame:
 
     The first write of a key wins, so these are lost: corrections by the service, or a device whose counter restarted.
     """
-    valid = accepted(entries)
-    stored = stored_nearby(valid, readings.select(*READING_KEY, F.struct(*_SAMPLE).alias("stored")))
+    stored = readings.select(*READING_KEY, F.struct(*_SAMPLE).alias("stored"))
     compared = (
         F.struct(
             F.lit(name).alias("attribute"),
@@ -31,7 +30,8 @@ def conflicting_entries(entries: DataFrame, readings: DataFrame) -> DataFrame:
         for name in _SAMPLE
     )
     return (
-        valid.select(*READING_KEY, "polled_at", F.struct(*_SAMPLE).alias("polled"))
+        accepted(entries)
+        .select(*READING_KEY, "polled_at", F.struct(*_SAMPLE).alias("polled"))
         .join(stored, list(READING_KEY))
         .where(F.col("stored") != F.col("polled"))
         .select(*READING_KEY, "polled_at", F.inline(F.array(*compared)))

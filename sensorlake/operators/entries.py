@@ -11,6 +11,7 @@ from sensorlake.functions.documents import call_error, parse_feed
 from sensorlake.functions.evaluation import computed_once, with_value
 from sensorlake.functions.fields import any_of
 from sensorlake.functions.parsing import is_unstorable, parse_number, parse_time
+from sensorlake.operators.keys import without_keys
 from sensorlake.operators.skew import join_lookup
 from sensorlake.schemas import ENTRY_COLUMNS, ENTRY_NUMBERS, FIELDS, MAX_STATUS_LENGTH, MEASURE, READING_KEY
 
@@ -118,18 +119,6 @@ def last_entries(entries: DataFrame) -> DataFrame:
     return newest.select(*ENTRY_COLUMNS)
 
 
-def stored_nearby(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `stored` readings whose id lies within the range of their channel's `entries`.
-
-    A key has no time part and may come back with another time, so all history has to be searched for it. Feeds hold
-    a narrow range of ids, though, which keeps nearly all of that history out of the shuffle.
-    """
-    ranges = entries.groupBy("channel_id").agg(F.min("entry_id").alias("lowest"), F.max("entry_id").alias("highest"))
-    return join_lookup(stored, ranges).where("entry_id BETWEEN lowest AND highest").select(*stored.columns)
-
-
-def unseen_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first valid copy of each entry whose key isn't among the `stored` readings."""
-    valid = accepted(entries)
-    known = stored_nearby(valid, stored.select(*READING_KEY))
-    return first_per_key(valid, READING_KEY, *ARRIVAL_ORDER).join(known, list(READING_KEY), "left_anti")
+def unseen_entries(entries: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The first valid copy of each entry whose key isn't in the set of `stored_keys`."""
+    return first_per_key(without_keys(accepted(entries), stored_keys), READING_KEY, *ARRIVAL_ORDER)

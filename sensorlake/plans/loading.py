@@ -14,7 +14,7 @@ from sensorlake.operators.selection import enabled_channels
 from sensorlake.operators.skew import join_lookup
 from sensorlake.plans.common import SNAPSHOT_TIME, working_store
 from sensorlake.schemas import ENTRY_COLUMNS, READING_COLUMNS
-from sensorlake.session import work_folder
+from sensorlake.session import checkpointed, work_folder
 from sensorlake.sources import landing, service
 from sensorlake.sources.tables import read_table, read_tables
 from sensorlake.sources.transport import HttpTransport, RecordedTransport, recorded_calls
@@ -79,9 +79,11 @@ def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the polled entries that can't be stored, and return each with its reason."""
+    """Store the polled entries in two tables, accepted and quarantined, and return the latter with their reasons."""
     store = working_store(spark, data_dir)
-    ingest.quarantine_entries(store, entries.polled_entries(*read_tables(spark, data_dir, "polls", "channels")))
+    judged = checkpointed(entries.polled_entries(*read_tables(spark, data_dir, "polls", "channels")))
+    storable = ingest.quarantine_entries(store, judged).select("poll_id", "position", *ENTRY_COLUMNS)
+    store.table("accepted_entries", storable.schema).append(storable)
     return store.quarantine.read().drop("polled_at", "raw")
 
 

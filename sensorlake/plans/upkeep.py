@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date, datetime
 from functools import reduce
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.times import add_months, day_of
 from sensorlake.jobs import maintenance
 from sensorlake.plans.common import SNAPSHOT_TIME, working_store
+from sensorlake.session import work_folder
 from sensorlake.sources.database import CHANNEL_TABLE, READING_TABLE, Database
 from sensorlake.sources.tables import read_table, read_tables
 
@@ -84,4 +85,5 @@ def _embedded_database(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"set {DATABASE_URL} to a database that all executors can reach")
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    folder = urlsplit(work_folder(spark, "database"))
+    return f"jdbc:derby:{'directory' if folder.scheme == 'file' else 'memory'}:{folder.path};create=true"

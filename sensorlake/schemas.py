@@ -99,6 +99,7 @@ READINGS = record(
     imported_at=TIME,
     poll_id=LONG,
 )
+SEEN_KEYS = record(channel_id=LONG, block=LONG, bits=LONG)
 
 ROLLUP_KEY = ("channel_id", "aggregation_type", "period_start")
 ROLLUP_ORDER = ("aggregation_type", "channel_id", "period_start")

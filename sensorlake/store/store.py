@@ -26,6 +26,7 @@ class Store:
         self.channels = self.table("channels", schemas.CHANNELS)
         self.readings = self.table("readings", schemas.READINGS, "created_at", ["channel_id", "created_at"])
         self.archive = self.table("archive", schemas.READINGS, "created_at", ["channel_id", "created_at"])
+        self.seen_keys = self.table("seen_keys", schemas.SEEN_KEYS)
         self.rollups = self.table("rollups", schemas.ROLLUPS, "period_start", schemas.ROLLUP_ORDER)
         self.quality = self.table("quality", schemas.QUALITY, "checked_at", ["channel_id", "checked_at"])
         self.run_log = self.table("run_log", schemas.RUN_LOG, "run_at")
@@ -44,7 +45,7 @@ class Store:
         return f"{self.root}/progress/{stream}"
 
     def all_readings(self) -> DataFrame:
-        """Live and archived readings together, so that an archived key is not taken for a new one."""
+        """Live and archived readings together."""
         return self.readings.read().union(self.archive.read())
 
     def unused_folders(self) -> list[str]:

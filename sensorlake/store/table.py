@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from typing import NamedTuple
@@ -89,7 +89,7 @@ class Table:
     def folders(self) -> list[str]:
         """The paths that hold the table's current rows."""
         version = self._current()
-        return self._paths(version, list(version.partitions))
+        return self._paths(version, version.partitions)
 
     def unused_folders(self) -> list[str]:
         """The written folders that hold none of the table's current rows."""
@@ -121,6 +121,14 @@ class Table:
         """Add the `unseen` rows."""
         self.append(self.unseen(rows, keys))
 
+    def follow(self, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Append `derive` of the files that `source` has gained since the last call, rewritten ones included."""
+        name, newest = source.path.rpartition("/")[2], source._current()
+        followed = source._version(self._current().batches.get(name, 0))
+        gained = set(source._paths(newest, newest.partitions)) - set(source._paths(followed, followed.partitions))
+        if gained:
+            self.append(derive(read_parquet(self.spark, sorted(gained), source.schema)), Batch(name, newest.number))
+
     def update(
         self, change: Callable[[DataFrame], DataFrame], since: datetime | None = None, until: datetime | None = None
     ) -> None:
@@ -156,7 +164,7 @@ class Table:
         days = [day.isoformat() for (day,) in rows.select(day_of(self.time_column)).distinct().collect()]
         return [name for name in version.partitions if any(day.startswith(name) for day in days)]
 
-    def _paths(self, version: _Version, partitions: Sequence[str]) -> list[str]:
+    def _paths(self, version: _Version, partitions: Iterable[str]) -> list[str]:
         own = [f"{self.path}/{folder}" for name in sorted(partitions) for folder in version.partitions[name]]
         return version.attached + own
 
@@ -207,7 +215,10 @@ class Table:
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
-        return _Version(**json.loads(versions.read(_file_name(number)))) if number else _Version()
+        return self._version(number)
+
+    def _version(self, number: int) -> _Version:
+        return _Version(**json.loads(self._versions().read(_file_name(number)))) if number else _Version()
 
     def _publish(self, version: _Version) -> None:
         self._versions().publish(_file_name(version.number), json.dumps(asdict(version), indent=1, sort_keys=True))

@@ -3,7 +3,7 @@
 import json
 from decimal import Decimal
 
-from sensorlake.operators import discovery, entries, metadata
+from sensorlake.operators import discovery, entries, keys, metadata
 from tests.builders import NOW, ago, entry, ordered, poll, reading, time, values
 
 
@@ -50,10 +50,20 @@ def test_the_last_entry_is_the_newest_in_utc_then_the_highest_id_then_the_first_
 def test_the_first_valid_copy_of_an_unseen_key_wins(make, any_limits):
     stored = make.readings(reading("2000-01-01", entry_id=2), reading(entry_id=3, channel_id=2), reading(entry_id=99))
     feed = [entry(1, field1="inf"), entry(1, field1="10"), entry(1, field1="11"), entry(2, field1="20"), entry(3)]
-    unseen = entries.unseen_entries(entries.polled_entries(make.polls(poll(*feed))), stored)
+    unseen = entries.unseen_entries(entries.polled_entries(make.polls(poll(*feed))), keys.key_set(stored))
     assert ordered(unseen, "entry_id", "field1") == [(1, 10), (3, None)]
 
 
+def test_the_key_set_is_exact_at_the_borders_of_blocks_and_of_the_id_range(make, any_limits):
+    ids = [*range(-130, 130), *range(2**63 - 66, 2**63), *range(-(2**63), 66 - 2**63)]
+    every_id = make.readings(*(reading(entry_id=number, channel_id=key) for number in ids for key in (1, 2)))
+    stored = keys.key_set(make.readings(*(reading(entry_id=number) for number in ids[::3])))
+    unseen = keys.without_keys(every_id, keys.merge_key_sets(stored.union(stored)))
+    expected = [(key, number) for number in ids for key in (1, 2) if key == 2 or number not in ids[::3]]
+    assert ordered(unseen, "channel_id", "entry_id") == sorted(expected)
+    assert stored.count() <= 10
+
+
 def test_metadata_that_cannot_be_stored_has_a_reason_and_no_values(make):
     documents = [
         {},

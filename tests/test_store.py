@@ -61,6 +61,14 @@ def test_a_replayed_batch_is_taken_once(store, months):
     assert store.readings.read().count() == 9
 
 
+def test_a_follower_gets_each_appended_file_once(store, months):
+    for part in (months.where("entry_id = 1"), months.where("entry_id > 1")):
+        store.readings.append(part)
+        for _ in range(2):
+            store.archive.follow(store.readings, lambda rows: rows)
+    assert ordered(store.archive.read()) == ordered(months)
+
+
 def test_day_partitions_can_follow_month_partitions(spark, store, make, months):
     store.readings.append(months)
     by_day = Store(spark, store.root, "day").readings
