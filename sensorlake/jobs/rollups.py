@@ -12,8 +12,8 @@ from sensorlake.functions.fields import any_of
 from sensorlake.functions.times import at
 from sensorlake.jobs.requests import record_refusals
 from sensorlake.operators import rollups
-from sensorlake.operators.entries import accepted
 from sensorlake.operators.rollups import SCHEDULED_TYPES, Buckets
+from sensorlake.operators.selection import accepted
 from sensorlake.operators.skew import Lookup
 from sensorlake.session import checkpointed
 from sensorlake.store import Store

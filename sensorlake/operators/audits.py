@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import MINUTE, at
-from sensorlake.operators.entries import accepted
-from sensorlake.operators.selection import DEFAULT_POLL_MINUTES
+from sensorlake.operators.selection import DEFAULT_POLL_MINUTES, accepted
 from sensorlake.schemas import ENTRY_NUMBERS, READING_KEY
 
 _SAMPLE = ("created_at", *ENTRY_NUMBERS, "status")

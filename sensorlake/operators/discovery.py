@@ -11,7 +11,7 @@ from sensorlake.functions.documents import parse_entry, parse_info
 from sensorlake.functions.evaluation import computed_once
 from sensorlake.functions.parsing import parse_time
 from sensorlake.functions.times import HOUR, at, elapsed
-from sensorlake.operators.entries import first_per_key
+from sensorlake.operators.selection import first_per_key
 from sensorlake.schemas import FIELDS
 
 STATES = ("active", "inactive", "not_accessible")
@@ -19,7 +19,7 @@ DESCRIPTION_PREVIEW = 50
 
 
 def _last_probes(probes: DataFrame) -> DataFrame:
-    return first_per_key(probes, ("channel_id",), F.desc("probed_at"), F.desc("probe_id"))
+    return first_per_key(probes, ["channel_id"], F.desc("probed_at"), F.desc("probe_id"))
 
 
 def _with_last_entry(probes: DataFrame) -> DataFrame:

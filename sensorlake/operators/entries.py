@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.documents import call_error, parse_feed
@@ -12,7 +12,7 @@ from sensorlake.functions.evaluation import computed_once, with_value
 from sensorlake.functions.fields import any_of
 from sensorlake.functions.parsing import is_unstorable, parse_number, parse_time
 from sensorlake.operators.keys import without_keys
-from sensorlake.operators.skew import join_lookup
+from sensorlake.operators.selection import accepted, first_per_key, mark_known
 from sensorlake.schemas import ENTRY_COLUMNS, ENTRY_NUMBERS, FIELDS, MAX_STATUS_LENGTH, MEASURE, READING_KEY
 
 # The order in which copies of an entry reached us. The first copy is the one that is stored.
@@ -46,18 +46,14 @@ def type_entries(feeds: DataFrame, channels: DataFrame | None = None) -> DataFra
     Text that isn't a number just gives a null value. With `channels`, entries of other channels are rejected too.
     Only rejected entries keep their `raw` values.
     """
-    known = F.lit(True).alias("_known")
-    if channels is None:
-        feeds = feeds.select("*", known)
-    else:
-        feeds = join_lookup(feeds, channels.select("channel_id", known), how="left", spread_by="poll_id")
-    reason = F.coalesce("reject_reason", F.when(F.col("_known").isNull(), "unknown_channel"))
+    feeds = feeds.withColumn("is_known", F.lit(True)) if channels is None else mark_known(feeds, channels, "poll_id")
+    reason = F.coalesce("reject_reason", F.when(~F.col("is_known"), "unknown_channel"))
     return (
-        feeds.select("poll_id", "channel_id", "polled_at", "_known", F.posexplode("entries").alias("position", "raw"))
+        feeds.select("poll_id", "channel_id", "polled_at", "is_known", F.posexplode("entries").alias("position", "raw"))
         .withColumn("_entry", _judged_entry())
         .select("*", "raw.entry_id", "_entry.*", "raw.status")
         .withColumns({"reject_reason": reason, "raw": F.when(reason.isNotNull(), F.col("raw"))})
-        .drop("_known", "_entry")
+        .drop("is_known", "_entry")
     )
 
 
@@ -97,25 +93,9 @@ def polled_entries(polls: DataFrame, channels: DataFrame | None = None) -> DataF
     return type_entries(with_feed(distinct_polls(polls)), channels)
 
 
-def accepted(rows: DataFrame) -> DataFrame:
-    """The rows without a `reject_reason`."""
-    return rows.where(F.col("reject_reason").isNull())
-
-
-def rejected(rows: DataFrame) -> DataFrame:
-    """The rows with a `reject_reason`."""
-    return rows.where(F.col("reject_reason").isNotNull())
-
-
-def first_per_key(rows: DataFrame, keys: tuple[str, ...], *order: Column | str) -> DataFrame:
-    """The first row of each key by `order`. Each task keeps one row per key before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
-
-
 def last_entries(entries: DataFrame) -> DataFrame:
     """Each channel's newest valid entry, by time and then by id; of several copies, the first that arrived."""
-    newest = first_per_key(accepted(entries), ("channel_id",), F.desc("created_at"), F.desc("entry_id"), *ARRIVAL_ORDER)
+    newest = first_per_key(accepted(entries), ["channel_id"], F.desc("created_at"), F.desc("entry_id"), *ARRIVAL_ORDER)
     return newest.select(*ENTRY_COLUMNS)
 
 

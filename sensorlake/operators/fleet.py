@@ -11,6 +11,7 @@ from sensorlake.functions.statistics import exact_mean
 from sensorlake.functions.times import DAY, HOUR, MINUTE, at, boundaries_crossed, day_of, in_last_days
 from sensorlake.operators.selection import active_channels
 from sensorlake.operators.series import numbered
+from sensorlake.operators.skew import salted_join
 from sensorlake.schemas import MAIN_FIELDS, PANEL_SLOTS
 
 # Health states from best to worst, and the limits between them.
@@ -43,7 +44,7 @@ def latest_readings(channels: DataFrame, readings: DataFrame, as_of: datetime) -
 def latest_dashboard(panels: DataFrame, latest: DataFrame) -> DataFrame:
     """For every panel, the current values and age of its channels, from the result of `latest_readings`."""
     members = panels.select("panel_id", F.explode(F.array_distinct(F.array(*PANEL_SLOTS))).alias("channel_id"))
-    return members.join(latest, "channel_id").select(
+    return salted_join(members, latest, ["channel_id"], "inner", spread_by="panel_id").select(
         "panel_id",
         "channel_id",
         "channel_name",

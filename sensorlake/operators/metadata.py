@@ -13,7 +13,8 @@ from sensorlake.functions.evaluation import computed_once, with_value
 from sensorlake.functions.fields import any_of
 from sensorlake.functions.parsing import parse_number
 from sensorlake.functions.times import at
-from sensorlake.operators.entries import accepted, distinct_polls, first_per_key
+from sensorlake.operators.entries import distinct_polls
+from sensorlake.operators.selection import accepted, first_per_key
 from sensorlake.operators.series import Series
 from sensorlake.schemas import (
     CHANNEL_ATTRIBUTES,
@@ -82,7 +83,7 @@ def merge_channels(channels: DataFrame, info: DataFrame, as_of: datetime) -> Dat
 
     A stored channel keeps its creation time and active flag; a new one is active. No channel is deleted.
     """
-    latest = first_per_key(accepted(info), ("channel_id",), F.desc("polled_at"), F.desc("poll_id"))
+    latest = first_per_key(accepted(info), ["channel_id"], F.desc("polled_at"), F.desc("poll_id"))
     updates = latest.select("channel_id", F.struct(*CHANNEL_ATTRIBUTES).alias("_update"))
     update, stored = F.col("_update"), F.col("_stored")
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.entries import rejected
+from sensorlake.operators.selection import rejected
 
 _POLL = ("poll_id", "run_at", "channel_id")
 _ENTRY_COUNTS = ("fetched", "rejected", "inserted", "duplicates")

@@ -12,6 +12,7 @@ from sensorlake.functions.statistics import statistic_names
 from sensorlake.functions.times import DAY, add_months, within
 from sensorlake.operators.rollups import width_of
 from sensorlake.operators.selection import active_channels
+from sensorlake.operators.skew import salted_join
 from sensorlake.schemas import MAIN_FIELDS, PANEL_SLOTS
 
 _LEVELS = ("avg", "min", "max")
@@ -91,13 +92,14 @@ def _side_by_side(cells: DataFrame, panels: DataFrame, slots: int) -> DataFrame:
     shown = [name for name in cells.columns if name not in ("channel_id", "period_start")]
     axis = panels.select("panel_id", F.explode(cells.agg(F.collect_set("period_start")).scalar()).alias("period_start"))
     members = panels.select("panel_id", F.posexplode(F.array(*PANEL_SLOTS[:slots])).alias("slot", "channel_id"))
+    filled = salted_join(members.dropna(), cells, ["channel_id"], "inner", spread_by="panel_id")
     columns = (
         F.max(F.when(F.col("slot") == slot, F.col(name))).alias(f"channel{slot + 1}_{name}")
         for slot in range(slots)
         for name in shown
     )
     return (
-        axis.unionByName(members.join(cells, "channel_id"), allowMissingColumns=True)
+        axis.unionByName(filled, allowMissingColumns=True)
         .groupBy("panel_id", "period_start")
         .agg(*columns)
         .orderBy("panel_id", F.desc("period_start"))

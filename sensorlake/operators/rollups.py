@@ -27,6 +27,7 @@ from sensorlake.functions.times import (
     floor_time,
     within,
 )
+from sensorlake.operators.selection import mark_known
 from sensorlake.operators.series import merge_intervals
 from sensorlake.operators.skew import Lookup, narrow_to
 from sensorlake.schemas import MAIN_FIELDS, ROLLUP_KEY
@@ -166,9 +167,9 @@ def merge_rollups(stored: DataFrame, recomputed: Column, fresh: DataFrame, refre
 def judge_rollup_calls(calls: DataFrame, channels: DataFrame) -> DataFrame:
     """Rollup requests with their defaults filled in, and a `reject_reason` for those that can't be served."""
     default_start = floor_time(F.col("called_at") - F.lit(REFRESH_HORIZON), _width())
-    reason = F.when(_width().isNull(), "unknown_type").when(F.col("_known").isNull(), "unknown_channel")
+    reason = F.when(_width().isNull(), "unknown_type").when(~F.col("is_known"), "unknown_channel")
     return (
-        calls.join(channels.select("channel_id", F.lit(True).alias("_known")), "channel_id", "left")
+        mark_known(calls, channels, "call_id")
         .withColumn("aggregation_type", F.upper("aggregation_type"))
         .select(
             "call_id",

@@ -1,15 +1,16 @@
-"""Selections of readings and channels that many operators start from."""
+"""Selections of rows that many operators share."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.fields import field_name, stack_fields
 from sensorlake.functions.times import day_of, in_last_days
+from sensorlake.operators.skew import Lookup
 from sensorlake.schemas import FIELD_NUMBERS
 
 DEFAULT_POLL_MINUTES = 15
@@ -43,7 +44,29 @@ def active_channels(channels: DataFrame, *columns: str) -> DataFrame:
     return channels.where("is_active").select("channel_id", *columns)
 
 
+def mark_known(rows: DataFrame, channels: DataFrame, spread_by: str) -> DataFrame:
+    """Add `is_known`: whether a row's channel is among the stored `channels`. `spread_by` is the rows' own id."""
+    known = Lookup(channels.select("channel_id", F.lit(True).alias("is_known")))
+    return known.join(rows, "left", spread_by).fillna(False, ["is_known"])
+
+
 def enabled_channels(roster: DataFrame) -> DataFrame:
     """One row per channel that some roster row enables, with the shortest `poll_minutes` asked for."""
     minutes = F.coalesce("poll_minutes", F.lit(DEFAULT_POLL_MINUTES))
     return roster.where("enabled").groupBy("channel_id").agg(F.min(minutes).alias("poll_minutes"))
+
+
+def accepted(rows: DataFrame) -> DataFrame:
+    """The rows without a `reject_reason`."""
+    return rows.where(F.col("reject_reason").isNull())
+
+
+def rejected(rows: DataFrame) -> DataFrame:
+    """The rows with a `reject_reason`."""
+    return rows.where(F.col("reject_reason").isNotNull())
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The first row of each key by `order`. Each task keeps one row per key before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

@@ -29,11 +29,13 @@ class Lookup:
         self.keys = list(keys)
         self.size = rows.count()
 
-    def join(self, rows: DataFrame, how: str = "inner", spread_by: str = "entry_id") -> DataFrame:
-        """An inner, left, left_semi or left_anti join of `rows`. A hot key's rows are spread by `spread_by`."""
+    def join(
+        self, rows: DataFrame, how: str = "inner", spread_by: str = "entry_id", like: DataFrame | None = None
+    ) -> DataFrame:
+        """An inner, left, left_semi or left_anti join of `rows`. `spread_by` and `like` are those of `salted_join`."""
         if self.size <= broadcast_rows(rows.sparkSession):
             return rows.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(rows, self.rows, self.keys, how, spread_by)
+        return salted_join(rows, self.rows, self.keys, how, spread_by, like)
 
 
 def join_lookup(
@@ -57,14 +59,26 @@ def narrow_to(rows: DataFrame, channel_ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(channel_ids.toDF("channel_id")), "channel_id", "left_semi")
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
-    """A shuffle join in which each hot key of `rows` is spread over as many tasks as its size calls for.
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, spread_by: str, like: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join that spreads each hot key of `rows`, by the column `spread_by`, over as many tasks as it needs.
 
-    Only the hot keys' rows of `other` are copied, once per salt.
+    Only the hot keys' rows of `other` are copied, once per salt. A stream can't be counted in advance, so its hot
+    keys are taken from stored rows `like` its own.
     """
     keys = list(keys)
+    hot_keys = F.broadcast(_hot_keys(rows, keys) if like is None else checkpointed(_hot_keys(like, keys)))
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = other.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At most `MAX_HOT_KEYS` keys that have too many rows for one task, each with its number of `_salts`."""
     per_task = slice_rows(rows.sparkSession)
-    hot_keys = F.broadcast(
+    return (
         rows.groupBy(*keys)
         .count()
         .where(F.col("count") > per_task)
@@ -72,7 +86,3 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
         .limit(MAX_HOT_KEYS)
         .select(*keys, F.least(F.ceil(F.col("count") / per_task), F.lit(MAX_SALTS)).alias("_salts"))
     )
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copied = other.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.jobs import ingest
 from sensorlake.operators import entries, metadata
-from sensorlake.operators.selection import enabled_channels
+from sensorlake.operators.selection import accepted, enabled_channels
 from sensorlake.operators.skew import join_lookup
 from sensorlake.plans.common import SNAPSHOT_TIME, working_store
 from sensorlake.schemas import ENTRY_COLUMNS, READING_COLUMNS
@@ -75,7 +75,7 @@ def metadata_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid polled entry with typed values, repeats included."""
     polled = entries.polled_entries(read_table(spark, data_dir, "polls"))
-    return entries.accepted(polled).select("poll_id", "position", *ENTRY_COLUMNS)
+    return accepted(polled).select("poll_id", "position", *ENTRY_COLUMNS)
 
 
 def validate_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.functions.times import DAY
 from sensorlake.jobs import quality as quality_jobs
 from sensorlake.operators import fleet, quality
-from sensorlake.operators.entries import accepted
+from sensorlake.operators.selection import accepted
 from sensorlake.plans.common import SNAPSHOT_TIME, working_store
 from sensorlake.sources.tables import is_stored, read_table, read_tables
 
 
 def _requested_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     calls, channels, readings = read_tables(spark, data_dir, "quality_calls", "channels", "readings")
-    return quality.score_checks(accepted(quality.judge_quality_calls(calls, channels)), readings)
+    return quality.score_calls(accepted(quality.judge_quality_calls(calls, channels)), readings)
 
 
 def data_quality(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 7) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.fields import field_name
-from sensorlake.operators.entries import first_per_key
+from sensorlake.operators.selection import first_per_key
 
 MAX_RESULTS = 8000
 # The service's endpoints, as paths below its base address.

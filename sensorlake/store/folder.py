@@ -11,23 +11,24 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._new_path(path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """The sorted names of the files and folders inside, without hidden ones."""
-        found = self._files.listStatus(self._path) if self._files.exists(self._path) else []
+        found = self._files.listStatus(self._location) if self._files.exists(self._location) else []
         names = (status.getPath().getName() for status in found)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name is inside."""
-        return self._files.exists(self._new_path(self._path, name))
+        return self._files.exists(self._new_path(self._location, name))
 
     def read(self, name: str) -> str:
         """The text of a file."""
-        stream = self._files.open(self._new_path(self._path, name))
+        stream = self._files.open(self._new_path(self._location, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -35,11 +36,11 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Make a new file appear complete or not at all. An existing file is never replaced."""
-        draft, target = self._new_path(self._path, f".{uuid.uuid4().hex}"), self._new_path(self._path, name)
+        draft, target = self._new_path(self._location, f".{uuid.uuid4().hex}"), self._new_path(self._location, name)
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{target.toString()} was written by another job")
+            raise FileExistsError(f"{self.path}/{name} was written by another job")

@@ -1,0 +1,59 @@
+"""The short, numbered lists that say which folders hold a table's rows."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
+from datetime import datetime
+
+from sensorlake.functions.times import MICROSECOND, utc
+from sensorlake.store.folder import Folder
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The folders of each partition, the attached outside files, and the last batch taken from each source.
+
+    A partition is named by the start that its ISO dates share, such as 2025-02. The empty name stands for any date.
+    """
+
+    number: int = 0
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+    attached: list[str] = field(default_factory=list)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def load(cls, folder: Folder, number: int) -> Manifest:
+        """One manifest. Number 0 is that of a table that doesn't exist."""
+        return cls(**json.loads(folder.read(_file_name(number)))) if number else cls()
+
+    @classmethod
+    def newest(cls, folder: Folder) -> Manifest:
+        """The current manifest. They are numbered without gaps, so a few probes find it among any number."""
+        number, stride = 0, 1
+        while stride:
+            if folder.has(_file_name(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return cls.load(folder, number)
+
+    def publish(self, folder: Folder) -> None:
+        """Make this the current manifest. Fails if another job has taken its number."""
+        folder.publish(_file_name(self.number), json.dumps(asdict(self), indent=1, sort_keys=True))
+
+    def between(self, since: datetime | None = None, until: datetime | None = None) -> list[str]:
+        """The partitions that may hold times from `since` until before `until`."""
+        first = utc(since or datetime.min).isoformat()
+        last = (utc(until or datetime.max) - MICROSECOND).isoformat()
+        return [name for name in self.partitions if first[: len(name)] <= name <= last[: len(name)]]
+
+    def paths(self, root: str, partitions: Iterable[str] | None = None) -> list[str]:
+        """The attached files and the folders of some or all partitions of the table at `root`."""
+        names = sorted(self.partitions if partitions is None else partitions)
+        return self.attached + [f"{root}/{folder}" for name in names for folder in self.partitions[name]]
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -1,58 +1,39 @@
-"""A Parquet table that jobs can update safely.
+"""Appends and upserts on plain Parquet that are safe to interrupt and to repeat.
 
-Spark can't merge into plain Parquet, and overwriting a folder loses it if the job dies halfway. So every write
-goes to new folders, and only when it has succeeded a short list of the table's current folders is published. A
-failed write is never seen, and a DataFrame that was read earlier can still be recomputed after a lost executor.
+Spark can't merge into Parquet, and overwriting a folder loses it if the job dies halfway. So every write goes to new
+folders, and only when it has succeeded is a manifest of the table's current folders published. A failed write is
+never seen, and a DataFrame that was read earlier can still be recomputed after a lost executor.
 
 Nothing is ever deleted; `unused_folders` tells a retention job what it may remove. One job writes at a time.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.functions.times import MICROSECOND, day_of, utc, within
+from sensorlake.functions.times import MICROSECOND, day_of, within
 from sensorlake.store.folder import Folder
+from sensorlake.store.manifest import Manifest
 
-# A partition is named by the start that its ISO dates share, such as 2025-02. The undated one may hold any date.
-_NAME_LENGTHS = {"month": len("2025-02"), "day": len("2025-02-10")}
-_UNDATED = ""
+_PARTITION_NAME_LENGTHS = {"month": len("2025-02"), "day": len("2025-02-10")}
 
 
 class Batch(NamedTuple):
-    """A micro-batch of a streaming query. A table takes each only once, however often it is replayed."""
+    """A numbered part of a source, such as a stream's micro-batch. A table takes each only once."""
 
-    stream_id: str
+    source: str
     number: int
 
 
-@dataclass(frozen=True)
-class _Version:
-    """The folders of each partition, the attached outside files, and the last batch taken from each stream."""
-
-    number: int = 0
-    partitions: dict[str, list[str]] = field(default_factory=dict)
-    attached: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def has(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.batches.get(batch.stream_id, -1)
-
-    def between(self, since: datetime | None, until: datetime | None) -> list[str]:
-        first = utc(since or datetime.min).isoformat()
-        last = (utc(until or datetime.max) - MICROSECOND).isoformat()
-        return [name for name in self.partitions if first[: len(name)] <= name <= last[: len(name)]]
-
-
 @dataclass(frozen=True)
 class Table:
     """A table at `path`, with one folder per `period` ("month" or "day") of `time_column` if it has one."""
@@ -65,57 +46,43 @@ class Table:
     period: str = "month"
 
     def __post_init__(self) -> None:
-        if self.period not in _NAME_LENGTHS:
+        if self.period not in _PARTITION_NAME_LENGTHS:
             raise ValueError(f"period must be month or day, not {self.period!r}")
 
     def exists(self) -> bool:
         """Whether the table was created or written to."""
-        return self._versions().has(_file_name(1))
+        return self._manifest().number > 0
 
     def create(self) -> None:
         """Create the table if it is absent."""
         if not self.exists():
-            self._publish(_Version(1))
+            Manifest(1).publish(self._manifests)
 
     def attach(self, paths: Sequence[str]) -> None:
         """Create the table over existing Parquet files without copying them. They are only ever read."""
-        self._publish(_Version(1, attached=list(paths)))
+        Manifest(1, attached=list(paths)).publish(self._manifests)
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The rows with a time from `since` until before `until`, as of this call. Other partitions aren't listed."""
-        version = self._current()
-        return self._read(version, version.between(since, until)).where(within(self.time_column, since, until))
-
-    def folders(self) -> list[str]:
-        """The paths that hold the table's current rows."""
-        version = self._current()
-        return self._paths(version, version.partitions)
-
-    def unused_folders(self) -> list[str]:
-        """The written folders that hold none of the table's current rows."""
-        used, unused = set(self.folders()), []
-        for name in Folder(self.spark, f"{self.path}/data").names():
-            write = f"{self.path}/data/{name}"
-            parts = {f"{write}/{part}" for part in Folder(self.spark, write).names()}
-            if write not in used:
-                unused += parts - used if parts & used else [write]
-        return sorted(unused)
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add rows, and return them as they were stored. Columns that they lack are null."""
-        version = self._current()
-        written = [] if version.has(batch) else self._commit(version, rows, batch=batch)
-        return read_parquet(self.spark, written, self.schema)
+        manifest = self._manifest()
+        return self._read(manifest, manifest.between(since, until)).where(within(self.time_column, since, until))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key isn't stored. Equal keys must have equal times: only the rows' own time span is read."""
         if not self.folders():
             return rows
-        stored = self.read()
+        since = until = None
         if self.time_column:
-            first, last = rows.agg(F.min(self.time_column), F.max(self.time_column)).first()
-            stored = self.read(first, last + MICROSECOND) if first else stored.limit(0)
-        return rows.join(stored, list(keys), "left_anti")
+            since, until = rows.agg(F.min(self.time_column), F.max(self.time_column) + F.lit(MICROSECOND)).first()
+            if since is None:
+                return rows
+        return rows.join(self.read(since, until), list(keys), "left_anti")
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add rows, and return them as they were stored. Columns that they lack are null."""
+        manifest = self._manifest()
+        written = [] if _has_taken(manifest, batch) else self._commit(manifest, rows, batch=batch)
+        return read_parquet(self.spark, written, self.schema)
 
     def insert_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the `unseen` rows."""
@@ -123,109 +90,106 @@ class Table:
 
     def follow(self, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
         """Append `derive` of the files that `source` has gained since the last call, rewritten ones included."""
-        name, newest = source.path.rpartition("/")[2], source._current()
-        followed = source._version(self._current().batches.get(name, 0))
-        gained = set(source._paths(newest, newest.partitions)) - set(source._paths(followed, followed.partitions))
+        name, newest = source.path.rpartition("/")[2], source._manifest()
+        followed = Manifest.load(source._manifests, self._manifest().batches.get(name, 0))
+        gained = sorted(set(newest.paths(source.path)) - set(followed.paths(source.path)))
         if gained:
-            self.append(derive(read_parquet(self.spark, sorted(gained), source.schema)), Batch(name, newest.number))
+            self.append(derive(read_parquet(self.spark, gained, source.schema)), Batch(name, newest.number))
 
     def update(
         self, change: Callable[[DataFrame], DataFrame], since: datetime | None = None, until: datetime | None = None
     ) -> None:
         """Replace the partitions that overlap a time range by `change` of their rows, including those outside it."""
-        version = self._current()
-        partitions = version.between(since, until)
-        self._commit(version, change(self._read(version, partitions)), partitions)
+        manifest = self._manifest()
+        partitions = manifest.between(since, until)
+        self._commit(manifest, change(self._read(manifest, partitions)), partitions)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:
         """Replace the partitions that `rows` fall into by `combine(stored, rows)`."""
-        version = self._current()
-        if not version.has(batch):
-            partitions = self._touched(version, rows)
-            self._commit(version, combine(self._read(version, partitions), rows), partitions, batch)
+        manifest = self._manifest()
+        if _has_taken(manifest, batch):
+            return
+        partitions = list(manifest.partitions)
+        if partitions and self.time_column:
+            days = [day.isoformat() for (day,) in rows.select(day_of(self.time_column)).distinct().collect()]
+            partitions = [name for name in partitions if any(day.startswith(name) for day in days)]
+        self._commit(manifest, combine(self._read(manifest, partitions), rows), partitions, batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, replacing stored rows with the same key. Rows with equal keys must have equal times."""
 
         def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.select(*keys, F.struct("*").alias("stored")).join(
-                new.to(self.schema).select(*keys, F.struct("*").alias("new")), list(keys), "full"
-            )
-            return both.select(F.coalesce("new", "stored").alias("row")).select("row.*")
+            stored = stored.select(*keys, F.struct("*").alias("stored"))
+            new = new.to(self.schema).select(*keys, F.struct("*").alias("new"))
+            return stored.join(new, list(keys), "full").select(F.coalesce("new", "stored").alias("row")).select("row.*")
 
         self.merge(rows, prefer_new)
 
-    def _touched(self, version: _Version, rows: DataFrame) -> list[str]:
-        """The stored partitions that `rows` fall into. Only their distinct dates are computed for this."""
-        if set(version.partitions) <= {_UNDATED}:
-            return list(version.partitions)
-        days = [day.isoformat() for (day,) in rows.select(day_of(self.time_column)).distinct().collect()]
-        return [name for name in version.partitions if any(day.startswith(name) for day in days)]
+    def folders(self) -> list[str]:
+        """The paths that hold the table's current rows."""
+        return self._manifest().paths(self.path)
+
+    def unused_folders(self) -> list[str]:
+        """The written folders that hold none of the table's current rows."""
+        used, unused = set(self.folders()), []
+        for name in Folder(self.spark, f"{self.path}/data").names():
+            write = f"{self.path}/data/{name}"
+            parts = {f"{write}/{part}" for part in Folder(self.spark, write).names()}
+            if write not in used:
+                unused += parts - used if parts & used else [write]
+        return sorted(unused)
+
+    @cached_property
+    def _manifests(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/manifests")
 
-    def _paths(self, version: _Version, partitions: Iterable[str]) -> list[str]:
-        own = [f"{self.path}/{folder}" for name in sorted(partitions) for folder in version.partitions[name]]
-        return version.attached + own
+    def _manifest(self) -> Manifest:
+        return Manifest.newest(self._manifests)
 
-    def _read(self, version: _Version, partitions: Sequence[str]) -> DataFrame:
-        return read_parquet(self.spark, self._paths(version, partitions), self.schema)
+    def _read(self, manifest: Manifest, partitions: Sequence[str]) -> DataFrame:
+        return read_parquet(self.spark, manifest.paths(self.path, partitions), self.schema)
 
     def _commit(
-        self, version: _Version, rows: DataFrame, replaced: Sequence[str] | None = None, batch: Batch | None = None
+        self, base: Manifest, rows: DataFrame, replaced: Sequence[str] | None = None, batch: Batch | None = None
     ) -> list[str]:
         """Write `rows`, in place of the `replaced` partitions and the attached files, or else in addition to all."""
-        partitions = {name: folders for name, folders in version.partitions.items() if name not in (replaced or ())}
         written = self._write(rows)
+        partitions = {name: folders for name, folders in base.partitions.items() if name not in (replaced or ())}
         for name, folder in written.items():
             partitions[name] = [*partitions.get(name, []), folder]
-        attached = version.attached if replaced is None else []
-        batches = version.batches | ({batch.stream_id: batch.number} if batch else {})
-        self._publish(_Version(version.number + 1, partitions, attached, batches))
+        attached = base.attached if replaced is None else []
+        batches = base.batches | ({batch.source: batch.number} if batch else {})
+        Manifest(base.number + 1, partitions, attached, batches).publish(self._manifests)
         return [f"{self.path}/{folder}" for folder in written.values()]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write files of even size in which each day's rows lie together, so that a time range skips most of a month.
+        """Write sorted files of even size to a new folder, and return the folder of each partition.
 
-        Rebalancing splits a large day over many tasks and gathers small ones.
+        Each day's rows lie together, so a time range skips most of a month. Rebalancing splits a large day over many
+        tasks and gathers small ones.
         """
-        folder = f"data/{uuid.uuid4().hex}"
-        rows, layout, spread = rows.to(self.schema), [], []
-        if self.time_column:
-            day, layout, spread = day_of(self.time_column), [self.period], ["_day"]
-            rows = rows.withColumns({"_day": day, self.period: day if self.period == "day" else F.trunc(day, "month")})
-        ordered = rows.hint("rebalance", *spread).sortWithinPartitions(*layout, *spread, *self.sort_by)
-        ordered.drop(*spread).write.partitionBy(*layout).parquet(f"{self.path}/{folder}")
-        return self._written(folder)
-
-    def _written(self, folder: str) -> dict[str, str]:
+        folder, rows = f"data/{uuid.uuid4().hex}", rows.to(self.schema)
+        target = f"{self.path}/{folder}"
         if not self.time_column:
-            return {_UNDATED: folder}
-        children = (name.split("=") for name in Folder(self.spark, f"{self.path}/{folder}").names())
-        return {start[: _NAME_LENGTHS[period]]: f"{folder}/{period}={start}" for period, start in children}
-
-    def _versions(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/versions")
-
-    def _current(self) -> _Version:
-        """The newest version. Versions are numbered without gaps, so a few probes find it among any number."""
-        versions, number, stride = self._versions(), 0, 1
-        while stride:
-            if versions.has(_file_name(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        return self._version(number)
-
-    def _version(self, number: int) -> _Version:
-        return _Version(**json.loads(self._versions().read(_file_name(number)))) if number else _Version()
-
-    def _publish(self, version: _Version) -> None:
-        self._versions().publish(_file_name(version.number), json.dumps(asdict(version), indent=1, sort_keys=True))
-
-
-def _file_name(number: int) -> str:
-    return f"{number:010d}.json"
+            rows.hint("rebalance").sortWithinPartitions(*self.sort_by).write.parquet(target)
+            return {"": folder}
+        (
+            rows.withColumn("_day", day_of(self.time_column))
+            .hint("rebalance", "_day")
+            .withColumn(self.period, F.trunc("_day", "month") if self.period == "month" else F.col("_day"))
+            .sortWithinPartitions(self.period, "_day", *self.sort_by)
+            .drop("_day")
+            .write.partitionBy(self.period)
+            .parquet(target)
+        )
+        starts = (name.partition("=")[2] for name in Folder(self.spark, target).names())
+        return {start[: _PARTITION_NAME_LENGTHS[self.period]]: f"{folder}/{self.period}={start}" for start in starts}
+
+
+def _has_taken(manifest: Manifest, batch: Batch | None) -> bool:
+    return batch is not None and batch.number <= manifest.batches.get(batch.source, -1)
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.times import HOUR, SECOND, instant
 from sensorlake.operators.pairs import TOLERANCE, band_bins, time_bin
+from sensorlake.operators.skew import Lookup
 from sensorlake.schemas import LONG, MEASURE, TIME, record
 from sensorlake.store import Store
 from sensorlake.streaming.batches import scheduled_writer
@@ -42,7 +43,7 @@ def join_pairs(
 
     Only live readings take part: those loaded within `max_delay` after their creation. In a stream in load order
     they are never further out of order than that, so a watermark can bound the join's state without losing a match.
-    The state is keyed by pair and time bin, which spreads a busy pair.
+    The state is keyed by pair and time bin, which spreads a busy pair; stored readings tell the hot channels.
     """
     delay = F.col("imported_at") - F.col("created_at")
     live = (
@@ -52,7 +53,8 @@ def join_pairs(
     )
 
     def side(name: str, measure: str) -> DataFrame:
-        return live.join(pairs, F.col("channel_id") == F.col(f"{name}_channel_id")).select(
+        members = Lookup(pairs.select("pair_id", F.col(f"{name}_channel_id").alias("channel_id")))
+        return members.join(live, like=store.readings.read()).select(
             "pair_id",
             F.col("entry_id").alias(f"{name}_entry_id"),
             F.col("created_at").alias(f"{name}_time"),

@@ -18,6 +18,8 @@ from sensorlake.functions.times import DAY, MINUTE
 from sensorlake.session import CHECKPOINT_DIR, build_session
 
 NOW = datetime(2025, 3, 12, 18)
+# Tests run many small jobs, which are over before the JVM's slow optimizing compiler would pay off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def local_session(folder: Path) -> SparkSession:
@@ -31,7 +33,7 @@ def local_session(folder: Path) -> SparkSession:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {_QUICK_START}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

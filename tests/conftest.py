@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from sensorlake.session import BROADCAST_ROWS, SLICE_ROWS, changed_settings
-from sensorlake.store import Store
+from sensorlake.store import Store, Table
+from sensorlake.store.folder import Folder
 from tests.builders import Builder, local_session
 
 
@@ -35,6 +38,27 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def outage(monkeypatch: pytest.MonkeyPatch) -> Callable[..., AbstractContextManager]:
+    """A block whose job must die at its first write to a table: just before that takes effect, or just after."""
+    publish = Folder.publish
+
+    @contextmanager
+    def during(table: Table, after_write: bool = False) -> Iterator[None]:
+        def publish_or_die(folder: Folder, name: str, text: str) -> None:
+            dies = folder.path.startswith(f"{table.path}/")
+            if after_write or not dies:
+                publish(folder, name, text)
+            if dies:
+                raise OSError("made-up outage")
+
+        with monkeypatch.context() as patch, pytest.raises((OSError, StreamingQueryException), match="made-up outage"):
+            patch.setattr(Folder, "publish", publish_or_die)
+            yield
+
+    return during
+
+
 @pytest.fixture
 def crowded(spark: SparkSession) -> Iterator[None]:
     """Limits so low that a handful of rows takes the paths meant for hot channels and large lookups."""

@@ -4,6 +4,7 @@ import json
 from decimal import Decimal
 
 from sensorlake.operators import discovery, entries, keys, metadata
+from sensorlake.operators.selection import accepted, rejected
 from tests.builders import NOW, ago, entry, ordered, poll, reading, time, values
 
 
@@ -28,9 +29,9 @@ def test_each_rejected_entry_gets_its_first_reason_and_spares_its_neighbours(mak
         (1, 6, None),
         (2, 0, "unknown_channel"),
     ]
-    kept = values(entries.accepted(judged), "field1", "latitude", "elevation", "raw")
+    kept = values(accepted(judged), "field1", "latitude", "elevation", "raw")
     assert kept == [(None, Decimal("99.99999999"), Decimal("1.01"), None)]
-    assert entries.rejected(judged).where("entry_id = 4").first().raw.field8 == "1e12"
+    assert rejected(judged).where("entry_id = 4").first().raw.field8 == "1e12"
 
 
 def test_bad_and_empty_feeds_give_no_entries_and_copies_of_a_poll_count_once(make):

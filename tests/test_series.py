@@ -29,7 +29,7 @@ def rows():
 def series(request, spark, make, rows):
     frame = make.frame("channel long, time timestamp_ntz, id long, value int", random.Random(1).sample(rows, len(rows)))
     with changed_settings(spark, {SLICE_ROWS: str(request.param)}):
-        return Series.of(frame, ["channel"], ["time", "id"])
+        return Series.of(frame.checkpoint(), ["channel"], ["time", "id"])
 
 
 def channels(rows):

@@ -5,12 +5,11 @@ from datetime import timedelta
 from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sensorlake.operators import quality, rollups
+from sensorlake.session import changed_settings
 from sensorlake.sources import landing
-from sensorlake.store import Table
 from sensorlake.streaming import aggregates, alerts, band_join
 from sensorlake.streaming.ingest import ingest_polls
 from sensorlake.streaming.replay import in_deliveries
@@ -19,37 +18,21 @@ from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
-def crash_after_writing(monkeypatch):
-    """Runs a stream that dies right after it has written a table, so that Spark replays the batch on restart."""
-    publish = Table._publish
-
-    def run(start, table):
-        def publish_and_die(written, version):
-            publish(written, version)
-            if written.path == table.path:
-                raise OSError("made-up outage")
-
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
-            patch.setattr(Table, "_publish", publish_and_die)
-            start().awaitTermination()
-
-    return run
-
-
-@pytest.fixture
-def stream(spark, store, tmp_path, crash_after_writing):
+def stream(spark, store, tmp_path, outage):
     """Delivers DataFrames to a job one run at a time. With a `table`, the last batch is replayed after writing it."""
 
     def run(job, deliveries, table=None):
         folder = str(tmp_path / "arriving")
 
         def start():
-            return job(spark.readStream.schema(deliveries[0].schema).parquet(folder), store)
+            with changed_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+                return job(spark.readStream.schema(deliveries[0].schema).parquet(folder), store)
 
         for delivery in deliveries:
             delivery.coalesce(1).write.mode("append").parquet(folder)
             if table and delivery is deliveries[-1]:
-                crash_after_writing(start, table)
+                with outage(table, after_write=True):
+                    start().awaitTermination()
             query = start()
             query.awaitTermination()
         return table.read() if table else query
@@ -119,7 +102,7 @@ def test_alerts_use_the_stored_baseline_and_appear_once(store, stream, make, any
     assert ordered(table, "field_value", "z_score") == [(5, 5), (14, 4)]
 
 
-def test_the_band_join_waits_for_either_side_and_then_forgets(store, stream, make):
+def test_the_band_join_waits_for_either_side_and_then_forgets(store, stream, make, any_limits):
     def live(entry_id, channel_id, created, loaded):
         loaded_at = None if loaded is None else ago(minutes=-loaded)
         return reading(ago(minutes=-created), entry_id, channel_id, entry_id=entry_id, imported_at=loaded_at)
@@ -130,13 +113,14 @@ def test_the_band_join_waits_for_either_side_and_then_forgets(store, stream, mak
         [(11, 1, 2000, 2000), (12, 2, 2010, 2010)],
     ]
     deliveries = [make.readings(*(live(*row) for row in batch)) for batch in batches]
+    store.readings.append(make.readings(*series(range(20), 2)))
     query = stream(partial(band_join.join_pairs, pairs=make.pairs((1, 2), (1, 2))), deliveries)
     found = ordered(band_join.read_matches(store), "pair_id", "weather_entry_id", "traffic_entry_id")
     assert found == [(pair_id, *match) for pair_id in (1, 2) for match in [(1, 6), (3, 4), (9, 2)]]
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 6
 
 
-def test_each_polled_reading_is_loaded_exactly_once(spark, store, make, tmp_path, crash_after_writing):
+def test_each_polled_reading_is_loaded_exactly_once(spark, store, make, tmp_path, outage):
     folder, early, late = str(tmp_path / "landing"), ago(minutes=20), ago(minutes=5)
 
     def start():
@@ -147,7 +131,8 @@ def test_each_polled_reading_is_loaded_exactly_once(spark, store, make, tmp_path
     start().awaitTermination()
     second = poll(entry(1, field1="2"), entry(3, "2001-01-01T00:00:00Z", field1="3"), poll_id=3, polled_at=late)
     landing.land_polls(make.polls(first, second), folder)
-    crash_after_writing(start, store.readings)
+    with outage(store.readings, after_write=True):
+        start().awaitTermination()
     start().awaitTermination()
     assert ordered(store.readings.read(), "entry_id", "field1", "imported_at") == [(1, 1, early), (3, 3, late)]
     assert ordered(store.run_log.read(), "log_id", "inserted") == [(1, 1), (3, 1)]
