@@ -105,8 +105,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep loading newly landed polls."""
-    lines, roster = landing.stream_landed(spark, args.landing), _read(spark, args.roster, "roster")
-    ingest_polls(lines, _store(spark, args), roster, _schedule(args)).awaitTermination()
+    lines, store = landing.stream_landed(spark, args.landing), _store(spark, args)
+    ingest_polls(lines, store, lambda: _read(spark, args.roster, "roster"), _schedule(args)).awaitTermination()
 
 
 def _live(spark: SparkSession, args: Arguments) -> None:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.statistics import exact_mean
 from sensorlake.operators.selection import field_series, recent
-from sensorlake.session import checkpointed, slice_rows
+from sensorlake.session import checkpointed, side_by_side, slice_rows
 
 HOURS_PER_DAY = 24
 # Profiles that differ only by rounding noise are one point to k-means.
@@ -67,8 +67,9 @@ def _assign_clusters(profiles: DataFrame, clusters: int, restarts: int) -> DataF
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
 
-    with ThreadPoolExecutor(restarts) as pool:
-        best = min(pool.map(fit, range(restarts)), key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    fits = side_by_side(points.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
+    # Costs that differ only by rounding noise count as equal, so that the first such fit always wins.
+    best = min(fits, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     return best.transform(points)
 
 

@@ -25,6 +25,7 @@ from sensorlake.functions.times import (
     elapsed,
     floor_moment,
     floor_time,
+    utc,
     within,
 )
 from sensorlake.operators.selection import mark_known
@@ -77,7 +78,7 @@ class Buckets:
     @property
     def stop(self) -> datetime | None:
         """The end of the last bucket."""
-        return None if self.end is None else self.end + ((self.start or ORIGIN) - self.end) % self.width
+        return self.end and utc(self.end) + (utc(self.start or ORIGIN) - utc(self.end)) % self.width
 
     def hold(self, time: str) -> Column:
         """Whether a time lies in one of the buckets."""

@@ -107,15 +107,18 @@ class Table:
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:
-        """Replace the partitions that `rows` fall into by `combine(stored, rows)`."""
+        """Replace the stored rows of the days that `rows` fall on by `combine(stored, rows)`. Undated, of all days."""
         manifest = self._manifest()
         if _has_taken(manifest, batch):
             return
-        partitions = list(manifest.partitions)
+        partitions, touched = list(manifest.partitions), F.lit(True)
         if partitions and self.time_column:
             days = [day.isoformat() for (day,) in rows.select(day_of(self.time_column)).distinct().collect()]
             partitions = [name for name in partitions if any(day.startswith(name) for day in days)]
-        self._commit(manifest, combine(self._read(manifest, partitions), rows), partitions, batch)
+            touched = day_of(self.time_column).cast("string").isin(days)
+        stored = self._read(manifest, partitions)
+        merged = combine(stored.where(touched), rows).to(self.schema).union(stored.where(~touched))
+        self._commit(manifest, merged, partitions, batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, replacing stored rows with the same key. Rows with equal keys must have equal times."""

@@ -22,20 +22,21 @@ SCHEDULE = timedelta(minutes=15)
 def ingest_polls(
     lines: DataFrame,
     store: Store,
-    roster: DataFrame,
+    read_roster: Callable[[], DataFrame],
     every: timedelta | None = SCHEDULE,
     with_rollups: bool = True,
     clock: Callable[[], datetime] = now,
 ) -> StreamingQuery:
-    """Run the scheduled roster run on each batch of a stream of landed lines, stamping readings with their poll's time.
+    """Do the scheduled roster run for each batch of landed lines, stamping readings with their poll's time.
 
-    The stored keys are the deduplication state. It never expires, and a replayed batch finds nothing new.
+    The stored keys are the deduplication state. It never expires, and a replayed batch finds nothing new. The roster
+    is read anew for each batch, so edits take effect without a restart.
     """
 
     def load(batch_lines: DataFrame, _batch: Batch) -> None:
         as_of = clock()
         polls = ingest.unfinished(store, ingest.receive_polls(store, checkpointed(batch_lines)))
-        outcomes = ingest.load_roster(store, roster, polls, as_of, imported_at=F.col("polled_at"))
+        outcomes = ingest.load_roster(store, read_roster(), polls, as_of, imported_at=F.col("polled_at"))
         if with_rollups:
             refresh_rollups(store, as_of, outcomes.where(F.col("outcome") == "loaded"))
         ingest.log_outcomes(store, outcomes, clock())

@@ -124,7 +124,8 @@ def test_each_polled_reading_is_loaded_exactly_once(spark, store, make, tmp_path
     folder, early, late = str(tmp_path / "landing"), ago(minutes=20), ago(minutes=5)
 
     def start():
-        return ingest_polls(landing.stream_landed(spark, folder), store, make.roster(1), every=None, clock=lambda: NOW)
+        lines = landing.stream_landed(spark, folder)
+        return ingest_polls(lines, store, lambda: make.roster(1), every=None, clock=lambda: NOW)
 
     first = poll(entry(1, field1="1"), entry(2, "never"), polled_at=early)
     landing.land_polls(make.polls(first, poll(entry(1), channel_id=2)), folder)
