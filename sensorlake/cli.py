@@ -182,10 +182,13 @@ def _freshness(spark: SparkSession, args: Arguments) -> int:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a data folder."""
-    query, options = named_queries()[args.name], dict(args.set)
-    if "as_of" in inspect.signature(query).parameters:
-        options["as_of"] = args.as_of
-    _deliver(query(spark, args.data, **options), args)
+    query = named_queries()[args.name]
+    offered = {"as_of": args.as_of, "channel_ids": args.channels}
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+    result = query(spark, args.data, **taken | dict(args.set))
+    if args.channels and "channel_id" not in result.columns:
+        raise SystemExit(f"{args.name} doesn't report by channel")
+    _deliver(of_channels(result, args.channels), args)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -270,7 +273,7 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "store", "start end")
     command("publish", _publish, "data url", "login-file connections")
     command("freshness", _freshness, "data")
-    query = command("query", _query, "data", "set output rows")
+    query = command("query", _query, "data", "channels set output rows")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     command("sql", _sql, "store", "channels output rows").add_argument("statement")
     return parser

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.fields import field_name
 from sensorlake.functions.statistics import combine_summaries, deviation, mean, statistic_names, summarize
 from sensorlake.functions.times import day_of, within
-from sensorlake.operators.selection import field_series, field_values, of_channels, recent
+from sensorlake.operators.selection import ChannelIds, field_series, field_values, of_channels, recent
 from sensorlake.schemas import LABELS, READING_COLUMNS
 
 UNLABELLED = "(unlabelled)"
@@ -21,7 +20,7 @@ _SALTS = 1024
 
 
 def readings_between(
-    readings: DataFrame, since: datetime, until: datetime | None = None, channel_ids: Sequence[int] | None = None
+    readings: DataFrame, since: datetime, until: datetime | None = None, channel_ids: ChannelIds = None
 ) -> DataFrame:
     """The stored readings created from `since` until before `until`, newest first within a channel."""
     return (

@@ -15,8 +15,11 @@ from sensorlake.schemas import FIELD_NUMBERS
 
 DEFAULT_POLL_MINUTES = 15
 
+# Some channels, or None for all.
+ChannelIds = Sequence[int] | None
 
-def of_channels(rows: DataFrame, channel_ids: Sequence[int] | None) -> DataFrame:
+
+def of_channels(rows: DataFrame, channel_ids: ChannelIds) -> DataFrame:
     """The rows of the listed channels, or all rows if there is no list."""
     return rows if channel_ids is None else rows.where(F.col("channel_id").isin(list(channel_ids)))
 

@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.functions.times import DAY, HOUR
 from sensorlake.models import clusters, forecast, silence
 from sensorlake.operators import anomalies, geography, pairs, profiles, sketches, trends
+from sensorlake.operators.selection import ChannelIds, of_channels
 from sensorlake.plans.common import HISTORY_START, SNAPSHOT_TIME, working_store
 from sensorlake.sources.tables import read_table, read_tables
 
 
-def trend_analysis(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, **options) -> DataFrame:
+def trend_analysis(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: ChannelIds = None, **options
+) -> DataFrame:
     """Daily statistics, change, moving average and trend of every channel and field over 30 days."""
-    return trends.trend_analysis(read_table(spark, data_dir, "readings"), as_of, **options)
+    readings = of_channels(read_table(spark, data_dir, "readings"), channel_ids)
+    return trends.trend_analysis(readings, as_of, **options)
 
 
 def smoothed_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -28,9 +32,12 @@ def sensor_drift(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_
     return trends.sensor_drift(read_table(spark, data_dir, "readings"), as_of, **options)
 
 
-def detect_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, **options) -> DataFrame:
+def detect_anomalies(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: ChannelIds = None, **options
+) -> DataFrame:
     """Values more than three deviations from their channel's 30-day mean, in every field."""
-    return anomalies.detect_anomalies(read_table(spark, data_dir, "readings"), as_of, **options)
+    readings = of_channels(read_table(spark, data_dir, "readings"), channel_ids)
+    return anomalies.detect_anomalies(readings, as_of, **options)
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, **options) -> DataFrame:

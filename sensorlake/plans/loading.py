@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.jobs import ingest
 from sensorlake.operators import entries, metadata
-from sensorlake.operators.selection import accepted, enabled_channels
+from sensorlake.operators.selection import ChannelIds, accepted, enabled_channels
 from sensorlake.operators.skew import join_lookup
 from sensorlake.plans.common import SNAPSHOT_TIME, working_store
 from sensorlake.schemas import ENTRY_COLUMNS, READING_COLUMNS
@@ -108,7 +108,7 @@ def append_readings(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSH
 
 
 def ingest_and_score_run(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: Sequence[int] | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: ChannelIds = None
 ) -> DataFrame:
     """Load all polls, then roll up and score the channels that got new readings. One row per polled channel."""
     store = working_store(spark, data_dir, "channels", "readings")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.functions.times import DAY
 from sensorlake.jobs import quality as quality_jobs
 from sensorlake.operators import fleet, quality
-from sensorlake.operators.selection import accepted
+from sensorlake.operators.selection import ChannelIds, accepted, of_channels
 from sensorlake.plans.common import SNAPSHOT_TIME, working_store
 from sensorlake.sources.tables import is_stored, read_table, read_tables
 
@@ -19,9 +19,12 @@ def _requested_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_calls(accepted(quality.judge_quality_calls(calls, channels)), readings)
 
 
-def data_quality(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 7) -> DataFrame:
+def data_quality(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: ChannelIds = None, days: int = 7
+) -> DataFrame:
     """Every channel's score on each of the last days, silent days included."""
-    return quality.data_quality(*read_tables(spark, data_dir, "channels", "readings"), as_of, days)
+    channels, readings = read_tables(spark, data_dir, "channels", "readings")
+    return quality.data_quality(of_channels(channels, channel_ids), of_channels(readings, channel_ids), as_of, days)
 
 
 def log_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from sensorlake.jobs import rollups as rollup_jobs
 from sensorlake.operators import rollup_reports as reports
 from sensorlake.operators import rollups
 from sensorlake.operators.rollups import Buckets
+from sensorlake.operators.selection import ChannelIds, of_channels
 from sensorlake.plans.common import HISTORY_START, SNAPSHOT_TIME, stored_rollups, working_store
 from sensorlake.schemas import ROLLUP_KEY
 from sensorlake.sources.tables import is_stored, read_table, read_tables
@@ -22,13 +23,15 @@ def rollup_readings(
     spark: SparkSession,
     data_dir: str,
     as_of: datetime = SNAPSHOT_TIME,
+    channel_ids: ChannelIds = None,
     types: Sequence[str] = tuple(rollups.WIDTHS),
     start: datetime = HISTORY_START,
     end: datetime | None = None,
 ) -> DataFrame:
     """Build the rollups of all channels, in buckets that follow each other from `start` up to `end` or `as_of`."""
     store = working_store(spark, data_dir, "readings")
-    rollup_jobs.recompute_rollups(store, [Buckets(name, start, end or as_of) for name in types], as_of)
+    channels = None if channel_ids is None else of_channels(read_table(spark, data_dir, "channels"), channel_ids)
+    rollup_jobs.recompute_rollups(store, [Buckets(name, start, end or as_of) for name in types], as_of, channels)
     return store.rollups.read().select(*rollups.REPORTED_COLUMNS)
 
 

@@ -22,7 +22,6 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # A stream takes checkpoints in every batch, and generates the same code for each.
-    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column expression takes longer than building it.

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from sensorlake.operators.selection import of_channels
 from sensorlake.plans import named_queries
 from sensorlake.plans.statements import statement_names
 from sensorlake.session import BROADCAST_ROWS, changed_settings
 from tests.builders import ordered
-from tests.comparing import INPUT_TABLES, run_sql
+from tests.comparing import INPUT_TABLES, assert_same_rows, run_sql
 
 WITHOUT_STATEMENT = sorted(set(named_queries()) - set(statement_names()))
 
@@ -70,6 +71,14 @@ def empty_dir(make, tmp_path_factory):
     return folder
 
 
+@pytest.mark.parametrize("name", ["trend_analysis", "detect_anomalies", "data_quality", "rollup_readings"])
+def test_a_channel_gets_the_same_rows_alone_as_among_all(spark, data_root, name):
+    query, data_dir = named_queries()[name], str(data_root / "sf0.001")
+    whole = query(spark, data_dir)
+    chosen = [whole.first().channel_id]
+    assert_same_rows(query(spark, data_dir, channel_ids=chosen), of_channels(whole, chosen))
+
+
 def test_polling_calls_every_endpoint_of_every_enabled_channel_once(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     enabled = run_sql(data_dir, "SELECT DISTINCT channel_id FROM roster WHERE enabled ORDER BY 1")[0].to_pylist()
