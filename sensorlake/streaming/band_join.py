@@ -43,7 +43,8 @@ def join_pairs(
 
     Only live readings take part: those loaded within `max_delay` after their creation. In a stream in load order
     they are never further out of order than that, so a watermark can bound the join's state without losing a match.
-    The state is keyed by pair and time bin, which spreads a busy pair; stored readings tell the hot channels.
+    The state is keyed by traffic channel and time bin: a busy channel is spread over many tasks, and its readings are
+    held once however many pairs it is in. The store's own readings tell which channels are busy.
     """
     delay = F.col("imported_at") - F.col("created_at")
     live = (
@@ -52,25 +53,24 @@ def join_pairs(
         .withWatermark("event_time", f"{(max_delay + SECOND).total_seconds()} seconds")
     )
 
-    def side(name: str, measure: str) -> DataFrame:
-        members = Lookup(pairs.select("pair_id", F.col(f"{name}_channel_id").alias("channel_id")))
-        return members.join(live, like=store.readings.read()).select(
-            "pair_id",
+    def side(name: str, measure: str, wanted: DataFrame, how: str) -> DataFrame:
+        members = Lookup(wanted.withColumnRenamed(f"{name}_channel_id", "channel_id"))
+        return members.join(live, how, like=store.readings.read()).select(
+            *members.rows.drop("channel_id").columns,
+            F.col("channel_id").alias(f"{name}_channel"),
             F.col("entry_id").alias(f"{name}_entry_id"),
             F.col("created_at").alias(f"{name}_time"),
             F.col("event_time").alias(f"{name}_event"),
             F.col("field1").alias(measure),
         )
 
-    weather = side("weather", "temperature").withColumn("bin", F.explode(band_bins(F.col("weather_time"), tolerance)))
-    traffic = (
-        side("traffic", "traffic_density")
-        .withColumnRenamed("pair_id", "traffic_pair_id")
-        .withColumn("traffic_bin", time_bin(F.col("traffic_time"), tolerance))
-    )
+    weather = side("weather", "temperature", pairs, "inner")
+    weather = weather.withColumn("bin", F.explode(band_bins(F.col("weather_time"), tolerance)))
+    traffic = side("traffic", "traffic_density", pairs.select("traffic_channel_id"), "left_semi")
+    traffic = traffic.withColumn("traffic_bin", time_bin(F.col("traffic_time"), tolerance))
     reach = F.expr(f"INTERVAL {tolerance.total_seconds()} SECONDS")
     in_band = (
-        (F.col("pair_id") == F.col("traffic_pair_id"))
+        (F.col("traffic_channel_id") == F.col("traffic_channel"))
         & (F.col("bin") == F.col("traffic_bin"))
         & (F.col("traffic_event") >= F.col("weather_event") - reach)
         & (F.col("traffic_event") <= F.col("weather_event") + reach)

@@ -117,7 +117,8 @@ def test_the_band_join_waits_for_either_side_and_then_forgets(store, stream, mak
     query = stream(partial(band_join.join_pairs, pairs=make.pairs((1, 2), (1, 2))), deliveries)
     found = ordered(band_join.read_matches(store), "pair_id", "weather_entry_id", "traffic_entry_id")
     assert found == [(pair_id, *match) for pair_id in (1, 2) for match in [(1, 6), (3, 4), (9, 2)]]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 6
+    # Left are the last weather reading, in two bins for each of two pairs, and one copy of the last traffic reading.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 5
 
 
 def test_each_polled_reading_is_loaded_exactly_once(spark, store, make, tmp_path, outage):
