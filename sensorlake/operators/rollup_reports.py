@@ -73,7 +73,7 @@ def cross_channel_comparison(
         .join(active_channels(channels, "channel_name"), "channel_id")
         .select("channel_id", "period_start", F.col("channel_name").alias("name"), F.col("field1_avg").alias("field1"))
     )
-    return _side_by_side(cells, panels, len(PANEL_SLOTS))
+    return _by_panel_slot(cells, panels, len(PANEL_SLOTS))
 
 
 def hourly_comparison(
@@ -81,10 +81,11 @@ def hourly_comparison(
 ) -> DataFrame:
     """Per panel and hour of the last `days`, the field 1 averages of the channels in its first `slots`."""
     hours = _of_type(rollups, "HOURLY", as_of - days * DAY)
-    return _side_by_side(hours.select("channel_id", "period_start", F.col("field1_avg").alias("field1")), panels, slots)
+    cells = hours.select("channel_id", "period_start", F.col("field1_avg").alias("field1"))
+    return _by_panel_slot(cells, panels, slots)
 
 
-def _side_by_side(cells: DataFrame, panels: DataFrame, slots: int) -> DataFrame:
+def _by_panel_slot(cells: DataFrame, panels: DataFrame, slots: int) -> DataFrame:
     """Spread per-channel `cells` over the slots of each panel, newest period first.
 
     All panels share one time axis: every period in which any channel has a cell. The calendar bounds its length.
