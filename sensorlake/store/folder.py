@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from sensorlake.session import work_folder
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -34,13 +38,29 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: str | bytes) -> None:
         """Make a new file appear complete or not at all. An existing file is never replaced."""
         draft, target = self._new_path(self._location, f".{uuid.uuid4().hex}"), self._new_path(self._location, name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is still free."""
+        if not self._files.rename(self._new_path(self._location, name), self._new_path(self._location, new_name)):
+            raise OSError(f"{self.path}/{name} could not be renamed to {new_name}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A new folder in the shared one, made for the block and removed at its end."""
+    folder = Folder(spark, work_folder(spark, purpose))
+    folder._files.mkdirs(folder._location)
+    try:
+        yield folder
+    finally:
+        folder._files.delete(folder._location, True)
