@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import duckdb
 import pyarrow as pa
@@ -22,10 +23,10 @@ INPUT_TABLES = (
 )
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, tables: Sequence[str] = INPUT_TABLES) -> pa.Table:
     """The result of a statement over the folder's tables."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 
