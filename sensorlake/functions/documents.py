@@ -49,10 +49,14 @@ def parse_feed(status: str, body: str) -> Column:
     element of the wrong type doesn't take its neighbours with it.
     """
 
+    def entry(element: Column, spaced: Column) -> Column:
+        return F.when(spaced.rlike(r'\A\{["}]'), F.from_json(element, ENTRY_DOCUMENT, _STRICT))
+
     def entry_by_entry(outline: Column) -> Column:
-        elements = F.from_json(outline["feeds"], ArrayType(TEXT), _STRICT)
-        entries = F.transform(elements, lambda element: F.from_json(element, ENTRY_DOCUMENT, _STRICT))
-        return F.when(outline.isNotNull(), F.struct(entries.alias("feeds")))
+        elements = F.from_json(text, record(feeds=ArrayType(TEXT)), _STRICT)["feeds"]
+        # As text, an object looks like a string that holds one. But only the string keeps a space after its brace.
+        spaced = F.from_json(F.replace(outline["feeds"], F.lit("{"), F.lit("{ ")), ArrayType(TEXT), _STRICT)
+        return F.when(outline.isNotNull(), F.struct(F.zip_with(elements, spaced, entry).alias("feeds")))
 
     text = _answer_text(status, body)
     outline = _parse_object(text, record(feeds=TEXT))

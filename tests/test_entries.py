@@ -40,6 +40,16 @@ def test_bad_and_empty_feeds_give_no_entries_and_copies_of_a_poll_count_once(mak
     assert ordered(entries.polled_entries(polls), "poll_id", "position") == [(9, 0), (9, 1)]
 
 
+def test_a_string_that_holds_json_is_not_decoded_again(make):
+    quoted = json.dumps(entry(1))
+    polls = make.polls(poll(feed_body=json.dumps({"feeds": f"[{quoted}]"})), poll(quoted, entry(2, status="{x}"), {}))
+    assert ordered(entries.polled_entries(polls), "poll_id", "position", "reject_reason", "status") == [
+        (2, 0, "missing_id", None),
+        (2, 1, None, "{x}"),
+        (2, 2, "missing_id", None),
+    ]
+
+
 def test_the_last_entry_is_the_newest_in_utc_then_the_highest_id_then_the_first_copy(make):
     noon = "2025-03-12T12:00:00Z"
     late_poll = poll(entry(5, noon, field1="2"), polled_at=ago(minutes=1))
