@@ -1,8 +1,8 @@
 """Window computations over series of any length.
 
 A window partitioned by channel sends a whole channel through one task, and one channel may hold a third of the
-table. Here the ordered rows are first cut into slices of similar size. Windows run per slice, and what has to
-cross a cut is carried over separately. The cuts only balance the work: results are the same wherever they fall.
+table. Here Spark sorts the rows into ranges, they are numbered through, and every `sliceRows` of them form a slice.
+Windows run per slice, and what has to cross a cut is carried over separately. Results are the same for any slice size.
 """
 
 from __future__ import annotations
@@ -13,53 +13,48 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from sensorlake.functions.evaluation import computed_once
 from sensorlake.session import checkpointed, slice_rows
 
-MAX_CUTS = 2**14 - 1
-_LOSSLESS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# `monotonically_increasing_id` keeps a row's place in its partition in so many low bits.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class Series:
-    """Rows that form one series per value of `keys`, ordered by `order`, each with the number of its `_slice`.
+    """Rows that form one series per value of the non-null `keys`, ordered by `order`.
 
-    `cuts` is a sorted array of (keys, order) values of actual rows. Slice n ends with, and includes, cut n.
+    Each has the number of its `_slice`, and `_at_cut` marks the last row of every full slice.
     """
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Column
-    cut_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Slice `rows`. This reads their key and order columns once, to draw at most `MAX_CUTS` cuts."""
-        places = rows.select(F.struct(*keys, *order).alias("place"))
-        drawn = places.sample(1 / slice_rows(rows.sparkSession), seed=0).orderBy(F.xxhash64("place")).limit(MAX_CUTS)
-        in_order = F.sort_array(F.collect_set("place"))
-        text, cut_count = drawn.agg(F.to_json(in_order, _LOSSLESS), F.size(in_order)).first()
-        cuts = F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType), _LOSSLESS)
-        sliced = _with_slice(rows, F.struct(*keys, *order), cuts, cut_count)
-        return cls(sliced, tuple(keys), tuple(order), cuts, cut_count)
+        """Slice `rows`, which are read twice: sorting samples them first."""
+        size = slice_rows(rows.sparkSession)
+        cuts = {"_slice": F.expr(f"(_place - 1) div {size}"), "_at_cut": F.col("_place") % size == 0}
+        sliced = _in_order(rows, [*keys, *order], "_place").withColumns(cuts).drop("_place")
+        return cls(sliced, tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns that were added to them."""
-        return self.sliced.drop("_slice")
+        return self.sliced.drop("_slice", "_at_cut")
 
     def with_previous(self) -> Series:
         """Add `previous_<column>` for every order column; null in the first row of a series."""
-        cut = F.get(self.cuts, F.col("_slice") - 1)
-        carried = (F.row_number().over(self._window) == 1) & self._in_series_of(cut)
-        previous = {
-            f"previous_{name}": F.when(carried, cut[name]).otherwise(F.lag(name).over(self._window))
-            for name in self.order
-        }
-        return replace(self, sliced=self.sliced.withColumns(previous))
+        lent = F.explode(F.when(F.col("_at_cut"), F.lit([0, 1])).otherwise(F.lit([0])))
+        window = Window.partitionBy(*self.keys, "_slice").orderBy(F.desc("_lent"), *self.order)
+        steps = (
+            # The row at a cut is also lent to the next slice.
+            self.sliced.withColumn("_lent", lent)
+            .withColumn("_slice", F.col("_slice") + F.col("_lent"))
+            .withColumns({f"previous_{name}": F.lag(name).over(window) for name in self.order})
+        )
+        return replace(self, sliced=steps.where(F.col("_lent") == 0).drop("_lent"))
 
     def with_running_sums(self, **terms: Column) -> Series:
         """Add, under each name, the sum of a non-null term from the series' first row to the current one."""
@@ -136,18 +131,16 @@ class Series:
         own = self.sliced.withColumns(
             {name: aggregate(term).over(_so_far(self._window)) for name, term in terms.items()}
         )
-        if not self.cut_count:
-            return replace(self, sliced=own)
         across = _so_far(Window.partitionBy(*self.keys).orderBy("_slice"))
-        # One row per cut, so at most MAX_CUTS: what the series that is cut there brings into the next slice.
+        # One row per cut: what the series that is cut there brings into the next slice.
         carried = (
-            self.sliced.where(self._in_series_of(F.get(self.cuts, "_slice")))
-            .groupBy(*self.keys, "_slice")
-            .agg(*(aggregate(term).alias(name) for name, term in terms.items()))
+            self.sliced.groupBy(*self.keys, "_slice")
+            .agg(F.some("_at_cut").alias("_at_cut"), *(aggregate(term).alias(name) for name, term in terms.items()))
+            .where("_at_cut")
             .select(*self.keys, "_slice", *(aggregate(F.col(name)).over(across).alias(f"_{name}") for name in terms))
             .withColumn("_slice", F.col("_slice") + 1)
         )
-        joined = own.join(F.broadcast(carried), [*self.keys, "_slice"], "left")
+        joined = own.join(carried, [*self.keys, "_slice"], "left")
         totals = joined.withColumns({name: combine(F.col(name), F.col(f"_{name}")) for name in terms})
         return replace(self, sliced=totals.select(*own.columns))
 
@@ -155,18 +148,11 @@ class Series:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
 
-    def _in_series_of(self, cut: Column) -> Column:
-        same = cut.isNotNull()
-        for key in self.keys:
-            same &= cut[key].eqNullSafe(F.col(key))
-        return same
-
 
 def numbered(rows: DataFrame, *order: Column, name: str = "place") -> DataFrame:
     """Number all rows from 1 by ascending `order`, without a window over the whole table."""
     sort_keys = {f"_order{index}": column for index, column in enumerate(order)}
-    series = Series.of(checkpointed(rows.withColumns(sort_keys)), [], list(sort_keys))
-    return series.with_running_sums(**{name: F.lit(1)}).rows.drop(*sort_keys)
+    return _in_order(checkpointed(rows.withColumns(sort_keys)), list(sort_keys), name).drop(*sort_keys)
 
 
 def merge_intervals(
@@ -191,11 +177,11 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _with_slice(rows: DataFrame, place: Column, cuts: Column, cut_count: int) -> DataFrame:
-    """Add `_slice`: how many of the sorted `cuts` come before a row's `place`, found by binary search."""
-    passed = F.col("_slice")
-    rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
-    for power in reversed(range(max(cut_count.bit_length(), 1))):
-        beyond = F.get(cuts, passed + (2**power - 1)) < F.col("_place")
-        rows = rows.withColumn("_slice", passed + F.when(beyond, 2**power).otherwise(0))
-    return rows.withColumn("_slice", computed_once(passed)).drop("_place")
+def _in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows from 1: sort them into ranges, and broadcast where each range, one per task, begins."""
+    ranges = checkpointed(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    ranges = ranges.withColumn("_range", F.shiftright("_id", _ROW_BITS))
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    starts = checkpointed(ranges.groupBy("_range").count().select("_range", before.alias("_before")))
+    place = F.col("_before") + F.col("_id") % 2**_ROW_BITS + 1
+    return ranges.join(F.broadcast(starts), "_range").select(*rows.columns, place.alias(name))

@@ -63,11 +63,11 @@ def test_runs_are_joined_across_cuts(series, rows, min_length):
     assert ordered(found, *columns) == sorted(expected)
 
 
-def test_a_channel_whose_clock_stands_still_is_cut_too(spark):
-    stuck = spark.range(20_000).select(F.lit(1).alias("channel"), F.lit(0).alias("time"), "id")
-    with changed_settings(spark, {SLICE_ROWS: "200"}):
+def test_a_channel_whose_clock_stands_still_is_cut_into_any_number_of_slices(spark):
+    stuck = spark.range(100_000).select(F.lit(1).alias("channel"), F.lit(0).alias("time"), "id")
+    with changed_settings(spark, {SLICE_ROWS: "2"}):
         sizes = Series.of(stuck, ["channel"], ["time", "id"]).sliced.groupBy("_slice").count()
-    assert sizes.agg(F.max("count")).first()[0] < 3000
+    assert sizes.agg(F.max("count")).first()[0] == 2
 
 
 def test_rows_are_numbered_without_gaps(make, any_limits):
