@@ -12,19 +12,22 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import now, utc
-from sensorlake.jobs import ingest, maintenance, quality, rollups
+from sensorlake.functions.times import MINUTE, PERIODS, at, floor_moment, now, utc
+from sensorlake.jobs import ingest, maintenance, polling, quality, rollups
+from sensorlake.jobs.views import view_definitions
+from sensorlake.operators.polling import due_channels
 from sensorlake.operators.rollups import SCHEDULED_TYPES, WIDTHS, Buckets
-from sensorlake.operators.selection import enabled_channels, of_channels
+from sensorlake.operators.selection import during, enabled_channels, of_channels
 from sensorlake.plans import monitoring, named_queries
-from sensorlake.schemas import LONG, TABLES, record
+from sensorlake.schemas import FIELD_NUMBERS, LONG, TABLES, record
 from sensorlake.session import build_session
 from sensorlake.sources import landing, service
 from sensorlake.sources.database import Database
 from sensorlake.sources.tables import read_tables
 from sensorlake.sources.transport import HttpTransport
 from sensorlake.store import Store
-from sensorlake.streaming import aggregates, alerts, band_join
+from sensorlake.streaming import aggregates, alerts, band_join, dashboard
+from sensorlake.streaming.batches import FILES_PER_BATCH
 from sensorlake.streaming.ingest import SCHEDULE, ingest_polls
 
 Arguments = argparse.Namespace
@@ -39,7 +42,7 @@ _SUMMARY_STREAMS = {
 
 
 def _store(spark: SparkSession, args: Arguments) -> Store:
-    return Store(spark, args.store, args.period)
+    return Store(spark, args.store)
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -67,22 +70,47 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 
 
 def _setup(spark: SparkSession, args: Arguments) -> None:
-    """Create the store's tables, and copy channels and readings from a data folder into them."""
-    store = _store(spark, args)
-    maintenance.create_tables(store)
+    """Create the store's tables and views, and copy channels and readings from a data folder into them."""
+    store = Store(spark, args.store, args.period, args.database)
+    maintenance.create_tables(store, compared_channels=args.channels or ())
     if args.data:
         maintenance.import_history(store, *read_tables(spark, args.data, "channels", "readings"))
 
 
+def _due(roster: DataFrame, args: Arguments) -> DataFrame | None:
+    """The polls of the scheduled run that this call belongs to, if it is told the schedule."""
+    return args.schedule_minutes and due_channels(roster, floor_moment(args.as_of, args.schedule_minutes * MINUTE))
+
+
+def _run(spark: SparkSession, args: Arguments) -> None:
+    """Fetch the roster's channels, load them, refresh their rollups and report the run."""
+    store, roster = _store(spark, args), of_channels(_read(spark, args.roster, "roster"), args.channels)
+    transport, options, due = HttpTransport(args.url, args.results), _service_options(args), _due(roster, args)
+    if not args.adaptive:
+        polling.fetch_and_load(store, roster, transport, args.as_of, options, due).show()
+        return
+    roster = roster if due is None else roster.join(due, "channel_id", "left_semi")
+    silence = timedelta(hours=args.silent_hours) or None
+    outcomes = polling.poll_adaptively(store, roster, transport, args.as_of, options, silence)
+    totals = (F.sum(name).alias(name) for name in ("api_calls", "inserted"))
+    outcomes.groupBy("outcome").agg(F.count("*").alias("channels"), *totals).show()
+
+
 def _poll(spark: SparkSession, args: Arguments) -> None:
     """Fetch the metadata and feeds of the roster's channels and land the answers."""
     roster = _read(spark, args.roster, "roster")
-    minutes = args.schedule_minutes
-    channels = service.due_channels(roster, args.as_of, minutes) if minutes else enabled_channels(roster)
-    polls = service.poll_channels(channels, HttpTransport(args.url, args.results), args.as_of, _service_options(args))
+    due = _due(roster, args) or enabled_channels(roster).withColumn("run_at", at(args.as_of))
+    polls = service.poll_channels(due, HttpTransport(args.url, args.results), _service_options(args))
     landing.land_polls(polls, args.landing)
 
 
+def _fetch_fields(spark: SparkSession, args: Arguments) -> None:
+    """Fetch single fields of the stored channels as typed entries."""
+    store, transport = _store(spark, args), HttpTransport(args.url, args.results)
+    channels = of_channels(store.channels.read(), args.channels)
+    _deliver(polling.fetch_fields(store, channels, transport, args.as_of, _service_options(args), args.fields), args)
+
+
 def _probe(spark: SparkSession, args: Arguments) -> None:
     """Fetch the metadata and last entry of candidate channels and append them to a probes table."""
     candidates = spark.read.schema(record(channel_id=LONG)).parquet(args.candidates)
@@ -93,26 +121,33 @@ def _probe(spark: SparkSession, args: Arguments) -> None:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load landed polls: the scheduled run with a roster, or without one a run that also scores the day."""
     store = _store(spark, args)
-    polls = ingest.unfinished(store, ingest.receive_polls(store, landing.read_landed(spark, args.landing)))
-    if args.roster:
-        roster = of_channels(_read(spark, args.roster, "roster"), args.channels)
-        outcomes = ingest.run_roster(store, roster, polls, args.as_of)
-        outcomes.groupBy("outcome").agg(F.count("*").alias("polls"), F.sum("inserted").alias("inserted")).show()
-    else:
-        channels = ingest.run_and_score(store, polls, args.as_of, args.channels)
-        channels.groupBy("synced").agg(F.count("*").alias("channels"), F.sum("inserted").alias("inserted")).show()
+    with ingest.newly_landed(store, args.landing) as polls:
+        if args.roster:
+            outcomes = ingest.run_roster(store, _read(spark, args.roster, "roster"), polls, args.as_of)
+            outcomes.groupBy("outcome").agg(F.count("*").alias("polls"), F.sum("inserted").alias("inserted")).show()
+        else:
+            channels = ingest.run_and_score(store, polls, args.as_of)
+            channels.groupBy("synced").agg(F.count("*").alias("channels"), F.sum("inserted").alias("inserted")).show()
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep loading newly landed polls."""
-    lines, store = landing.stream_landed(spark, args.landing), _store(spark, args)
+    lines, store = landing.stream_landed(spark, args.landing, args.files_per_batch), _store(spark, args)
     ingest_polls(lines, store, lambda: _read(spark, args.roster, "roster"), _schedule(args)).awaitTermination()
 
 
+def _dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Bring the live tables up to date with the store's readings, and show every active channel's day."""
+    store = _store(spark, args)
+    for query in dashboard.follow_readings(store, files_per_batch=args.files_per_batch):
+        query.awaitTermination()
+    _deliver(dashboard.dashboard(store, args.as_of), args)
+
+
 def _live(spark: SparkSession, args: Arguments) -> None:
-    """Keep a live table current from a folder that receives Parquet files of readings, or of the run log."""
+    """Keep a live table current from the store's readings, or from its run log."""
     store, every = _store(spark, args), _schedule(args)
-    rows = spark.readStream.schema(TABLES["run_log" if args.table == "metrics" else "readings"]).parquet(args.input)
+    rows = (store.run_log if args.table == "metrics" else store.readings).stream(args.files_per_batch)
     if args.table == "matches":
         if not args.pairs:
             raise SystemExit("live matches needs --pairs")
@@ -162,14 +197,18 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Merge small files, then print the folders that no table uses any more."""
     store = _store(spark, args)
-    maintenance.compact(store, args.start, args.end)
+    maintenance.compact(store, args.start, args.end, args.target_mb * 2**20)
     print(*store.unused_folders(), sep="\n")
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Deliver channels and readings to a relational database."""
-    database = Database(spark, args.url, _secrets(args.login_file), args.connections)
-    database.publish(*read_tables(spark, args.data, "channels", "readings"))
+    """Deliver a store's tables to a relational database: whole, or what was loaded and computed from a start on."""
+    store, login = _store(spark, args), _secrets(args.login_file)
+    changed = {"readings": "imported_at", "rollups": "refreshed_at", "quality": "checked_at"}
+    tables = {name: during(getattr(store, name).scan(), time, args.start) for name, time in changed.items()}
+    database = Database(spark, args.url, login, args.connections, batch_rows=args.batch_rows)
+    for name, count in database.publish(store.channels.read(), **tables).items():
+        print(f"{name}: {count} rows of unknown channels held back")
 
 
 def _freshness(spark: SparkSession, args: Arguments) -> int:
@@ -192,9 +231,14 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Run SQL over the store's tables and views."""
-    maintenance.register_names(_store(spark, args), args.as_of, args.channels or ())
-    _deliver(spark.sql(args.statement), args)
+    """Run SQL over the store's tables and views, with this command's clock and channels."""
+    store = _store(spark.newSession(), args)
+    if not spark.catalog.databaseExists(store.database):
+        maintenance.create_tables(store)
+    store.spark.catalog.setCurrentDatabase(store.database)
+    for name, query in view_definitions(store.database, args.as_of, args.channels or ()).items():
+        store.spark.sql(f"CREATE TEMPORARY VIEW {name} AS {query}")
+    _deliver(store.spark.sql(args.statement), args)
 
 
 def _time(text: str) -> datetime:
@@ -214,7 +258,8 @@ def _option(text: str) -> tuple[str, object]:
 
 _FLAGS = {
     "store": {"help": "the store's folder"},
-    "period": {"choices": ["month", "day"], "default": "month", "help": "how newly written rows are partitioned"},
+    "period": {"choices": PERIODS, "default": "day", "help": "how a new store's tables are partitioned"},
+    "database": {"help": "a new store's name in Spark's catalog"},
     "data": {"help": "a store, or a folder of <table>.parquet exports"},
     "landing": {"help": "the folder of landed polls"},
     "roster": {"help": "the roster table"},
@@ -222,7 +267,12 @@ _FLAGS = {
     "candidates": {"help": "a table with a channel_id column"},
     "probes": {"help": "the probes table"},
     "pairs": {"help": "the table of weather and traffic pairs"},
-    "input": {"help": "the folder that receives new files"},
+    "fields": {"type": int, "nargs": "+", "choices": FIELD_NUMBERS, "default": FIELD_NUMBERS},
+    "adaptive": {"action": "store_true", "help": "ask for the last entry first, and fetch only changed channels"},
+    "silent-hours": {"type": float, "default": 24, "help": "adaptive runs skip channels so long silent; 0: none"},
+    "files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "the most files in one batch of a stream"},
+    "batch-rows": {"type": int, "default": Database.batch_rows, "help": "rows per transaction"},
+    "target-mb": {"type": int, "default": maintenance.TARGET_FILE_BYTES // 2**20, "help": "the size of merged files"},
     "channels": {"type": int, "nargs": "+", "metavar": "ID", "help": "only these channels"},
     "url": {"help": "the base address of the service, or the JDBC address of the database"},
     "keys-file": {"help": "a JSON object of channel ids and their access keys"},
@@ -254,24 +304,27 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for flag in required.split():
             subparser.add_argument(f"--{flag}", required=True, **_FLAGS[flag])
-        for flag in [*optional.split(), *(["period"] if "store" in required else []), "as-of"]:
+        for flag in [*optional.split(), "as-of"]:
             subparser.add_argument(f"--{flag}", **_FLAGS[flag])
         return subparser
 
-    calling, schedule = "keys-file workers requests-per-second", "every-minutes until-caught-up"
-    command("setup", _setup, "store", "data")
+    calling, schedule = "keys-file workers requests-per-second", "every-minutes until-caught-up files-per-batch"
+    command("setup", _setup, "store", "data period database channels")
+    command("run", _run, "store roster url", f"channels results schedule-minutes adaptive silent-hours {calling}")
+    command("fetch-fields", _fetch_fields, "store url", f"channels fields results output rows {calling}")
     command("poll", _poll, "roster landing url", f"results schedule-minutes {calling}")
     command("probe", _probe, "candidates probes url", calling)
-    command("ingest", _ingest, "store landing", "roster channels")
+    command("ingest", _ingest, "store landing", "roster")
     command("stream", _stream, "store landing roster", schedule)
-    live = command("live", _live, "store input", f"pairs {schedule}")
+    command("dashboard", _dashboard, "store", "files-per-batch output rows")
+    live = command("live", _live, "store", f"pairs {schedule}")
     live.add_argument("table", choices=[*_SUMMARY_STREAMS, "alerts", "matches"])
     command("rollup", _rollup, "store", "types start end channels")
     command("backfill", _backfill, "store calls")
     command("check-quality", _check_quality, "store", "calls channels")
     command("archive", _archive, "store", "keep-months")
-    command("compact", _compact, "store", "start end")
-    command("publish", _publish, "data url", "login-file connections")
+    command("compact", _compact, "store", "start end target-mb")
+    command("publish", _publish, "store url", "start login-file connections batch-rows")
     command("freshness", _freshness, "data")
     query = command("query", _query, "data", "channels set output rows")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")

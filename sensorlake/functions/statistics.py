@@ -13,27 +13,19 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorlake.schemas import DEVIATION, MEASURE
+from sensorlake.schemas import DEVIATION, MEASURE, TOTAL
 
 REPORTED_STATISTICS = ("avg", "min", "max", "stddev")
 STEPS_PER_UNIT = 10**MEASURE.scale
 
 
-def _steady_mean(totals: Column, count: Column) -> Column:
-    """Totals are added as whole numbers of a measure's smallest step, which doubles hold exactly up to 2^53."""
-    return F.try_divide(F.sum(F.rint(totals * STEPS_PER_UNIT)), count) / STEPS_PER_UNIT
-
-
 def mean(measure: str) -> Column:
-    """The mean of the non-null values as a double, null without values.
-
-    While the values add up to less than nine billion, the order of adding leaves no trace in it.
-    """
-    return _steady_mean(F.col(measure).cast("double"), F.count(measure))
+    """The mean of the non-null values as a double, null without values. Its sum is exact in any row order."""
+    return F.try_divide(F.sum(measure).cast("double"), F.count(measure))
 
 
 def exact_mean(measure: str) -> Column:
-    """A slower `mean` from decimal sums. Groups of equal values get equal means, whatever their sizes."""
+    """A slower `mean` that divides in decimals too. Groups of equal values get equal means, whatever their sizes."""
     return F.try_divide(F.sum(measure), F.count(measure)).cast("double")
 
 
@@ -74,7 +66,7 @@ def statistic_names(fields: Sequence[str], statistics: Sequence[str] = REPORTED_
 
 @cache
 def summarize(*fields: str) -> tuple[Column, ...]:
-    """Aggregates that summarize readings: five statistics per field, and `reading_count`."""
+    """Aggregates that summarize readings: six statistics per field, and `reading_count`."""
     summary = {}
     for field in fields:
         summary |= {
@@ -83,6 +75,7 @@ def summarize(*fields: str) -> tuple[Column, ...]:
             f"{field}_max": F.max(field),
             f"{field}_stddev": deviation(field),
             f"{field}_count": F.count(field),
+            f"{field}_sum": F.sum(field),
         }
     summary["reading_count"] = F.count("*")
     return tuple(column.alias(name) for name, column in summary.items())
@@ -93,9 +86,9 @@ def combine_summaries(*fields: str) -> tuple[Column, ...]:
     """Aggregates over rows made by `summarize` that give what it would give for all their readings together."""
     summary = {}
     for field in fields:
-        count = F.sum(f"{field}_count")
+        count, total = F.sum(f"{field}_count"), F.sum(f"{field}_sum")
         lowest, highest = F.min(f"{field}_min"), F.max(f"{field}_max")
-        average = _steady_mean(F.col(f"{field}_avg") * F.col(f"{field}_count"), count)
+        average = F.try_divide(total.cast("double"), count)
         variance = F.try_divide(_squared_distances(field, average), count - 1)
         summary |= {
             f"{field}_avg": average,
@@ -103,6 +96,7 @@ def combine_summaries(*fields: str) -> tuple[Column, ...]:
             f"{field}_max": highest,
             f"{field}_stddev": F.when(lowest < highest, F.sqrt(variance)).when(count > 1, 0.0),
             f"{field}_count": count,
+            f"{field}_sum": total.cast(TOTAL),
         }
     summary["reading_count"] = F.sum("reading_count")
     return tuple(column.alias(name) for name, column in summary.items())

@@ -6,7 +6,7 @@ daylight-saving gaps. These expressions use interval arithmetic, so the session'
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ WEEK = timedelta(days=7)
 ORIGIN = datetime(1, 1, 1)
 UNIX_EPOCH = datetime(1970, 1, 1)
 
+# The periods by which a table can be divided.
+PERIODS = ("day", "month")
+
 Time = Column | str | datetime
 
 
@@ -90,6 +93,21 @@ def day_of(time: Time) -> Column:
     return at(time).cast("date")
 
 
+def date_column(time: str, period: str) -> str:
+    """The name under which a stored table keeps the `first_date` of a time column."""
+    return f"{time}_{period}"
+
+
+def first_date(time: Time, period: str) -> Column:
+    """The first date of the day or month that holds a time."""
+    return F.trunc(day_of(time), "month") if period == "month" else day_of(time)
+
+
+def first_date_of(moment: datetime, period: str) -> date:
+    """The first date of the day or month that holds `moment`."""
+    return utc(moment).date().replace(day=1) if period == "month" else utc(moment).date()
+
+
 def elapsed(start: Time, end: Time, unit: timedelta = SECOND) -> Column:
     """The time from `start` to `end` in fractional units."""
     return steps_between(start, end, MICROSECOND) / (unit / MICROSECOND)

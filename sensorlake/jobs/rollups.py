@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.fields import any_of
-from sensorlake.functions.times import at
+from sensorlake.functions.times import WEEK, at
 from sensorlake.jobs.requests import record_refusals
-from sensorlake.operators import rollups
-from sensorlake.operators.rollups import SCHEDULED_TYPES, Buckets
-from sensorlake.operators.selection import accepted
-from sensorlake.operators.skew import Lookup
-from sensorlake.session import checkpointed
-from sensorlake.store import Store
+from sensorlake.operators import rollup_reports, rollups
+from sensorlake.operators.rollups import SCHEDULED_TYPES, WIDTHS, Buckets
+from sensorlake.operators.selection import ChannelIds, accepted, of_channels
+from sensorlake.operators.skew import Lookup, narrow_to
+from sensorlake.schemas import ROLLUP_KEY
+from sensorlake.session import checkpointed, side_by_side
+from sensorlake.store import Store, commit
+
+
+class RollupsNotBuilt(RuntimeError):
+    """Some of the rollups that were asked for are missing from the store, or miss some of its readings."""
 
 
 def recompute_rollups(
@@ -24,11 +29,9 @@ def recompute_rollups(
 ) -> None:
     """Compute `buckets` from the live readings and merge them into the rollup table, stamped `as_of`.
 
-    With `channels`, only their buckets change. Only the partitions in the buckets' range are read and rewritten.
+    With `channels`, only their buckets change. Only the partitions of the buckets' types and range are rewritten.
     """
-    starts, stops = [kind.start for kind in buckets], [kind.stop for kind in buckets]
-    since = None if None in starts else min(starts)
-    until = None if None in stops else max(stops)
+    since, until = rollups.span_of(buckets)
     readings = store.readings.read(since, until)
     recomputed = any_of(kind.cover_rollup() for kind in buckets)
     chosen = None
@@ -39,11 +42,44 @@ def recompute_rollups(
         readings = chosen.join(readings, "left_semi")
         recomputed &= F.col("chosen").isNotNull()
 
-    def merge(stored: DataFrame) -> DataFrame:
+    def mark(stored: DataFrame) -> DataFrame:
         marked = chosen.join(stored, "left", spread_by="period_start") if chosen else stored
-        return rollups.merge_rollups(marked, recomputed, rollups.rollup(readings, buckets), as_of)
+        return marked.withColumn("requested", recomputed)
+
+    types = [kind.aggregation_type for kind in buckets]
+    _merge(store, rollups.rollup(readings, buckets), mark, as_of, since, until, types)
+
+
+def complete_rollups(
+    store: Store, buckets: Sequence[Buckets], channel_ids: ChannelIds = None, build: bool = True
+) -> DataFrame:
+    """The store's rollups of these calendar `buckets`, never in part. The store is not changed.
 
-    store.rollups.update(merge, since, until)
+    The store knows which buckets have got readings since they were computed. Those are computed now from their
+    readings, or, without `build`, refused with `RollupsNotBuilt`.
+    """
+    (since, until), types = rollups.span_of(buckets), [kind.aggregation_type for kind in buckets]
+    wanted = any_of(kind.cover_rollup() for kind in buckets)
+    stored = of_channels(store.rollups.read(since, until, types), channel_ids).where(wanted)
+    pending = of_channels(store.pending_rollups.read(since, until), channel_ids).where(wanted)
+    end = F.least(F.max("period_start") + F.lit(WEEK), at(datetime.max))
+    first, beyond = pending.agg(F.min("period_start"), end).first()
+    if first is None:
+        return stored
+    if not build:
+        raise RollupsNotBuilt(f"the {' and '.join(types)} rollups from {first} on have not all been computed")
+    fresh = rollups.rollup(narrow_to(store.all_readings(first, beyond), pending.select("channel_id")), buckets)
+    current = stored.join(pending, list(ROLLUP_KEY), "left_anti")
+    rebuilt = fresh.join(pending, list(ROLLUP_KEY), "left_semi")
+    return checkpointed(current.unionByName(rebuilt, allowMissingColumns=True))
+
+
+def serve_lookups(store: Store, calls: DataFrame, build: bool = True) -> DataFrame:
+    """Answer lookups by channel, type and range from `complete_rollups`. Refused calls go to `refused_calls`."""
+    judged = rollups.judge_lookups(calls)
+    record_refusals(store, "lookups", judged)
+    stored = complete_rollups(store, [Buckets(name) for name in WIDTHS], build=build)
+    return rollup_reports.serve_lookups(stored, accepted(judged))
 
 
 def refresh_rollups(store: Store, as_of: datetime, channels: DataFrame | None = None) -> None:
@@ -66,8 +102,27 @@ def _recompute_ranges(store: Store, ranges: DataFrame, as_of: datetime) -> None:
     if since is None:
         return
     fresh = rollups.rollup_ranges(store.readings.read(since, until), ranges)
+    _merge(store, fresh, lambda stored: rollups.mark_requested(stored, ranges), as_of, since, until, list(WIDTHS))
+
+
+def _merge(
+    store: Store,
+    fresh: DataFrame,
+    mark: Callable[[DataFrame], DataFrame],
+    as_of: datetime,
+    since: datetime | None,
+    until: datetime | None,
+    types: Sequence[str],
+) -> None:
+    """Put `fresh` in place of the buckets that `mark` calls `requested`, and strike those off the pending ones."""
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return rollups.merge_rollups(mark(stored), F.col("requested"), fresh, as_of)
 
-    def merge(stored: DataFrame) -> DataFrame:
-        return rollups.merge_rollups(rollups.mark_requested(stored, ranges), F.col("requested"), fresh, as_of)
+    def still_pending(pending: DataFrame) -> DataFrame:
+        return mark(pending).where("NOT requested").select(*ROLLUP_KEY).distinct()
 
-    store.rollups.update(merge, since, until)
+    steps = [lambda: store.rollups.stage_update(merged, store.rollups.partitions(since, until, types))]
+    if waiting := store.pending_rollups.partitions(since, until):
+        steps.append(lambda: store.pending_rollups.stage_update(still_pending, waiting))
+    commit(*side_by_side(store.spark, *steps))

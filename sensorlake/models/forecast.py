@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.statistics import mean
-from sensorlake.functions.times import DAY, HOUR, at, day_of, floor_moment, floor_time, within
-from sensorlake.operators.selection import field_series
+from sensorlake.functions.times import DAY, HOUR, at, day_of, floor_moment, floor_time
+from sensorlake.operators.selection import field_series, is_during
 
 # Hours of training that set the current level, and the days of one kind that count as much as the overall profile.
 LEVEL_HOURS = 48
@@ -32,7 +32,7 @@ def hourly_forecast(
     """
     start = floor_moment(start, HOUR)
     hour, trained = F.col("hour_start"), F.col("trained")
-    span = within("created_at", start - training_days * DAY, start + horizon_hours * HOUR)
+    span = is_during(readings, "created_at", start - training_days * DAY, start + horizon_hours * HOUR)
     horizon = F.sequence(at(start), at(start + (horizon_hours - 1) * HOUR), F.lit(HOUR))
     # The hours with values, together with every hour of the horizon.
     unknown = F.map_from_arrays(horizon, F.array_repeat(F.lit(None), horizon_hours))

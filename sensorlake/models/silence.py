@@ -9,8 +9,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import DAY, day_of, elapsed, within
+from sensorlake.functions.times import DAY, day_of, elapsed
 from sensorlake.operators.quality import daily_counts
+from sensorlake.operators.selection import during
 from sensorlake.session import checkpointed
 
 HISTORY_DAYS = 7
@@ -72,7 +73,7 @@ def silence_risk(readings: DataFrame, train_until: date, first_day: date, last_d
     if train_until >= first_day:
         raise ValueError("training must end before the first scored day")
     day = F.col("reading_date")
-    known = readings.where(within("created_at", until=datetime.combine(last_day, time()) + 2 * DAY))
+    known = during(readings, "created_at", until=datetime.combine(last_day, time()) + 2 * DAY)
     examples = checkpointed(silence_examples(known))
     risk = fit_risk(examples.where(day <= train_until))
     return examples.where(day.between(first_day, last_day)).select("channel_id", day, "went_silent", risk.alias("risk"))

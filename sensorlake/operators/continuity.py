@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import DAY, HOUR, at, elapsed, steps_between, within
-from sensorlake.operators.selection import active_channels, field_values
+from sensorlake.functions.times import DAY, HOUR, at, elapsed, steps_between
+from sensorlake.operators.selection import active_channels, during, field_values
 from sensorlake.operators.series import Series
 from sensorlake.operators.skew import join_lookup
 from sensorlake.schemas import FIELD_NUMBERS, FIELDS
@@ -52,7 +52,7 @@ def channel_availability(channels: DataFrame, readings: DataFrame, as_of: dateti
     """The share of the last `days`' hours in which each active channel delivered a value, and its longest silence."""
     span = days * DAY
     start = as_of - span
-    delivered = readings.where(within("created_at", start, as_of) & F.coalesce(*FIELDS).isNotNull())
+    delivered = during(readings, "created_at", start, as_of).where(F.coalesce(*FIELDS).isNotNull())
     hour, hour_before = steps_between(start, "created_at", HOUR), steps_between(start, "previous_created_at", HOUR)
     silence = elapsed(F.coalesce("previous_created_at", at(start)), "created_at")
     coverage = (

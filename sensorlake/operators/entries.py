@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -40,16 +41,17 @@ def raw_entries(feeds: DataFrame) -> DataFrame:
     return entries.select("poll_id", "position", "channel_id", "raw.*")
 
 
-def type_entries(feeds: DataFrame, channels: DataFrame | None = None) -> DataFrame:
+def type_entries(feeds: DataFrame, channels: DataFrame | None = None, carried: Sequence[str] = ()) -> DataFrame:
     """One row per entry of the result of `with_feed`, with typed values and a `reject_reason` if it can't be stored.
 
     Text that isn't a number just gives a null value. With `channels`, entries of other channels are rejected too.
-    Only rejected entries keep their `raw` values.
+    Only rejected entries keep their `raw` values. The feeds' columns in `carried` are passed on.
     """
     feeds = feeds.withColumn("is_known", F.lit(True)) if channels is None else mark_known(feeds, channels, "poll_id")
     reason = F.coalesce("reject_reason", F.when(~F.col("is_known"), "unknown_channel"))
+    each_entry = F.posexplode("entries").alias("position", "raw")
     return (
-        feeds.select("poll_id", "channel_id", "polled_at", "is_known", F.posexplode("entries").alias("position", "raw"))
+        feeds.select("poll_id", "channel_id", "polled_at", *carried, "is_known", each_entry)
         .withColumn("_entry", _judged_entry())
         .select("*", "raw.entry_id", "_entry.*", "raw.status")
         .withColumns({"reject_reason": reason, "raw": F.when(reason.isNotNull(), F.col("raw"))})

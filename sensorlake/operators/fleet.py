@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.statistics import exact_mean
 from sensorlake.functions.times import DAY, HOUR, MINUTE, at, boundaries_crossed, day_of, in_last_days
-from sensorlake.operators.selection import active_channels
+from sensorlake.operators.selection import active_channels, during
 from sensorlake.operators.series import numbered
-from sensorlake.operators.skew import salted_join
+from sensorlake.operators.skew import join_lookup, salted_join
 from sensorlake.schemas import MAIN_FIELDS, PANEL_SLOTS
 
 # Health states from best to worst, and the limits between them.
@@ -28,12 +28,10 @@ def latest_readings(channels: DataFrame, readings: DataFrame, as_of: datetime) -
 
     Readings that share the newest time all appear. A channel without readings appears once, with nulls.
     """
-    newest = (
-        readings.select("channel_id", "entry_id", "created_at", *MAIN_FIELDS, "latitude", "longitude")
-        .withColumn("_rank", F.rank().over(Window.partitionBy("channel_id").orderBy(F.desc("created_at"))))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    details = readings.select("channel_id", "entry_id", "created_at", *MAIN_FIELDS, "latitude", "longitude")
+    # A join rather than a window, which would bring all ties of a clock that stands still into one task.
+    times = last_updates(readings).withColumnRenamed("last_update", "created_at")
+    newest = join_lookup(details, times, ["channel_id", "created_at"], "left_semi").select(*details.columns)
     return (
         active_channels(channels, "channel_name", "description")
         .join(newest, "channel_id", "left")
@@ -90,7 +88,7 @@ def channel_health(channels: DataFrame, readings: DataFrame, checks: DataFrame,
         F.count_if(in_last_days("created_at", 1, as_of)).alias("readings_last_24_hours"),
     )
     scores = (
-        checks.where(in_last_days("check_date", SCORED_DAYS, as_of))
+        during(checks, "check_date", as_of - SCORED_DAYS * DAY)
         .groupBy("channel_id")
         .agg(exact_mean("quality_score").alias("quality_score"))
     )
@@ -135,7 +133,7 @@ def reading_counts(readings: DataFrame) -> DataFrame:
 def import_volume(readings: DataFrame, as_of: datetime, days: int = 1) -> DataFrame:
     """The number of readings loaded in the last `days` per load date, newest first."""
     return (
-        readings.where(in_last_days("imported_at", days, as_of))
+        during(readings, "imported_at", as_of - days * DAY)
         .groupBy(day_of("imported_at").alias("import_date"))
         .agg(F.count("*").alias("record_count"))
         .orderBy(F.desc("import_date"))

@@ -9,6 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators.skew import join_lookup
+
+# So many of a channel's newest blocks hold more ids than the longest feed.
+RECENT_BLOCKS = 128
+SHELVES = 256
+
 
 def _block() -> Column:
     return F.shiftright("entry_id", 6)
@@ -33,3 +39,16 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     same_block = (F.col("channel_id") == F.col("owner")) & (_block() == F.col("block"))
     is_member = same_block & (F.col("bits").bitwiseAND(_bit()) != 0)
     return rows.join(keys.withColumnRenamed("channel_id", "owner"), is_member, "left_anti")
+
+
+def with_shelf(keys: DataFrame, recent: DataFrame) -> DataFrame:
+    """Add the channel's `shelf` to the blocks that lie `RECENT_BLOCKS` or more behind its newest one in `recent`."""
+    newest = recent.groupBy("channel_id").agg(F.max("block").alias("newest"))
+    shelf = F.when(F.col("block") <= F.col("newest") - RECENT_BLOCKS, F.pmod(F.hash("channel_id"), F.lit(SHELVES)))
+    return join_lookup(keys, newest, how="left", spread_by="block").withColumn("shelf", shelf).drop("newest")
+
+
+def greatest_entry_ids(keys: DataFrame) -> DataFrame:
+    """Each channel's greatest id in a key set, as `stored_entry_id`."""
+    greatest = F.shiftleft("block", 6) + (F.length(F.bin("bits")) - 1)
+    return keys.groupBy("channel_id").agg(F.max(greatest).alias("stored_entry_id"))

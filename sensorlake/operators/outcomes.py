@@ -12,15 +12,17 @@ _ENTRY_COUNTS = ("fetched", "rejected", "inserted", "duplicates")
 OUTCOME_COLUMNS = (*_POLL, "outcome", "success", *_ENTRY_COUNTS)
 
 
-def poll_outcomes(answers: DataFrame, entries: DataFrame, readings: DataFrame) -> DataFrame:
+def count_per_poll(rows: DataFrame, name: str) -> DataFrame:
+    """The number of rows of each `poll_id`, under `name`."""
+    return rows.groupBy("poll_id").agg(F.count("*").alias(name))
+
+
+def poll_outcomes(answers: DataFrame, entries: DataFrame, inserts: DataFrame) -> DataFrame:
     """Per decoded poll, its outcome, its calls, any error, and what became of its judged `entries`.
 
-    A poll has inserted the stored `readings` that carry its id. The feed is only asked for after valid metadata.
+    `inserts` tells how many readings each poll has `inserted`. The feed is only asked for after valid metadata.
     """
 
-    def count_per_poll(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("poll_id").agg(F.count("*").alias(name))
-
     def failed_call(endpoint: str) -> Column:
         text = F.concat_ws(" ", F.lit(f"{endpoint} call failed:"), f"{endpoint}_error", f"{endpoint}_status")
         return F.when(F.col(f"{endpoint}_error").isNotNull(), text)
@@ -34,8 +36,6 @@ def poll_outcomes(answers: DataFrame, entries: DataFrame, readings: DataFrame) -
         .when(fetched > 0, "loaded")
         .otherwise("empty")
     )
-    # Poll ids grow, so this bound lets the scan skip the files of earlier runs.
-    supplied = readings.where(F.col("poll_id") >= answers.agg(F.min("poll_id")).scalar())
     return (
         answers.select(
             *_POLL,
@@ -47,18 +47,20 @@ def poll_outcomes(answers: DataFrame, entries: DataFrame, readings: DataFrame) -
             F.coalesce(call_failure, F.concat(F.lit("metadata rejected: "), "reject_reason")).alias("error_text"),
         )
         .join(count_per_poll(rejected(entries), "rejected"), "poll_id", "left")
-        .join(count_per_poll(supplied, "inserted"), "poll_id", "left")
+        .join(inserts.groupBy("poll_id").agg(F.sum("inserted").alias("inserted")), "poll_id", "left")
         .fillna(0, ["fetched", "rejected", "inserted"])
         .withColumn("duplicates", F.col("fetched") - F.col("rejected") - F.col("inserted"))
     )
 
 
-def disabled_outcomes(polls: DataFrame) -> DataFrame:
-    """The outcomes of polls that are skipped because their channel is switched off. They count as successes."""
+def unfetched_outcomes(polls: DataFrame, outcome: str, api_calls: int = 0, error: Column | None = None) -> DataFrame:
+    """The outcomes of polls that end before their metadata is fetched. Without an `error` they are successes."""
     return polls.select(
         *_POLL,
-        F.lit("disabled").alias("outcome"),
-        F.lit(True).alias("success"),
-        *(F.lit(0).alias(name) for name in (*_ENTRY_COUNTS, "api_calls", "api_errors")),
-        F.lit(None).alias("error_text"),
+        F.lit(outcome).alias("outcome"),
+        F.lit(error is None).alias("success"),
+        *(F.lit(0).alias(name) for name in _ENTRY_COUNTS),
+        F.lit(api_calls).alias("api_calls"),
+        F.lit(int(error is not None)).alias("api_errors"),
+        F.lit(error).alias("error_text"),
     ).distinct()

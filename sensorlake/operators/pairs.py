@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.statistics import exact_mean, rounded_mean, varies
-from sensorlake.functions.times import DAY, HOUR, MINUTE, day_of, period_number, within
+from sensorlake.functions.times import DAY, HOUR, MINUTE, day_of, period_number
 from sensorlake.operators.anomalies import MAX_CORRELATION
-from sensorlake.operators.selection import field_series, recent
+from sensorlake.operators.selection import during, field_series, recent
 from sensorlake.operators.skew import Lookup, join_lookup, narrow_to
+from sensorlake.session import checkpointed
 
 TOLERANCE = 5 * MINUTE
 # Temperatures in °F under which the weather counts as freezing and as cold.
@@ -51,15 +52,15 @@ def time_band_join(
     The join is on channel and time bin, which keeps it an equi-join and splits a busy channel over many tasks.
     """
     since = as_of - days * DAY
-    weather = readings.where(within("created_at", since)).select(
+    weather = during(readings, "created_at", since).select(
         F.col("channel_id").alias("weather_channel_id"),
         F.col("entry_id").alias("weather_entry_id"),
         F.col("created_at").alias("weather_time"),
         F.col("field1").alias("temperature"),
         F.col("field2").alias("humidity"),
     )
-    traffic = _traffic_readings(pairs, readings.where(within("created_at", since - tolerance)))
-    return (
+    traffic = _traffic_readings(pairs, during(readings, "created_at", since - tolerance))
+    matches = (
         Lookup(pairs, ["weather_channel_id"])
         .join(weather, spread_by="weather_entry_id")
         .withColumn("bin", F.explode(band_bins(F.col("weather_time"), tolerance)))
@@ -75,8 +76,9 @@ def time_band_join(
             "traffic_density",
             weather_condition(F.col("temperature")).alias("weather_condition"),
         )
-        .orderBy("pair_id", F.desc("weather_time"), "weather_entry_id", "traffic_entry_id")
     )
+    # Sorting samples its input first, which would run the join a second time.
+    return checkpointed(matches).orderBy("pair_id", F.desc("weather_time"), "weather_entry_id", "traffic_entry_id")
 
 
 def _traffic_readings(pairs: DataFrame, readings: DataFrame) -> DataFrame:
@@ -236,12 +238,10 @@ def rush_hours(pairs: DataFrame, readings: DataFrame, as_of: datetime, days: int
     """Each traffic channel's `top` hours of the day by mean density, on weekdays and on weekends."""
     day_type = F.when(F.weekday(day_of("created_at")) >= 5, "weekend").otherwise("weekday")
     busiest_first = Window.partitionBy("channel_id", "day_type").orderBy(F.desc("avg_density"), "hour_of_day")
-    traffic_channels = pairs.select(F.col("traffic_channel_id").alias("channel_id"))
     return (
-        narrow_to(field_series(recent(readings, days, as_of), 1), traffic_channels)
+        narrow_to(field_series(recent(readings, days, as_of), 1), pairs.select("traffic_channel_id"))
         .groupBy("channel_id", day_type.alias("day_type"), F.hour("created_at").alias("hour_of_day"))
         .agg(rounded_mean("value").alias("avg_density"), F.count("value").alias("observations"))
-        .join(traffic_channels.distinct(), "channel_id")
         .withColumn("place", F.row_number().over(busiest_first))
         .where(F.col("place") <= top)
         .select("channel_id", "day_type", "place", "hour_of_day", "avg_density", "observations")

@@ -2,20 +2,45 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import DAY, period_number, within
+from sensorlake.functions.times import DAY, HOUR, MICROSECOND, MINUTE, at, period_number
 from sensorlake.operators.continuity import with_gaps
-from sensorlake.operators.selection import enabled_channels, recent
+from sensorlake.operators.selection import during, enabled_channels, recent
 from sensorlake.operators.skew import join_lookup
 
 # The longest median gap between updates, in seconds, for which each polling interval, in minutes, is advised.
 POLLING_TIERS = ((60, 5), (900, 15), (3600, 60))
 MINUTES_PER_DAY = 1440
 CALLS_PER_POLL = 2
+RUN_SPACING = 5 * MINUTE
+DAILY_HOUR = 2
+
+
+def due_channels(
+    roster: DataFrame,
+    first_run: datetime,
+    until: datetime | None = None,
+    every: timedelta = RUN_SPACING,
+    daily_hour: int = DAILY_HOUR,
+) -> DataFrame:
+    """The `run_at`, `channel_id` and `poll_minutes` of the polls due in one run, or in those before `until`.
+
+    A channel is due when the minutes since the last `daily_hour` are a multiple of its interval, which is the shortest
+    that its enabled rows ask for. An interval under a minute counts as none given.
+    """
+    if until is not None and until <= first_run:
+        raise ValueError("the runs must end after the first one")
+    runs = F.sequence(at(first_run), at(until - MICROSECOND if until else first_run), F.lit(every))
+    minutes = period_number(F.col("run_at") - F.lit(daily_hour * HOUR), MINUTE) % MINUTES_PER_DAY
+    return (
+        enabled_channels(roster.withColumn("poll_minutes", F.when(F.col("poll_minutes") >= 1, F.col("poll_minutes"))))
+        .select(F.explode(runs).alias("run_at"), "channel_id", "poll_minutes")
+        .where(minutes % F.col("poll_minutes") == 0)
+    )
 
 
 def polling_tier_advice(roster: DataFrame, readings: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
@@ -54,7 +79,7 @@ def polling_capacity(
     """
     tiers = enabled_channels(roster).where(F.col("poll_minutes") > 0)
     volumes = (
-        join_lookup(readings.where(within("created_at", as_of - days * DAY, as_of)), tiers)
+        join_lookup(during(readings, "created_at", as_of - days * DAY, as_of), tiers)
         .groupBy("channel_id", period_number("created_at", F.make_dt_interval(mins="poll_minutes")))
         .count()
         .groupBy("channel_id")

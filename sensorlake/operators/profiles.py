@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.fields import field_name
 from sensorlake.functions.statistics import combine_summaries, deviation, mean, statistic_names, summarize
-from sensorlake.functions.times import day_of, within
-from sensorlake.operators.selection import ChannelIds, field_series, field_values, of_channels, recent
-from sensorlake.schemas import LABELS, READING_COLUMNS
+from sensorlake.functions.times import day_of
+from sensorlake.operators.selection import (
+    ChannelIds,
+    during,
+    field_labels,
+    field_series,
+    field_values,
+    of_channels,
+    recent,
+)
+from sensorlake.schemas import READING_COLUMNS
 
 UNLABELLED = "(unlabelled)"
 # Up to this limit Spark trims each group before the shuffle, at its default settings.
@@ -20,15 +28,18 @@ _SALTS = 1024
 
 
 def readings_between(
-    readings: DataFrame, since: datetime, until: datetime | None = None, channel_ids: ChannelIds = None
+    readings: DataFrame,
+    since: datetime,
+    until: datetime | None = None,
+    channel_ids: ChannelIds = None,
+    newest_first: bool = True,
 ) -> DataFrame:
-    """The stored readings created from `since` until before `until`, newest first within a channel."""
-    return (
-        of_channels(readings, channel_ids)
-        .where(within("created_at", since, until))
-        .select(*READING_COLUMNS)
-        .orderBy("channel_id", F.desc("created_at"), "entry_id")
-    )
+    """The stored readings created from `since` until before `until`, newest first within a channel.
+
+    The order costs a sampling pass and a shuffle; a bulk export that doesn't need it is a single scan.
+    """
+    extract = during(of_channels(readings, channel_ids), "created_at", since, until).select(*READING_COLUMNS)
+    return extract.orderBy("channel_id", F.desc("created_at"), "entry_id") if newest_first else extract
 
 
 def field_feed(readings: DataFrame, field: int = 1, results: int = 100) -> DataFrame:
@@ -64,7 +75,7 @@ def daily_stats(readings: DataFrame, since: datetime, field: int = 1) -> DataFra
     """A field's statistics per channel and calendar day from `since` on, newest first within a channel."""
     fields = [field_name(field)]
     return (
-        readings.where(within("created_at", since))
+        during(readings, "created_at", since)
         .groupBy("channel_id", day_of("created_at").alias("reading_date"))
         .agg(*summarize(*fields))
         .select("channel_id", "reading_date", *statistic_names(fields))
@@ -108,11 +119,7 @@ def measures_by_label(channels: DataFrame, readings: DataFrame) -> DataFrame:
 
     Labels are compared without surrounding spaces and in lower case.
     """
-    labels = channels.select("channel_id", F.posexplode(F.array(*LABELS))).select(
-        "channel_id",
-        (F.col("pos") + 1).alias("field_number"),
-        F.nullif(F.lower(F.trim("col")), F.lit("")).alias("label"),
-    )
+    labels = field_labels(channels).withColumn("label", F.nullif(F.lower(F.trim("label")), F.lit("")))
     return (
         field_values(readings)
         .groupBy("channel_id", "field_number", "reading_date")

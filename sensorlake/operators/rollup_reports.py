@@ -7,31 +7,46 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.fields import field_name
+from sensorlake.functions.fields import any_of, field_name
 from sensorlake.functions.statistics import statistic_names
-from sensorlake.functions.times import DAY, add_months, within
-from sensorlake.operators.rollups import width_of
-from sensorlake.operators.selection import active_channels
-from sensorlake.operators.skew import salted_join
-from sensorlake.schemas import MAIN_FIELDS, PANEL_SLOTS
+from sensorlake.functions.times import DAY, add_months
+from sensorlake.operators.rollups import WIDTHS, Buckets, join_ranges
+from sensorlake.operators.selection import ChannelIds, active_channels, during, of_channels
+from sensorlake.operators.skew import narrow_to, salted_join
+from sensorlake.schemas import MAIN_FIELDS, PANEL_SLOTS, ROLLUP_KEY
+from sensorlake.session import checkpointed
 
 _LEVELS = ("avg", "min", "max")
 
 
 def _of_type(rollups: DataFrame, aggregation_type: str, since: datetime | None = None) -> DataFrame:
-    width_of(aggregation_type)
-    return rollups.where((F.col("aggregation_type") == aggregation_type) & within("period_start", since))
+    """The calendar's buckets of a type. A backfill may also have stored some that begin at other times."""
+    return during(rollups, "period_start", since).where(Buckets(aggregation_type).cover_rollup())
 
 
-def rollup_lookup(rollups: DataFrame, since: datetime, aggregation_type: str = "DAILY", field: int = 1) -> DataFrame:
-    """A field's stored statistics per period from `since` on, newest first within a channel."""
+def _statistics(field: int) -> list[str]:
     if field_name(field) not in MAIN_FIELDS:
         raise ValueError(f"rollups hold fields 1 to 4, not {field}")
-    return (
-        _of_type(rollups, aggregation_type, since)
-        .select("channel_id", "period_start", *statistic_names([field_name(field)]))
-        .orderBy("channel_id", F.desc("period_start"))
-    )
+    return statistic_names([field_name(field)])
+
+
+def rollup_lookup(
+    rollups: DataFrame, since: datetime, aggregation_type: str = "DAILY", field: int = 1, channel_ids: ChannelIds = None
+) -> DataFrame:
+    """A field's stored statistics per period from `since` on, newest first within a channel."""
+    periods = _of_type(of_channels(rollups, channel_ids), aggregation_type, since)
+    periods, order = periods.select("channel_id", "period_start", *_statistics(field)), F.desc("period_start")
+    # The calendar bounds the periods of a single channel, so they need no sampling pass to be sorted.
+    alone = channel_ids is not None and len(channel_ids) == 1
+    return periods.repartition(1).sortWithinPartitions(order) if alone else periods.orderBy("channel_id", order)
+
+
+def serve_lookups(rollups: DataFrame, lookups: DataFrame, field: int = 1) -> DataFrame:
+    """Answer the accepted calls of `judge_lookups` with the stored periods that begin in their ranges, newest first."""
+    columns = (*ROLLUP_KEY, "reading_count", *_statistics(field))
+    periods = rollups.where(any_of(Buckets(name).cover_rollup() for name in WIDTHS)).select(*columns)
+    answers = join_ranges(periods, "period_start", lookups, ["channel_id", "aggregation_type"])
+    return checkpointed(answers.select("call_id", *columns)).orderBy("call_id", F.desc("period_start"))
 
 
 def rollup_status(rollups: DataFrame) -> DataFrame:
@@ -91,9 +106,11 @@ def _by_panel_slot(cells: DataFrame, panels: DataFrame, slots: int) -> DataFrame
     All panels share one time axis: every period in which any channel has a cell. The calendar bounds its length.
     """
     shown = [name for name in cells.columns if name not in ("channel_id", "period_start")]
-    axis = panels.select("panel_id", F.explode(cells.agg(F.collect_set("period_start")).scalar()).alias("period_start"))
+    periods = cells.select("period_start").distinct().agg(F.collect_list("period_start")).scalar()
+    axis = panels.select("panel_id", F.explode(periods).alias("period_start"))
     members = panels.select("panel_id", F.posexplode(F.array(*PANEL_SLOTS[:slots])).alias("slot", "channel_id"))
-    filled = salted_join(members.dropna(), cells, ["channel_id"], "inner", spread_by="panel_id")
+    shown_cells = narrow_to(cells, members.select("channel_id"), spread_by="period_start")
+    filled = salted_join(members.dropna(), shown_cells, ["channel_id"], "inner", spread_by="panel_id")
     columns = (
         F.max(F.when(F.col("slot") == slot, F.col(name))).alias(f"channel{slot + 1}_{name}")
         for slot in range(slots)

@@ -25,13 +25,15 @@ from sensorlake.functions.times import (
     elapsed,
     floor_moment,
     floor_time,
+    period_number,
     utc,
     within,
 )
 from sensorlake.operators.selection import mark_known
 from sensorlake.operators.series import merge_intervals
-from sensorlake.operators.skew import Lookup, narrow_to
+from sensorlake.operators.skew import join_lookup
 from sensorlake.schemas import MAIN_FIELDS, ROLLUP_KEY
+from sensorlake.session import checkpointed
 
 WIDTHS = {"HOURLY": HOUR, "DAILY": DAY, "WEEKLY": WEEK}
 # What scheduled runs keep current, and how far back. Readings that arrive later than that need a backfill.
@@ -94,6 +96,12 @@ class Buckets:
         return (F.col("aggregation_type") == self.aggregation_type) & on_grid
 
 
+def span_of(buckets: Sequence[Buckets]) -> tuple[datetime | None, datetime | None]:
+    """The start of the first and the end of the last of all these buckets; None where they go on."""
+    starts, stops = [kind.start for kind in buckets], [kind.stop for kind in buckets]
+    return None if None in starts else min(starts), None if None in stops else max(stops)
+
+
 @cache
 def _width() -> Column:
     return F.coalesce(*(F.when(F.col("aggregation_type") == name, F.lit(width)) for name, width in WIDTHS.items()))
@@ -121,6 +129,13 @@ def rollup(readings: DataFrame, buckets: Sequence[Buckets]) -> DataFrame:
     return _aggregate_buckets(readings, "created_at", buckets, *summarize(*MAIN_FIELDS))
 
 
+def touched_buckets(readings: DataFrame) -> DataFrame:
+    """The keys of the calendar hours, days and weeks that hold these readings."""
+    hours = readings.select("channel_id", floor_time("created_at", HOUR).alias("hour")).distinct()
+    calendar = [Buckets(name) for name in WIDTHS]
+    return _aggregate_buckets(hours, "hour", calendar, F.count("*").alias("hours")).select(*ROLLUP_KEY)
+
+
 def is_late() -> Column:
     """Whether a reading was loaded beyond the horizon that scheduled runs refresh."""
     return F.coalesce(F.col("imported_at") - F.col("created_at") > F.lit(REFRESH_HORIZON), F.lit(False))
@@ -183,6 +198,18 @@ def judge_rollup_calls(calls: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
+def judge_lookups(calls: DataFrame) -> DataFrame:
+    """Requests to look rollups up, as ranges from `start` until `stop`, with a `reject_reason` for unknown types."""
+    return calls.withColumn("aggregation_type", F.upper("aggregation_type")).select(
+        "call_id",
+        "channel_id",
+        "aggregation_type",
+        F.coalesce("start_date", at(datetime.min)).alias("start"),
+        F.coalesce("end_date", at(datetime.max)).alias("stop"),
+        F.when(_width().isNull(), "unknown_type").alias("reject_reason"),
+    )
+
+
 def _phase(time: str) -> Column:
     """How far a bucket's start is from the calendar's. Requests of one type and phase share their buckets."""
     return (F.col(time) - floor_time(time, _width())).alias("phase")
@@ -203,20 +230,21 @@ def requested_ranges(calls: DataFrame) -> DataFrame:
 def rollup_ranges(readings: DataFrame, ranges: DataFrame) -> DataFrame:
     """One summary per non-empty bucket of `requested_ranges`.
 
-    Readings are summarized once, in the widest cells that no bucket boundary cuts. Buckets are then put together
-    from cells, so a busy channel's readings aren't repeated for each of its requests.
+    Each channel's readings are summarized once, in the widest cells that none of its buckets' boundaries cuts. Buckets
+    are then put together from cells, so a busy channel's readings aren't repeated for each of its requests.
     """
     fitting = (F.when(floor_time("start", width) == F.col("start"), F.lit(width)) for width in _CELL_WIDTHS)
-    cell_width, since = ranges.agg(F.min(F.coalesce(*fitting)), F.min("start")).first()
+    wanted = ranges.groupBy("channel_id").agg(
+        F.min(F.coalesce(*fitting)).alias("cell_width"), F.min("start").alias("start"), F.max("stop").alias("stop")
+    )
     cells = (
-        narrow_to(readings.where(within("created_at", since)), ranges.select("channel_id"))
-        .groupBy("channel_id", floor_time("created_at", cell_width or HOUR).alias("cell_start"))
+        join_lookup(readings, wanted)
+        .where(_in_range("created_at"))
+        .groupBy("channel_id", floor_time("created_at", F.col("cell_width")).alias("cell_start"))
         .agg(*summarize(*MAIN_FIELDS))
     )
     return (
-        Lookup(ranges)
-        .join(cells, spread_by="cell_start")
-        .where(_in_range("cell_start"))
+        join_ranges(checkpointed(cells), "cell_start", ranges, ["channel_id"])
         .withColumn("period_start", floor_time("cell_start", _width(), "start"))
         .withColumn("period_end", F.col("period_start") + _width())
         .groupBy(*BUCKET_COLUMNS)
@@ -226,14 +254,28 @@ def rollup_ranges(readings: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def mark_requested(rollups: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add `requested`: whether a rollup row is one of the buckets of `requested_ranges`."""
-    wanted = ranges.withColumnsRenamed({"channel_id": "wanted_channel", "aggregation_type": "wanted_type"})
-    matches = (
-        (F.col("channel_id") == F.col("wanted_channel"))
-        & (F.col("aggregation_type") == F.col("wanted_type"))
-        & (_phase("period_start") == F.col("phase"))
-        & _in_range("period_start")
+    grid = ["channel_id", "aggregation_type", "phase"]
+    matched = join_ranges(rollups.select("*", _phase("period_start")), "period_start", ranges, grid, "left")
+    return matched.select(*rollups.columns, F.col("start").isNotNull().alias("requested"))
+
+
+def join_ranges(rows: DataFrame, time: str, ranges: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join stored `rows` to the `ranges` of the same `keys` that hold their `time`, from `start` until `stop`.
+
+    The week is part of the join key, so a row meets only the ranges near it and a busy channel is spread over tasks.
+    A range is listed only for the weeks between its key's first and last row.
+    """
+    week = period_number(time, WEEK)
+    extents = rows.groupBy(*keys).agg(F.min(week).alias("_first"), F.max(week).alias("_last"))
+    first, last = F.greatest(period_number("start", WEEK), "_first"), F.least(period_number("stop", WEEK), "_last")
+    weeks = (
+        join_lookup(ranges, extents, keys, spread_by="start")
+        .where(first <= last)
+        .select("*", F.struct(*keys).alias("_of"), F.explode(F.sequence(first, last)).alias("_week"))
+        .drop(*keys, "_first", "_last")
     )
-    return rollups.join(wanted, matches, "left").select(*rollups.columns, F.col("start").isNotNull().alias("requested"))
+    matches = (F.struct(*keys) == F.col("_of")) & (week == F.col("_week")) & _in_range(time)
+    return rows.join(weeks, matches, how).drop("_of", "_week")
 
 
 def _in_range(time: str) -> Column:

@@ -51,6 +51,16 @@ def run_summary(run_log: DataFrame) -> DataFrame:
     )
 
 
+def run_totals(run_log: DataFrame) -> DataFrame:
+    """Per run, its channels, successes and failures, and the sums of its calls and entries."""
+    return distinct_log(run_log).groupBy("run_at").agg(
+        F.count("*").alias("total_channels"),
+        F.count_if("success").alias("channels_processed"),
+        F.count_if(~F.col("success")).alias("channels_failed"),
+        *(F.sum(name).alias(name) for name in ("api_calls", "fetched", "rejected", "inserted")),
+    )
+
+
 def run_errors(run_log: DataFrame) -> DataFrame:
     """The errors that `run_summary` counts, run by run, each with its channel, text and time."""
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.fields import field_name, stack_fields
-from sensorlake.functions.times import day_of, in_last_days
+from sensorlake.functions.times import DAY, MICROSECOND, PERIODS, date_column, day_of, first_date, within
 from sensorlake.operators.skew import Lookup
 from sensorlake.schemas import FIELD_NUMBERS
 
@@ -24,9 +24,24 @@ def of_channels(rows: DataFrame, channel_ids: ChannelIds) -> DataFrame:
     return rows if channel_ids is None else rows.where(F.col("channel_id").isin(list(channel_ids)))
 
 
+def during(rows: DataFrame, time: str, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+    """The rows whose `time` is from `since` until before `until`. A bound that is None is open."""
+    return rows.where(is_during(rows, time, since, until))
+
+
+def is_during(rows: DataFrame, time: str, since: datetime | None = None, until: datetime | None = None) -> Column:
+    """`within`, repeated on the date columns that a stored table has. Spark skips data only by those."""
+    inside = within(F.col(time).cast("timestamp_ntz"), since, until)
+    for period in PERIODS:
+        if (name := date_column(time, period)) in rows.columns:
+            first, last = since or datetime.min, (until or datetime.max) - MICROSECOND
+            inside &= F.col(name).between(first_date(first, period), first_date(last, period))
+    return inside
+
+
 def recent(readings: DataFrame, days: float, as_of: datetime) -> DataFrame:
     """Readings created at most `days` before `as_of`, or later: device clocks may run ahead."""
-    return readings.where(in_last_days("created_at", days, as_of))
+    return during(readings, "created_at", as_of - days * DAY)
 
 
 def field_series(readings: DataFrame, field: int) -> DataFrame:
@@ -42,6 +57,13 @@ def field_values(readings: DataFrame, fields: Iterable[int] = FIELD_NUMBERS) ->
     return values.where(F.col("value").isNotNull())
 
 
+def field_labels(channels: DataFrame, fields: Iterable[int] = FIELD_NUMBERS) -> DataFrame:
+    """One row per channel and `field_number`, with that field's `label`, which may be null."""
+    labels = (F.col(f"{field_name(number)}_name").alias(field_name(number)) for number in FIELD_NUMBERS)
+    stacked = channels.select("channel_id", *labels).select("channel_id", stack_fields(fields))
+    return stacked.withColumnRenamed("value", "label")
+
+
 def active_channels(channels: DataFrame, *columns: str) -> DataFrame:
     """The id and the given columns of the channels whose active flag is true."""
     return channels.where("is_active").select("channel_id", *columns)

@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.session import broadcast_rows, checkpointed, slice_rows
+from sensorlake.session import broadcast_rows, checkpointed, shuffle_partitions, slice_rows
 
-# A key outside the 10,000 largest has under a 10,000th of the rows, so it needs no spreading.
-MAX_HOT_KEYS = 10_000
-MAX_SALTS = 4096
+# Spread keys are cut finer than the tasks, so that two parts in one task do no harm.
+_PARTS_PER_TASK = 8
 
 
 class Lookup:
@@ -49,14 +48,9 @@ def join_lookup(
     return Lookup(checkpointed(lookup), keys).join(rows, how, spread_by)
 
 
-def narrow_to(rows: DataFrame, channel_ids: DataFrame) -> DataFrame:
-    """Drop early the rows that a later join to the single column `channel_ids` would drop, if that needs no shuffle.
-
-    With too many ids to broadcast, all rows stay.
-    """
-    if channel_ids.count() > broadcast_rows(rows.sparkSession):
-        return rows
-    return rows.join(F.broadcast(channel_ids.toDF("channel_id")), "channel_id", "left_semi")
+def narrow_to(rows: DataFrame, channel_ids: DataFrame, spread_by: str = "entry_id") -> DataFrame:
+    """The rows of the channels in the single column `channel_ids`."""
+    return join_lookup(rows, channel_ids.toDF("channel_id").distinct(), how="left_semi", spread_by=spread_by)
 
 
 def salted_join(
@@ -76,13 +70,11 @@ def salted_join(
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most `MAX_HOT_KEYS` keys that have too many rows for one task, each with its number of `_salts`."""
-    per_task = slice_rows(rows.sparkSession)
-    return (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > per_task)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("count") / per_task), F.lit(MAX_SALTS)).alias("_salts"))
-    )
+    """The keys that have more rows than a slice and than a part of a task's fair share, with their number of `_salts`.
+
+    So there are fewer hot keys than such parts, and the size of the shuffle bounds their broadcast.
+    """
+    spark, counts = rows.sparkSession, rows.groupBy(*keys).count()
+    part = counts.agg(F.sum("count")).scalar() / (shuffle_partitions(spark) * _PARTS_PER_TASK)
+    salts = F.ceil(F.col("count") / F.greatest(part, F.lit(slice_rows(spark))))
+    return counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)

@@ -8,89 +8,111 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.functions.times import DAY, HOUR
 from sensorlake.models import clusters, forecast, silence
-from sensorlake.operators import anomalies, geography, pairs, profiles, sketches, trends
+from sensorlake.operators import anomalies, geography, meters, pairs, profiles, sketches, trends
 from sensorlake.operators.selection import ChannelIds, of_channels
 from sensorlake.plans.common import HISTORY_START, SNAPSHOT_TIME, working_store
 from sensorlake.sources.tables import read_table, read_tables
 
+EXTRACT_START = datetime(2024, 11, 1)
+
+
+def _readings(spark: SparkSession, data_dir: str, channel_ids: ChannelIds) -> DataFrame:
+    return of_channels(read_table(spark, data_dir, "readings"), channel_ids)
+
 
 def trend_analysis(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: ChannelIds = None, **options
 ) -> DataFrame:
     """Daily statistics, change, moving average and trend of every channel and field over 30 days."""
-    readings = of_channels(read_table(spark, data_dir, "readings"), channel_ids)
-    return trends.trend_analysis(readings, as_of, **options)
+    return trends.trend_analysis(_readings(spark, data_dir, channel_ids), as_of, **options)
 
 
-def smoothed_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def smoothed_trend(spark: SparkSession, data_dir: str, channel_ids: ChannelIds = None, **options) -> DataFrame:
     """Each channel's daily averages smoothed into a level, with a forecast for its next day."""
-    return trends.smoothed_trend(read_table(spark, data_dir, "readings"), **options)
+    return trends.smoothed_trend(_readings(spark, data_dir, channel_ids), **options)
 
 
-def sensor_drift(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, **options) -> DataFrame:
+def sensor_drift(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: ChannelIds = None, **options
+) -> DataFrame:
     """A straight line through each field's last 30 days, to spot drifting sensors and draining batteries."""
-    return trends.sensor_drift(read_table(spark, data_dir, "readings"), as_of, **options)
+    return trends.sensor_drift(_readings(spark, data_dir, channel_ids), as_of, **options)
 
 
 def detect_anomalies(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: ChannelIds = None, **options
 ) -> DataFrame:
     """Values more than three deviations from their channel's 30-day mean, in every field."""
-    readings = of_channels(read_table(spark, data_dir, "readings"), channel_ids)
-    return anomalies.detect_anomalies(readings, as_of, **options)
+    return anomalies.detect_anomalies(_readings(spark, data_dir, channel_ids), as_of, **options)
 
 
-def anomaly_episodes(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, **options) -> DataFrame:
+def anomaly_episodes(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: ChannelIds = None, **options
+) -> DataFrame:
     """Consecutive anomalous readings, grouped into incidents."""
-    return anomalies.anomaly_episodes(read_table(spark, data_dir, "readings"), as_of, **options)
+    return anomalies.anomaly_episodes(_readings(spark, data_dir, channel_ids), as_of, **options)
 
 
-def clipped_baseline(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, **options) -> DataFrame:
+def clipped_baseline(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: ChannelIds = None, **options
+) -> DataFrame:
     """Each channel's mean and deviation once its outliers have been removed, up to ten times over."""
-    return anomalies.clipped_baseline(read_table(spark, data_dir, "readings"), as_of, **options)
+    return anomalies.clipped_baseline(_readings(spark, data_dir, channel_ids), as_of, **options)
 
 
-def multivariate_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, **options) -> DataFrame:
+def multivariate_anomalies(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: ChannelIds = None, **options
+) -> DataFrame:
     """Readings whose first two fields are an unusual combination for their channel."""
-    return anomalies.multivariate_anomalies(read_table(spark, data_dir, "readings"), as_of, **options)
+    return anomalies.multivariate_anomalies(_readings(spark, data_dir, channel_ids), as_of, **options)
 
 
 def readings_between(
-    spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 11, 1), **options
+    spark: SparkSession, data_dir: str, since: datetime = EXTRACT_START, channel_ids: ChannelIds = None, **options
 ) -> DataFrame:
     """Raw readings from a start time on, newest first."""
-    return profiles.readings_between(read_table(spark, data_dir, "readings"), since, **options)
+    return profiles.readings_between(_readings(spark, data_dir, channel_ids), since, **options)
 
 
-def field_feed(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def field_feed(spark: SparkSession, data_dir: str, channel_ids: ChannelIds = None, **options) -> DataFrame:
     """One field of every channel's latest 100 readings."""
-    return profiles.field_feed(read_table(spark, data_dir, "readings"), **options)
+    return profiles.field_feed(_readings(spark, data_dir, channel_ids), **options)
 
 
-def field_stats(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, **options) -> DataFrame:
+def field_stats(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: ChannelIds = None, **options
+) -> DataFrame:
     """The level and spread of field 1 per named channel over the last week."""
-    channels, readings = read_tables(spark, data_dir, "channels", "readings")
+    channels, readings = read_table(spark, data_dir, "channels"), _readings(spark, data_dir, channel_ids)
     return profiles.field_stats(channels, readings, as_of, **options)
 
 
-def daily_stats(spark: SparkSession, data_dir: str, since: datetime = HISTORY_START, **options) -> DataFrame:
+def daily_stats(
+    spark: SparkSession, data_dir: str, since: datetime = HISTORY_START, channel_ids: ChannelIds = None, **options
+) -> DataFrame:
     """Calendar-day statistics of field 1, straight from raw readings."""
-    return profiles.daily_stats(read_table(spark, data_dir, "readings"), since, **options)
+    return profiles.daily_stats(_readings(spark, data_dir, channel_ids), since, **options)
 
 
-def daily_activity(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, **options) -> DataFrame:
+def daily_activity(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: ChannelIds = None, **options
+) -> DataFrame:
     """Updates and distinct field 1 values per channel and day over 30 days."""
-    return profiles.daily_activity(read_table(spark, data_dir, "readings"), as_of, **options)
+    return profiles.daily_activity(_readings(spark, data_dir, channel_ids), as_of, **options)
 
 
-def hour_of_day_profile(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, **options) -> DataFrame:
+def hour_of_day_profile(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: ChannelIds = None, **options
+) -> DataFrame:
     """Each channel's activity and mean level by hour of day over the last week."""
-    return profiles.hour_of_day_profile(read_table(spark, data_dir, "readings"), as_of, **options)
+    return profiles.hour_of_day_profile(_readings(spark, data_dir, channel_ids), as_of, **options)
 
 
-def weekday_hour_profile(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, **options) -> DataFrame:
+def weekday_hour_profile(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, channel_ids: ChannelIds = None, **options
+) -> DataFrame:
     """Each channel's mean and peak by weekday and hour over 30 days."""
-    return profiles.weekday_hour_profile(read_table(spark, data_dir, "readings"), as_of, **options)
+    return profiles.weekday_hour_profile(_readings(spark, data_dir, channel_ids), as_of, **options)
 
 
 def measures_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +121,12 @@ def measures_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.measures_by_label(channels, readings)
 
 
+def meter_consumption(spark: SparkSession, data_dir: str, channel_ids: ChannelIds = None, **options) -> DataFrame:
+    """What each smart meter's running total says was used from one reporting day to the next."""
+    channels, readings = read_table(spark, data_dir, "channels"), _readings(spark, data_dir, channel_ids)
+    return meters.meter_consumption(channels, readings, **options)
+
+
 def regional_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperature per one-degree map cell."""
     channels, readings = read_tables(spark, data_dir, "channels", "readings")

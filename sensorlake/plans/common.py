@@ -6,10 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.jobs.rollups import recompute_rollups
+from sensorlake.jobs.rollups import complete_rollups, recompute_rollups
 from sensorlake.operators.rollups import Buckets
+from sensorlake.operators.selection import ChannelIds, of_channels
 from sensorlake.session import work_folder
-from sensorlake.sources.tables import is_stored, read_table, table_paths
+from sensorlake.sources.tables import read_table
 from sensorlake.store import Store
 
 # The default clock and start of history. They are fixed, so that a query over an export always gives the same rows.
@@ -17,18 +18,26 @@ SNAPSHOT_TIME = datetime(2025, 3, 12, 18)
 HISTORY_START = datetime(2024, 1, 1)
 
 
-def working_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
-    """A new store in the shared folder that starts out with the named tables of `data_dir`, without copying them."""
-    store = Store(spark, work_folder(spark, "store"))
-    for name in tables:
-        getattr(store, name).attach(table_paths(spark, data_dir, name))
-    return store
+def working_store(spark: SparkSession, data_dir: str, *tables: str, channel_ids: ChannelIds = None) -> Store:
+    """A new store in the shared folder that starts out with the named tables of `data_dir`, without copying them.
 
+    It is divided by month, since it takes all history at once and is not refreshed again and again.
+    """
+    seeds = {name: of_channels(read_table(spark, data_dir, name), channel_ids) for name in tables}
+    return Store(spark, work_folder(spark, "store"), "month", seeds=seeds)
 
-def stored_rollups(spark: SparkSession, data_dir: str, *needed: Buckets) -> DataFrame:
-    """The folder's rollup table. If it has none, the `needed` rollups are first built into a working store."""
-    if is_stored(spark, data_dir, "rollups"):
-        return read_table(spark, data_dir, "rollups")
-    store = working_store(spark, data_dir, "readings")
+
+def stored_rollups(spark: SparkSession, data_dir: str, *needed: Buckets, channel_ids: ChannelIds = None) -> DataFrame:
+    """All of the `needed` rollups: a store's, completed where it is behind, or those of an export, stored first."""
+    if Store.is_at(spark, data_dir):
+        return complete_rollups(Store(spark, data_dir), needed, channel_ids)
+    store = working_store(spark, data_dir, "readings", channel_ids=channel_ids)
     recompute_rollups(store, needed, SNAPSHOT_TIME)
-    return store.rollups.read()
+    return store.rollups.scan()
+
+
+def is_stored(source: str, other: str) -> bool:
+    """Whether a query's `source` asks for a store's own table, rather than for deriving it in the `other` way."""
+    if source not in ("stored", other):
+        raise ValueError(f"source must be stored or {other}, not {source!r}")
+    return source == "stored"

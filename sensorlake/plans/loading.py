@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +16,24 @@ from sensorlake.schemas import ENTRY_COLUMNS, READING_COLUMNS
 from sensorlake.session import checkpointed, work_folder
 from sensorlake.sources import landing, service
 from sensorlake.sources.tables import read_table, read_tables
-from sensorlake.sources.transport import HttpTransport, RecordedTransport, recorded_calls
+from sensorlake.sources.transport import HttpTransport, RecordedTransport, Transport, recorded_calls
 
 _log = logging.getLogger(__name__)
 
 
-def _unpaced(spark: SparkSession) -> service.ServiceOptions:
-    """Recordings have no request budget."""
-    return service.ServiceOptions(workers=spark.sparkContext.defaultParallelism, requests_per_second=None)
-
-
 def poll_live_feeds(
-    spark: SparkSession, data_dir: str, base_url: str | None = None, api_keys: Mapping[int, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    transport: Transport | str,
+    options: service.ServiceOptions = service.ServiceOptions(),
+    field: int = 1,
 ) -> DataFrame:
     """Call all four endpoints for every enabled roster channel: one row per call, with its body or its error.
 
-    The service at `base_url` is called once a second. Without an address, the folder's latest recordings answer.
+    `transport` may be the service's base address. By default the service is called once a second.
     """
-    if base_url:
-        transport, options = HttpTransport(base_url), service.ServiceOptions(api_keys=api_keys or {})
-    else:
-        recordings = recorded_calls(*read_tables(spark, data_dir, "polls", "probes"))
-        transport, options = RecordedTransport.latest(recordings), _unpaced(spark)
-    calls = service.calls_to(enabled_channels(read_table(spark, data_dir, "roster")))
+    transport = HttpTransport(transport) if isinstance(transport, str) else transport
+    calls = service.calls_to(enabled_channels(read_table(spark, data_dir, "roster")), field=field)
     return service.with_errors(service.call_service(calls, transport, options)).drop("called_at")
 
 
@@ -49,7 +43,8 @@ def replay_feed_source(spark: SparkSession, data_dir: str) -> DataFrame:
     recordings = recorded_calls(polls, probes)
     call_columns = ("origin", "request_id", "endpoint", "channel_id")
     calls = join_lookup(recordings, enabled_channels(roster), how="left_semi", spread_by="request_id")
-    answers = service.call_service(calls.select(*call_columns), RecordedTransport(recordings), _unpaced(spark))
+    unpaced = service.ServiceOptions(spark.sparkContext.defaultParallelism, requests_per_second=None)
+    answers = service.call_service(calls.select(*call_columns), RecordedTransport(recordings), unpaced)
     return service.with_errors(answers).select(*call_columns, "body", "error")
 
 

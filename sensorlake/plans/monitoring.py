@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.functions.times import HOUR, floor_moment
 from sensorlake.operators import audits, discovery, entries, fleet, polling, run_reports
 from sensorlake.plans.common import SNAPSHOT_TIME
 from sensorlake.sources.tables import read_table, read_tables
@@ -59,6 +60,14 @@ def polling_capacity(spark: SparkSession, data_dir: str, as_of: datetime = SNAPS
     return polling.polling_capacity(roster, readings, as_of, **options)
 
 
+def due_channels(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, hours: int = 24, **options
+) -> DataFrame:
+    """The roster channels that are due in each run of the coming day. Runs start every five minutes."""
+    first_run = floor_moment(as_of, polling.RUN_SPACING)
+    return polling.due_channels(read_table(spark, data_dir, "roster"), first_run, first_run + hours * HOUR, **options)
+
+
 def changed_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels whose last entry differs from the last one stored."""
     probes, readings = read_tables(spark, data_dir, "probes", "readings")

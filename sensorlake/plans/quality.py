@@ -10,8 +10,8 @@ from sensorlake.functions.times import DAY
 from sensorlake.jobs import quality as quality_jobs
 from sensorlake.operators import fleet, quality
 from sensorlake.operators.selection import ChannelIds, accepted, of_channels
-from sensorlake.plans.common import SNAPSHOT_TIME, working_store
-from sensorlake.sources.tables import is_stored, read_table, read_tables
+from sensorlake.plans.common import SNAPSHOT_TIME, is_stored, working_store
+from sensorlake.sources.tables import read_table, read_tables
 
 
 def _requested_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,11 @@ def log_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.quality.read().drop("checked_at")
 
 
-def quality_history(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 7) -> DataFrame:
-    """The last days of the quality log. A folder without one gets the checks that follow each load."""
-    if is_stored(spark, data_dir, "quality"):
+def quality_history(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 7, source: str = "loads"
+) -> DataFrame:
+    """The last days of the quality log: the checks that follow the "loads" of the readings, or those "stored"."""
+    if is_stored(source, "loads"):
         checks = read_table(spark, data_dir, "quality")
     else:
         checks = quality.checks_after_loads(read_table(spark, data_dir, "readings"), as_of - days * DAY)
@@ -60,13 +62,17 @@ def field_completeness(spark: SparkSession, data_dir: str, as_of: datetime = SNA
     return quality.field_completeness(*read_tables(spark, data_dir, "channels", "readings"), as_of, days)
 
 
-def channel_health(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Every active channel's health state. A folder without a quality log has its `quality_calls` scored instead."""
-    logged = is_stored(spark, data_dir, "quality")
+def channel_health(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, source: str = "calls"
+) -> DataFrame:
+    """Every active channel's health state, by the checks that the quality "calls" ask for, or by those "stored"."""
+    logged = is_stored(source, "calls")
     checks = read_table(spark, data_dir, "quality") if logged else _requested_checks(spark, data_dir)
     return fleet.channel_health(*read_tables(spark, data_dir, "channels", "readings"), checks, as_of)
 
 
-def health_ranking(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def health_ranking(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, source: str = "calls"
+) -> DataFrame:
     """Active channels, numbered from healthy to stale."""
-    return fleet.health_ranking(channel_health(spark, data_dir, as_of))
+    return fleet.health_ranking(channel_health(spark, data_dir, as_of, source))

@@ -14,9 +14,10 @@ from sensorlake.operators import rollup_reports as reports
 from sensorlake.operators import rollups
 from sensorlake.operators.rollups import Buckets
 from sensorlake.operators.selection import ChannelIds, of_channels
-from sensorlake.plans.common import HISTORY_START, SNAPSHOT_TIME, stored_rollups, working_store
+from sensorlake.plans.common import HISTORY_START, SNAPSHOT_TIME, is_stored, stored_rollups, working_store
 from sensorlake.schemas import ROLLUP_KEY
-from sensorlake.sources.tables import is_stored, read_table, read_tables
+from sensorlake.sources.tables import read_table, read_tables
+from sensorlake.store import Store
 
 
 def rollup_readings(
@@ -53,18 +54,36 @@ def late_rollup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.late_rollup_audit(read_table(spark, data_dir, "readings"))
 
 
-def rollup_lookup(spark: SparkSession, data_dir: str, since: datetime = HISTORY_START, field: int = 1) -> DataFrame:
-    """A field's daily statistics, served from the stored rollups."""
-    stored = stored_rollups(spark, data_dir, *map(Buckets, rollups.SCHEDULED_TYPES))
-    return reports.rollup_lookup(stored, since, "DAILY", field)
+def rollup_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = HISTORY_START,
+    field: int = 1,
+    aggregation_type: str = "DAILY",
+    channel_ids: ChannelIds = None,
+) -> DataFrame:
+    """A field's statistics per period, served from stored rollups. Of a store, only that type and range are read."""
+    needed = [Buckets(aggregation_type, floor_moment(since, rollups.width_of(aggregation_type)))]
+    if not Store.is_at(spark, data_dir):
+        needed = map(Buckets, dict.fromkeys([*rollups.SCHEDULED_TYPES, aggregation_type]))
+    stored = stored_rollups(spark, data_dir, *needed, channel_ids=channel_ids)
+    return reports.rollup_lookup(stored, since, aggregation_type, field, channel_ids)
+
+
+def serve_rollup_lookups(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Store the rollups of all readings, and answer each of `rollup_calls` as a lookup by channel, type and range."""
+    store = working_store(spark, data_dir, "readings")
+    rollup_jobs.recompute_rollups(store, [Buckets(name) for name in rollups.WIDTHS], as_of)
+    return rollup_jobs.serve_lookups(store, read_table(spark, data_dir, "rollup_calls"))
 
 
-def rollup_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How current each channel's rollups are. A folder without any gets those that continuous loading would leave."""
-    if is_stored(spark, data_dir, "rollups"):
+def rollup_status(spark: SparkSession, data_dir: str, source: str = "loads") -> DataFrame:
+    """How current each channel's rollups are: those that continuous "loads" would leave, or those "stored"."""
+    if is_stored(source, "loads"):
         return reports.rollup_status(read_table(spark, data_dir, "rollups"))
-    built = rollups.rollup_on_arrival(read_table(spark, data_dir, "readings"))
-    return reports.rollup_status(working_store(spark, data_dir).rollups.append(built))
+    table = working_store(spark, data_dir).rollups
+    table.append(rollups.rollup_on_arrival(read_table(spark, data_dir, "readings")))
+    return reports.rollup_status(table.read())
 
 
 def daily_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:

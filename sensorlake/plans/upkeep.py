@@ -9,11 +9,15 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import add_months, day_of
+from sensorlake.functions.times import add_months, first_date
 from sensorlake.jobs import maintenance
+from sensorlake.jobs.quality import log_quality_checks
+from sensorlake.jobs.rollups import recompute_rollups
+from sensorlake.operators.rollups import WIDTHS, Buckets
+from sensorlake.operators.selection import during
 from sensorlake.plans.common import SNAPSHOT_TIME, working_store
 from sensorlake.session import work_folder
-from sensorlake.sources.database import CHANNEL_TABLE, READING_TABLE, Database
+from sensorlake.sources import database as published
 from sensorlake.sources.tables import read_table, read_tables
 
 DATABASE_URL = "spark.sensorlake.database.url"
@@ -31,14 +35,13 @@ def create_store(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_
     """Set a store up from the folder, twice to prove it harmless, and count the rows of each table and view by name."""
     store = working_store(spark, data_dir)
     for _ in range(2):
-        maintenance.create_tables(store)
+        kinds = maintenance.create_tables(store, as_of)
         maintenance.import_history(store, *read_tables(spark, data_dir, "channels", "readings"))
-        kinds = maintenance.register_names(store, as_of)
     counts = (
-        spark.table(name).agg(F.lit(name), F.lit(kind), F.count("*")).toDF("object_name", "object_type", "row_count")
+        spark.table(f"{store.database}.{name}").agg(F.lit(name), F.lit(kind), F.count("*"))
         for name, kind in kinds.items()
     )
-    return reduce(DataFrame.union, counts)
+    return reduce(DataFrame.union, counts).toDF("object_name", "object_type", "row_count")
 
 
 def archive_readings(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -58,12 +61,15 @@ def partition_readings_by_month(
     spark: SparkSession, data_dir: str, reloaded_month: date = add_months(SNAPSHOT_TIME, -1).date()
 ) -> DataFrame:
     """Write the readings with one folder per month, load one month again on its own, and summarize each month."""
-    store, readings = working_store(spark, data_dir), read_table(spark, data_dir, "readings")
-    store.readings.append(readings)
-    maintenance.replace_month(store, readings, reloaded_month)
+    folder, start = work_folder(spark, "readings-by-month"), datetime(reloaded_month.year, reloaded_month.month, 1)
+    readings = read_table(spark, data_dir, "readings").withColumn("month", first_date("created_at", "month"))
+    for rows in (readings, during(readings, "created_at", start, add_months(start, 1))):
+        writer = rows.hint("rebalance", "month").sortWithinPartitions("month", "channel_id", "created_at").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", partitionBy="month")
     return (
-        store.readings.read()
-        .groupBy(F.trunc(day_of("created_at"), "month").alias("month_start"))
+        spark.read.schema(readings.schema)
+        .parquet(folder)
+        .groupBy(F.col("month").alias("month_start"))
         .agg(F.count("*").alias("reading_count"), F.count_distinct("channel_id").alias("channel_count"), *_time_span())
     )
 
@@ -74,11 +80,31 @@ def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = No
     The address is `url` or the setting `spark.sensorlake.database.url`. A session on a single machine may give
     neither, for a rehearsal against an embedded database that only its own process sees.
     """
-    database = Database(spark, url or spark.conf.get(DATABASE_URL, None) or _embedded_database(spark))
+    database = _database(spark, url)
     database.publish(*read_tables(spark, data_dir, "channels", "readings"))
-    names = database.read(CHANNEL_TABLE).select("channel_id", "channel_name")
-    contents = database.read(READING_TABLE).groupBy("channel_id").agg(*_contents())
-    return names.join(contents, "channel_id", "full").fillna(0, ["reading_count"])
+    names = database.read(published.CHANNELS).select("channel_id", "channel_name")
+    contents = database.read(published.READINGS).groupBy("channel_id").agg(*_contents())
+    return names.join(contents, "channel_id", "left").fillna(0, ["reading_count"])
+
+
+def publish_rollups_and_quality(
+    spark: SparkSession, data_dir: str, url: str | None = None, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Like `publish_to_database`, with all rollups and the requested quality checks. Counts each table's rows there."""
+    store = working_store(spark, data_dir, "channels", "readings")
+    recompute_rollups(store, [Buckets(name) for name in WIDTHS], as_of)
+    log_quality_checks(store, read_table(spark, data_dir, "quality_calls"))
+    database = _database(spark, url)
+    database.publish(store.channels.read(), store.readings.read(), store.rollups.read(), store.quality.read())
+    report = database.read(published.CHANNELS).select("channel_id")
+    for relation in (published.READINGS, published.ROLLUPS, published.QUALITY):
+        counts = database.read(relation).groupBy("channel_id").agg(F.count("*").alias(f"{relation.name}_rows"))
+        report = report.join(counts, "channel_id", "left")
+    return report.fillna(0)
+
+
+def _database(spark: SparkSession, url: str | None) -> published.Database:
+    return published.Database(spark, url or spark.conf.get(DATABASE_URL, None) or _embedded_database(spark))
 
 
 def _embedded_database(spark: SparkSession) -> str:

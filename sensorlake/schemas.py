@@ -28,6 +28,7 @@ DATE = T.DateType()
 TIME = T.TimestampNTZType()
 MEASURE = T.DecimalType(18, 6)
 DEVIATION = T.DecimalType(19, 6)
+TOTAL = T.DecimalType(28, 6)
 LATITUDE = T.DecimalType(10, 8)
 LONGITUDE = T.DecimalType(11, 8)
 ELEVATION = T.DecimalType(10, 2)
@@ -99,12 +100,15 @@ READINGS = record(
     imported_at=TIME,
     poll_id=LONG,
 )
-SEEN_KEYS = record(channel_id=LONG, block=LONG, bits=LONG)
+KEYS = record(channel_id=LONG, block=LONG, bits=LONG)
+SHELVED_KEYS = record(channel_id=LONG, block=LONG, bits=LONG, shelf=INT)
+POLL_INSERTS = record(poll_id=LONG, run_at=TIME, inserted=LONG)
 
 ROLLUP_KEY = ("channel_id", "aggregation_type", "period_start")
-ROLLUP_ORDER = ("aggregation_type", "channel_id", "period_start")
-# A field's own count is stored beside the reported statistics so that buckets can be combined.
-FIELD_SUMMARY = {"avg": DOUBLE, "min": MEASURE, "max": MEASURE, "stddev": DOUBLE, "count": LONG}
+# The calendar buckets that have got readings since they were last computed.
+PENDING_ROLLUPS = record(channel_id=LONG, aggregation_type=TEXT, period_start=TIME)
+# A field's own count and exact sum are stored beside the reported statistics so that buckets can be combined.
+FIELD_SUMMARY = {"avg": DOUBLE, "min": MEASURE, "max": MEASURE, "stddev": DOUBLE, "count": LONG, "sum": TOTAL}
 ROLLUPS = record(
     channel_id=LONG,
     aggregation_type=TEXT,
@@ -144,7 +148,17 @@ QUARANTINE = record(
 )
 UNREADABLE = record(poll_id=LONG, channel_id=LONG, polled_at=TIME, error=TEXT, text=TEXT, fingerprint=TEXT)
 REFUSED_CALLS = record(service=TEXT, call_id=LONG, channel_id=LONG, reject_reason=TEXT)
+FAILED_CALLS = record(poll_id=LONG, run_at=TIME, channel_id=LONG, field_number=INT, status=INT, error=TEXT)
 
+STORE_TABLES = {
+    "channels": CHANNELS,
+    "readings": READINGS,
+    "archive": READINGS,
+    "rollups": ROLLUPS,
+    "quality": QUALITY,
+    "run_log": RUN_LOG,
+    "quarantine": QUARANTINE,
+}
 TABLES = {
     "polls": POLLS,
     "probes": PROBES,
@@ -153,11 +167,5 @@ TABLES = {
     "panels": PANELS,
     "rollup_calls": ROLLUP_CALLS,
     "quality_calls": QUALITY_CALLS,
-    "channels": CHANNELS,
-    "readings": READINGS,
-    "archive": READINGS,
-    "rollups": ROLLUPS,
-    "quality": QUALITY,
-    "run_log": RUN_LOG,
-    "quarantine": QUARANTINE,
+    **STORE_TABLES,
 }

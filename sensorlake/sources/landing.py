@@ -5,6 +5,9 @@ A body is kept as a string inside its line, so an error page or a body that was
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -13,6 +16,7 @@ from sensorlake.functions.documents import call_error, is_good
 from sensorlake.functions.evaluation import computed_once
 from sensorlake.functions.fields import any_of
 from sensorlake.schemas import POLLS, TEXT
+from sensorlake.store.folder import Folder
 
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "columnNameOfCorruptRecord": "damaged_line"}
 _LINE = StructType([*POLLS, StructField("damaged_line", TEXT)])
@@ -20,19 +24,29 @@ _REQUIRED = ("poll_id", "run_at", "channel_id", "polled_at")
 
 
 def land_polls(polls: DataFrame, folder: str) -> None:
-    """Add polls to a landing folder."""
-    polls.to(POLLS).write.mode("append").options(**_OPTIONS).json(folder)
+    """Add polls to a landing folder as one delivery: a subfolder that appears complete or not at all."""
+    name = f"delivery-{uuid.uuid4().hex}"
+    polls.to(POLLS).write.options(**_OPTIONS).json(f"{folder}/_{name}")
+    Folder(polls.sparkSession, folder).rename(f"_{name}", name)
+
+
+def deliveries(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the deliveries in a landing folder. A single file there is one too."""
+    return Folder(spark, folder).names()
 
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of a landing folder, damaged ones included."""
-    return spark.read.schema(_LINE).options(**_OPTIONS).json(folder)
+def read_landed(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Every line of all deliveries or of the named ones, damaged lines included."""
+    paths = [folder] if names is None else [f"{folder}/{name}" for name in names]
+    if not paths:
+        return spark.range(0).select().to(_LINE)
+    return spark.read.schema(_LINE).options(**_OPTIONS).json(paths, recursiveFileLookup=True)
 
 
 def stream_landed(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Like `read_landed`, as a stream that picks up new files."""
     limit = {} if max_files_per_batch is None else {"maxFilesPerTrigger": max_files_per_batch}
-    return spark.readStream.schema(_LINE).options(**_OPTIONS, **limit).json(folder)
+    return spark.readStream.schema(_LINE).options(**_OPTIONS, **limit).json(folder, recursiveFileLookup=True)
 
 
 def intact_polls(lines: DataFrame) -> DataFrame:

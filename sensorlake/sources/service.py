@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.functions.documents import call_error, is_good
-from sensorlake.functions.times import SECOND, UNIX_EPOCH, at, period_number, utc
-from sensorlake.operators.selection import enabled_channels
-from sensorlake.operators.series import numbered
+from sensorlake.functions.fields import field_name
+from sensorlake.functions.times import at
+from sensorlake.operators.metadata import with_info
+from sensorlake.operators.selection import accepted
 from sensorlake.schemas import INT, POLLS, PROBES, TEXT, TIME, record
-from sensorlake.session import checkpointed
+from sensorlake.session import broadcast_rows, checkpointed
 from sensorlake.sources.transport import PATHS, Transport
 
+_REQUEST = ["run_at", "channel_id"]
 _ANSWER = record(called_at=TIME, status=INT, body=TEXT)
 # A feed can be a megabyte, so answers are handed back a few at a time.
 _ANSWERS_PER_BATCH = 128
-# Ids of polls and probes are the second of their run, followed by 31 bits for their place in it.
-_IDS_PER_RUN = 2**31
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,9 @@ def call_service(calls: DataFrame, transport: Transport, options: ServiceOptions
 
     The answers are checkpointed, so using them twice or losing an executor later doesn't call the service again.
     """
+    spark = calls.sparkSession
+    if len(options.api_keys) > broadcast_rows(spark):
+        raise ValueError("there are too many access keys to send to every worker; split the roster among pollers")
     send, workers, api_keys = transport.sender(), options.workers, dict(options.api_keys)
     slot_seconds = 1 / options.requests_per_second if options.requests_per_second else 0.0
     batch_size = _ANSWERS_PER_BATCH
@@ -78,50 +81,40 @@ def with_errors(answers: DataFrame) -> DataFrame:
     return judged.withColumn("body", F.when(F.col("error").isNull(), F.col("body")))
 
 
-def calls_to(channels: DataFrame, endpoints: Sequence[str] = tuple(PATHS)) -> DataFrame:
-    """One call per row of `channels` and endpoint."""
+def calls_to(channels: DataFrame, endpoints: Sequence[str] = tuple(PATHS), field: int = 1) -> DataFrame:
+    """One call per row of `channels` and endpoint. The single-field endpoint is asked for `field`."""
+    field_name(field)
     if not endpoints or not set(endpoints) <= set(PATHS):
         raise ValueError(f"endpoints must be among {', '.join(PATHS)}")
-    return channels.select("channel_id", F.explode(F.lit(list(endpoints))).alias("endpoint"))
+    calls = channels.select("channel_id", F.explode(F.lit(list(endpoints))).alias("endpoint"))
+    return calls.withColumn("field_number", F.when(F.col("endpoint") == "field", field))
 
 
-def due_channels(roster: DataFrame, run_at: datetime, schedule_minutes: int) -> DataFrame:
-    """The enabled channels whose own polling interval has begun anew since the previous scheduled run."""
-    interval = F.make_dt_interval(mins=F.greatest("poll_minutes", F.lit(1)))
-    previous_run = at(run_at) - F.make_dt_interval(mins=F.lit(schedule_minutes))
-    return enabled_channels(roster).where(period_number(run_at, interval) > period_number(previous_run, interval))
+def with_poll_id(requests: DataFrame, *more: str) -> DataFrame:
+    """Add a `poll_id` that is a 64-bit hash of `run_at`, `channel_id` and any `more` columns.
 
+    It doesn't depend on the other rows, so pollers that share a clock and split the roster need not agree on ids.
+    """
+    return requests.withColumn("poll_id", F.xxhash64("run_at", F.col("channel_id").cast("long"), *more))
 
-def poll_channels(
-    channels: DataFrame, transport: Transport, run_at: datetime, options: ServiceOptions = ServiceOptions()
-) -> DataFrame:
-    """Fetch the metadata and the feed of each channel, as rows of `polls`."""
-    answers = _ask_each(channels, ("info", "feed"), transport, run_at, options).withColumn("run_at", at(run_at))
-    return answers.withColumnsRenamed({"id": "poll_id", "called_at": "polled_at"}).to(POLLS)
+
+def poll_channels(due: DataFrame, transport: Transport, options: ServiceOptions = ServiceOptions()) -> DataFrame:
+    """For each distinct `run_at` and `channel_id`, fetch the metadata and, only if that is valid, the feed."""
+    info = _ask(due.select(*_REQUEST).distinct(), "info", transport, options)
+    feeds = _ask(accepted(with_info(info)).select(*_REQUEST), "feed", transport, options).drop("called_at")
+    return with_poll_id(info.join(feeds, _REQUEST, "left")).withColumnRenamed("called_at", "polled_at").to(POLLS)
 
 
 def probe_channels(
     candidates: DataFrame, transport: Transport, run_at: datetime, options: ServiceOptions = ServiceOptions()
 ) -> DataFrame:
     """Fetch the metadata and the last entry of each candidate, as rows of `probes`."""
-    answers = _ask_each(candidates, ("info", "last"), transport, run_at, options)
-    return answers.withColumnsRenamed({"id": "probe_id", "called_at": "probed_at"}).to(PROBES)
+    requests = candidates.select(at(run_at).alias("run_at"), "channel_id").distinct()
+    info, last = (_ask(requests, endpoint, transport, options) for endpoint in ("info", "last"))
+    answers = with_poll_id(info.drop("called_at").join(last, _REQUEST))
+    return answers.withColumnsRenamed({"poll_id": "probe_id", "called_at": "probed_at"}).to(PROBES)
 
 
-def _ask_each(
-    channels: DataFrame, endpoints: Sequence[str], transport: Transport, run_at: datetime, options: ServiceOptions
-) -> DataFrame:
-    """One row per channel with an `id` and each endpoint's status and body."""
-    cells = (
-        F.first(F.when(F.col("endpoint") == endpoint, F.col(part)), ignorenulls=True).alias(f"{endpoint}_{part}")
-        for endpoint in endpoints
-        for part in ("status", "body")
-    )
-    first_id = (utc(run_at) - UNIX_EPOCH) // SECOND * _IDS_PER_RUN
-    ids = numbered(channels.select("channel_id").distinct(), F.col("channel_id"))
-    return (
-        call_service(calls_to(ids, endpoints), transport, options)
-        .groupBy("channel_id")
-        .agg(F.max("called_at").alias("called_at"), *cells)
-        .join(ids.select("channel_id", (first_id + F.col("place")).alias("id")), "channel_id")
-    )
+def _ask(requests: DataFrame, endpoint: str, transport: Transport, options: ServiceOptions) -> DataFrame:
+    answers = call_service(requests.withColumn("endpoint", F.lit(endpoint)), transport, options).drop("endpoint")
+    return answers.withColumnsRenamed({part: f"{endpoint}_{part}" for part in ("status", "body")})

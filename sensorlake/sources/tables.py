@@ -1,30 +1,22 @@
 """Read tables by name from a data folder.
 
-A data folder holds each table either as `<name>.parquet`, as an export does, or as a table of a `Store`.
+A data folder is an export with one `<name>.parquet` per table, or a `Store`, where the tables that people maintain lie
+in that same form beside its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.schemas import TABLES
-from sensorlake.store.table import Table, read_parquet
-
-
-def is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the folder is a store that has the table."""
-    return Table(spark, f"{data_dir}/{name}", TABLES[name]).exists()
-
-
-def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The Parquet files or folders that hold a table's rows."""
-    stored = Table(spark, f"{data_dir}/{name}", TABLES[name])
-    return stored.folders() if stored.exists() else [f"{data_dir}/{name}.parquet"]
+from sensorlake.schemas import STORE_TABLES, TABLES
+from sensorlake.store import Store
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, with its declared schema."""
-    return read_parquet(spark, table_paths(spark, data_dir, name), TABLES[name])
+    """One table, with its declared schema. A store's table also has the date columns that `during` prunes by."""
+    if name in STORE_TABLES and Store.is_at(spark, data_dir):
+        return getattr(Store(spark, data_dir), name).scan()
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -13,16 +13,13 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.fields import field_name
-from sensorlake.operators.selection import first_per_key
-
 MAX_RESULTS = 8000
 # The service's endpoints, as paths below its base address.
 PATHS = {
     "info": "/channels/%d.json",
     "feed": "/channels/%d/feeds.json?results={results}",
     "last": "/channels/%d/feeds/last.json",
-    "field": "/channels/%d/fields/{field}.json?results={results}",
+    "field": "/channels/%d/fields/%d.json?results={results}",
 }
 
 # Takes a call's `request` and its channel's access key. Gives the HTTP status, None without an answer, and the body.
@@ -30,7 +27,7 @@ Sender = Callable[[Any, str | None], tuple[int | None, str | None]]
 
 
 class Transport(Protocol):
-    """Answers calls, which are rows with at least a `channel_id` and an `endpoint`."""
+    """Answers calls, which are rows with a `channel_id`, an `endpoint` and, for a single field, its `field_number`."""
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         """Add a column `request` with what the sender needs to answer each call."""
@@ -41,23 +38,22 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Calls the service at `base_url`. Feeds hold the latest `results` entries; single-field feeds hold `field`."""
+    """Calls the service at `base_url`. Feeds hold the latest `results` entries."""
 
     base_url: str
     results: int = 100
-    field: int = 1
     timeout_seconds: float = 10.0
     open_url: Callable = urllib.request.urlopen
 
     def __post_init__(self) -> None:
-        field_name(self.field)
         if not 1 <= self.results <= MAX_RESULTS:
             raise ValueError(f"results must be from 1 to {MAX_RESULTS}, not {self.results!r}")
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         """Add each call's address. Access keys are added only when it is sent, so they are in no row or plan."""
-        patterns = {name: path.format(results=self.results, field=self.field) for name, path in PATHS.items()}
-        paths = (F.when(F.col("endpoint") == name, F.format_string(patterns[name], "channel_id")) for name in PATHS)
+        numbers = [name for name in ("channel_id", "field_number") if name in calls.columns]
+        patterns = {name: path.format(results=self.results) for name, path in PATHS.items()}
+        paths = (F.when(F.col("endpoint") == name, F.format_string(patterns[name], *numbers)) for name in PATHS)
         return calls.withColumn("request", F.concat(F.lit(self.base_url.rstrip("/")), F.coalesce(*paths)))
 
     def sender(self) -> Sender:
@@ -86,14 +82,6 @@ class RecordedTransport:
     recordings: DataFrame
     keys: Sequence[str] = ("origin", "request_id", "endpoint")
 
-    @classmethod
-    def latest(cls, recordings: DataFrame) -> RecordedTransport:
-        """Answers any call with its channel's last recording. A whole feed stands in for a single-field one."""
-        keys = ("channel_id", "endpoint")
-        newest = first_per_key(recordings, keys, F.desc("called_at"), "origin", F.desc("request_id"))
-        served = F.when(F.col("endpoint") == "feed", F.lit(["feed", "field"])).otherwise(F.array("endpoint"))
-        return cls(newest.withColumn("endpoint", F.explode(served)), keys)
-
     def prepare(self, calls: DataFrame) -> DataFrame:
         """Join each call to its recording, so that no executor needs more recordings than it has calls."""
         answers = self.recordings.select(*self.keys, F.struct("status", "body").alias("request"))

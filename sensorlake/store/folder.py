@@ -1,10 +1,11 @@
-"""Small files in a folder of whichever file system Spark is set up for."""
+"""Files in a folder of whichever file system Spark is set up for."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -12,27 +13,33 @@ from sensorlake.session import work_folder
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. It need not exist yet."""
+    """A folder on a Hadoop-compatible file system. It need not exist yet. Names may lead into subfolders."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._new_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The sorted names of the files and folders inside, without hidden ones."""
-        found = self._files.listStatus(self._location) if self._files.exists(self._location) else []
-        names = (status.getPath().getName() for status in found)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def names(self, inside: str = "") -> list[str]:
+        """The sorted names of the files and folders here or in a subfolder, without hidden ones."""
+        return sorted(self._entries(inside))
+
+    def files(self, inside: str) -> dict[str, int]:
+        """The files at any depth of a subfolder, without hidden ones, with their sizes."""
+        found = {}
+        for name, status in sorted(self._entries(inside).items()):
+            found |= self.files(f"{inside}/{name}") if status.isDirectory() else {f"{inside}/{name}": status.getLen()}
+        return found
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name is inside."""
-        return self._files.exists(self._new_path(self._location, name))
+        return self._files.exists(self._path_of(name))
 
     def read(self, name: str) -> str:
         """The text of a file."""
-        stream = self._files.open(self._new_path(self._location, name))
+        stream = self._files.open(self._path_of(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -40,7 +47,8 @@ class Folder:
 
     def publish(self, name: str, content: str | bytes) -> None:
         """Make a new file appear complete or not at all. An existing file is never replaced."""
-        draft, target = self._new_path(self._location, f".{uuid.uuid4().hex}"), self._new_path(self._location, name)
+        target = self._path_of(name)
+        draft = self._new_path(target.getParent(), f".{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(content.encode() if isinstance(content, str) else content)
@@ -50,10 +58,21 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file or folder a name that is still free."""
-        if not self._files.rename(self._new_path(self._location, name), self._new_path(self._location, new_name)):
+        """Give a file or folder a new name. Nothing happens if it has that name already."""
+        source, target = self._path_of(name), self._path_of(new_name)
+        if not self._files.exists(target.getParent()):
+            self._files.mkdirs(target.getParent())
+        if not (self._files.exists(source) and self._files.rename(source, target)) and not self._files.exists(target):
             raise OSError(f"{self.path}/{name} could not be renamed to {new_name}")
 
+    def _entries(self, inside: str) -> dict[str, Any]:
+        folder = self._path_of(inside)
+        found = self._files.listStatus(folder) if self._files.exists(folder) else []
+        return {name: status for status in found if not (name := status.getPath().getName()).startswith((".", "_"))}
+
+    def _path_of(self, name: str) -> Any:
+        return self._new_path(self._location, name) if name else self._location
+
 
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:

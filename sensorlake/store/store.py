@@ -2,53 +2,102 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import json
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sensorlake import schemas
+from sensorlake.functions.times import PERIODS
+from sensorlake.operators.keys import key_set
+from sensorlake.operators.rollups import touched_buckets
 from sensorlake.store.folder import Folder
-from sensorlake.store.table import Table
+from sensorlake.store.table import REPLACED, STAGED, Derived, Table
+
+CATALOG_TABLES = ("channels", "readings", "rollups", "quality")
+_SETTINGS = "store.json"
 
 
 class Store:
-    """The tables under `root`, which every executor must be able to reach.
+    """The tables under `root`, which every executor must be able to reach. One job writes to a table at a time.
 
-    Tables with a time are divided by `period`. An update rewrites the partitions it touches, so choose "day" over
-    "month" once a month of hourly rollups is too much to rewrite in every run. The choice may change at any time.
+    A store keeps the `period` and `database` that it is first opened with. Tables with a time are divided by the
+    period: "day", or "month" for a fleet so small that days would make tiny files. `database` is its name in Spark's
+    catalog, by default made from `root`. `seeds` are the starting rows of a rehearsal's tables, by table name.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period: str = "month"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        period: str = "day",
+        database: str | None = None,
+        seeds: Mapping[str, DataFrame] | None = None,
+    ):
+        if period not in PERIODS:
+            raise ValueError(f"period must be day or month, not {period!r}")
         self.spark = spark
         self.root = root.rstrip("/")
-        self.period = period
+        self.folder = Folder(spark, self.root)
+        if not self.folder.has(_SETTINGS):
+            database = database or f"sensorlake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+            self.folder.publish(_SETTINGS, json.dumps({"period": period, "database": database}))
+        settings = json.loads(self.folder.read(_SETTINGS))
+        self.period, self.database = settings["period"], settings["database"]
+        self.seeds = dict(seeds or {})
+        if "readings" in self.seeds:
+            self.seeds["recent_keys"] = key_set(self.seeds["readings"])
+
+        self.recent_keys = self.table("recent_keys", schemas.KEYS)
+        self.shelved_keys = self.table("shelved_keys", schemas.SHELVED_KEYS, part_column="shelf")
+        self.pending_rollups = self.table("pending_rollups", schemas.PENDING_ROLLUPS, "period_start", period="month")
+        self.poll_inserts = self.table("poll_inserts", schemas.POLL_INSERTS, "run_at")
+        followers = [Derived(self.recent_keys, key_set), Derived(self.pending_rollups, touched_buckets)]
+        by_time = {"time_column": "created_at", "sort_by": ["channel_id", "created_at"], "dated": ["imported_at"]}
+
         self.channels = self.table("channels", schemas.CHANNELS)
-        self.readings = self.table("readings", schemas.READINGS, "created_at", ["channel_id", "created_at"])
-        self.archive = self.table("archive", schemas.READINGS, "created_at", ["channel_id", "created_at"])
-        self.seen_keys = self.table("seen_keys", schemas.SEEN_KEYS)
-        self.rollups = self.table("rollups", schemas.ROLLUPS, "period_start", schemas.ROLLUP_ORDER)
-        self.quality = self.table("quality", schemas.QUALITY, "checked_at", ["channel_id", "checked_at"])
+        self.readings = self.table("readings", schemas.READINGS, derived=followers, **by_time)
+        self.archive = self.table("archive", schemas.READINGS, **by_time)
+        self.rollups = self.rollup_table("rollups")
+        self.quality = self.table("quality", schemas.QUALITY, "check_date", ["channel_id", "checked_at"])
         self.run_log = self.table("run_log", schemas.RUN_LOG, "run_at")
         self.quarantine = self.table("quarantine", schemas.QUARANTINE, "polled_at")
         self.unreadable = self.table("unreadable", schemas.UNREADABLE)
         self.refused_calls = self.table("refused_calls", schemas.REFUSED_CALLS)
+        self.failed_calls = self.table("failed_calls", schemas.FAILED_CALLS, "run_at")
+
+    @staticmethod
+    def is_at(spark: SparkSession, root: str) -> bool:
+        """Whether the folder is a store."""
+        return Folder(spark, root).has(_SETTINGS)
 
     def table(
-        self, name: str, schema: StructType, time_column: str | None = None, sort_by: Sequence[str] = ()
+        self, name: str, schema: StructType, time_column: str | None = None, sort_by: Sequence[str] = (), **layout
     ) -> Table:
         """A table of this store, by default sorted by its first column. It comes into being with its first write."""
-        return Table(self.spark, f"{self.root}/{name}", schema, time_column, sort_by or schema.names[:1], self.period)
+        catalog_name = f"{self.database}.{name}" if name in CATALOG_TABLES else None
+        layout = {"period": self.period, "seed": self.seeds.get(name), "catalog_name": catalog_name} | layout
+        return Table(self.folder, name, schema, time_column, sort_by or schema.names[:1], **layout)
+
+    def rollup_table(self, name: str) -> Table:
+        """A table of rollups, divided by their type and then by time."""
+        order = ["channel_id", "period_start"]
+        return self.table(name, schemas.ROLLUPS, "period_start", order, part_column="aggregation_type")
 
     def progress_folder(self, stream: str) -> str:
         """Where a streaming job saves how far it has come."""
         return f"{self.root}/progress/{stream}"
 
-    def all_readings(self) -> DataFrame:
+    def all_readings(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """Live and archived readings together."""
-        return self.readings.read().union(self.archive.read())
+        return self.readings.read(since, until).union(self.archive.read(since, until))
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced partitions and of failed writes. They may go once no running job uses the store."""
-        tables = (self.table(name, StructType()) for name in Folder(self.spark, self.root).names())
-        return [folder for table in tables if table.exists() for folder in table.unused_folders()]
+        """The folders of replaced files and of failed writes. They may be emptied while no job uses the store.
+
+        A live table that hasn't caught up, or is started only later, still needs the replaced readings.
+        """
+        return [f"{self.root}/{name}" for name in (REPLACED, STAGED) if self.folder.has(name)]

@@ -1,124 +1,209 @@
-"""Appends and upserts on plain Parquet that are safe to interrupt and to repeat.
+"""Ordinary partitioned Parquet folders, with writes that are safe to interrupt and to repeat.
 
-Spark can't merge into Parquet, and overwriting a folder loses it if the job dies halfway. So every write goes to new
-folders, and only when it has succeeded is a manifest of the table's current folders published. A failed write is
-never seen, and a DataFrame that was read earlier can still be recomputed after a lost executor.
-
-Nothing is ever deleted; `unused_folders` tells a retention job what it may remove. One job writes at a time.
+Overwriting a partition in place loses it if the job dies halfway. So Spark writes to a staging folder, and `commit`
+then moves the new files in and sets those that they replace aside, under `replaced/`. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
-from sensorlake.functions.times import MICROSECOND, day_of, within
+from sensorlake.functions.times import MICROSECOND, date_column, first_date, first_date_of, utc
+from sensorlake.operators.selection import during
+from sensorlake.session import checkpointed, side_by_side
 from sensorlake.store.folder import Folder
-from sensorlake.store.manifest import Manifest
+from sensorlake.store.moves import finish_moves, move_together
+
+STAGED, REPLACED = "commits/staged", "replaced"
+_TAKEN = "commits/taken"
+# File names tell appended rows from rewritten ones, so that a stream can follow the former.
+_ADDED, _REWRITTEN = "added", "rewritten"
 
-_PARTITION_NAME_LENGTHS = {"month": len("2025-02"), "day": len("2025-02-10")}
+Step = Callable[[DataFrame], DataFrame]
 
 
 class Batch(NamedTuple):
-    """A numbered part of a source, such as a stream's micro-batch. A table takes each only once."""
+    """A part of a source, such as a stream's micro-batch. A table takes each only once."""
 
     source: str
     number: int
 
 
+_SEED = Batch("seed", 0)
+
+
+class Derived(NamedTuple):
+    """A `table` that gets `derive` of the rows that another one gets, in the same commit."""
+
+    table: Table
+    derive: Step
+
+
+class Change(NamedTuple):
+    """Staged files with the `places` that they are to take in a `table`, and the `other_moves` that go with that."""
+
+    table: Table
+    places: dict[str, str]
+    other_moves: dict[str, str]
+
+
+def commit(*changes: Change) -> None:
+    """Let staged changes to tables of one store take effect, all or none of them."""
+    moves = [*(change.places for change in changes), *(change.other_moves for change in changes)]
+    move_together(changes[0].table.root, {source: target for some in moves for source, target in some.items()})
+    for change in changes:
+        change.table.tell_catalog(change.places.values())
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table at `path`, with one folder per `period` ("month" or "day") of `time_column` if it has one."""
+    """The folder `name` of a store, partitioned by `part_column` and by the `period` of `time_column`, if given.
 
-    spark: SparkSession
-    path: str
+    The day of `time_column` and of each of `dated` is stored too, because Spark skips data by dates but not by times
+    without zone. A rehearsal's table starts out with the rows of `seed`, which are copied in only by the first update.
+    """
+
+    root: Folder
+    name: str
     schema: StructType
     time_column: str | None = None
     sort_by: Sequence[str] = ("channel_id",)
-    period: str = "month"
-
-    def __post_init__(self) -> None:
-        if self.period not in _PARTITION_NAME_LENGTHS:
-            raise ValueError(f"period must be month or day, not {self.period!r}")
+    period: str = "day"
+    part_column: str | None = None
+    dated: Sequence[str] = ()
+    derived: Sequence[Derived] = ()
+    seed: DataFrame | None = None
+    catalog_name: str | None = None
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reads and writes the table."""
+        return self.root.spark
+
+    @property
+    def path(self) -> str:
+        """The folder, which any Parquet reader can read."""
+        return f"{self.root.path}/{self.name}"
 
     def exists(self) -> bool:
-        """Whether the table was created or written to."""
-        return self._manifest().number > 0
+        """Whether the table was created or has got rows."""
+        finish_moves(self.root)
+        return self.root.has(self.name)
 
     def create(self) -> None:
-        """Create the table if it is absent."""
+        """Enter the table in the session's catalog, with the partitions it has, unless it is there."""
         if not self.exists():
-            Manifest(1).publish(self._manifests)
-
-    def attach(self, paths: Sequence[str]) -> None:
-        """Create the table over existing Parquet files without copying them. They are only ever read."""
-        Manifest(1, attached=list(paths)).publish(self._manifests)
-
-    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-        """The rows with a time from `since` until before `until`, as of this call. Other partitions aren't listed."""
-        manifest = self._manifest()
-        return self._read(manifest, manifest.between(since, until)).where(within(self.time_column, since, until))
+            self.root.publish(f"{self.name}/_CREATED", "")
+        divided = f"PARTITIONED BY ({', '.join(self._partition_columns)})" if self._partition_columns else ""
+        columns, location = self._stored_schema.toDDL(), self.path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({columns}) USING parquet {divided} LOCATION '{location}'"
+        )
+        if divided:
+            self.spark.catalog.recoverPartitions(self.catalog_name)
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key isn't stored. Equal keys must have equal times: only the rows' own time span is read."""
-        if not self.folders():
-            return rows
-        since = until = None
+    def tell_catalog(self, new_files: Iterable[str]) -> None:
+        """Bring the catalog up to date after a write, if the table is in it."""
+        if not self.catalog_name or not self.spark.catalog.tableExists(self.catalog_name):
+            return
+        folders = {tuple(file.split("/")[1:-1]) for file in new_files} - {()}
+        values = (", ".join("{}='{}'".format(*level.split("=")) for level in folder) for folder in folders)
+        if partitions := " ".join(f"PARTITION ({own})" for own in values):
+            self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.catalog_name)
+
+    def scan(self) -> DataFrame:
+        """All rows with their date columns, on which `during` lets Spark prune."""
+        return self._with_seed(self._load([self.name] if self.exists() else []))
+
+    def read(
+        self, since: datetime | None = None, until: datetime | None = None, parts: Collection | None = None
+    ) -> DataFrame:
+        """The declared columns of the rows from `since` until before `until`, of all or some `parts`."""
+        if since is None and until is None and parts is None:
+            return self.scan().select(*self.schema.names)
+        rows = self._with_seed(self._load(self.partitions(since, until, parts)))
+        rows = rows if parts is None else rows.where(F.col(self.part_column).isin(*parts))
+        return during(rows, self.time_column, since, until).select(*self.schema.names)
+
+    def rows_in(self, names: Iterable[str]) -> DataFrame:
+        """The declared columns of some of the table's partitions or files."""
+        return self._load(names).select(*self.schema.names)
+
+    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """Every appended row once, as a stream. Rewriting a file, before or after it was read, changes nothing."""
+        limit = {} if max_files_per_batch is None else {"maxFilesPerTrigger": max_files_per_batch}
+        reader = self.spark.readStream.schema(self.schema).options(fileNameOnly=True, **limit)
+        places = f"{self.root.path}/{{{self.name},{REPLACED}/{self.name}}}"
+        return reader.parquet(places, pathGlobFilter=f"{_ADDED}-*", recursiveFileLookup=True)
+
+    def partitions(
+        self, since: datetime | None = None, until: datetime | None = None, parts: Collection | None = None
+    ) -> list[str]:
+        """The folders that overlap a time range, of all or some `parts`. An undivided table is its only partition."""
+        folders = [self.name] if self.exists() else []
+        if self.part_column:
+            names = self.root.names(self.name)
+            folders = [f"{self.name}/{name}" for name in names if parts is None or name.split("=")[1] in parts]
         if self.time_column:
-            since, until = rows.agg(F.min(self.time_column), F.max(self.time_column) + F.lit(MICROSECOND)).first()
-            if since is None:
-                return rows
-        return rows.join(self.read(since, until), list(keys), "left_anti")
+            first = first_date_of(since or datetime.min, self.period).isoformat()
+            last = first_date_of(utc(until or datetime.max) - MICROSECOND, self.period).isoformat()
+            inner = ((folder, name) for folder in folders for name in self.root.names(folder))
+            folders = [f"{folder}/{name}" for folder, name in inner if first <= name.split("=")[1] <= last]
+        return folders
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The existing partitions that `rows` belong in."""
+        existing = self.partitions()
+        if not existing or not self._partition_columns:
+            return existing
+        values = {name: self._dates().get(name, F.col(name)) for name in self._partition_columns}
+        levels = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in values.items())
+        folders = rows.select(F.concat_ws("/", F.lit(self.name), *levels).alias("folder")).distinct()
+        return [row.folder for row in folders.where(f"folder IN ({', '.join(map(repr, existing))})").collect()]
+
+    def has_taken(self, batch: Batch | None) -> bool:
+        """Whether a write of that batch was committed."""
+        finish_moves(self.root)
+        return batch is not None and self.root.has(self._receipt(batch))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, also: Sequence[Derived] = ()) -> DataFrame:
+        """Add rows, and what is derived from them, and return them as stored. Columns that they lack are null."""
+        if self.has_taken(batch):
+            return self.rows_in([])
+        change = self._stage(self._balanced(rows), _ADDED, [], [batch])
+        commit(change, *self.stage_derived(self._read_files(change.places), also))
+        return self._read_files(change.places.values())
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add rows, and return them as they were stored. Columns that they lack are null."""
-        manifest = self._manifest()
-        written = [] if _has_taken(manifest, batch) else self._commit(manifest, rows, batch=batch)
-        return read_parquet(self.spark, written, self.schema)
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key isn't stored. Equal keys must have equal times: only the rows' own partitions are read."""
+        partitions = self.partitions_of(rows)
+        return rows.join(self.rows_in(partitions), list(keys), "left_anti") if partitions else rows
 
     def insert_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the `unseen` rows."""
         self.append(self.unseen(rows, keys))
 
-    def follow(self, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Append `derive` of the files that `source` has gained since the last call, rewritten ones included."""
-        name, newest = source.path.rpartition("/")[2], source._manifest()
-        followed = Manifest.load(source._manifests, self._manifest().batches.get(name, 0))
-        gained = sorted(set(newest.paths(source.path)) - set(followed.paths(source.path)))
-        if gained:
-            self.append(derive(read_parquet(self.spark, gained, source.schema)), Batch(name, newest.number))
-
-    def update(
-        self, change: Callable[[DataFrame], DataFrame], since: datetime | None = None, until: datetime | None = None
-    ) -> None:
-        """Replace the partitions that overlap a time range by `change` of their rows, including those outside it."""
-        manifest = self._manifest()
-        partitions = manifest.between(since, until)
-        self._commit(manifest, change(self._read(manifest, partitions)), partitions)
+    def update(self, change: Step, partitions: Sequence[str] | None = None, batch: Batch | None = None) -> None:
+        """Replace some or all partitions by `change` of their rows."""
+        if not self.has_taken(batch):
+            commit(self.stage_update(change, partitions, batch))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:
-        """Replace the stored rows of the days that `rows` fall on by `combine(stored, rows)`. Undated, of all days."""
-        manifest = self._manifest()
-        if _has_taken(manifest, batch):
-            return
-        partitions, touched = list(manifest.partitions), F.lit(True)
-        if partitions and self.time_column:
-            days = [day.isoformat() for (day,) in rows.select(day_of(self.time_column)).distinct().collect()]
-            partitions = [name for name in partitions if any(day.startswith(name) for day in days)]
-            touched = day_of(self.time_column).cast("string").isin(days)
-        stored = self._read(manifest, partitions)
-        merged = combine(stored.where(touched), rows).to(self.schema).union(stored.where(~touched))
-        self._commit(manifest, merged, partitions, batch)
+        """Replace the partitions that `rows` belong in by `combine(stored, rows)`. `rows` are computed once."""
+        rows = checkpointed(rows) if self._partition_columns and self.exists() else rows
+        self.update(lambda stored: combine(stored, rows), self.partitions_of(rows), batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, replacing stored rows with the same key. Rows with equal keys must have equal times."""
@@ -130,73 +215,90 @@ class Table:
 
         self.merge(rows, prefer_new)
 
-    def folders(self) -> list[str]:
-        """The paths that hold the table's current rows."""
-        return self._manifest().paths(self.path)
+    def stage_update(self, change: Step, partitions: Sequence[str] | None = None, batch: Batch | None = None) -> Change:
+        """Prepare an `update`, to be committed together with others."""
+        partitions = self.partitions() if partitions is None else partitions
+        files = [file for partition in partitions for file in self.root.files(partition)]
+        rows = change(self._with_seed(self._load(partitions)).select(*self.schema.names))
+        return self._stage(self._balanced(rows), _REWRITTEN, files, [batch, _SEED if self._has_seed() else None])
 
-    def unused_folders(self) -> list[str]:
-        """The written folders that hold none of the table's current rows."""
-        used, unused = set(self.folders()), []
-        for name in Folder(self.spark, f"{self.path}/data").names():
-            write = f"{self.path}/data/{name}"
-            parts = {f"{write}/{part}" for part in Folder(self.spark, write).names()}
-            if write not in used:
-                unused += parts - used if parts & used else [write]
-        return sorted(unused)
+    def stage_derived(self, rows: DataFrame, also: Sequence[Derived] = ()) -> list[Change]:
+        """Prepare the additions to the derived tables that stored `rows` call for."""
 
-    @cached_property
-    def _manifests(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/manifests")
+        def stage(table: Table, derive: Step) -> Callable[[], Change]:
+            return lambda: table._stage(table._balanced(derive(rows)), _ADDED, [], [])
 
-    def _manifest(self) -> Manifest:
-        return Manifest.newest(self._manifests)
+        return side_by_side(self.spark, *(stage(*one) for one in (*self.derived, *also)))
 
-    def _read(self, manifest: Manifest, partitions: Sequence[str]) -> DataFrame:
-        return read_parquet(self.spark, manifest.paths(self.path, partitions), self.schema)
+    def rewrite_as_one(self, groups: Sequence[Sequence[str]]) -> None:
+        """Replace each group of files, which share a partition, by a single file."""
+        listed = [(posixpath.basename(file), number) for number, group in enumerate(groups) for file in group]
+        files = [file for group in groups for file in group]
+        rows = self._load(files).withColumn("_file", F.col("_metadata.file_name"))
+        grouped = rows.join(self.spark.createDataFrame(listed, "_file string, _group int"), "_file")
+        one_task_each = grouped.repartitionById(len(groups), "_group").drop("_file", "_group")
+        commit(self._stage(one_task_each, _REWRITTEN, files, []))
 
-    def _commit(
-        self, base: Manifest, rows: DataFrame, replaced: Sequence[str] | None = None, batch: Batch | None = None
-    ) -> list[str]:
-        """Write `rows`, in place of the `replaced` partitions and the attached files, or else in addition to all."""
-        written = self._write(rows)
-        partitions = {name: folders for name, folders in base.partitions.items() if name not in (replaced or ())}
-        for name, folder in written.items():
-            partitions[name] = [*partitions.get(name, []), folder]
-        attached = base.attached if replaced is None else []
-        batches = base.batches | ({batch.source: batch.number} if batch else {})
-        Manifest(base.number + 1, partitions, attached, batches).publish(self._manifests)
-        return [f"{self.path}/{folder}" for folder in written.values()]
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write sorted files of even size to a new folder, and return the folder of each partition.
-
-        Each day's rows lie together, so a time range skips most of a month. Rebalancing splits a large day over many
-        tasks and gathers small ones.
-        """
-        folder, rows = f"data/{uuid.uuid4().hex}", rows.to(self.schema)
-        target = f"{self.path}/{folder}"
-        if not self.time_column:
-            rows.hint("rebalance").sortWithinPartitions(*self.sort_by).write.parquet(target)
-            return {"": folder}
-        (
-            rows.withColumn("_day", day_of(self.time_column))
-            .hint("rebalance", "_day")
-            .withColumn(self.period, F.trunc("_day", "month") if self.period == "month" else F.col("_day"))
-            .sortWithinPartitions(self.period, "_day", *self.sort_by)
-            .drop("_day")
-            .write.partitionBy(self.period)
-            .parquet(target)
-        )
-        starts = (name.partition("=")[2] for name in Folder(self.spark, target).names())
-        return {start[: _PARTITION_NAME_LENGTHS[self.period]]: f"{folder}/{self.period}={start}" for start in starts}
+    @property
+    def _partition_columns(self) -> list[str]:
+        by_time = self.time_column and date_column(self.time_column, self.period)
+        return [name for name in (self.part_column, by_time) if name]
+
+    @property
+    def _date_sources(self) -> dict[str, tuple[str, str]]:
+        own = [(self.time_column, self.period), (self.time_column, "day")] if self.time_column else []
+        return {date_column(*source): source for source in (*own, *((time, "day") for time in self.dated))}
 
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema, *(StructField(name, DateType()) for name in self._date_sources)])
 
-def _has_taken(manifest: Manifest, batch: Batch | None) -> bool:
-    return batch is not None and batch.number <= manifest.batches.get(batch.source, -1)
+    def _dates(self) -> dict[str, Column]:
+        return {name: first_date(*source) for name, source in self._date_sources.items()}
 
+    def _receipt(self, batch: Batch) -> str:
+        return f"{_TAKEN}/{self.name}/{batch.source}/{batch.number}"
 
-def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Parquet files with a declared schema. Without paths, an empty relation that the optimizer can remove."""
-    if paths:
-        return spark.read.schema(schema).parquet(*paths)
-    return spark.range(0).select().to(schema.toNullable()).limit(0)
+    def _has_seed(self) -> bool:
+        return self.seed is not None and not self.has_taken(_SEED)
+
+    def _with_seed(self, rows: DataFrame) -> DataFrame:
+        return rows.unionByName(self.seed.to(self.schema).withColumns(self._dates())) if self._has_seed() else rows
+
+    def _load(self, names: Iterable[str]) -> DataFrame:
+        return _read_parquet(self.root, names, self._stored_schema, basePath=self.path)
+
+    def _read_files(self, names: Iterable[str]) -> DataFrame:
+        """Files that were just written, wherever they are. A `part_column` is only in their folders' names."""
+        rows = _read_parquet(self.root, names, self.schema)
+        if not self.part_column:
+            return rows
+        part = F.regexp_extract(F.input_file_name(), f"{self.part_column}=([^/]*)", 1)
+        return rows.withColumn(self.part_column, part.cast(self.schema[self.part_column].dataType))
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing splits a large day over many tasks and gathers small ones, so files come out of even size."""
+        together = (self.part_column, self.time_column and date_column(self.time_column, "day"))
+        return rows.to(self.schema).withColumns(self._dates()).hint("rebalance", *filter(None, together))
+
+    def _stage(self, rows: DataFrame, kind: str, replaced: Iterable[str], batches: Iterable[Batch | None]) -> Change:
+        write = uuid.uuid4().hex
+        by_day = [date_column(self.time_column, "day")] if self.time_column else []
+        rows = rows.sortWithinPartitions(*dict.fromkeys([*self._partition_columns, *by_day, *self.sort_by]))
+        rows.write.partitionBy(*self._partition_columns).parquet(f"{self.root.path}/{STAGED}/{write}")
+        places = {
+            file: f"{self.name}{posixpath.dirname(file).partition(write)[2]}/{kind}-{write}-{number}.parquet"
+            for number, file in enumerate(self.root.files(f"{STAGED}/{write}"))
+        }
+        other_moves = {file: f"{REPLACED}/{file}" for file in replaced}
+        for batch in filter(None, batches):
+            self.root.publish(f"{STAGED}/{write}/_{batch.source}", "")
+            other_moves[f"{STAGED}/{write}/_{batch.source}"] = self._receipt(batch)
+        return Change(self, places, other_moves)
+
+
+def _read_parquet(root: Folder, names: Iterable[str], schema: StructType, **options: str) -> DataFrame:
+    """Parquet files or folders with a declared schema. Without any, an empty relation that the optimizer removes."""
+    if paths := [f"{root.path}/{name}" for name in names]:
+        return root.spark.read.schema(schema).options(**options).parquet(*paths)
+    return root.spark.range(0).select().to(schema.toNullable()).limit(0)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.functions.times import DAY, at, within
+from sensorlake.functions.times import DAY, at
 from sensorlake.operators.anomalies import baselines, report_outliers
-from sensorlake.operators.selection import field_series
+from sensorlake.operators.selection import during, field_series
 from sensorlake.operators.skew import Lookup
 from sensorlake.schemas import DEVIATION, DOUBLE, LONG, MEASURE, TIME, record
 from sensorlake.store import Batch, Store, Table
@@ -51,16 +51,16 @@ def store_baselines(
 
     Channels whose values didn't vary get no baseline, and so no alerts.
     """
-    values = field_series(readings.where(within("created_at", until - days * DAY, until)), field)
+    values = field_series(during(readings, "created_at", until - days * DAY, until), field)
     learned = baselines(values, threshold).where(F.col("field_stddev") > 0).withColumn("valid_from", at(until))
     baselines_table(store, field).update(lambda _outdated: learned)
 
 
 def raise_alerts(readings: DataFrame, store: Store, every: timedelta | None = None, field: int = 1) -> StreamingQuery:
     """Append an alert for each reading that was created after its channel's baseline and is outside its range."""
-    stored = Lookup(baselines_table(store, field).read())
 
     def score(values: DataFrame, batch: Batch) -> None:
+        stored = Lookup(baselines_table(store, field).read())
         scored = stored.join(values).where(F.col("created_at") >= F.col("valid_from"))
         alerts_table(store, field).append(report_outliers(scored), batch)
 

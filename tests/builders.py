@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import json
+import re
+import urllib.error
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -16,6 +19,7 @@ from pyspark.sql.types import DataType, DecimalType, StructType, TimestampNTZTyp
 from sensorlake import schemas
 from sensorlake.functions.times import DAY, MINUTE
 from sensorlake.session import CHECKPOINT_DIR, build_session
+from sensorlake.sources.transport import HttpTransport
 
 NOW = datetime(2025, 3, 12, 18)
 
@@ -80,6 +84,27 @@ def poll(*entries: object, channel_id: int = 1, info: dict | None = None, **more
     return {"channel_id": channel_id, "info_status": 200, "feed_status": 200, **bodies, **more}
 
 
+def made_up_service(feeds: Mapping[int, list[dict]], call_log: Path | None = None) -> HttpTransport:
+    """Answers from each channel's list of entries without any network, and notes every address in `call_log`."""
+
+    def open_url(url: str, timeout: float) -> io.BytesIO:
+        if call_log:
+            with call_log.open("a") as log:
+                log.write(f"{url}\n")
+        channel_id, endpoint = re.search(r"/channels/(\d+)(.*)\.json", url).groups()
+        if (entries := feeds.get(int(channel_id))) is None:
+            raise urllib.error.HTTPError(url, 404, "not found", {}, None)
+        if endpoint.startswith("/fields/"):
+            kept = ("entry_id", "created_at", f"field{endpoint[-1]}")
+            entries = [{key: own.get(key) for key in kept} for own in entries]
+        documents = {"": {"name": "Greenhouse"}, "/feeds/last": entries[-1] if entries else -1}
+        response = io.BytesIO(json.dumps(documents.get(endpoint, {"feeds": entries})).encode())
+        response.status = 200
+        return response
+
+    return HttpTransport("https://sensors.invalid", open_url=open_url)
+
+
 class Builder:
     """Turns dictionaries into DataFrames with the library's schemas. Ids count from 1 unless they are given."""
 

@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,13 +42,13 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 
 @pytest.fixture
 def outage(monkeypatch: pytest.MonkeyPatch) -> Callable[..., AbstractContextManager]:
-    """A block whose job must die at its first write to a table: just before that takes effect, or just after."""
+    """A block whose job must die at its first write to a table: just before that is decided, or just after."""
     publish = Folder.publish
 
     @contextmanager
     def during(table: Table, after_write: bool = False) -> Iterator[None]:
         def publish_or_die(folder: Folder, name: str, text: str) -> None:
-            dies = folder.path.startswith(f"{table.path}/")
+            dies = folder.path == table.root.path and f'"{table.name}/' in text
             if after_write or not dies:
                 publish(folder, name, text)
             if dies:

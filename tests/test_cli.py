@@ -4,9 +4,8 @@ import pytest
 
 from sensorlake import cli
 from sensorlake.sources import landing
-from sensorlake.sources.transport import RecordedTransport, recorded_calls
 from sensorlake.streaming import aggregates
-from tests.builders import NOW, ago, entry, ordered, poll, reading, values
+from tests.builders import NOW, ago, entry, made_up_service, ordered, poll, reading, values
 
 
 @pytest.fixture
@@ -34,8 +33,7 @@ def test_the_exit_status_tells_fresh_from_stale(run, export, capsys):
 
 
 def test_a_store_is_set_up_polled_for_loaded_and_queried(spark, run, export, store, make, tmp_path, monkeypatch):
-    recordings = recorded_calls(make.polls(poll(entry(2), entry(3, field1="5"))), make.table("probes"))
-    monkeypatch.setattr(cli, "HttpTransport", lambda *_address: RecordedTransport.latest(recordings))
+    monkeypatch.setattr(cli, "HttpTransport", lambda *_address: made_up_service({1: [entry(2), entry(3, field1="5")]}))
     run("setup --store @store --data @export")
     run("poll --roster @export/roster.parquet --landing @landing --url unused --requests-per-second 100")
     run("ingest --store @store --landing @landing --roster @export/roster.parquet")
@@ -55,6 +53,17 @@ def test_a_store_is_set_up_polled_for_loaded_and_queried(spark, run, export, sto
 def test_streams_can_run_until_they_have_caught_up(run, export, store, make, tmp_path):
     landing.land_polls(make.polls(poll(entry(7))), str(tmp_path / "landing"))
     run("stream --store @store --landing @landing --roster @export/roster.parquet --until-caught-up")
-    run("live latest --store @store --input @export/readings.parquet --until-caught-up")
+    run("live latest --store @store --until-caught-up")
     assert values(store.readings.read(), "entry_id") == [7]
-    assert values(aggregates.latest_table(store).read(), "total_readings") == [2]
+    assert values(aggregates.latest_table(store).read(), "total_readings") == [1]
+
+
+def test_one_command_fetches_and_loads_and_the_dashboard_follows(spark, run, export, tmp_path, monkeypatch):
+    feeds = {1: [entry(3, field1="5")]}
+    monkeypatch.setattr(cli, "HttpTransport", lambda *_address: made_up_service(feeds))
+    fetch = "run --store @store --roster @export/roster.parquet --url unused --requests-per-second 100 --workers 1"
+    run(f"{fetch} --schedule-minutes 5", as_of=ago(minutes=14))
+    feeds[1].append(entry(4, field1="7"))
+    run(f"{fetch} --adaptive")
+    run("dashboard --store @store --output @shown")
+    assert values(spark.read.parquet(str(tmp_path / "shown")), "total_readings", "today_field1_avg") == [(2, 6)]

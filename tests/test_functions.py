@@ -1,5 +1,6 @@
 """Time arithmetic, statistics and field numbers."""
 
+import itertools
 import random
 import statistics
 from datetime import date, datetime, timedelta, timezone
@@ -107,3 +108,12 @@ def test_combined_summaries_equal_the_summary_of_all_values(make, level):
     assert (whole.v_min, whole.v_max) == (min(measures), max(measures))
     assert whole.v_avg == pytest.approx(float(statistics.mean(measures)), rel=1e-15)
     assert whole.v_stddev == pytest.approx(float(statistics.stdev(measures)), rel=1e-7)
+
+
+def test_a_mean_beside_huge_error_codes_is_exact_in_any_order(make):
+    orders = enumerate(itertools.permutations([999999999999, 21.5, -999999999999]))
+    cells = [(key, place % 2, value) for key, own in orders for place, value in enumerate(own)]
+    rows = make.frame("k int, part int, v decimal(18,6)", cells)
+    parts = rows.groupBy("k", "part").agg(*summarize("v"))
+    for summary in (rows.groupBy("k").agg(*summarize("v")), parts.groupBy("k").agg(*combine_summaries("v"))):
+        assert {row.v_avg for row in summary.collect()} == {21.5 / 3}

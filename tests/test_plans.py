@@ -8,10 +8,11 @@ from sensorlake.operators.selection import of_channels
 from sensorlake.plans import named_queries
 from sensorlake.plans.statements import statement_names
 from sensorlake.session import BROADCAST_ROWS, changed_settings
-from tests.builders import ordered
+from sensorlake.sources.service import ServiceOptions
+from tests.builders import made_up_service, ordered
 from tests.comparing import INPUT_TABLES, assert_same_rows, run_sql
 
-WITHOUT_STATEMENT = sorted(set(named_queries()) - set(statement_names()))
+WITHOUT_STATEMENT = sorted(set(named_queries()) - set(statement_names()) - {"poll_live_feeds"})
 
 
 @pytest.fixture
@@ -32,7 +33,7 @@ def plan(spark, data_root, capsys):
         ("daily_stats", ["channel_id", "created_at", "field1"]),
         ("data_quality", ["channel_id", "created_at", "field1", "field2", "field3", "field4"]),
         ("hourly_forecast", ["channel_id", "created_at", "field1"]),
-        ("polling_tier_advice", ["channel_id", "entry_id", "created_at"]),
+        ("field_completeness", ["channel_id", "created_at", "field1", "field2"]),
     ],
 )
 def test_the_time_range_and_the_columns_reach_the_scan(plan, name, columns):
@@ -41,7 +42,7 @@ def test_the_time_range_and_the_columns_reach_the_scan(plan, name, columns):
     assert re.findall(r"(\w+):", schema) == columns
 
 
-@pytest.mark.parametrize("name", ["latest_readings", "field_feed", "last_entry", "alert_rules", "channel_activity"])
+@pytest.mark.parametrize("name", ["field_feed", "last_entry", "alert_rules", "channel_activity"])
 def test_top_rows_per_channel_are_trimmed_before_the_shuffle(plan, name):
     assert re.search(r"(row_number|rank)\(.*\), \d+, Partial", plan(name))
 
@@ -52,7 +53,12 @@ def test_windows_over_raw_rows_never_hold_a_whole_channel(plan, name):
     assert windows and all("_slice" in window for window in windows)
 
 
-def test_the_band_join_is_an_equi_join_on_channel_and_time_bin(plan):
+def test_the_ties_of_a_stopped_clock_meet_in_no_window(plan):
+    assert "windowspecdefinition" not in plan("latest_readings")
+
+
+def test_the_band_join_is_an_equi_join_on_channel_and_time_bin(plan, monkeypatch):
+    monkeypatch.setattr("sensorlake.operators.pairs.checkpointed", lambda matches: matches)
     assert re.search(r"Left keys \[2\]: \[traffic_channel_id#\w+, bin#", plan("time_band_join"))
 
 
@@ -71,7 +77,9 @@ def empty_dir(make, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", ["trend_analysis", "detect_anomalies", "data_quality", "rollup_readings"])
+@pytest.mark.parametrize(
+    "name", ["trend_analysis", "detect_anomalies", "data_quality", "rollup_readings", "rollup_lookup"]
+)
 def test_a_channel_gets_the_same_rows_alone_as_among_all(spark, data_root, name):
     query, data_dir = named_queries()[name], str(data_root / "sf0.001")
     whole = query(spark, data_dir)
@@ -80,7 +88,8 @@ def test_a_channel_gets_the_same_rows_alone_as_among_all(spark, data_root, name)
 
 
 def test_polling_calls_every_endpoint_of_every_enabled_channel_once(spark, data_root):
-    data_dir = str(data_root / "sf0.001")
+    data_dir, unpaced = str(data_root / "sf0.001"), ServiceOptions(2, None)
     enabled = run_sql(data_dir, "SELECT DISTINCT channel_id FROM roster WHERE enabled ORDER BY 1")[0].to_pylist()
-    calls = ordered(named_queries()["poll_live_feeds"](spark, data_dir), "channel_id", "endpoint")
+    answers = named_queries()["poll_live_feeds"](spark, data_dir, made_up_service({}), unpaced)
+    calls = ordered(answers, "channel_id", "endpoint")
     assert calls == [(key, endpoint) for key in enabled for endpoint in ("feed", "field", "info", "last")]

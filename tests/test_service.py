@@ -6,11 +6,11 @@ import urllib.error
 
 import pytest
 
-from sensorlake.operators.entries import polled_entries
+from sensorlake.operators.polling import due_channels
 from sensorlake.sources import service
 from sensorlake.sources.service import ServiceOptions
-from sensorlake.sources.transport import HttpTransport, RecordedTransport, recorded_calls
-from tests.builders import NOW, ago, entry, ordered, poll, time, values
+from sensorlake.sources.transport import HttpTransport
+from tests.builders import NOW, ordered, time, values
 
 BASE = "https://sensors.invalid"
 UNPACED = ServiceOptions(workers=2, requests_per_second=None)
@@ -35,8 +35,8 @@ def network():
 
 
 def test_each_endpoint_has_its_address(make, network):
-    transport = HttpTransport(f"{BASE}/", results=20, field=3, open_url=network)
-    answers = service.call_service(service.calls_to(make.channels(1)), transport, UNPACED)
+    transport = HttpTransport(f"{BASE}/", results=20, open_url=network)
+    answers = service.call_service(service.calls_to(make.channels(1), field=3), transport, UNPACED)
     bodies = dict(values(answers, "endpoint", "body"))
     assert {endpoint: json.loads(body)["url"] for endpoint, body in bodies.items()} == {
         "info": f"{BASE}/channels/1.json",
@@ -75,7 +75,7 @@ def test_workers_together_stay_within_the_budget_and_call_once(make, network):
     "build",
     [
         lambda: HttpTransport(BASE, results=8001),
-        lambda: HttpTransport(BASE, field=9),
+        lambda: service.calls_to(None, field=9),
         lambda: ServiceOptions(requests_per_second=0),
         lambda: service.calls_to(None, ["status"]),
     ],
@@ -85,21 +85,15 @@ def test_impossible_requests_are_refused(build):
         build()
 
 
-def test_polls_and_probes_are_built_from_the_latest_recordings(make):
-    recorded = make.polls(poll(entry(2), polled_at=ago(minutes=1)), poll(entry(1)))
-    transport = RecordedTransport.latest(recorded_calls(recorded, make.table("probes")))
-    roster = make.roster(1, 1, 2)
-    earlier, later = (service.poll_channels(roster, transport, run_at, UNPACED) for run_at in (ago(minutes=5), NOW))
-    assert ordered(later, "channel_id", "run_at", "feed_status") == [(1, NOW, 200), (2, NOW, None)]
-    assert values(polled_entries(later), "entry_id") == [2]
-    ids = ordered(earlier, "poll_id") + ordered(later, "poll_id")
-    assert ids == sorted(set(ids))
-    probes = service.probe_channels(make.channels(1), transport, NOW, UNPACED)
-    assert values(probes, "channel_id", "info_status", "last_status") == [(1, 200, None)]
+def test_probes_of_different_candidates_at_one_time_get_different_ids(make, network):
+    transport = HttpTransport(BASE, open_url=network)
+    first, second = (service.probe_channels(make.channels(key, key), transport, NOW, UNPACED) for key in (1, 4))
+    probes = first.union(second).dropDuplicates(["probe_id"])
+    assert ordered(probes, "channel_id", "info_status", "last_status") == [(1, 200, 200), (4, 404, 404)]
 
 
-@pytest.mark.parametrize(("run_at", "due"), [("10:05:02", 1), ("10:15:02", 2), ("11:00", 3), ("00:01", 4)])
+@pytest.mark.parametrize(("run_at", "due"), [("10:05", 1), ("10:15", 3), ("00:00", 4), ("02:00", 5)])
 def test_channels_are_due_once_per_interval(make, run_at, due):
-    intervals = enumerate([5, None, 60, 1440])
+    intervals = enumerate([5, None, 0, 60, 1440])
     roster = make.roster(*({"channel_id": channel_id, "poll_minutes": minutes} for channel_id, minutes in intervals))
-    assert ordered(service.due_channels(roster, time(f"2025-03-12 {run_at}"), 5), "channel_id") == list(range(due))
+    assert ordered(due_channels(roster, time(f"2025-03-12 {run_at}")), "channel_id") == list(range(due))

@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from sensorlake.session import CHECKPOINT_DIR, shared_folder, work_folder
-from sensorlake.store import Batch, Store
+from sensorlake.store import Batch, Store, commit
 from sensorlake.store.folder import Folder
 from tests.builders import ordered, reading, time
 
@@ -19,22 +19,20 @@ def months(make):
 
 
 def files(root):
-    return {path: path.stat().st_mtime_ns for path in Path(root).rglob("*.parquet")}
+    return {path.name: path.stat().st_mtime_ns for path in Path(root).rglob("*.parquet")}
 
 
-def test_an_absent_table_reads_as_empty_and_creating_twice_keeps_rows(store, months):
+def test_an_absent_table_reads_as_empty(store):
     assert not store.readings.exists() and store.readings.read().schema == store.readings.schema
-    store.readings.create()
-    store.readings.append(months)
-    store.readings.create()
-    assert ordered(store.readings.read()) == ordered(months)
+    assert not store.readings.read().collect()
 
 
-def test_a_time_range_lists_only_its_partitions(store, months):
-    store.readings.append(months)
-    february = store.readings.read(time("2025-02-01"), time("2025-03-01"))
+@pytest.mark.parametrize("period", ["day", "month"])
+def test_a_time_range_lists_only_its_partitions_and_a_store_keeps_its_period(spark, tmp_path, months, period):
+    Store(spark, str(tmp_path), period).readings.append(months)
+    february = Store(spark, str(tmp_path)).readings.read(time("2025-02-01"), time("2025-03-01"))
     assert ordered(february, "entry_id") == [2]
-    assert [Path(path).parent.name for path in february.inputFiles()] == ["month=2025-02-01"]
+    assert [Path(path).parent.name for path in february.inputFiles()] == [f"created_at_{period}=2025-02-01"]
 
 
 def test_a_failed_write_is_never_seen(store, months):
@@ -45,14 +43,29 @@ def test_a_failed_write_is_never_seen(store, months):
     assert ordered(store.readings.read()) == ordered(months)
 
 
-def test_an_upsert_rewrites_only_touched_partitions_and_deletes_nothing(store, make, months):
+def test_a_commit_that_dies_between_two_moves_is_finished_by_the_next_job(spark, store, months, monkeypatch):
+    store.readings.append(months)
+    rename, moved = Folder.rename, []
+
+    def rename_one(folder, *names):
+        if moved:
+            raise OSError("made-up outage")
+        moved.append(rename(folder, *names))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
+        patch.setattr(Folder, "rename", rename_one)
+        store.readings.update(lambda rows: rows.withColumn("status", F.lit("new")))
+    assert ordered(Store(spark, store.root).readings.read(), "status") == ["new"] * 3
+
+
+def test_an_upsert_rewrites_only_touched_partitions_and_deletes_nothing(spark, store, make, months):
     store.readings.append(months)
-    before, folders, earlier_read = files(store.root), set(store.readings.folders()), store.readings.read()
+    before, own = files(store.root), files(store.readings.path)
     store.readings.upsert(make.readings(reading("2025-02-01", None, entry_id=2)), ["channel_id", "entry_id"])
-    assert ordered(store.readings.read(), "entry_id", "field1") == [(1, 1), (2, None), (3, 3)]
-    assert ordered(earlier_read) == ordered(months)
+    assert ordered(spark.read.parquet(store.readings.path), "entry_id", "field1") == [(1, 1), (2, None), (3, 3)]
     assert before.items() <= files(store.root).items()
-    assert store.unused_folders() == [folder for folder in folders if folder.endswith("2025-02-01")]
+    assert len(own.items() & files(store.readings.path).items()) == 2
+    assert files(store.unused_folders()[0]).keys() == own.keys() - files(store.readings.path).keys()
 
 
 def test_a_replayed_batch_is_taken_once(store, months):
@@ -61,44 +74,24 @@ def test_a_replayed_batch_is_taken_once(store, months):
     assert store.readings.read().count() == 9
 
 
-def test_a_follower_gets_each_appended_file_once(store, months):
-    for part in (months.where("entry_id = 1"), months.where("entry_id > 1")):
-        store.readings.append(part)
-        for _ in range(2):
-            store.archive.follow(store.readings, lambda rows: rows)
-    assert ordered(store.archive.read()) == ordered(months)
-
-
-def test_day_partitions_can_follow_month_partitions(spark, store, make, months):
-    store.readings.append(months)
-    by_day = Store(spark, store.root, "day").readings
-    more = make.readings(reading("2025-02-01", 9, entry_id=2), reading("2025-02-02", 4, entry_id=4))
-    by_day.insert_unseen(more, ["entry_id"])
-    assert ordered(by_day.read(time("2025-02-01"), time("2025-02-03")), "entry_id", "field1") == [(2, 2), (4, 4)]
-    assert any(folder.endswith("day=2025-02-02") for folder in by_day.folders())
-
-
-def test_attached_files_are_read_and_left_alone(store, make, months, tmp_path):
+def test_seeded_rows_are_read_once_and_their_files_left_alone(spark, make, months, tmp_path):
     export = tmp_path / "export"
     months.drop("poll_id").write.parquet(str(export))
     before = files(export)
-    store.readings.attach([str(export)])
-    store.readings.append(make.readings(reading("2025-01-05", 4, entry_id=4)))
-    store.readings.update(lambda rows: rows.where("entry_id != 2"), time("2025-02-01"), time("2025-03-01"))
-    assert ordered(store.readings.read(), "entry_id") == [1, 3, 4]
+    table = Store(spark, str(tmp_path / "store"), seeds={"readings": spark.read.parquet(str(export))}).readings
+    table.append(make.readings(reading("2025-01-05", 4, entry_id=4)))
+    table.update(lambda rows: rows.where("entry_id != 2"), table.partitions(time("2025-02-01"), time("2025-03-01")))
+    assert ordered(table.read(), "entry_id") == [1, 3, 4]
     assert files(export) == before
-    with pytest.raises(FileExistsError):
-        store.readings.attach([str(export)])
 
 
 def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(store, months):
-    def overtaken(rows):
-        store.readings.append(months)
-        return rows
-
-    with pytest.raises(FileExistsError):
-        store.readings.update(overtaken)
-    assert store.readings.read().count() == 3
+    store.readings.append(months)
+    slower = store.readings.stage_update(lambda rows: rows)
+    store.readings.update(lambda rows: rows.where("entry_id > 1"))
+    with pytest.raises(FileNotFoundError):
+        commit(slower)
+    assert ordered(store.readings.read(), "entry_id") == [2, 3]
 
 
 def test_small_files_round_trip(spark, tmp_path):

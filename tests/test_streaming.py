@@ -7,10 +7,11 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.jobs import maintenance
 from sensorlake.operators import quality, rollups
 from sensorlake.session import changed_settings
 from sensorlake.sources import landing
-from sensorlake.streaming import aggregates, alerts, band_join
+from sensorlake.streaming import aggregates, alerts, band_join, dashboard
 from sensorlake.streaming.ingest import ingest_polls
 from sensorlake.streaming.replay import in_deliveries
 from tests.builders import NOW, ago, entry, ordered, poll, reading, series, values
@@ -162,3 +163,23 @@ def test_deliveries_hold_every_row_once_in_arrival_order(make, loads):
     parts = in_deliveries(make.readings(*(reading(imported_at=loaded) for loaded in loads)), "imported_at")
     found = [row.imported_at for part in parts for row in part.orderBy(F.asc_nulls_last("imported_at")).collect()]
     assert found == sorted(loads, key=lambda loaded: (loaded is None, loaded))
+
+
+def test_the_dashboard_follows_the_store_and_takes_no_compacted_reading_for_a_new_one(store, make, outage):
+    def catch_up():
+        for query in dashboard.follow_readings(store):
+            query.awaitTermination()
+
+    history = make.readings(reading(ago(days=1), 9), reading(ago(hours=3), -1))
+    maintenance.import_history(store, make.channels(1, 2), history)
+    catch_up()
+    store.readings.append(make.readings(reading(ago(hours=2), 4, entry_id=3)))
+    with outage(aggregates.quality_table(store), after_write=True):
+        aggregates.keep_daily_quality(store.readings.stream(), store).awaitTermination()
+    with pytest.raises(RuntimeError, match="live_quality"):
+        maintenance.compact(store)
+    aggregates.keep_daily_quality(store.readings.stream(), store).awaitTermination()
+    maintenance.compact(store)
+    catch_up()
+    shown = ordered(dashboard.dashboard(store, NOW))
+    assert shown == [(1, 3, ago(hours=2), 4, 2, 1.5, 80), (2, 0, None, None, 0, None, 0)]
