@@ -22,6 +22,8 @@ def component_roots(links: DataFrame, stored: Storing) -> DataFrame:
     Roots themselves have no row. The links never grow in number, and a chain takes about log(length) passes.
     """
     supply_workers(links.sparkSession)
+    # A task that is run again must form the same batches.
+    links = links.sortWithinPartitions(*links.columns)
     edges = stored(links.mapInArrow(_stars_of_batches, "id long, root long").distinct())
     while not _are_stars(edges):
         edges = stored(_small_star(_large_star(edges)).distinct())
@@ -61,7 +63,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the least of the node and its neighbours."""
     around = with_group_totals(_neighbours(edges), ["node"], {"least": F.min("neighbour")}, "neighbour")
-    return around.where("neighbour > node").select(F.col("neighbour").alias("id"), F.least("node", "least").alias("root"))
+    return around.where("neighbour > node").selectExpr("neighbour AS id", "least(node, least) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

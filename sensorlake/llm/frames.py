@@ -9,11 +9,12 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.session import broadcast_rows, changed_settings, checkpointed
+from sensorlake.session import broadcast_rows, changed_settings, checkpointed, shuffle_partitions
 from sensorlake.store.folder import scratch_folder
 
 Storing = Callable[[DataFrame], DataFrame]
 
+_BYTES_PER_ROW = 64
 # Once a table is written, nothing reads the shuffles behind it again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -31,11 +32,14 @@ def identified(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count stored rows of small columns, and mark them for broadcast if the session's limit allows.
+    """Count stored rows without arrays, and mark them for broadcast if the session's limit allows.
 
-    More rows get a shuffle join. Both sides then come straight from a shuffle, so Spark splits hot keys itself.
+    Every 64 bytes of text count as a row too. More rows get a shuffle join. Both sides then come straight from a
+    shuffle, so Spark splits hot keys itself.
     """
-    return F.broadcast(rows) if rows.count() <= broadcast_rows(rows.sparkSession) else rows
+    text_bytes = (F.zeroifnull(F.sum(F.octet_length(name))) for name, kind in rows.dtypes if kind == "string")
+    size = rows.agg(F.count("*") + sum(text_bytes) / _BYTES_PER_ROW).first()[0]
+    return F.broadcast(rows) if size <= broadcast_rows(rows.sparkSession) else rows
 
 
 def without_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
@@ -44,11 +48,6 @@ def without_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
     return rows.alias("rows").join(unwanted, F.col(f"rows.{id_column}") == F.col("unwanted.id"), "left_anti")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], spread_by: str, having: str = "true"
 ) -> DataFrame:

@@ -120,7 +120,8 @@ def _later_copies(inside: DataFrame, stored: Storing) -> DataFrame:
         "original",
         "common",
     )
-    return with_running_min(stored(outwards), "n_lines", F.col("common"), ["interval", "after"], ["distance"]).selectExpr(
+    agreeing = with_running_min(stored(outwards), "n_lines", F.col("common"), ["interval", "after"], ["distance"])
+    return agreeing.selectExpr(
         "copy.doc_id",
         "copy.place AS first_line",
         "n_lines",

@@ -148,7 +148,7 @@ def packing_patterns(histogram: Mapping[int, int], capacity: int) -> list[Patter
 
 
 def _slots(spark: SparkSession, patterns: Iterable[Pattern]) -> DataFrame:
-    """A row per pattern and length in it, with the ranks that it takes. A pattern has under √(2·capacity) lengths."""
+    """A row per pattern and length in it, with the ranks it takes. A pattern has under sqrt(2 * capacity) lengths."""
     slots, ranks, sequence = [], Counter(), 0
     for pattern in patterns:
         offset = 0

@@ -67,12 +67,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' token pieces, each with the checksum of its ids."""
     pieces = token_pieces(docs, WordEncoder(tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)), END_OF_DOCUMENT)
-    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "token_ids")
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens", "token_ids")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in sequences of 4096 tokens."""
-    return pack_pieces(document_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return pack_pieces(document_pieces(docs, tokenizer_dir).drop("token_ids"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ _SETS = "id long, size long, tokens array<long>, fingerprint binary"
 
 
 def rare_first_sets(texts: DataFrame, words: int, least_shared: Fraction) -> DataFrame:
-    """For each unique `id` with a non-null `text`: the `size` of its set of shingles of `words` words, and its `tokens`.
+    """For each unique `id` with a non-null `text`: the `size` of its set of `words`-word shingles, and its `tokens`.
 
     `tokens` stand for the shingles that other documents hold too, and ascend from the rarest. They are null unless
     they are at least `least_shared` of the set. Equal sets, and only they, have the same non-null `fingerprint`.
@@ -165,7 +165,8 @@ def _sets(parcels: pa.Table, least_shared: Fraction) -> pa.Table:
     enough = (shared > 0) & (shared * least_shared.denominator >= sizes * least_shared.numerator)
     by_owner = np.split(tokens[np.argsort(owners, kind="stable")], bounds_of(shared)[1:-1])
     sets = [np.sort(own) if wanted else None for own, wanted in zip(by_owner, enough)]
-    fingerprints = [xxhash.xxh3_128_digest(own) if whole else None for own, whole in zip(sets, enough & (shared == sizes))]
+    is_whole = enough & (shared == sizes)
+    fingerprints = [xxhash.xxh3_128_digest(own) if whole else None for own, whole in zip(sets, is_whole)]
     return pa.table(
         {
             "id": ids,

@@ -40,7 +40,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int, max_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int, max_rows: int = 10_000
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks with about `block_bytes` in their column `text`, which must have no nulls."""
     for batch in batches:
         ends = bounds_of(pc.binary_length(batch["text"]).to_numpy())

@@ -123,7 +123,8 @@ def _log_ratios(grams: DataFrame, max_order: int, min_context: int, stored: Stor
     chances = counts.where("order = 0").withColumns(dict.fromkeys(VERDICTS, F.lit(_UNSEEN_CHARACTER)))
     for order in range(1, max_order + 1):
         shorter = chances.select(F.col("gram").alias("tail"), *blended)
-        chances = counts.where(F.col("order") == order).withColumn("tail", F.substr("gram", F.lit(2))).join(shorter, "tail")
+        longer = counts.where(F.col("order") == order).withColumn("tail", F.substr("gram", F.lit(2)))
+        chances = longer.join(shorter, "tail")
     return stored(chances.select("gram", *blended).selectExpr("gram", "ln(block / allow) AS ratio"))
 
 

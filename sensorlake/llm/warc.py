@@ -80,7 +80,7 @@ def write_archives(
     )
     first = {"first": F.min(F.struct("page_id", "url"))}
     digests = with_group_totals(checkpointed(digests), ["sha1", "check"], first, "page_id")
-    original = F.when((F.col("size") >= min_revisit_bytes) & (F.col("first.page_id") < F.col("page_id")), F.col("first"))
+    original = F.when((F.col("size") >= min_revisit_bytes) & F.expr("first.page_id < page_id"), F.col("first"))
     captures = pages.join(digests.select("page_id", "sha1", original.alias("original")), "page_id")
     date = captured_at.strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -196,7 +196,8 @@ def _page_records(date: str, page_id: int, url: str | None, text: bytes, sha1: b
 
     def companion(kind: str, content_type: str, block: str) -> bytes:
         fields = {"WARC-Type": kind, "WARC-Record-ID": _record_id(date, page_id, kind), **common}
-        return warc_records.record(fields | {"WARC-Concurrent-To": capture_id, "Content-Type": content_type}, block.encode())
+        fields |= {"WARC-Concurrent-To": capture_id, "Content-Type": content_type}
+        return warc_records.record(fields, block.encode())
 
     capture = {"WARC-Type": "response", "WARC-Record-ID": capture_id, **common}
     capture |= {"WARC-Payload-Digest": warc_records.labelled_digest(sha1)}

@@ -58,7 +58,8 @@ def test_odd_rows_and_a_conversation_in_many_parts_are_read_back_whole(make, voc
     long_one += [("assistant", "very long " * 30_000), *[("user", "again")] * 100]
     odd = [(None, "assistant", "last <"), (0, "user", "b"), (0, "user", "a"), (1, None, "c"), (2, "assistant", None)]
     rows = [(1, min(place, 201), *turn) for place, turn in enumerate(long_one)] + [(2, *row) for row in odd]
-    formatted = chat.format_chats(with_clashes(make.frame(SCHEMA, [*rows, (None, *odd[0])])), vocabulary, part_chars=2000)
+    turns = with_clashes(make.frame(SCHEMA, [*rows, (None, *odd[0])]))
+    formatted = chat.format_chats(turns, vocabulary, part_chars=2000)
     in_order = [("user", "a"), ("user", "b"), ("", "c"), ("assistant", ""), ("assistant", "last <")]
     found = [row[:5] for row in ordered(chat.chat_digests(formatted, vocabulary))]
     assert found == [digests(1, long_one), digests(2, in_order)]

@@ -55,7 +55,8 @@ def test_runs_equal_those_found_by_searching(make, crowded, min_chars, min_lines
 def test_later_copies_go_whole_while_short_repeats_and_odd_rows_stay(make):
     notice, huge = "This made-up notice is long enough to count as a repeat.", "é" * 1_000_000
     many = "\n".join(map(str, range(20_000)))
-    texts = [f"{notice}\nOk.\n{huge}", f"Own.\n{notice}\nOk.\nEnd.\n{huge}", "Ok.", None, "", f"{many}\n{notice}", notice]
+    texts = [f"{notice}\nOk.\n{huge}", f"Own.\n{notice}\nOk.\nEnd.\n{huge}", "Ok.", None, ""]
+    texts += [f"{many}\n{notice}", notice]
     assert ordered(drop_repeated_lines(documents(make, texts, (0, texts[0]), (None, notice)))) == [
         (0, texts[0], 3, 0),
         (1, "Own.\nEnd.", 5, 3),

@@ -48,8 +48,8 @@ def test_a_document_is_drawn_in_proportion_to_its_quality(spark):
 
 
 def test_odd_rows_have_defined_copies(make, crowded):
-    rows = [(0, "w " * 300_000, "unwanted"), (1, None, None), (2, "", "blank"), *[(3, "%%", None)] * 2, (None, "a", None)]
-    docs = with_clashes(make.frame(SCHEMA, rows))
+    rows = [(0, "w " * 300_000, "unwanted"), (1, None, None), (2, "", "blank"), *[(3, "%%", None)] * 2]
+    docs = with_clashes(make.frame(SCHEMA, [*rows, (None, "a", None)]))
     mixed = mix_sources(docs, Mixture(named_weights({None: 1.0, "blank": 2.0})))
     assert (mixed.columns, ordered(mixed, "doc_id")) == (docs.columns, [3, 3, 3])
 
