@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.documents import call_error, parse_entry
 from sensorlake.functions.evaluation import computed_once
 from sensorlake.functions.fields import field_by_number
-from sensorlake.functions.times import DAY, at
+from sensorlake.functions.times import DAY, MICROSECOND, at
 from sensorlake.jobs import ingest
 from sensorlake.jobs.rollups import refresh_rollups
 from sensorlake.operators.entries import type_entries, with_feed
@@ -65,7 +65,11 @@ def poll_adaptively(
     A channel whose stored readings are all older than `silence` is skipped as `silent`; with None it is checked too,
     and can return. The others are asked for their last entry, and fetched only if that isn't their last stored one.
     """
-    channels = enabled_channels(roster).join(greatest_entry_ids(store.recent_keys.read()), "channel_id", "left")
+    last_stored = service.with_poll_id(greatest_entry_ids(store.recent_keys.read()).withColumn("run_at", at(as_of)))
+    # What an interrupted attempt at this run has stored must not make its channels look unchanged.
+    begun = ingest.unfinished(store, store.poll_inserts.read(as_of, as_of + MICROSECOND))
+    last_stored = last_stored.join(begun, "poll_id", "left_anti").select("channel_id", "stored_entry_id")
+    channels = enabled_channels(roster).join(last_stored, "channel_id", "left")
     channels = service.with_poll_id(channels.withColumns({"run_at": at(as_of), "silent": F.lit(False)}))
     if silence is not None:
         heard = store.readings.read(as_of - silence).groupBy("channel_id").agg(F.count("*").alias("heard"))

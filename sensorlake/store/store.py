@@ -65,7 +65,7 @@ class Store:
         self.quality = self.table("quality", schemas.QUALITY, "check_date", ["channel_id", "checked_at"])
         self.run_log = self.table("run_log", schemas.RUN_LOG, "run_at")
         self.quarantine = self.table("quarantine", schemas.QUARANTINE, "polled_at")
-        self.unreadable = self.table("unreadable", schemas.UNREADABLE)
+        self.unreadable = self.table("unreadable", schemas.UNREADABLE, "polled_at")
         self.refused_calls = self.table("refused_calls", schemas.REFUSED_CALLS)
         self.failed_calls = self.table("failed_calls", schemas.FAILED_CALLS, "run_at")
 

@@ -11,13 +11,14 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from sensorlake.functions.times import MICROSECOND, date_column, first_date, first_date_of, utc
+from sensorlake.functions.times import MICROSECOND, date_column, first_date, first_date_of
 from sensorlake.operators.selection import during
 from sensorlake.session import checkpointed, side_by_side
 from sensorlake.store.folder import Folder
@@ -27,6 +28,8 @@ STAGED, REPLACED = "commits/staged", "replaced"
 _TAKEN = "commits/taken"
 # File names tell appended rows from rewritten ones, so that a stream can follow the former.
 _ADDED, _REWRITTEN = "added", "rewritten"
+# Spark's name for the partition of nulls. It sorts after every date.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -156,7 +159,7 @@ class Table:
             folders = [f"{self.name}/{name}" for name in names if parts is None or name.split("=")[1] in parts]
         if self.time_column:
             first = first_date_of(since or datetime.min, self.period).isoformat()
-            last = first_date_of(utc(until or datetime.max) - MICROSECOND, self.period).isoformat()
+            last = first_date_of(until - MICROSECOND, self.period).isoformat() if until else _NO_VALUE
             inner = ((folder, name) for folder in folders for name in self.root.names(folder))
             folders = [f"{folder}/{name}" for folder, name in inner if first <= name.split("=")[1] <= last]
         return folders
@@ -166,8 +169,9 @@ class Table:
         existing = self.partitions()
         if not existing or not self._partition_columns:
             return existing
-        values = {name: self._dates().get(name, F.col(name)) for name in self._partition_columns}
-        levels = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in values.items())
+        values = (self._dates.get(name, F.col(name)) for name in self._partition_columns)
+        texts = (F.coalesce(value.cast("string"), F.lit(_NO_VALUE)) for value in values)
+        levels = (F.concat(F.lit(f"{name}="), value) for name, value in zip(self._partition_columns, texts))
         folders = rows.select(F.concat_ws("/", F.lit(self.name), *levels).alias("folder")).distinct()
         return [row.folder for row in folders.where(f"folder IN ({', '.join(map(repr, existing))})").collect()]
 
@@ -181,8 +185,9 @@ class Table:
         if self.has_taken(batch):
             return self.rows_in([])
         change = self._stage(self._balanced(rows), _ADDED, [], [batch])
-        commit(change, *self.stage_derived(self._read_files(change.places), also))
-        return self._read_files(change.places.values())
+        staged = _read_parquet(self.root, change.places if self.derived or also else [], self.schema)
+        commit(change, *(self.stage_derived(staged, also) if change.places else []))
+        return self.rows_in(change.places.values())
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key isn't stored. Equal keys must have equal times: only the rows' own partitions are read."""
@@ -253,6 +258,7 @@ class Table:
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, *(StructField(name, DateType()) for name in self._date_sources)])
 
+    @cached_property
     def _dates(self) -> dict[str, Column]:
         return {name: first_date(*source) for name, source in self._date_sources.items()}
 
@@ -263,23 +269,15 @@ class Table:
         return self.seed is not None and not self.has_taken(_SEED)
 
     def _with_seed(self, rows: DataFrame) -> DataFrame:
-        return rows.unionByName(self.seed.to(self.schema).withColumns(self._dates())) if self._has_seed() else rows
+        return rows.unionByName(self.seed.to(self.schema).withColumns(self._dates)) if self._has_seed() else rows
 
     def _load(self, names: Iterable[str]) -> DataFrame:
         return _read_parquet(self.root, names, self._stored_schema, basePath=self.path)
 
-    def _read_files(self, names: Iterable[str]) -> DataFrame:
-        """Files that were just written, wherever they are. A `part_column` is only in their folders' names."""
-        rows = _read_parquet(self.root, names, self.schema)
-        if not self.part_column:
-            return rows
-        part = F.regexp_extract(F.input_file_name(), f"{self.part_column}=([^/]*)", 1)
-        return rows.withColumn(self.part_column, part.cast(self.schema[self.part_column].dataType))
-
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Rebalancing splits a large day over many tasks and gathers small ones, so files come out of even size."""
         together = (self.part_column, self.time_column and date_column(self.time_column, "day"))
-        return rows.to(self.schema).withColumns(self._dates()).hint("rebalance", *filter(None, together))
+        return rows.to(self.schema).withColumns(self._dates).hint("rebalance", *filter(None, together))
 
     def _stage(self, rows: DataFrame, kind: str, replaced: Iterable[str], batches: Iterable[Batch | None]) -> Change:
         write = uuid.uuid4().hex

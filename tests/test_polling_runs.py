@@ -47,6 +47,14 @@ def test_an_adaptive_run_fetches_only_changed_channels_and_can_wake_silent_ones(
     assert values(woken, "outcome", "inserted") == [("loaded", 1)]
 
 
+def test_an_interrupted_adaptive_run_is_completed_by_starting_it_again(store, make, outage):
+    run = (store, make.roster(1), made_up_service({1: [entry(1)]}), NOW, UNPACED)
+    with outage(store.readings, after_write=True):
+        polling.poll_adaptively(*run)
+    assert values(polling.poll_adaptively(*run), "outcome", "inserted") == [("loaded", 1)]
+    assert store.rollups.read().count() == 2
+
+
 def test_single_fields_are_typed_and_their_failures_recorded(store, make):
     labels = {"field1_name": "Level", "field2_name": "", "field3_name": " "}
     channels = make.channels(labels, {"field8_name": "Flow"})
