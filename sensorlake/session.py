@@ -24,6 +24,8 @@ _DEFAULT_SETTINGS = {
     # A stream takes checkpoints in every batch, and generates the same code for each.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM never compiles a longer method, and a wide aggregate would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
