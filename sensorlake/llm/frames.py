@@ -17,6 +17,8 @@ Storing = Callable[[DataFrame], DataFrame]
 _BYTES_PER_ROW = 64
 # Once a table is written, nothing reads the shuffles behind it again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch is held several times over outside the heap, in the JVM and in the Python worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def identified(rows: DataFrame, id_column: str) -> DataFrame:
@@ -31,6 +33,12 @@ def identified(rows: DataFrame, id_column: str) -> DataFrame:
     return wrapped.groupBy("id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
+def checkpointed_in_small_batches(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows whose plan sends whole texts to Python workers."""
+    with changed_settings(rows.sparkSession, _SMALL_BATCHES):
+        return checkpointed(rows)
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Count stored rows without arrays, and mark them for broadcast if the session's limit allows.
 
@@ -44,7 +52,7 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 
 def without_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
     """The rows whose id is not in the single column of `ids`, with their columns as they are."""
-    unwanted = broadcast_if_few(checkpointed(ids.toDF("id"))).alias("unwanted")
+    unwanted = broadcast_if_few(checkpointed_in_small_batches(ids.toDF("id"))).alias("unwanted")
     return rows.alias("rows").join(unwanted, F.col(f"rows.{id_column}") == F.col("unwanted.id"), "left_anti")
 
 
@@ -121,7 +129,7 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Storing]:
 
         def stored(rows: DataFrame) -> DataFrame:
             path = f"{folder.path}/{next(numbers)}"
-            with changed_settings(spark, _RELEASE_SHUFFLES):
+            with changed_settings(spark, _RELEASE_SHUFFLES | _SMALL_BATCHES):
                 rows.write.parquet(path)
             return spark.read.schema(rows.schema).parquet(path)
 

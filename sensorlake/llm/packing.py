@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.frames import broadcast_if_few, numbered
+from sensorlake.llm.frames import broadcast_if_few, checkpointed_in_small_batches, numbered
 from sensorlake.llm.tasks import blobs, bounds_of, spans, supply_workers, text_blocks
 from sensorlake.llm.tokens import TextEncoder
 from sensorlake.session import checkpointed
@@ -84,8 +84,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     that a `sequence_id` or `offset` is replaced.
     """
     spark = pieces.sparkSession
-    pieces = pieces.drop("sequence_id", "offset")
-    pieces = checkpointed(pieces.select(F.monotonically_increasing_id().alias("piece"), F.struct("*").alias("row")))
+    pieces = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    pieces = checkpointed_in_small_batches(pieces.withColumn("piece", F.monotonically_increasing_id()))
     sizes = checkpointed(pieces.select("piece", "row.length", "row.doc_id", "row.start"))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(sizes.groupBy(fitting).count().collect())

@@ -45,6 +45,7 @@ def text_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks with about `block_bytes` in their column `text`, which must have no nulls."""
     for batch in batches:
+        release_memory()
         ends = bounds_of(pc.binary_length(batch["text"]).to_numpy())
         start = 0
         while start < batch.num_rows:
@@ -53,6 +54,15 @@ def text_blocks(
             start = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A worker outlives its tasks, and Arrow's own allocator and NumPy's would each hold on to their peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from sensorlake.llm.tasks import bounds_of, spans
 
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 1_500_000
 KNOWN_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 256
 
