@@ -275,9 +275,8 @@ class Table:
         return _read_parquet(self.root, names, self._stored_schema, basePath=self.path)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing splits a large day over many tasks and gathers small ones, so files come out of even size."""
-        together = (self.part_column, self.time_column and date_column(self.time_column, "day"))
-        return rows.to(self.schema).withColumns(self._dates).hint("rebalance", *filter(None, together))
+        """Rebalancing splits a large partition over many tasks and gathers small ones, so files are of even size."""
+        return rows.to(self.schema).withColumns(self._dates).hint("rebalance", *self._partition_columns)
 
     def _stage(self, rows: DataFrame, kind: str, replaced: Iterable[str], batches: Iterable[Batch | None]) -> Change:
         write = uuid.uuid4().hex
