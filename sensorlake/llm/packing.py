@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.frames import broadcast_if_few, checkpointed_in_small_batches, numbered
+from sensorlake.llm.frames import checkpointed_in_small_batches, numbered
 from sensorlake.llm.tasks import blobs, bounds_of, spans, supply_workers, text_blocks
 from sensorlake.llm.tokens import TextEncoder
 from sensorlake.session import checkpointed
@@ -103,7 +103,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
             "first_offset + (rank - first_rank) % per_pack * length AS offset",
         )
     )
-    return pieces.join(broadcast_if_few(checkpointed(places)), "piece").select("row.*", "sequence_id", "offset")
+    return pieces.join(places, "piece").select("row.*", "sequence_id", "offset")
 
 
 def packed_sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
