@@ -36,8 +36,9 @@ _STEPS_PER_DOUBLING = 1024
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # The row of a block that has no `shard` is not counted. It lists the block's documents, and those holders of
-# shingles that the counted rows leave out. `owners` are places in that list.
-_PARCEL = "block long, shard int, ids binary, sizes binary, shingles binary, owners binary, numbers binary"
+# shingles that the counted rows leave out. `owners` are places in that list. Only rows on their way to be counted hold
+# hashes as `shingles`; the others hold places among the block's distinct shingles, where a row's own begin at `start`.
+_PARCEL = "block long, shard int, start long, ids binary, sizes binary, shingles binary, owners binary, numbers binary"
 _SETS = "id long, size long, tokens array<long>, fingerprint binary"
 
 
@@ -110,6 +111,7 @@ def _parcels(block: pa.RecordBatch, words: int, shards: int) -> Iterator[pa.Reco
         {
             "block": np.full(len(nothing), ids[0]),
             "shard": shard_of[bounds[:-1]].astype(np.int32),
+            "start": bounds[:-1],
             "ids": nothing,
             "sizes": nothing,
             "shingles": blobs(distinct, bounds),
@@ -121,9 +123,10 @@ def _parcels(block: pa.RecordBatch, words: int, shards: int) -> Iterator[pa.Reco
         {
             "block": ids[:1],
             "shard": pa.nulls(1, pa.int32()),
+            "start": [0],
             "ids": [ids.tobytes()],
             "sizes": [np.bincount(owners, minlength=len(ids)).tobytes()],
-            "shingles": [distinct[held[~is_first]].tobytes()],
+            "shingles": [held[~is_first].astype(np.uint32).tobytes()],
             "owners": [owners[~is_first].tobytes()],
             "numbers": pa.nulls(1, pa.binary()),
         }
@@ -142,21 +145,22 @@ def _answers(parcels: pa.Table, shards: int) -> pa.Table:
     frequency = np.bincount(place, joined_blobs(parcels["numbers"], np.uint16)[0])
     serials = np.cumsum(frequency > 1) * shards + shard
     shared = np.flatnonzero((frequency > 1)[place])
-    place, bounds = place[shared], np.searchsorted(shared, bounds)
+    place, kept = place[shared], np.searchsorted(shared, bounds)
     tokens = (np.log2(frequency[place]) * _STEPS_PER_DOUBLING).astype(np.int64) << _SERIAL_BITS | serials[place]
+    in_block = shared + np.repeat(parcels["start"].to_numpy() - bounds[:-1], np.diff(kept))
     answers = (
-        parcels.select(["block", "shard", "ids", "sizes"])
-        .append_column("shingles", blobs(hashes[shared], bounds))
-        .append_column("owners", blobs(joined_blobs(parcels["owners"], np.uint16)[0][shared], bounds))
-        .append_column("numbers", blobs(tokens, bounds))
+        parcels.select(["block", "shard", "start", "ids", "sizes"])
+        .append_column("shingles", blobs(in_block.astype(np.uint32), kept))
+        .append_column("owners", blobs(joined_blobs(parcels["owners"], np.uint16)[0][shared], kept))
+        .append_column("numbers", blobs(tokens, kept))
     )
-    return answers.filter(np.diff(bounds) > 0)
+    return answers.filter(np.diff(kept) > 0)
 
 
 def _sets(parcels: pa.Table, least_shared: Fraction) -> pa.Table:
     answers, listing = parcels.filter(pc.field("shard").is_valid()), parcels.filter(pc.field("shard").is_null())
     ids, sizes = (joined_blobs(listing[name], np.int64)[0] for name in ("ids", "sizes"))
-    answered, left_out = (joined_blobs(rows["shingles"], np.uint64)[0] for rows in (answers, listing))
+    answered, left_out = (joined_blobs(rows["shingles"], np.uint32)[0] for rows in (answers, listing))
     tokens, order = joined_blobs(answers["numbers"], np.int64)[0], np.argsort(answered)
     tokens = np.concatenate([tokens, tokens[order[np.searchsorted(answered[order], left_out)]]])
     owners = np.concatenate([joined_blobs(rows["owners"], np.uint16)[0] for rows in (answers, listing)])
