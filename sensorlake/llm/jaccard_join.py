@@ -8,11 +8,13 @@ The filters are those of Xiao et al., "Efficient Similarity Joins for Near Dupli
 - Suffix: a few binary searches bound the overlap of the rest before it is counted.
 
 A group of n near copies has n²/2 links but needs only n - 1 of them. So each shingle's holders are first tried against
-one anchor, and after that only pairs that are not connected yet are formed. No pair is verified twice.
+one anchor, again with other anchors while that pays, and only then are the remaining pairs between different
+components formed. No pair is verified twice.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
@@ -29,7 +31,9 @@ from sensorlake.session import checkpointed
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
-TILE_POSTINGS = 256
+TILE_PARTS = 256
+# Up to so many open pairs, forming them all is cheaper than trying other anchors.
+_PAIRS_PER_POSTING = 16
 _SUFFIX_DEPTH = 2
 
 
@@ -58,8 +62,7 @@ def similar_pairs(docs: DataFrame, threshold: float = THRESHOLD, words: int = SH
     """
     with scratch_tables(docs.sparkSession, "jaccard") as stored:
         join = _PrefixJoin(identified(docs, "doc_id"), threshold, words, stored)
-        postings = join.postings.withColumns({"component": F.col("id"), "apart": F.lit(True)})
-        links = join.verified(_unconnected_pairs(postings)).where("similarity IS NOT NULL")
+        links = join.links(_unconnected_pairs(*join.contested(join.postings.withColumn("component", F.col("id")))))
         copies = join.copies.select("first", "id", F.lit(1.0))
         return checkpointed(links.union(copies).toDF("doc_id", "other_id", "similarity"))
 
@@ -67,29 +70,25 @@ def similar_pairs(docs: DataFrame, threshold: float = THRESHOLD, words: int = SH
 def _groups(docs: DataFrame, threshold: float, words: int) -> DataFrame:
     with scratch_tables(docs.sparkSession, "jaccard") as stored:
         join = _PrefixJoin(docs, threshold, words, stored)
-        tried = join.verified(_anchor_pairs(join.postings))
-        roots = broadcast_if_few(component_roots(tried.where("similarity IS NOT NULL").select("a", "b"), stored))
-
-        postings = _with_root(join.postings, "component", F.col("id"), roots)
-        postings = _with_root(postings, "anchored", F.col("anchor.id"), roots)
-        postings = postings.withColumn("apart", F.col("component") != F.col("anchored"))
-        bridges = join.verified(_unconnected_pairs(postings).join(tried, ["a", "b"], "left_anti"))
-        bridges = bridges.where("similarity IS NOT NULL").select("a", "b")
-
-        groups = join.sets.select("id", "size").join(broadcast_if_few(join.copies), "id", "left")
-        groups = _with_root(groups, "component_id", F.coalesce("first", "id"), roots)
-        if bridges.count():
-            bridges = _with_root(_with_root(bridges, "a", F.col("a"), roots), "b", F.col("b"), roots)
-            merged = broadcast_if_few(component_roots(bridges, stored))
-            groups = _with_root(groups, "component_id", F.col("component_id"), merged)
-        return checkpointed(groups.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id"))
+        roots = component_roots(join.links(_matching(join.postings, "anchor")).drop("similarity"), stored)
+        pairs_before = math.inf
+        for attempt in itertools.count():
+            postings, parts = join.contested(_with_component(join.postings, F.col("id"), roots))
+            size, pairs = parts.selectExpr("sum(members)", "sum(members / 2 * (holders - members))").first()
+            if not size or not _PAIRS_PER_POSTING * size < pairs < pairs_before / 2:
+                break
+            roots, pairs_before = _merged(roots, join.links(_drawn_pairs(postings, attempt)), stored), pairs
+        roots = _merged(roots, join.links(_unconnected_pairs(postings, parts)), stored)
+        groups = join.sets.select("id", "size").join(join.copies, "id", "left")
+        groups = _with_component(groups, F.coalesce("first", "id"), roots)
+        return checkpointed(groups.selectExpr("id AS doc_id", "size AS n_shingles", "component AS component_id"))
 
 
 class _PrefixJoin:
     """The stored tables of one join.
 
     `sets` has every document. `copies` gives each later document with an equal set its `first`; they take no further
-    part. `postings` has a row per prefix token that might lead to a link.
+    part. `postings` has a row per prefix token that might lead to a link. `tried` are the pairs verified so far.
     """
 
     def __init__(self, docs: DataFrame, threshold: float, words: int, stored: Storing):
@@ -97,6 +96,7 @@ class _PrefixJoin:
             raise ValueError("threshold must be above 0 and at most 1, and shingles need at least one word")
         self.threshold = Fraction(threshold).limit_denominator(10**6)
         self.stored = stored
+        self.tried: list[DataFrame] = []
         texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
         self.sets = stored(rare_first_sets(texts, words, self.threshold))
         whole = self.sets.where("fingerprint IS NOT NULL").select("id", "fingerprint")
@@ -131,51 +131,80 @@ class _PrefixJoin:
         return (
             with_group_totals(postings, ["token"], totals, "id", having="holders > 1")
             .where("size <= most_reach AND reach >= least_size")
-            .select("token", "id", "size", "reach", "holders", "anchor")
+            .select("token", "id", "size", "reach", "anchor")
+        )
+
+    def contested(self, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The postings of tokens that more than one `component` holds, and a summary of each component's part."""
+        parts = postings.groupBy("token", "component").agg(
+            F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach")
         )
+        totals = {"holders": F.sum("members"), "parts": F.count("*")}
+        parts = self.stored(with_group_totals(parts, ["token"], totals, "component", having="parts > 1"))
+        return self.stored(postings.drop("anchor").join(parts, ["token", "component"], "left_semi")), parts
 
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """Distinct pairs `a`, `b` with their `similarity`, which is null below the threshold."""
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """Those of the distinct pairs `a`, `b` that are new and reach the threshold, with their `similarity`."""
         threshold = self.threshold
-        pairs = self.stored(pairs)
+        for earlier in self.tried:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        self.tried.append(pairs := self.stored(pairs))
         for end in "ab":
             pairs = pairs.join(self.distinct_sets.toDF(end, f"size_{end}", f"tokens_{end}"), end)
         judged = pairs.mapInArrow(lambda batches: _verify(batches, threshold), "a long, b long, similarity double")
-        return self.stored(judged)
+        return self.stored(judged.where("similarity IS NOT NULL"))
+
+
+def _with_component(rows: DataFrame, node: Column, roots: DataFrame) -> DataFrame:
+    found = rows.join(broadcast_if_few(roots.toDF("node", "root")), node == F.col("node"), "left")
+    return found.withColumn("component", F.coalesce("root", node)).drop("node", "root")
+
+
+def _merged(roots: DataFrame, links: DataFrame, stored: Storing) -> DataFrame:
+    return component_roots(roots.union(links.drop("similarity")), stored) if links.count() else roots
 
 
-def _with_root(rows: DataFrame, name: str, node: Column, roots: DataFrame) -> DataFrame:
-    found = rows.join(roots.toDF("_node", "_root"), node == F.col("_node"), "left")
-    return found.withColumn(name, F.coalesce("_root", node)).drop("_node", "_root")
+def _within_reach(other: str) -> Column:
+    """The length and position filters, between a row and the struct in its column `other`."""
+    return F.expr(f"size <= {other}.reach AND {other}.size <= reach")
 
 
 def _matching(postings: DataFrame, other: str) -> DataFrame:
-    """The distinct pairs of a posting and the one in its column `other` that pass the length and position filters."""
+    """The distinct pairs of a posting and the one in its column `other` that pass the filters."""
     return (
-        postings.where(f"id != {other}.id AND size <= {other}.reach AND {other}.size <= reach")
+        postings.where(_within_reach(other) & (F.col("id") != F.col(f"{other}.id")))
         .select(F.least("id", f"{other}.id").alias("a"), F.greatest("id", f"{other}.id").alias("b"))
         .distinct()
     )
 
 
-def _anchor_pairs(postings: DataFrame) -> DataFrame:
-    return _matching(postings, "anchor")
+def _drawn_pairs(postings: DataFrame, seed: int) -> DataFrame:
+    """Pairs with an anchor drawn at random, which falls into a large group even if an outsider was the first."""
+    drawn = F.min(F.struct(F.xxhash64(F.lit(seed), "id"), "id", "size", "reach", "component"))
+    anchored = with_group_totals(postings, ["token"], {"anchor": drawn}, "id")
+    return _matching(anchored.where("component != anchor.component"), "anchor")
 
 
-def _unconnected_pairs(postings: DataFrame) -> DataFrame:
-    """Matching postings of different `component`s. One of any two such is `apart` from the token's anchor.
+def _unconnected_pairs(postings: DataFrame, parts: DataFrame) -> DataFrame:
+    """All matching postings of different components.
 
-    The holders of a frequent token are dealt into tiles, and only those that are apart visit every tile.
+    A token's `parts` are matched as wholes, in tiles if they are many. Their members are then brought in one side at a
+    time, so a large component costs nothing where the filters rule it out.
     """
-    tiles = F.ceil(F.col("holders") / TILE_POSTINGS)
-    dealt = postings.withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
-    visitors = postings.where("apart").select(
-        "token",
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        F.struct("id", "size", "reach", "component").alias("visitor"),
+    tiles = F.ceil(F.col("parts") / TILE_PARTS)
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+    visitors = parts.select("token", every_tile, F.struct("component", "size", "reach").alias("other"))
+    return _matching(
+        parts.withColumn("tile", F.pmod(F.xxhash64("component"), tiles))
+        .join(visitors, ["token", "tile"])
+        .where(F.expr("component < other.component") & _within_reach("other"))
+        .select("token", "component", "other")
+        .join(postings, ["token", "component"])
+        .where(_within_reach("other"))
+        .select("token", "other.component", F.struct("id", "size", "reach").alias("partner"))
+        .join(postings, ["token", "component"]),
+        "partner",
     )
-    met = dealt.join(visitors, ["token", "tile"])
-    return _matching(met.where("component != visitor.component AND (NOT apart OR id < visitor.id)"), "visitor")
 
 
 def _verify(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:

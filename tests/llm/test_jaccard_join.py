@@ -27,7 +27,7 @@ def every_link(sets, percent):
 def texts(monkeypatch):
     """Drifting copies, texts around one passage, pairs at the threshold and odd rows, in small blocks and tiles."""
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 3000)
-    monkeypatch.setattr(jaccard_join, "TILE_POSTINGS", 8)
+    monkeypatch.setattr(jaccard_join, "TILE_PARTS", 4)
     draw, made = random.Random(4), []
     for length in (6, 14, 30, 60, 120):
         family = [words(draw, length, vocabulary=40)]
@@ -42,15 +42,30 @@ def texts(monkeypatch):
     return draw.sample([*map(" ".join, made), *odd], len(made) + len(odd))
 
 
-def test_groups_equal_those_of_all_pairs_and_no_pair_is_verified_twice(make, texts, crowded, monkeypatch):
-    verified, verify = [], jaccard_join._PrefixJoin.verified
+@pytest.fixture
+def verified(monkeypatch):
+    """Gets every pair that is verified."""
+    pairs, links = [], jaccard_join._PrefixJoin.links
+
+    def recording(join, candidates):
+        found = links(join, candidates)
+        pairs.extend(ordered(join.tried[-1]))
+        return found
+
+    monkeypatch.setattr(jaccard_join._PrefixJoin, "links", recording)
+    return pairs
+
+
+def test_a_large_group_takes_few_pairs_even_if_outsiders_are_its_first_anchors(make, verified):
+    draw = random.Random(5)
+    whole = words(draw, 100)
+    excerpts = [whole[start : start + 8] for start in range(0, 96, 4)]
+    texts = map(" ".join, [*(whole + words(draw, 5) for _ in range(300)), *excerpts])
+    assert ordered(near_duplicate_groups(documents(make, texts)), "component_id") == [0] * 300 + list(range(300, 324))
+    assert len(verified) < 1000
 
-    def recording(join, pairs):
-        judged = verify(join, pairs)
-        verified.extend(ordered(judged, "a", "b"))
-        return judged
 
-    monkeypatch.setattr(jaccard_join._PrefixJoin, "verified", recording)
+def test_groups_equal_those_of_all_pairs_and_no_pair_is_verified_twice(make, texts, crowded, verified):
     sets = [shingle_set(text, 5) for text in texts]
     least = components(range(len(sets)), every_link(sets, 75))
     assert ordered(near_duplicate_groups(documents(make, texts))) == [(n, len(sets[n]), least[n]) for n in least]
