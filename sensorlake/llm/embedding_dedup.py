@@ -1,8 +1,8 @@
 """Near-duplicate vectors, found through cross-polytope buckets and verified by their cosine.
 
-Equal vectors are merged first. Buckets are then formed from ids alone, and vectors travel only to those where one
-meets another. A crowded bucket is cut into tiles, each compared by one matrix product. Tiles return link counts and
-spanning stars, not pairs, and a pair counts only in the first table where it meets.
+Equal vectors are merged first, by a 128-bit digest. Buckets are then formed from ids alone, and vectors travel only to
+those where one meets another. A crowded bucket is cut into tiles, each compared by one matrix product. Tiles return
+link counts and spanning stars, not pairs, and a pair counts only in the first table where it meets.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from sensorlake.session import checkpointed
 
 TILE_VECTORS = 512
 _PAIRS_AT_ONCE = 200_000
+_BUCKET = ["label", "dimension", "table", "bucket"]
 
 
 def near_duplicate_vectors(
@@ -30,7 +31,7 @@ def near_duplicate_vectors(
     threshold: float = 0.93,
     label_column: str | None = None,
     recall: float = 0.995,
-    probes: int = 8,
+    probes: int = 4,
     seed: int = 0,
 ) -> DataFrame:
     """Per `vec_id`: `n_links` to other vectors, the least id that links reach as `component_id`, and `kept`.
@@ -54,25 +55,24 @@ def near_duplicate_vectors(
     usable = rows.where(F.col("label").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 
     with scratch_tables(embeddings.sparkSession, "vectors") as stored:
-        equal = with_group_totals(usable, ["label", "vector"], {"first": F.min("id"), "copies": F.count("*")}, "id")
-        equal = stored(equal.withColumn("vector", F.when(F.col("id") == F.col("first"), F.col("vector"))))
-        distinct = equal.where("id = first").select("id", "label", "dimension", "copies", "vector")
+        digest = {"high": F.xxhash64("label", "vector"), "low": F.xxhash64("vector", "label")}
+        totals = {"first": F.min("id"), "copies": F.count("*")}
+        equal = with_group_totals(stored(usable.withColumns(digest).select("id", *digest)), list(digest), totals, "id")
+        equal = stored(equal.drop(*digest))
+        distinct = stored(rows.join(equal.where("id = first").drop("first"), "id"))
         largest = distinct.groupBy("label", "dimension").count().agg(F.max(F.struct("count", "dimension"))).first()[0]
         family = CrossPolytopeHash.planned(*(largest or (0, 1)), threshold, recall, probes, seed)
         schema = f"{distinct.schema.toDDL()}, buckets array<long>"
         hashed = stored(distinct.mapInArrow(lambda batches: _with_buckets(batches, family), schema))
 
-        found = _tiles(hashed, family.tables).mapInArrow(
+        found = _tiles(hashed, _meetings(hashed, family.tables, stored)).mapInArrow(
             lambda batches: _links(batches, family.tables, threshold), "id long, least long, links long"
         )
         found = stored(found)
-        counts = stored(found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links")))
+        counts = found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
         roots = component_roots(found.where("least < id").select("id", "least"), stored).toDF("first", "root")
-        linked = (
-            equal.select("id", "first", "copies")
-            .join(broadcast_if_few(stored(counts.join(roots, "first", "left"))), "first", "left")
-            .selectExpr("id", "copies - 1 + zeroifnull(links) AS links", "coalesce(root, first) AS root")
-        )
+        linked = equal.join(broadcast_if_few(stored(counts.join(roots, "first", "left"))), "first", "left")
+        linked = linked.selectExpr("id", "copies - 1 + zeroifnull(links) AS links", "coalesce(root, first) AS root")
         result = rows.select("id").join(linked, "id", "left")
         result = result.selectExpr("id AS vec_id", "zeroifnull(links) AS n_links", "coalesce(root, id) AS component_id")
         return checkpointed(result.withColumn("kept", F.col("vec_id") == F.col("component_id")))
@@ -89,20 +89,25 @@ def _with_buckets(batches: Iterable[pa.RecordBatch], family: CrossPolytopeHash)
                 yield rows.append_column("buckets", pa.ListArray.from_arrays(bounds, buckets.ravel()))
 
 
-def _tiles(hashed: DataFrame, tables: int) -> DataFrame:
+def _meetings(hashed: DataFrame, tables: int, stored: Storing) -> DataFrame:
+    """The visits to buckets that are home to a vector and have another visitor, with their `visitors` and `hosts`."""
+    probes = hashed.selectExpr(
+        "id", "label", "dimension", f"size(buckets) div {tables} AS probes", "posexplode(buckets) AS (place, bucket)"
+    ).selectExpr("label", "dimension", "place div probes AS table", "bucket", "id", "place % probes = 0 AS home")
+    homes = probes.where("home").groupBy(*_BUCKET).agg(F.min("id").alias("first_host"))
+    guests = stored(probes.join(stored(homes), _BUCKET).where("id != first_host"))
+    first_hosts = guests.select(*_BUCKET, "first_host", F.lit(True)).distinct()
+    totals = {"visitors": F.count("*"), "hosts": F.count_if("home")}
+    return with_group_totals(guests.drop("first_host").union(first_hosts), _BUCKET, totals, "id")
+
+
+def _tiles(hashed: DataFrame, meetings: DataFrame) -> DataFrame:
     """A row per tile, with its `table` and about twice `TILE_VECTORS` `members` at most.
 
     A bucket compares all its visitors with its hosts, which are the visitors that are at home there. Visitors are
     dealt into the rows of a grid and hosts into its columns.
     """
-    bucket = ["label", "dimension", "table", "bucket"]
-    probes = hashed.selectExpr(
-        "id", "label", "dimension", f"size(buckets) div {tables} AS probes", "posexplode(buckets) AS (place, bucket)"
-    ).selectExpr("id", "label", "dimension", "place div probes AS table", "bucket", "place % probes = 0 AS home")
-    totals = {"visitors": F.count("*"), "hosts": F.count_if("home")}
-    meeting = with_group_totals(probes, bucket, totals, "id", having="hosts > 0 AND visitors > 1")
-
-    height, width = (F.ceil(F.col(side) / TILE_VECTORS) for side in totals)
+    height, width = (F.ceil(F.col(side) / TILE_VECTORS) for side in ("visitors", "hosts"))
     row, column = F.pmod(F.xxhash64("id"), height), F.pmod(F.xxhash64("id"), width)
     visited = F.sequence(row * width, row * width + width - 1)
     hosted = F.when(F.col("home"), F.sequence(column, height * width - 1, width)).otherwise(F.array())
@@ -115,9 +120,9 @@ def _tiles(hashed: DataFrame, tables: int) -> DataFrame:
         (F.col("home") & (F.col("tile") % width == column)).alias("hosts"),
     )
     return (
-        meeting.join(hashed.select("id", "copies", "vector", "buckets"), "id")
+        meetings.join(hashed.select("id", "copies", "vector", "buckets"), "id")
         .withColumn("tile", F.explode(F.array_union(visited, hosted)))
-        .groupBy(*bucket, "tile")
+        .groupBy(*_BUCKET, "tile")
         .agg(F.collect_list(member).alias("members"))
         .select("table", "members")
     )
