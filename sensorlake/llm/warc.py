@@ -6,7 +6,6 @@ always in the same file. Assembly therefore joins on those identifiers and relie
 
 from __future__ import annotations
 
-import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sensorlake.llm import warc_records
-from sensorlake.llm.frames import identified, with_group_totals
+from sensorlake.llm.frames import broadcast_if_few, identified, with_group_totals
 from sensorlake.llm.tasks import supply_workers, text_blocks
 from sensorlake.session import checkpointed
 from sensorlake.store.folder import Folder
@@ -74,14 +73,12 @@ def write_archives(
     """
     supply_workers(pages.sparkSession)
     pages = identified(pages, "page_id").select("page_id", "url", F.coalesce("html", F.lit("")).alias("text"))
-    # Payloads with equal SHA-1 digests can be made on purpose, so a second hash must agree as well.
-    digests = pages.selectExpr(
-        "page_id", "url", "unhex(sha1(text)) AS sha1", "xxhash64(text) AS check", "octet_length(text) AS size"
-    )
-    first = {"first": F.min(F.struct("page_id", "url"))}
-    digests = with_group_totals(checkpointed(digests), ["sha1", "check"], first, "page_id")
-    original = F.when((F.col("size") >= min_revisit_bytes) & F.expr("first.page_id < page_id"), F.col("first"))
-    captures = pages.join(digests.select("page_id", "sha1", original.alias("original")), "page_id")
+    large = pages.where(F.octet_length("text") >= min_revisit_bytes)
+    # Payloads with equal SHA-1 digests can be made on purpose, so a stronger one decides what is equal.
+    digests = checkpointed(large.select("page_id", "url", F.unhex(F.sha2("text", 256)).alias("digest")))
+    equal = with_group_totals(digests, ["digest"], {"first": F.min(F.struct("page_id", "url"))}, "page_id")
+    revisits = equal.selectExpr("page_id", "first.page_id AS first_id", "first.url AS first_url")
+    captures = pages.join(broadcast_if_few(checkpointed(revisits.where("first_id < page_id"))), "page_id", "left")
     date = captured_at.strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +186,9 @@ def _memberships(records: DataFrame) -> DataFrame:
     return direct.select("capture_id", "record_id").union(indirect.select("capture_id", "record_id")).distinct()
 
 
-def _page_records(date: str, page_id: int, url: str | None, text: bytes, sha1: bytes, original: dict | None) -> list:
+def _page_records(
+    date: str, page_id: int, url: str | None, text: bytes, first_id: int | None, first_url: str | None
+) -> list[bytes]:
     uri, capture_id = _uri(url), _record_id(date, page_id, "capture")
     host, target = _HOST_AND_TARGET.match(uri).groups("")
     common = {"WARC-Date": date, "WARC-Target-URI": uri}
@@ -200,20 +199,20 @@ def _page_records(date: str, page_id: int, url: str | None, text: bytes, sha1: b
         return warc_records.record(fields, block.encode())
 
     capture = {"WARC-Type": "response", "WARC-Record-ID": capture_id, **common}
-    capture |= {"WARC-Payload-Digest": warc_records.labelled_digest(sha1)}
+    capture |= {"WARC-Payload-Digest": warc_records.payload_digest(text)}
     capture |= {"Content-Type": "application/http; msgtype=response"}
-    if original:
+    if first_id is not None:
         capture |= {
             "WARC-Type": "revisit",
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(date, original["page_id"], "capture"),
-            "WARC-Refers-To-Target-URI": _uri(original["url"]),
+            "WARC-Refers-To": _record_id(date, first_id, "capture"),
+            "WARC-Refers-To-Target-URI": _uri(first_url),
             "WARC-Refers-To-Date": date,
         }
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(text)}\r\n\r\n".encode()
     return [
         companion("request", "application/http; msgtype=request", f"GET /{target} HTTP/1.1\r\nHost: {host}\r\n\r\n"),
-        warc_records.record(capture, head if original else head + text),
+        warc_records.record(capture, head + text if first_id is None else head),
         companion("metadata", "application/warc-fields", f"{PAGE_ID_FIELD}: {page_id}\r\n"),
     ]
 
@@ -268,7 +267,7 @@ def _record_row(path: str, position: int, fields: warc_records.Fields, block: by
         "date": first.get("warc-date"),
         "head": head.decode(errors="replace"),
         "declared_digest": first.get("warc-payload-digest"),
-        "payload_digest": warc_records.labelled_digest(hashlib.sha1(payload).digest()) if has_payload else None,
+        "payload_digest": warc_records.payload_digest(payload) if has_payload else None,
         "payload_bytes": len(payload) if has_payload else None,
         "payload": payload if has_payload and with_payloads else None,
     }

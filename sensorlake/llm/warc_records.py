@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import zlib
 from collections.abc import Iterator, Mapping
 
@@ -14,9 +15,9 @@ _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _READ_BYTES = 8192
 
 
-def labelled_digest(sha1: bytes) -> str:
-    """A SHA-1 digest as WARC headers spell it."""
-    return f"sha1:{base64.b32encode(sha1).decode()}"
+def payload_digest(payload: bytes) -> str:
+    """The SHA-1 digest as WARC headers spell it."""
+    return f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"
 
 
 def gzip_member(content: bytes, level: int) -> bytes:
