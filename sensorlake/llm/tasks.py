@@ -44,14 +44,15 @@ def text_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int, max_rows: int = 10_000
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks with about `block_bytes` in their column `text`, which must have no nulls."""
+    release_memory()
     for batch in batches:
-        release_memory()
         ends = bounds_of(pc.binary_length(batch["text"]).to_numpy())
         start = 0
         while start < batch.num_rows:
             stop = min(int(np.searchsorted(ends, ends[start] + block_bytes)), start + max_rows, batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
 
 
 def release_memory() -> None:

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from array import array
+from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from tokenizers import Tokenizer
 
 from sensorlake.llm.tasks import bounds_of, spans
 
-KNOWN_WORDS = 1_500_000
-KNOWN_BYTES = 32 * 2**20
-_WORDS_PER_CALL = 256
+KNOWN_WORDS = 2**21
+_IDS_PER_SLOT = 8
+_WORDS_PER_CALL = 32
+
+# The ids of some texts one after the other, and the bounds between the texts.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -30,8 +36,8 @@ class TextEncoder:
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts one after the other, without special tokens, and the bounds between the texts."""
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of non-null texts, without special tokens."""
         ids, bounds = array("I"), [0]
         for text in texts.to_pylist():
             ids.extend(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -40,48 +46,66 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Gives the same ids several times faster, for tokenizers that drop white space and never look across it.
+    """Gives the same ids several times faster, for tokenizers that split text into words and drop the spaces.
 
-    Each worker encodes a word once and remembers its ids. Beyond `KNOWN_WORDS` or `KNOWN_BYTES` it forgets the later
-    half of them; frequent words turn up early, so they stay.
+    Each worker remembers the ids of the words that it has encoded, in a table of `known_words` slots. A word's 128-bit
+    hash picks its slot and tells whether the slot still holds it.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_words: int = KNOWN_WORDS):
         super().__init__(path)
-        self._words, self._ids, self._bounds = pa.array([], pa.large_string()), np.empty(0, np.uint32), bounds_of([])
-        probe = pa.array([" One word,\ttwo  words.\r\n3 'em "])
-        if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
-            raise ValueError(f"{path} encodes white space, so it needs a TextEncoder")
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        places = self._places(coded.dictionary.cast(pa.large_string()))
-        starts, sizes = self._bounds[places], self._bounds[places + 1] - self._bounds[places]
-        words = coded.indices.to_numpy()
-        ids = self._ids[spans(starts[words], sizes[words])]
-        while len(self._words) > KNOWN_WORDS or self._words.nbytes > KNOWN_BYTES:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[: self._bounds[half]]
-            self._bounds = self._bounds[: half + 1]
-        return ids, bounds_of(sizes[words])[bounds_of(split.value_lengths().to_numpy())]
-
-    def _places(self, words: pa.Array) -> np.ndarray:
-        """Where distinct words stand among the known ones, after the new ones have been learnt."""
-        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-
-        ids, sizes = array("I"), np.zeros(len(new_words), np.int64)
-        spelled = new_words.to_numpy(zero_copy_only=False).tolist()
+        self.known_words = known_words
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probes = pa.array([" One word,\ttwo  words.\r\n3 'em ", "word,", "it's.", *added])
+        if not np.array_equal(_by_word(_with_marks_apart(probes), self._encode_words)[0], super().encode(probes)[0]):
+            raise ValueError(f"{path} encodes white space or looks across words, so it needs a TextEncoder")
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        return _by_word(texts, lambda words: _by_word(_with_marks_apart(words), self._look_up))
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        id_type = np.min_scalar_type(self.tokenizer.get_vocab_size())
+        return np.zeros(self.known_words, [("hash", np.uint64, 2), ("size", np.uint8), ("ids", id_type, _IDS_PER_SLOT)])
+
+    def _look_up(self, words: pa.Array) -> Encoded:
+        """Take distinct words from the table. New ones are encoded and, if their ids fit a slot, remembered."""
+        spelled = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spelled)), np.uint64).reshape(-1, 2)
+        places = (hashes[:, 0] % self.known_words).astype(np.intp)
+        slots = self._slots.take(places)
+        new = np.flatnonzero((slots["hash"] != hashes).any(axis=1))
+        new_ids, new_bounds = self._encode_words(words.take(new))
+
+        ids = np.concatenate([slots["ids"].ravel(), new_ids, np.zeros(_IDS_PER_SLOT, np.uint32)])
+        starts, sizes = np.arange(len(words)) * _IDS_PER_SLOT, slots["size"].astype(np.int64)
+        starts[new], sizes[new] = slots["ids"].size + new_bounds[:-1], np.diff(new_bounds)
+        short = new[sizes[new] <= _IDS_PER_SLOT]
+        learnt = slots.take(short)
+        learnt["hash"], learnt["size"] = hashes[short], sizes[short]
+        learnt["ids"] = ids[starts[short, None] + np.arange(_IDS_PER_SLOT)]
+        self._slots.put(places[short], learnt)
+        return ids[spans(starts, sizes)], bounds_of(sizes)
+
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        spelled, ids, owners = words.to_numpy(zero_copy_only=False).tolist(), array("I"), array("q")
         for start in range(0, len(spelled), _WORDS_PER_CALL):
             some = spelled[start : start + _WORDS_PER_CALL]
             encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.extend(encoded.ids)
-            sizes[start : start + len(some)] = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._bounds = np.concatenate([self._bounds[:-1], self._bounds[-1] + bounds_of(sizes)])
-        self._ids = np.concatenate([self._ids, np.asarray(ids, np.uint32)])
-        return places
+            ids.fromlist(encoded.ids)
+            owners.fromlist([start + word for word in encoded.word_ids])
+        return np.asarray(ids, np.uint32), bounds_of(np.bincount(np.asarray(owners, np.int64), minlength=len(words)))
+
+
+def _by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], Encoded]) -> Encoded:
+    """Put the texts' ids together from those of their distinct words."""
+    split = pc.ascii_split_whitespace(texts)
+    coded = split.flatten().dictionary_encode()
+    (ids, bounds), words = encode_distinct(coded.dictionary), coded.indices.to_numpy()
+    sizes = np.diff(bounds)[words]
+    return ids[spans(bounds[words], sizes)], bounds_of(sizes)[bounds_of(split.value_lengths().to_numpy())]
+
+
+def _with_marks_apart(words: pa.Array) -> pa.Array:
+    """A word before a comma or a full stop need not be encoded anew."""
+    return pc.replace_substring_regex(words, r"([a-z])([.,])$", r"\1 \2")

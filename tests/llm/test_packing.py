@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sensorlake.llm import queries, tokens
+from sensorlake.llm import queries
 from sensorlake.llm.packing import pack_pieces, packed_sequences, packing_patterns, token_pieces
 from sensorlake.llm.tasks import tokenizer_file
 from sensorlake.llm.tokens import TextEncoder, WordEncoder
@@ -25,18 +25,21 @@ def encoder():
     return WordEncoder(tokenizer_file(queries.PACKING_VOCABULARY))
 
 
+@pytest.fixture(scope="module")
+def forgetful():
+    return WordEncoder(tokenizer_file(queries.PACKING_VOCABULARY), known_words=7)
+
+
 def ids_of(encoder, text):
     return [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
 @settings(deadline=None)
 @given(texts=st.lists(st.lists(AWKWARD | st.text(max_size=4)).map("".join), max_size=4))
-def test_word_by_word_gives_the_ids_of_whole_texts_even_when_it_forgets(encoder, texts):
+def test_word_by_word_gives_the_ids_of_whole_texts_even_when_it_forgets(forgetful, texts):
     texts = pa.array(texts, pa.string())
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tokens, "KNOWN_WORDS", 20)
-        found, expected = encoder.encode(texts), TextEncoder.encode(encoder, texts)
-    assert all(map(np.array_equal, found, expected))
+    for _ in range(2):
+        assert all(map(np.array_equal, forgetful.encode(texts), TextEncoder.encode(forgetful, texts)))
 
 
 def test_word_by_word_refuses_a_tokenizer_that_keeps_white_space():
