@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import threading
 import zipfile
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -19,20 +20,25 @@ from sensorlake.session import work_folder
 from sensorlake.store.folder import Folder
 
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
+_SUPPLYING = threading.Lock()
 
 
 def supply_workers(spark: SparkSession) -> None:
     """Send the package to the executors, once per application, so that it need not be installed there."""
-    if spark.sparkContext in _SUPPLIED:
-        return
+    with _SUPPLYING:
+        if spark.sparkContext not in _SUPPLIED:
+            folder = Folder(spark, work_folder(spark, "code"))
+            folder.publish("sensorlake-workers.zip", _zipped_package())
+            spark.sparkContext.addPyFile(f"{folder.path}/sensorlake-workers.zip")
+            _SUPPLIED.add(spark.sparkContext)
+
+
+def _zipped_package() -> bytes:
     package, packed = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, work_folder(spark, "code"))
-    folder.publish("sensorlake-workers.zip", packed.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/sensorlake-workers.zip")
-    _SUPPLIED.add(spark.sparkContext)
+    return packed.getvalue()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
