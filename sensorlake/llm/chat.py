@@ -11,18 +11,17 @@ import hashlib
 import itertools
 import re
 from collections.abc import Collection, Iterable, Iterator
-from operator import itemgetter
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from sensorlake.llm.frames import broadcast_if_few
+from sensorlake.llm.offsets import OffsetTokenizer, Tokens, offset_tokenizer
 from sensorlake.llm.tasks import supply_workers
-from sensorlake.llm.tokens import load_tokenizer
 from sensorlake.session import checkpointed
 
 START, SEPARATOR, END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
@@ -35,11 +34,17 @@ _FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "divided": pa.bool_(),
         "text": pa.string(),
         "input_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
     }
 )
+# `said` and `learnt` are the bytes to be digested if the conversation is divided, and else their digests already.
+_READ_BACK = pa.schema(
+    {"conv_id": pa.int64(), "part": pa.int64(), "divided": pa.bool_(), "said": pa.binary(), "learnt": pa.binary()}
+    | dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens"], pa.int64())
+)
 _DIGESTS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -76,10 +81,12 @@ def format_chats(
     loss_on_end: bool = False,
     part_chars: int = PART_CHARS,
 ) -> DataFrame:
-    """From rows of `conv_id`, `turn`, `role` and `text`: `conv_id`, `part`, `text`, `input_ids` and `loss_mask`.
+    """From `conv_id`, `turn`, `role` and `text`: `conv_id`, `part`, `divided`, `text`, `input_ids` and `loss_mask`.
+
+    `tokenizer_path` is a `tokenizers` file or, several times faster, a ".tiktoken" rank file.
 
     The mask covers the texts of `loss_roles`, and with `loss_on_end` also the markers that end their turns. A
-    conversation is one row, with part 0, unless it exceeds `part_chars`. Then it is divided between turns, and over
+    conversation is one row, with part 0, unless it exceeds `part_chars`. Then it is `divided` between turns, and over
     tasks, into parts with ascending numbers; their ids add up to those of the whole. No turn is ever cut.
 
     Turns are ordered by `turn` with nulls last, then by role and text, and repeated rows are turns of their own. A
@@ -93,18 +100,17 @@ def format_chats(
     )
 
     def formatted(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for (conv_id, section), own in itertools.groupby(rows, itemgetter(0, 1)):
-            for part, some in enumerate(_parts(map(itemgetter(2, 3), own), part_chars), section << 32):
+        for (conv_id, section, divided), own in itertools.groupby(_rows(batches), itemgetter(0, 1, 2)):
+            for part, some in enumerate(_parts(map(itemgetter(3, 4), own), part_chars), section << 32):
                 text, learnt = _rendered(some, loss_roles, loss_on_end)
-                encoded = tokenizer.value.encode(text, add_special_tokens=False)
-                yield conv_id, part, text, np.array(encoded.ids, np.int32), _overlaps(encoded.offsets, learnt)
+                tokens = tokenizer.value.encode(text)
+                yield conv_id, part, divided, text, tokens.ids, _overlaps(tokens, learnt)
 
     return (
         _with_section(turns, part_chars)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-        .select("conv_id", "section", "role", "text")
+        .select("conv_id", "section", "divided", "role", "text")
         .mapInArrow(lambda batches: _batched(formatted(batches), _FORMATTED), from_arrow_schema(_FORMATTED))
     )
 
@@ -114,35 +120,40 @@ def chat_digests(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
 
     `n_turns` and `turns_sha256` (of role, "\\n", text, "\\n" per turn) come from parsing the text. `loss_chars` and
     `loss_sha256` come from decoding the ids under the mask. `formatted_chars`, `n_tokens` and `loss_tokens` are sizes.
-    A digest takes a conversation's parts in order, one at a time.
+
+    Every row is parsed and decoded where it lies, so no ids are shuffled. SHA-256 can't be computed in pieces, so the
+    decoded parts of a divided conversation then stream through it in order, one at a time.
     """
     supply_workers(formatted.sparkSession)
     tokenizer = formatted.sparkSession.sparkContext.broadcast(_chat_tokenizer(tokenizer_path))
 
-    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def read_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
-        for conv_id, parts in itertools.groupby(rows, lambda row: row[0].as_py()):
-            yield conv_id, *_read_back((row[1:] for row in parts), tokenizer.value)
+        return _batched((_read_back(row, tokenizer.value) for row in rows), _READ_BACK)
+
+    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = itertools.groupby(_rows(batches), itemgetter(0))
+        return _batched(((conv_id, *_digested(parts)) for conv_id, parts in conversations), _DIGESTS)
 
     return (
-        formatted.repartition("conv_id")
+        formatted.select(*_FORMATTED.names)
+        .mapInArrow(read_back, from_arrow_schema(_READ_BACK))
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
-        .select("conv_id", "text", "input_ids", "loss_mask")
-        .mapInArrow(lambda batches: _batched(digests(batches), _DIGESTS), from_arrow_schema(_DIGESTS))
+        .mapInArrow(digests, from_arrow_schema(_DIGESTS))
     )
 
 
-def _chat_tokenizer(path: str) -> Tokenizer:
-    tokenizer = load_tokenizer(path)
-    tokenizer.add_special_tokens(list(MARKERS))
-    for token in tokenizer.get_added_tokens_decoder().values():
-        if token.special and "<|" not in token.content:
-            raise ValueError(f"the template can't escape the control string {token.content!r} of {path}")
+def _chat_tokenizer(path: str) -> OffsetTokenizer:
+    tokenizer = offset_tokenizer(path, MARKERS)
+    for string in tokenizer.control_strings:
+        if "<|" not in string:
+            raise ValueError(f"the template can't escape the control string {string!r} of {path}")
     return tokenizer
 
 
 def _with_section(turns: DataFrame, part_chars: int) -> DataFrame:
-    """Add a `section`: 0, or for a long conversation one of as many equal ranges of `turn` as it needs parts."""
+    """Add a `section`: 0, or for a `divided` conversation one of as many equal ranges of `turn` as it needs parts."""
     chars = F.sum(F.length("role") + F.length("text") + _MARKER_CHARS)
     extents = turns.groupBy("conv_id").agg(
         F.ceil(chars / part_chars).alias("sections"),
@@ -151,7 +162,8 @@ def _with_section(turns: DataFrame, part_chars: int) -> DataFrame:
     )
     long_ones = broadcast_if_few(checkpointed(extents.where("sections > 1")))
     section = F.expr("coalesce(floor((turn - first) / (last - first + 1) * sections), sections, 0)")
-    return turns.join(long_ones, "conv_id", "left").withColumn("section", section)
+    divided = F.col("sections").isNotNull()
+    return turns.join(long_ones, "conv_id", "left").withColumns({"section": section, "divided": divided})
 
 
 def _parts(turns: Iterable[tuple[str, str]], part_chars: int) -> Iterator[list[tuple[str, str]]]:
@@ -181,26 +193,37 @@ def _rendered(
     return "".join(written), learnt
 
 
-def _overlaps(tokens: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
+def _overlaps(tokens: Tokens, spans: list[tuple[int, int]]) -> np.ndarray:
     """Whether each token overlaps a span: more of the sorted spans begin before its end than end by its start."""
-    tokens, spans = (np.fromiter(itertools.chain.from_iterable(pairs), np.int64) for pairs in (tokens, spans))
-    return np.searchsorted(spans[0::2], tokens[1::2], "left") > np.searchsorted(spans[1::2], tokens[0::2], "right")
-
-
-def _read_back(parts: Iterable[tuple[pa.Scalar, ...]], tokenizer: Tokenizer) -> tuple:
-    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = chars = n_tokens = loss_tokens = 0
-    for text, ids, mask in parts:
-        text, ids, mask = text.as_py(), ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
-        for role, said in parse_turns(text):
-            of_turns.update(f"{role}\n{said}\n".encode())
-            n_turns += 1
-        for start, stop in np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2):
-            learnt = unescape(tokenizer.decode(ids[start:stop].tolist(), skip_special_tokens=False))
-            of_loss.update(learnt.encode())
-            loss_chars += len(learnt)
-        chars, n_tokens, loss_tokens = chars + len(text), n_tokens + len(ids), loss_tokens + int(mask.sum())
-    return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars, n_tokens, loss_tokens
+    starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
+    return starts.searchsorted(tokens.ends, "left") > ends.searchsorted(tokens.starts, "right")
+
+
+def _read_back(row: tuple[pa.Scalar, ...], tokenizer: OffsetTokenizer) -> tuple:
+    conv_id, part, divided, text = (value.as_py() for value in row[:4])
+    ids, mask = (value.values.to_numpy(zero_copy_only=False) for value in row[4:])
+    turns = parse_turns(text)
+    runs = np.flatnonzero(np.diff(mask, prepend=[False], append=[False])).reshape(-1, 2)
+    learnt = "".join(unescape(tokenizer.decode(ids[start:stop])) for start, stop in runs)
+    contents = ["".join(f"{role}\n{said}\n" for role, said in turns).encode(), learnt.encode()]
+    carried = contents if divided else [hashlib.sha256(content).digest() for content in contents]
+    return conv_id, part, divided, *carried, len(turns), len(learnt), len(text), len(ids), np.count_nonzero(mask)
+
+
+def _digested(parts: Iterable[tuple]) -> tuple:
+    of_turns, of_loss, sizes = hashlib.sha256(), hashlib.sha256(), itertools.repeat(0)
+    for _, _, divided, said, learnt, *own_sizes in parts:
+        sizes = list(map(add, sizes, own_sizes))
+        if divided:
+            of_turns.update(said)
+            of_loss.update(learnt)
+            said, learnt = of_turns.digest(), of_loss.digest()
+    n_turns, loss_chars, *other_sizes = sizes
+    return n_turns, said.hex(), loss_chars, learnt.hex(), *other_sizes
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
 
 
 def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
