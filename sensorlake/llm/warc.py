@@ -6,11 +6,13 @@ always in the same file. Assembly therefore joins on those identifiers and relie
 
 from __future__ import annotations
 
+import itertools
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -28,6 +30,7 @@ CAPTURE_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
 DAMAGED = "damaged"
 PAGE_ID_FIELD = "page-id"
+STREAM_FROM_BYTES = 128 * 2**20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 4 * 2**20
@@ -94,31 +97,51 @@ def write_archives(
         written.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
 
 
-def read_records(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
-    """One row per record of the `.warc` and `.warc.gz` files under `folder`, each of which must be under 2 GB.
+def read_records(
+    spark: SparkSession, folder: str, with_payloads: bool = True, stream_from_bytes: int = STREAM_FROM_BYTES
+) -> DataFrame:
+    """One row per record of the `.warc` and `.warc.gz` files under `folder`.
 
     Besides its `archive`, `position` and main header fields, a record has a `head`: the HTTP headers, or the fields of
     a metadata block. The rest of the block is the `payload`, as it was transferred, whose `payload_bytes` and
     `payload_digest` are measured here. Where a file is damaged, a row of type "damaged" follows its last good record,
     with the reason as its head.
+
+    A `.warc.gz` file of `stream_from_bytes` or more is inflated by Spark and passes through its task in batches, so it
+    may be of any size. It gives the same rows, except that broken compression fails the job. Other files are held
+    whole and must be under 2 GB.
     """
     supply_workers(spark)
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    archives = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
+    is_large = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") >= stream_from_bytes)
+    path = F.col("_metadata.file_path").alias("path")
+    files = spark.read.load(folder, "binaryFile", **archives).where(~is_large).select(path, "content")
+    passages = spark.read.text(folder, lineSep=warc_records.BLANK_LINE.decode(), **archives).where(is_large)
+    passages = passages.select(path, F.concat(F.col("value").cast("binary"), F.lit(warc_records.BLANK_LINE)))
+
+    def parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive, content in _contents(batches):
+            yield from _record_batches(archive, warc_records.inflated(content), with_payloads)
 
-    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                yield from _record_batches(path, memoryview(content.as_buffer()), with_payloads)
+    def parse_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark never splits a gzip file, so its passages arrive together and in order.
+        for archive, own in itertools.groupby(_contents(batches), itemgetter(0)):
+            yield from _record_batches(archive, map(itemgetter(1), own), with_payloads)
 
-    return files.select("path", "content").mapInArrow(parse, from_arrow_schema(_RECORD))
+    schema = from_arrow_schema(_RECORD)
+    return files.mapInArrow(parse_files, schema).union(passages.toDF(*files.columns).mapInArrow(parse_passages, schema))
 
 
 @dataclass(frozen=True)
 class Assembly:
-    """One nested row for each of the `captures`, and the `loose` records that are in none of them."""
+    """One nested row for each of the `captures`, and the `loose` records that are in none of them.
+
+    `overflow` has the `capture_id` and `record` of every companion that didn't fit into its capture's row.
+    """
 
     captures: DataFrame
     loose: DataFrame
+    overflow: DataFrame
 
 
 def assemble_captures(records: DataFrame, max_companions: int = 64) -> Assembly:
@@ -130,7 +153,8 @@ def assemble_captures(records: DataFrame, max_companions: int = 64) -> Assembly:
     position stands for them.
 
     Nothing is lost: other types, records without an id or a capture, and the companions of a capture beyond the first
-    `max_companions` are loose. No records give no rows, and other columns are ignored.
+    `max_companions` are loose, and the overflow ties the latter to their capture. No records give no rows, and other
+    columns are ignored.
     """
     records = checkpointed(records.select(*_RECORD.names))
     named = records.where("record_id IS NOT NULL")
@@ -140,7 +164,8 @@ def assemble_captures(records: DataFrame, max_companions: int = 64) -> Assembly:
 
     # Spark applies the limit before the shuffle too, so a capture that very many records name fills no task.
     place = F.row_number().over(Window.partitionBy("capture_id").orderBy("record_id"))
-    members = _memberships(named).withColumn("place", place).where(F.col("place") <= max_companions)
+    memberships = _memberships(named)
+    members = memberships.withColumn("place", place).where(F.col("place") <= max_companions)
     companions = (
         members.join(nested, "record_id")
         .groupBy("capture_id")
@@ -148,6 +173,7 @@ def assemble_captures(records: DataFrame, max_companions: int = 64) -> Assembly:
     )
     captures = nested.where(kind.isin(*CAPTURE_TYPES)).toDF("capture_id", "capture")
     used = members.select("record_id").union(captures.select("capture_id"))
+    left_over = memberships.join(members, memberships.columns, "left_anti")
     return Assembly(
         captures.join(companions, "capture_id", "left").selectExpr(
             "capture_id",
@@ -156,6 +182,7 @@ def assemble_captures(records: DataFrame, max_companions: int = 64) -> Assembly:
             "coalesce(filter(companions, one -> one.record_type = 'metadata'), array()) AS metadata",
         ),
         nested.join(used, "record_id", "left_anti").select("record.*").union(records.where("record_id IS NULL")),
+        left_over.join(nested, "record_id").select("capture_id", "record"),
     )
 
 
@@ -234,10 +261,16 @@ def _line(records: Iterable[bytes], level: int) -> bytes:
     return (members + warc_records.gzip_member(b"", level) if members[-1] else members)[:-1]
 
 
-def _record_batches(path: str, archive: memoryview, with_payloads: bool) -> Iterator[pa.RecordBatch]:
+def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, memoryview]]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            yield path, memoryview(content.as_buffer())
+
+
+def _record_batches(path: str, content: Iterable[warc_records.Chunk], with_payloads: bool) -> Iterator[pa.RecordBatch]:
     rows, size, position = [], 0, 0
     try:
-        for fields, block in warc_records.records(archive):
+        for fields, block in warc_records.records(content):
             rows.append(_record_row(path, position, fields, block, with_payloads))
             size, position = size + len(block) + _ROW_BYTES, position + 1
             if size >= _BATCH_BYTES:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 Fields = dict[str, list[str]]
+Chunk = bytes | memoryview
 
 BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -41,13 +42,13 @@ def named_fields(lines: bytes) -> Fields:
     return fields
 
 
-def records(archive: memoryview) -> Iterator[tuple[Fields, bytes]]:
-    """The header fields and block of each record of a plain or gzipped archive, inflated one at a time.
+def records(content: Iterable[Chunk]) -> Iterator[tuple[Fields, bytes]]:
+    """The header fields and block of each record of an archive's inflated content, which may be cut anywhere.
 
     Raises `ValueError` where the archive is damaged or cut short.
     """
     unread, fields, length = bytearray(), None, 0
-    for chunk in _inflated(archive):
+    for chunk in content:
         unread += chunk
         while True:
             if fields is None and (end := unread.find(BLANK_LINE)) >= 0:
@@ -67,7 +68,8 @@ def records(archive: memoryview) -> Iterator[tuple[Fields, bytes]]:
         raise ValueError("the archive ends inside a record")
 
 
-def _inflated(archive: memoryview) -> Iterator[bytes | memoryview]:
+def inflated(archive: memoryview) -> Iterator[Chunk]:
+    """The content of a plain or gzipped archive, a little at a time. Raises `ValueError` where it is damaged."""
     if bytes(archive[:2]) != _GZIP_MAGIC:
         yield from (archive[start : start + _READ_BYTES] for start in range(0, len(archive), _READ_BYTES))
         return

@@ -5,6 +5,8 @@ import gzip
 import hashlib
 import zlib
 
+import pytest
+
 from sensorlake.llm import queries, warc
 from tests.builders import ordered
 from tests.llm.corpora import with_clashes
@@ -58,6 +60,24 @@ def test_records_find_each_other_in_any_direction_and_file_and_none_is_lost(spar
         ("<r3>", [], ["<n0>", "<n1>", "<n2>"]),
     ]
     assert ordered(assembly.loose, "record_id") == [None, "<i>", "<n3>", "<q9>"]
+    assert ordered(assembly.overflow.select("capture_id", "record.record_id")) == [("<r3>", "<n3>")]
+
+
+def test_streaming_an_archive_gives_the_rows_of_reading_it_whole(spark, tmp_path):
+    blocks = [b"", bytes(range(256)) * 999, b"\r\n" * 7, b"\r\r\n\r", b"\r\n\r", record("resource", "inner")] * 3
+    members = [gzip.compress(record("resource", f"r{n}", block=block)) for n, block in enumerate(blocks)]
+    (tmp_path / "many members.warc.gz").write_bytes(b"".join(members) + gzip.compress(b"") + members[0])
+    (tmp_path / "cut.warc.gz").write_bytes(members[0] + gzip.compress(record("resource", "s", block=b"abc")[:-6]))
+    (tmp_path / "plain.warc").write_bytes(record("resource", "p"))
+    whole, streamed = (warc.read_records(spark, str(tmp_path), stream_from_bytes=size) for size in (2**30, 0))
+    assert streamed.orderBy("archive", "position").collect() == whole.orderBy("archive", "position").collect()
+    assert streamed.count() == len(blocks) + 4
+
+
+def test_broken_compression_in_a_streamed_archive_is_not_passed_over(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record("resource", "r"))[:20])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        warc.read_records(spark, str(tmp_path), stream_from_bytes=0).collect()
 
 
 def test_damage_costs_only_the_rest_of_its_file(spark, tmp_path):
