@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.components import component_roots, least_linked
 from sensorlake.llm.cross_polytope import CrossPolytopeHash, unit_length, visits
-from sensorlake.llm.frames import broadcast_if_few, identified, scratch_tables, with_group_totals
+from sensorlake.llm.frames import Storing, broadcast_if_few, identified, scratch_tables, with_group_totals
 from sensorlake.llm.tasks import bounds_of, supply_workers
 from sensorlake.session import checkpointed
 
 TILE_VECTORS = 512
 _PAIRS_AT_ONCE = 200_000
-_BUCKET = ["label", "dimension", "table", "bucket"]
+# The most varied column comes first, as Spark sorts much faster when that one decides.
+_BUCKET = ["bucket", "table", "dimension", "label"]
 
 
 def near_duplicate_vectors(
@@ -56,11 +57,12 @@ def near_duplicate_vectors(
 
     with scratch_tables(embeddings.sparkSession, "vectors") as stored:
         digest = {"high": F.xxhash64("label", "vector"), "low": F.xxhash64("vector", "label")}
+        digests = stored(usable.withColumns(digest).drop("vector"))
         totals = {"first": F.min("id"), "copies": F.count("*")}
-        equal = with_group_totals(stored(usable.withColumns(digest).select("id", *digest)), list(digest), totals, "id")
-        equal = stored(equal.drop(*digest))
-        distinct = stored(rows.join(equal.where("id = first").drop("first"), "id"))
-        largest = distinct.groupBy("label", "dimension").count().agg(F.max(F.struct("count", "dimension"))).first()[0]
+        equal = with_group_totals(digests.select("id", *digest), list(digest), totals, "id", having="copies > 1")
+        equal = broadcast_if_few(stored(equal.drop(*digest)))
+        distinct = _with_copies(usable, equal).where("id = first").drop("first")
+        largest = digests.groupBy("label", "dimension").count().agg(F.max(F.struct("count", "dimension"))).first()[0]
         family = CrossPolytopeHash.planned(*(largest or (0, 1)), threshold, recall, probes, seed)
         schema = f"{distinct.schema.toDDL()}, buckets array<long>"
         hashed = stored(distinct.mapInArrow(lambda batches: _with_buckets(batches, family), schema))
@@ -71,11 +73,20 @@ def near_duplicate_vectors(
         found = stored(found)
         counts = found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
         roots = component_roots(found.where("least < id").select("id", "least"), stored).toDF("first", "root")
-        linked = equal.join(broadcast_if_few(stored(counts.join(roots, "first", "left"))), "first", "left")
-        linked = linked.selectExpr("id", "copies - 1 + zeroifnull(links) AS links", "coalesce(root, first) AS root")
-        result = rows.select("id").join(linked, "id", "left")
-        result = result.selectExpr("id AS vec_id", "zeroifnull(links) AS n_links", "coalesce(root, id) AS component_id")
-        return checkpointed(result.withColumn("kept", F.col("vec_id") == F.col("component_id")))
+        linked = broadcast_if_few(stored(counts.join(roots, "first", "left")))
+        result = (
+            _with_copies(rows.select("id"), equal)
+            .join(linked, "first", "left")
+            .selectExpr("id", "copies - 1 + zeroifnull(links) AS n_links", "coalesce(root, first) AS component_id")
+            .selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
+        )
+        return checkpointed(result)
+
+
+def _with_copies(rows: DataFrame, equal: DataFrame) -> DataFrame:
+    """Add the `first` id with each row's vector and its number of `copies`. `equal` lists only repeated vectors."""
+    alone = {"first": F.coalesce("first", "id"), "copies": F.coalesce("copies", F.lit(1))}
+    return rows.join(equal, "id", "left").withColumns(alone)
 
 
 def _with_buckets(batches: Iterable[pa.RecordBatch], family: CrossPolytopeHash) -> Iterator[pa.RecordBatch]:
@@ -98,7 +109,7 @@ def _meetings(hashed: DataFrame, tables: int, stored: Storing) -> DataFrame:
     guests = stored(probes.join(stored(homes), _BUCKET).where("id != first_host"))
     first_hosts = guests.select(*_BUCKET, "first_host", F.lit(True)).distinct()
     totals = {"visitors": F.count("*"), "hosts": F.count_if("home")}
-    return with_group_totals(guests.drop("first_host").union(first_hosts), _BUCKET, totals, "id")
+    return with_group_totals(guests.select(*_BUCKET, "id", "home").union(first_hosts), _BUCKET, totals, "id")
 
 
 def _tiles(hashed: DataFrame, meetings: DataFrame) -> DataFrame:
