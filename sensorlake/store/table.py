@@ -184,7 +184,7 @@ class Table:
         """Add rows, and what is derived from them, and return them as stored. Columns that they lack are null."""
         if self.has_taken(batch):
             return self.rows_in([])
-        change = self._stage(self._balanced(rows), _ADDED, [], [batch])
+        change = self.stage_append(rows, batch)
         staged = _read_parquet(self.root, change.places if self.derived or also else [], self.schema)
         commit(change, *(self.stage_derived(staged, also) if change.places else []))
         return self.rows_in(change.places.values())
@@ -220,6 +220,10 @@ class Table:
 
         self.merge(rows, prefer_new)
 
+    def stage_append(self, rows: DataFrame, batch: Batch | None = None) -> Change:
+        """Prepare adding rows, without what is derived from them, to be committed later or together with others."""
+        return self._stage(self._balanced(rows), _ADDED, [], [batch])
+
     def stage_update(self, change: Step, partitions: Sequence[str] | None = None, batch: Batch | None = None) -> Change:
         """Prepare an `update`, to be committed together with others."""
         partitions = self.partitions() if partitions is None else partitions
@@ -231,7 +235,7 @@ class Table:
         """Prepare the additions to the derived tables that stored `rows` call for."""
 
         def stage(table: Table, derive: Step) -> Callable[[], Change]:
-            return lambda: table._stage(table._balanced(derive(rows)), _ADDED, [], [])
+            return lambda: table.stage_append(derive(rows))
 
         return side_by_side(self.spark, *(stage(*one) for one in (*self.derived, *also)))
 
