@@ -57,7 +57,9 @@ class BytePairTokenizer:
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.control_strings = [END_OF_TEXT, *markers]
         controls = {string: rank for rank, string in enumerate(self.control_strings, max(ranks.values()) + 1)}
-        self._encoding = tiktoken.Encoding(path, pat_str=BYTE_PAIR_SPLIT, mergeable_ranks=ranks, special_tokens=controls)
+        self._encoding = tiktoken.Encoding(
+            path, pat_str=BYTE_PAIR_SPLIT, mergeable_ranks=ranks, special_tokens=controls
+        )
         # Per id: how many code points begin in the token, and how many it touches.
         self._begun, self._touched = np.zeros((2, self._encoding.n_vocab), np.int32)
         for token, rank in (ranks | {string.encode(): rank for string, rank in controls.items()}).items():
