@@ -38,7 +38,7 @@ class CrossPolytopeHash:
         """
         width = _width(dimension)
         hashes = math.ceil(math.log(max(vectors, 1) * _BUCKETS_PER_VECTOR, 2 * width))
-        trial = cls(hashes, _TRIAL_TABLES, probes, seed)
+        trial = cls(hashes, _TRIAL_TABLES, min(probes, _VERTICES_TRIED**hashes), seed)
         first, aside = np.random.default_rng(seed).normal(size=(2, max(_TRIAL_COORDINATES // width, 128), width))
         first = unit_length(first)
         aside = unit_length(aside - first * (first * aside).sum(axis=1, keepdims=True))
@@ -47,10 +47,10 @@ class CrossPolytopeHash:
         return replace(trial, tables=math.ceil(math.log(1 - recall, 1 - chance)))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """Bucket numbers by vector, table and probe. Probe 0 is the home bucket."""
+        """Bucket numbers by vector, table and probe, the same in any batch. Probe 0 is the home bucket."""
         rotated = self._rotated(vectors)
         width = rotated.shape[-1]
-        nearest = np.argsort(-np.abs(rotated), axis=-1)[..., :_VERTICES_TRIED]
+        nearest = _largest_axes(rotated)
         values = np.take_along_axis(rotated, nearest, axis=-1)
         vertices, shortfalls = 2 * nearest + (values < 0), (np.abs(values[..., :1]) - np.abs(values)) ** 2
 
@@ -100,5 +100,14 @@ def unit_length(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
 
 
+def _largest_axes(rotated: np.ndarray) -> np.ndarray:
+    """The axes of the coordinates that are furthest from zero. Ties go to the first axis on every processor."""
+    sizes, axes = np.abs(rotated), []
+    for _ in range(_VERTICES_TRIED):
+        axes.append(sizes.argmax(axis=-1, keepdims=True))
+        np.put_along_axis(sizes, axes[-1], -1, axis=-1)
+    return np.concatenate(axes, axis=-1)
+
+
 def _width(dimension: int) -> int:
     return max(_LEAST_WIDTH, 1 << (dimension - 1).bit_length())

@@ -2,7 +2,8 @@
 
 Equal vectors are merged first, by a 128-bit digest. Buckets are then formed from ids alone, and vectors travel only to
 those where one meets another. A crowded bucket is cut into tiles, each compared by one matrix product. Tiles return
-link counts and spanning stars, not pairs, and a pair counts only in the first table where it meets.
+link counts and spanning stars, not pairs, and a pair counts only in the first table where it meets. To tell which that
+is, a tile hashes its close vectors again: in a large corpus their buckets would take more room than they do.
 """
 
 from __future__ import annotations
@@ -61,14 +62,15 @@ def near_duplicate_vectors(
         totals = {"first": F.min("id"), "copies": F.count("*")}
         equal = with_group_totals(digests.select("id", *digest), list(digest), totals, "id", having="copies > 1")
         equal = broadcast_if_few(stored(equal.drop(*digest)))
-        distinct = _with_copies(usable, equal).where("id = first").drop("first")
+        distinct = _with_copies(usable, equal).where("id = first").drop("first", "copies")
         largest = digests.groupBy("label", "dimension").count().agg(F.max(F.struct("count", "dimension"))).first()[0]
         family = CrossPolytopeHash.planned(*(largest or (0, 1)), threshold, recall, probes, seed)
-        schema = f"{distinct.schema.toDDL()}, buckets array<long>"
+        schema = "id long, label string, dimension int, buckets array<long>"
         hashed = stored(distinct.mapInArrow(lambda batches: _with_buckets(batches, family), schema))
 
-        found = _tiles(hashed, _meetings(hashed, family.tables, stored)).mapInArrow(
-            lambda batches: _links(batches, family.tables, threshold), "id long, least long, links long"
+        vectors = _with_copies(rows, equal).select("id", "copies", "vector")
+        found = _tiles(vectors, _meetings(hashed, family.probes, stored)).mapInArrow(
+            lambda batches: _links(batches, family, threshold), "id long, least long, links long"
         )
         found = stored(found)
         counts = found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
@@ -91,28 +93,35 @@ def _with_copies(rows: DataFrame, equal: DataFrame) -> DataFrame:
 
 def _with_buckets(batches: Iterable[pa.RecordBatch], family: CrossPolytopeHash) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for dimension in batch["dimension"].unique().to_pylist():
-            alike, step = batch.filter(pc.equal(batch["dimension"], dimension)), family.rows_at_once(dimension)
-            for start in range(0, alike.num_rows, step):
-                rows = alike.slice(start, step)
-                buckets = family.buckets(unit_length(rows["vector"].flatten().to_numpy().reshape(-1, dimension)))
-                bounds = np.arange(len(buckets) + 1, dtype=np.int32) * buckets[0].size
-                yield rows.append_column("buckets", pa.ListArray.from_arrays(bounds, buckets.ravel()))
+        bounds = np.arange(batch.num_rows + 1, dtype=np.int32) * (family.tables * family.probes)
+        buckets = pa.ListArray.from_arrays(bounds, _buckets(batch["vector"], family).ravel())
+        yield batch.drop_columns("vector").append_column("buckets", buckets)
 
 
-def _meetings(hashed: DataFrame, tables: int, stored: Storing) -> DataFrame:
+def _buckets(vectors: pa.ListArray, family: CrossPolytopeHash) -> np.ndarray:
+    """The buckets of vectors of any lengths, by vector, table and probe."""
+    dimensions = vectors.value_lengths().to_numpy()
+    buckets = np.empty((len(vectors), family.tables, family.probes), np.int64)
+    for dimension in np.unique(dimensions).tolist():
+        alike, step = np.flatnonzero(dimensions == dimension), family.rows_at_once(dimension)
+        for rows in np.split(alike, range(step, len(alike), step)):
+            buckets[rows] = family.buckets(unit_length(vectors.take(rows).flatten().to_numpy().reshape(-1, dimension)))
+    return buckets
+
+
+def _meetings(hashed: DataFrame, probes: int, stored: Storing) -> DataFrame:
     """The visits to buckets that are home to a vector and have another visitor, with their `visitors` and `hosts`."""
-    probes = hashed.selectExpr(
-        "id", "label", "dimension", f"size(buckets) div {tables} AS probes", "posexplode(buckets) AS (place, bucket)"
-    ).selectExpr("label", "dimension", "place div probes AS table", "bucket", "id", "place % probes = 0 AS home")
-    homes = probes.where("home").groupBy(*_BUCKET).agg(F.min("id").alias("first_host"))
-    guests = stored(probes.join(stored(homes), _BUCKET).where("id != first_host"))
+    probed = hashed.selectExpr("id", "label", "dimension", "posexplode(buckets) AS (place, bucket)").selectExpr(
+        "label", "dimension", f"place div {probes} AS table", "bucket", "id", f"place % {probes} = 0 AS home"
+    )
+    homes = probed.where("home").groupBy(*_BUCKET).agg(F.min("id").alias("first_host"))
+    guests = stored(probed.join(stored(homes), _BUCKET).where("id != first_host"))
     first_hosts = guests.select(*_BUCKET, "first_host", F.lit(True)).distinct()
     totals = {"visitors": F.count("*"), "hosts": F.count_if("home")}
     return with_group_totals(guests.select(*_BUCKET, "id", "home").union(first_hosts), _BUCKET, totals, "id")
 
 
-def _tiles(hashed: DataFrame, meetings: DataFrame) -> DataFrame:
+def _tiles(vectors: DataFrame, meetings: DataFrame) -> DataFrame:
     """A row per tile, with its `table` and about twice `TILE_VECTORS` `members` at most.
 
     A bucket compares all its visitors with its hosts, which are the visitors that are at home there. Visitors are
@@ -126,12 +135,11 @@ def _tiles(hashed: DataFrame, meetings: DataFrame) -> DataFrame:
         "id",
         "copies",
         "vector",
-        "buckets",
         (F.floor(F.col("tile") / width) == row).alias("visits"),
         (F.col("home") & (F.col("tile") % width == column)).alias("hosts"),
     )
     return (
-        meetings.join(hashed.select("id", "copies", "vector", "buckets"), "id")
+        meetings.join(vectors, "id")
         .withColumn("tile", F.explode(F.array_union(visited, hosted)))
         .groupBy(*_BUCKET, "tile")
         .agg(F.collect_list(member).alias("members"))
@@ -139,19 +147,17 @@ def _tiles(hashed: DataFrame, meetings: DataFrame) -> DataFrame:
     )
 
 
-def _links(batches: Iterable[pa.RecordBatch], tables: int, threshold: float) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterable[pa.RecordBatch], family: CrossPolytopeHash, threshold: float) -> Iterator[pa.RecordBatch]:
     """For each linked vector of some tiles: its `links` there, and the `least` id that they connect it with."""
     for batch in batches:
         members = batch["members"].flatten()
         ids, copies = members.field("id").to_numpy(), members.field("copies").to_numpy()
-        buckets = members.field("buckets").flatten().to_numpy().reshape(len(members), tables, -1)
         for visitor, host, table in _close_pairs(batch, threshold):
-            # A pair may meet both ways round in its table, and in earlier tables.
-            counts = (ids[visitor] < ids[host]) | ~visits(buckets[host, table], buckets[visitor, table])
-            for earlier in range(tables - 1):
-                later = np.flatnonzero(counts & (table > earlier))
-                ours, theirs = buckets[visitor[later], earlier], buckets[host[later], earlier]
-                counts[later] = ~(visits(ours, theirs) | visits(theirs, ours))
+            close = np.flatnonzero(np.bincount(np.concatenate([visitor, host])))
+            place = np.zeros(len(members), np.intp)
+            _, once, place[close] = np.unique(ids[close], return_index=True, return_inverse=True)
+            buckets = _buckets(members.field("vector").take(close[once]), family)
+            counts = _is_first_meeting(buckets, place[visitor], place[host], table)
             visitor, host = visitor[counts], host[counts]
             linked, least = least_linked(ids[visitor], ids[host])
             links = np.zeros(len(linked), np.int64)
@@ -160,6 +166,16 @@ def _links(batches: Iterable[pa.RecordBatch], tables: int, threshold: float) ->
             yield pa.record_batch({"id": linked, "least": least, "links": links})
 
 
+def _is_first_meeting(buckets: np.ndarray, visitor: np.ndarray, host: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """A pair may meet both ways round in its table, and in earlier tables. `buckets` are in the order of the ids."""
+    is_first = (visitor < host) | ~visits(buckets[host, table], buckets[visitor, table])
+    for earlier in range(table.max(initial=0)):
+        later = np.flatnonzero(is_first & (table > earlier))
+        ours, theirs = buckets[visitor[later], earlier], buckets[host[later], earlier]
+        is_first[later] = ~(visits(ours, theirs) | visits(theirs, ours))
+    return is_first
+
+
 def _close_pairs(tiles: pa.RecordBatch, threshold: float) -> Iterator[np.ndarray]:
     """Bounded lots of close pairs as three rows: the visitors' and hosts' places among all members, and the table."""
     members = tiles["members"].flatten()
@@ -171,7 +187,7 @@ def _close_pairs(tiles: pa.RecordBatch, threshold: float) -> Iterator[np.ndarray
     for table, start, stop in zip(tiles["table"].to_pylist(), bounds, bounds[1:]):
         vectors = unit_length(values[value_bounds[start] : value_bounds[stop]].reshape(stop - start, -1))
         visitors, hosts = np.flatnonzero(is_visitor[start:stop]), np.flatnonzero(is_host[start:stop])
-        rows, columns = np.nonzero(vectors[visitors] @ vectors[hosts].T >= threshold)
+        rows, columns = np.nonzero((vectors[visitors] @ vectors[hosts].T >= threshold) & (visitors[:, None] != hosts))
         lot.append(np.array([start + visitors[rows], start + hosts[columns], np.full(len(rows), table)]))
         held += len(rows)
         if held >= _PAIRS_AT_ONCE or stop == bounds[-1]:

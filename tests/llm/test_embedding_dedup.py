@@ -33,6 +33,19 @@ def test_the_planned_tables_keep_their_recall_at_any_corpus_size(vectors, dimens
     assert visits(ours, theirs[::-1]).mean() < 0.01
 
 
+def test_a_vector_with_tied_coordinates_gets_the_same_buckets_in_any_batch():
+    family = CrossPolytopeHash.planned(10**4, 8, 0.93, 0.99, 4, 0)
+    vectors = np.concatenate([np.eye(8), np.ones((1, 8)), np.random.default_rng(1).normal(size=(20, 8))])
+    alone = [family.buckets(unit_length(vector[None]))[0] for vector in vectors]
+    assert np.array_equal(family.buckets(unit_length(vectors)), alone)
+
+
+def test_close_vectors_of_several_lengths_link_with_more_probes_than_buckets(make):
+    rows = [(0, [1.0, 2.0], 1), (1, [1.0, 2.0, 3.0], 1), (2, [1.0, 2.1], 1), (3, [1.0, 2.0, 3.1], 1)]
+    found = near_duplicate_vectors(make.frame(SCHEMA, rows).coalesce(1), probes=9)
+    assert ordered(found) == [(0, 1, 0, True), (1, 1, 1, True), (2, 1, 0, False), (3, 1, 1, False)]
+
+
 def test_links_are_found_and_counted_once_in_tiled_buckets(make, monkeypatch, crowded):
     monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 16)
     draw = np.random.default_rng(3)
