@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.frames import broadcast_if_few, identified, with_group_totals, without_ids
+from sensorlake.llm.frames import identified, with_group_totals, with_ids, without_ids
 from sensorlake.session import checkpointed
 
 FIRST_LEVEL_BYTES = 64
@@ -55,18 +55,19 @@ def _copy_groups(docs: DataFrame, normalize: Callable[[Column], Column], width:
     content = F.coalesce(normalize(F.col("text")), F.lit("")).cast("binary")
     heads = texts.select("doc_id", F.lit(0).alias("parent"), F.substring(content, 1, width).alias("digits"))
     levels = [_split(checkpointed(heads), width)]
-    tied = broadcast_if_few(levels[0].where("NOT settled").select("doc_id", "keep_id"))
-    unsettled = texts.join(tied, "doc_id").withColumn("rest", F.substr(content, F.lit(width + 1)))
+    unsettled = with_ids(texts, "doc_id", levels[0].where("NOT settled").select("doc_id")).select(
+        "doc_id", F.substring(content, 1, width).alias("parent"), F.substr(content, F.lit(width + 1)).alias("rest")
+    )
     while levels[-1].where("NOT settled").count():
         width = min(width * _LEVEL_GROWTH, _WIDEST_LEVEL)
         advanced = unsettled.select(
             "doc_id",
-            F.col("keep_id").alias("parent"),
+            "parent",
             F.substring("rest", 1, width).alias("digits"),
             F.substr("rest", F.lit(width + 1)).alias("rest"),
         )
         levels.append(_split(advanced, width))
-        unsettled = levels[-1].where("NOT settled")
+        unsettled = levels[-1].where("NOT settled").withColumnRenamed("keep_id", "parent")
     settled = (level.where("settled").select("doc_id", "keep_id", "group_size") for level in levels)
     return reduce(DataFrame.union, settled).withColumn("kept", F.col("doc_id") == F.col("keep_id"))
 

@@ -50,10 +50,34 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= broadcast_rows(rows.sparkSession) else rows
 
 
+def with_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in `ids`, once for each value that the other columns of `ids` have for it."""
+    return _join_ids(rows, id_column, ids, "inner")
+
+
 def without_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
-    """The rows whose id is not in the single column of `ids`, with their columns as they are."""
-    unwanted = broadcast_if_few(checkpointed_in_small_batches(ids.toDF("id"))).alias("unwanted")
-    return rows.alias("rows").join(unwanted, F.col(f"rows.{id_column}") == F.col("unwanted.id"), "left_anti")
+    """The rows whose id is not in `ids`."""
+    return _join_ids(rows, id_column, ids, "left_anti")
+
+
+def _join_ids(rows: DataFrame, id_column: str, ids: DataFrame, how: str) -> DataFrame:
+    """Join on the integer `id_column` of both sides, and return the columns of `rows` as they are.
+
+    The ids are packed as one bit each in blocks of 64. Where they are numbered closely, up to 64 times as many thus fit
+    under the broadcast limit, and the texts stay where they are.
+    """
+
+    def block_and_bit(name: str) -> tuple[Column, Column]:
+        number = F.col(name).cast("long")
+        place = number.bitwiseAND(63).cast("int")
+        return F.shiftright(number, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    block, bit = block_and_bit(id_column)
+    blocks = ids.groupBy(block.alias("block"), *ids.drop(id_column).columns).agg(F.bit_or(bit).alias("bits"))
+    blocks = broadcast_if_few(checkpointed(blocks.select("block", "bits"))).alias("ids")
+    block, bit = block_and_bit(f"rows.{id_column}")
+    is_member = (block == F.col("ids.block")) & (bit.bitwiseAND(F.col("ids.bits")) != 0)
+    return rows.select(F.struct("*").alias("rows")).join(blocks, is_member, how).select("rows.*")
 
 
 def with_group_totals(

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.frames import broadcast_if_few, identified, numbered, with_running_sum
+from sensorlake.llm.frames import broadcast_if_few, identified, numbered, with_ids, with_running_sum
 from sensorlake.session import checkpointed
 
 SourceWeights = Callable[[Column, Column], Column]
@@ -74,9 +74,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row as many times as `plan_mix` takes it, with all its columns unchanged."""
     docs = identified(docs, "doc_id")
-    taken = broadcast_if_few(checkpointed(_plan(docs, mixture).where("copies > 0").select("doc_id", "copies")))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
-    return rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    taken = _plan(docs, mixture).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")))
+    return with_ids(docs, "doc_id", taken)
 
 
 def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import frames
 from sensorlake.llm.components import component_roots
-from sensorlake.session import changed_settings
+from sensorlake.session import BROADCAST_ROWS, changed_settings
 from tests.builders import ordered
 from tests.llm.corpora import components
 
@@ -23,6 +23,21 @@ def test_rows_without_an_id_go_and_the_least_of_a_shared_id_stays(make):
     assert ordered(frames.identified(rows, "id")) == [(1, "a", 1), (2, None, 3)]
 
 
+def test_id_sets_are_exact_at_the_borders_of_blocks_and_of_the_id_range(make, any_limits):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**32, 2**63 - 1]
+    rows = make.frame("id long, block long, ids long, rows long", [(n, n, n, n) for n in ids])
+    chosen = make.frame("id long, turn int", [*((n, 1) for n in ids[::2]), (63, 2), (63, 2), (5, 1)])
+    assert ordered(frames.with_ids(rows, "id", chosen)) == [(n, n, n, n) for n in sorted([*ids[::2], 63])]
+    assert ordered(frames.without_ids(rows, "id", chosen)) == [(n, n, n, n) for n in ids[1::2]]
+
+
+def test_many_more_close_ids_than_the_broadcast_limit_shuffle_no_rows(spark, capsys):
+    with changed_settings(spark, {BROADCAST_ROWS: "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = frames.without_ids(skewed(spark), "id", spark.range(0, 3000, 2))
+        kept.explain()
+        assert kept.count() == 1500 and "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_running_totals_cross_partitions(spark):
     rows, window = skewed(spark), Window.partitionBy("key").orderBy("id")
     found = frames.with_running_min(frames.numbered(rows, "n", ["key"], ["id"]), "low", F.col("value"), ["key"], ["id"])
