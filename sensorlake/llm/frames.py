@@ -39,6 +39,12 @@ def checkpointed_in_small_batches(rows: DataFrame) -> DataFrame:
         return checkpointed(rows)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Keep batches small in plans that the caller runs later. A limit that the session has set itself stays."""
+    for name, value in _SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Count stored rows without arrays, and mark them for broadcast if the session's limit allows.
 

@@ -17,10 +17,10 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.frames import identified, without_ids
+from sensorlake.llm.frames import identified, prefer_small_batches
 from sensorlake.llm.tasks import bounds_of, spans, supply_workers, text_blocks
 
 UNDETERMINED = "und"
@@ -33,6 +33,7 @@ _BUCKETS = 2**_BUCKET_BITS
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _SEGMENT_WORDS = 5
 _PASSAGE_CHARS = 2**18
+_BLOCK_BYTES = 4 * _PASSAGE_CHARS
 _ITERATIONS = 20
 _MOST_EVIDENCE = 50.0
 _UNIFORM_SHARE = 0.05
@@ -61,7 +62,7 @@ def train_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> Lang
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(labels), _BUCKETS), np.int64)
-        for block in text_blocks(batches, 4 * _PASSAGE_CHARS):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             for label in block["lang"].unique().to_pylist():
                 for _, passages in _passages(block["text"].filter(pc.equal(block["lang"], label)).to_pylist()):
                     for buckets in _features(passages)[0]:
@@ -90,29 +91,41 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = P
     A text that is null or has no letter is "und" with score 0, as is every text if the model is empty. Rows without
     `doc_id` are left out, rows that share one count once, and other columns are ignored. An empty table gives no rows.
     """
-    return _identify(identified(docs, "doc_id"), model, penalty)
+    supply_workers(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_predictions(block, shared.value, penalty) for block in text_blocks(batches, _BLOCK_BYTES))
+
+    schema = "doc_id long, lang_pred string, score double, languages array<string>, proportions array<double>"
+    return identified(docs, "doc_id").select(*_id_and_text()).mapInArrow(predict, schema)
 
 
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows that `identify_languages` puts in one of `languages`, by default any, with at least `min_score`."""
-    docs = identified(docs, "doc_id")
-    wanted = F.col("lang_pred").isin(*(model.languages if languages is None else languages))
-    rejected = _identify(docs, model, PENALTY).where(~wanted | (F.col("score") < min_score))
-    return without_ids(docs, "doc_id", rejected.select("doc_id"))
+    """The rows that `identify_languages` puts in one of `languages`, by default any, with at least `min_score`.
 
-
-def _identify(docs: DataFrame, model: LanguageModel, penalty: float) -> DataFrame:
+    Each row is judged in the task that reads it, so this joins nothing. Store the result if it is used more than once.
+    A session without a byte limit of its own for Arrow batches is given a small one.
+    """
+    prefer_small_batches(docs.sparkSession)
     supply_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    wanted = pa.array(list(model.languages if languages is None else languages), pa.string())
 
-    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_predictions(block, shared.value, penalty) for block in text_blocks(batches, 4 * _PASSAGE_CHARS))
+    @F.arrow_udf("boolean")
+    def is_kept(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch({"doc_id": ids, "text": texts}) for ids, texts in columns)
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            found = _predictions(block, shared.value, PENALTY)
+            yield pc.and_(pc.is_in(found["lang_pred"], wanted), pc.greater_equal(found["score"], min_score))
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    schema = "doc_id long, lang_pred string, score double, languages array<string>, proportions array<double>"
-    return texts.mapInArrow(predict, schema)
+    return identified(docs, "doc_id").where(is_kept(*_id_and_text()))
+
+
+def _id_and_text() -> tuple[Column, Column]:
+    return F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
 
 
 def _predictions(block: pa.RecordBatch, model: LanguageModel, penalty: float) -> pa.RecordBatch:

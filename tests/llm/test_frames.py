@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,20 @@ def test_many_more_close_ids_than_the_broadcast_limit_shuffle_no_rows(spark, cap
         assert kept.count() == 1500 and "hashpartitioning" not in capsys.readouterr().out
 
 
+def test_batches_become_small_unless_the_session_has_its_own_limit(spark):
+    @F.arrow_udf("long")
+    def batch_rows(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts))
+
+    limit, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    frames.prefer_small_batches(session)
+    megabytes = session.range(10, 40, 1, 1).select(F.repeat(F.col("id").cast("string"), 2**19).alias("text"))
+    assert megabytes.select(batch_rows("text").alias("rows")).agg(F.max("rows")).first()[0] <= 5
+    session.conf.set(limit, "9m")
+    frames.prefer_small_batches(session)
+    assert session.conf.get(limit) == "9m"
+
+
 def test_running_totals_cross_partitions(spark):
     rows, window = skewed(spark), Window.partitionBy("key").orderBy("id")
     found = frames.with_running_min(frames.numbered(rows, "n", ["key"], ["id"]), "low", F.col("value"), ["key"], ["id"])

@@ -51,6 +51,13 @@ def test_texts_without_letters_or_in_unknown_scripts_are_rejected(make, model):
     assert ordered(keep_languages(docs, model, ["bb"]), "doc_id") == [5]
 
 
+def test_the_filter_moves_no_text_and_keeps_rows_aligned_across_blocks(make, model, crowded, capsys):
+    texts = [prose("aa", 40) * 5000, None, prose("bb", 30), prose("bb", 40) * 5000, prose("aa", 30), "42"]
+    kept = keep_languages(documents(make, texts).coalesce(1), model, ["aa"])
+    kept.explain()
+    assert ordered(kept, "doc_id") == [0, 4] and "Exchange" not in capsys.readouterr().out
+
+
 def test_a_tie_goes_to_the_first_name_and_too_many_labels_are_refused(make):
     twins = make.frame(LABELLED, [("zz", "kata"), ("yy", "kata")])
     assert ordered(identify_languages(documents(make, ["kata"]), train_languages(twins)), "lang_pred") == ["yy"]
