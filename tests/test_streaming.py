@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.jobs import maintenance
 from sensorlake.operators import quality, rollups
-from sensorlake.session import changed_settings
+from sensorlake.session import TASK_ROWS, changed_settings
 from sensorlake.sources import landing
 from sensorlake.streaming import aggregates, alerts, band_join, dashboard
 from sensorlake.streaming.ingest import ingest_polls
@@ -56,6 +56,11 @@ def thirds(readings):
     return [readings.where(f"entry_id BETWEEN {first} AND {first + 49}") for first in (1, 51, 101)]
 
 
+def most_rows_of_one_task(table):
+    """Of a table with a single partition, where each task writes one file."""
+    return max(values(table.groupBy(F.input_file_name()).count(), "count"))
+
+
 def test_streamed_rollups_equal_batch_rollups(store, stream, shuffled):
     table = stream(aggregates.keep_rollups, thirds(shuffled), aggregates.rollups_table(store))
     assert_same_rows(table, rollups.rollup_on_arrival(shuffled))
@@ -94,6 +99,14 @@ def test_late_copies_of_log_rows_count_once(store, stream, make):
     ]
 
 
+def test_a_large_batch_of_log_rows_is_counted_in_bounded_tasks(spark, store, stream, make):
+    log = make.table("run_log", *[{"run_at": NOW, "success": True, "fetched": 2}] * 600)
+    with changed_settings(spark, {TASK_ROWS: "100"}):
+        stream(aggregates.keep_ingest_metrics, [log.where("log_id <= 200"), log.union(log)])
+    assert values(aggregates.metrics_table(store).read(), "channel_runs", "fetched") == [(600, 1200)] * 4
+    assert most_rows_of_one_task(spark.read.parquet(f"{store.root}/live_metrics_rows")) <= 100
+
+
 def test_alerts_use_the_stored_baseline_and_appear_once(store, stream, make, any_limits):
     history = make.readings(*series([9, 10, 11]), *series([5, 5], 2), *series([5], 3), reading(NOW, 10**6))
     alerts.store_baselines(history, store, until=NOW)
