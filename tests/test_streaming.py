@@ -66,6 +66,18 @@ def test_streamed_rollups_equal_batch_rollups(store, stream, shuffled):
     assert_same_rows(table, rollups.rollup_on_arrival(shuffled))
 
 
+def test_a_batch_is_shuffled_once_as_readings_and_rolled_up_in_bounded_tasks(spark, store, stream, make, capsys):
+    readings = make.readings(*(reading(ago(hours=age), age, channel) for age in range(100) for channel in range(6)))
+    with changed_settings(spark, {TASK_ROWS: "100"}):
+        stream(aggregates.keep_rollups, [readings])
+    table = aggregates.rollups_table(store)
+    assert_same_rows(table.read(), rollups.rollup_on_arrival(readings))
+    assert most_rows_of_one_task(table.read(parts=["HOURLY"])) <= 150
+    rollups.rollup_on_arrival(readings).explain()
+    above, below = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below
+
+
 def test_streamed_scores_equal_batch_scores(store, stream, shuffled):
     table = stream(aggregates.keep_daily_quality, thirds(shuffled), aggregates.quality_table(store))
     assert_same_rows(table, quality.with_score(quality.daily_counts(shuffled)))
