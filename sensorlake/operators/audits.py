@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.times import MINUTE, at
 from sensorlake.operators.selection import DEFAULT_POLL_MINUTES, accepted
 from sensorlake.schemas import ENTRY_NUMBERS, READING_KEY
+from sensorlake.session import tasks_for
 
 _SAMPLE = ("created_at", *ENTRY_NUMBERS, "status")
 
@@ -41,9 +42,13 @@ def conflicting_entries(entries: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def resent_samples(readings: DataFrame) -> DataFrame:
-    """Samples that a device sent again under a new entry id. They pass deduplication and count twice everywhere."""
+    """Samples that a device sent again under a new entry id. They pass deduplication and count twice everywhere.
+
+    Nearly every sample is a group of its own, so the readings are dealt to tasks of bounded size before any is held.
+    """
     return (
-        readings.groupBy("channel_id", *_SAMPLE)
+        readings.repartition(tasks_for(readings), "channel_id", *_SAMPLE)
+        .groupBy("channel_id", *_SAMPLE)
         .agg(
             F.min("entry_id").alias("first_entry_id"),
             F.max("entry_id").alias("last_entry_id"),

@@ -1,7 +1,11 @@
 """Audits of entries, samples, clocks and the roster. All polls are made up for the test."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from sensorlake.operators import audits
 from sensorlake.operators.entries import polled_entries
+from sensorlake.session import TASK_ROWS, changed_settings
 from tests.builders import NOW, ago, entry, ordered, poll, reading, time, values
 
 
@@ -20,6 +24,15 @@ def test_a_resent_sample_has_the_same_time_and_values(make):
     assert values(audits.resent_samples(readings)) == [(1, 1, 3, NOW, 2)]
 
 
+@pytest.mark.parametrize("samples", [200, 1000])
+def test_more_samples_are_compared_in_more_tasks_rather_than_in_larger_ones(spark, make, samples):
+    readings = make.readings(*(reading(field1=number % samples) for number in range(2 * samples)))
+    with changed_settings(spark, {TASK_ROWS: "100"}):
+        found = audits.resent_samples(readings).withColumn("task", F.spark_partition_id()).checkpoint()
+    assert ordered(found, "first_entry_id", "copies") == [(number + 1, 2) for number in range(samples)]
+    assert max(values(found.groupBy("task").sum("copies"), "sum(copies)")) <= 200
+
+
 def test_clocks_may_run_a_little_ahead(make):
     loads = [ago(minutes=5), ago(minutes=6), None]
     readings = make.readings(*(reading(imported_at=loaded) for loaded in loads), reading("2000-01-01"))
